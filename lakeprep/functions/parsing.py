@@ -5,6 +5,8 @@ job or turns null depending on the ANSI setting. These readers first check the s
 ignoring spaces around it, and give null for everything else under either setting.
 """
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ WHOLE_SHAPE = "[+-]?[0-9]+"
 POINT_DECIMAL_SHAPE = "[+-]?[0-9]+(?:[.][0-9]+)?"
 ANY_DECIMAL_SHAPE = "[+-]?[0-9]+(?:[.,][0-9]+)?"
 DAY_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-NAN_SHAPE = "[Nn][Aa][Nn]"
+NAN_SPELLINGS = tuple(map("".join, product("Nn", "Aa", "Nn")))
 
 
 def whole(column: str, data_type: str = "bigint") -> Column:
@@ -55,7 +57,7 @@ def read_as(column: str, data_type: str, *, comma: bool = True) -> Column:
 
 def is_missing(column: str) -> Column:
     """True for null and for the text ``NaN`` in any case; blank text is a value."""
-    return F.expr(f"{quoted(column)} IS NULL OR {_has_shape(column, NAN_SHAPE)}")
+    return F.expr(f"{quoted(column)} IS NULL OR trim({quoted(column)}) IN {NAN_SPELLINGS}")
 
 
 def _has_shape(column: str, shape: str) -> str:

@@ -42,7 +42,9 @@ def total_outlook(totals: Mapping[int, float], origin: int, horizon: int) -> lis
     return [level(origin) * seasonal_factor(step) for step in range(horizon)]
 
 
-def forecast(demand: DataFrame, totals: Mapping[int, float], origin: int, horizon: int) -> DataFrame:
+def forecast(
+    demand: DataFrame, totals: Mapping[int, float], origin: int, horizon: int
+) -> DataFrame:
     """The ``forecast`` per ``item`` and ``month``, for the items with demand before ``origin``.
 
     ``demand`` has the positive ``units`` of each ``item`` and ``month``, and ``totals`` their sums.

@@ -4,6 +4,8 @@ Prices follow a common index over time, each item at its own level and pace:
 ``log price = level + pace * index(month)``. Discounts and slips of the decimal mark are common, so
 the model is fitted to monthly medians, and months far off their item's level are left out. Where
 an item's own month is well observed and near the model, its median is used as it is.
+
+All windows here run over months, so the calendar bounds what one task gets.
 """
 
 from dataclasses import dataclass
@@ -43,7 +45,8 @@ class PriceModel:
             )
         )
         index = materialize(_common_index(cells))
-        deflated = lookup(cells.dropna(), index, ["month"]).selectExpr("*", "observed - index AS real")
+        indexed = lookup(cells.dropna(), index, ["month"])
+        deflated = indexed.withColumn("real", F.col("observed") - F.col("index"))
         typical = _median(F.col("real")).over(Window.partitionBy("item"))
         usual = deflated.withColumn("typical", typical).where(f"abs(real - typical) <= {TOLERANCE}")
         medians = usual.where(F.col("prices") >= WELL_OBSERVED).select("item", "month", "observed")
@@ -74,10 +77,9 @@ def _common_index(cells: DataFrame) -> DataFrame:
     A month without prices takes the figures of the last one before it, or else the first after.
     """
     own_median = _median(F.col("observed")).over(Window.partitionBy("item"))
-    months = (
-        cells.withColumn("deviation", F.col("observed") - own_median)
-        .groupBy("month")
-        .agg(_median(F.col("deviation")).alias("index"), _median(F.col("observed")).alias("usual_price"))
+    deviations = cells.withColumn("deviation", F.col("observed") - own_median)
+    months = deviations.groupBy("month").agg(
+        _median(F.col("deviation")).alias("index"), _median(F.col("observed")).alias("usual_price")
     )
 
     def filled(name: str) -> Column:

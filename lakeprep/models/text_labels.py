@@ -29,15 +29,15 @@ class TextClassifier:
     def fit(cls, rows: DataFrame) -> Self:
         """Learn from the rows that have both a ``text`` and a ``label``."""
         examples = _with_words(rows.select("text", "label").dropna())
-        labels = sorted(row.label for row in examples.select("label").distinct().take(MOST_LABELS + 1))
+        found = examples.select("label").distinct().take(MOST_LABELS + 1)
+        labels = sorted(row.label for row in found)
         if len(labels) > MOST_LABELS:
             raise ValueError(f"over {MOST_LABELS} different labels are not categories to learn")
         if not labels:
             return cls(labels)
 
-        vocabulary = CountVectorizer(
-            inputCol="words", outputCol="features", binary=True, vocabSize=MOST_WEIGHTS // len(labels)
-        ).fit(examples)
+        vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True)
+        vocabulary = vectorizer.setVocabSize(MOST_WEIGHTS // len(labels)).fit(examples)
         indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
         bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING)
         return cls(labels, vocabulary, bayes.fit(indexer.transform(vocabulary.transform(examples))))

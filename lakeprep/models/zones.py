@@ -37,7 +37,8 @@ def _starting_centres(points: DataFrame, zones: int, region: Region, seed: int)
     if not grid:
         return np.zeros((1, 2))
     summary, random = np.array(sorted(grid)), np.random.default_rng(seed)
-    trials = (_weighted_kmeans(summary[:, 2:4], summary[:, 4], zones, random) for _ in range(STARTS))
+    cells, weights = summary[:, 2:4], summary[:, 4]
+    trials = (_weighted_kmeans(cells, weights, zones, random) for _ in range(STARTS))
     return min(trials, key=lambda trial: trial[0])[1]
 
 

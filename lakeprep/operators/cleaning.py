@@ -1,6 +1,6 @@
 """Cleaning steps for all-text tables, and their composition from a table spec."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,15 +78,17 @@ def standardize(raw: DataFrame, spec: TableSpec, *, precise: bool = False) -> Da
     return rows.withColumnsRenamed({c.raw_name: c.rename for c in columns if c.rename})
 
 
-def clean_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give one cleaned row for each distinct raw row.
+def clean_table(raw: DataFrame, spec: TableSpec, columns: Sequence[str] = ()) -> DataFrame:
+    """Give one cleaned row for each distinct raw row, with the named columns or with all.
 
-    Repeats are judged on the raw text, so rows that only cleaning makes equal all stay.
+    Repeats are judged on the whole raw text, so rows that only cleaning makes equal all stay.
     """
-    if spec.repair is None:
-        return standardize(raw.distinct(), spec)
-    rows = standardize(raw.distinct(), spec, precise=True)
-    repaired = repair(rows, spec.repair.segment, spec.repair.places)
-    floats = [name for name, kind in spec.cleaned_types.items() if kind == "float"]
-    narrowed = repaired.withColumns({name: F.col(name).cast("float") for name in floats})
-    return narrowed.select(*map(quoted, rows.columns))
+    rules = spec.repair
+    rows = standardize(raw.distinct(), spec, precise=rules is not None)
+    columns = columns or rows.columns
+    if rules is not None:
+        needed = dict.fromkeys([*columns, rules.segment, *rules.places])
+        floats = [name for name in needed if spec.cleaned_types.get(name) == "float"]
+        rows = repair(rows.select(*map(quoted, needed)), rules.segment, rules.places)
+        rows = rows.withColumns({name: F.col(name).cast("float") for name in floats})
+    return rows.select(*map(quoted, columns))

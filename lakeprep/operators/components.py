@@ -30,8 +30,8 @@ def roots_by_shared_key(holdings: DataFrame) -> DataFrame:
     n nodes share makes n edges. Null keys link nothing.
     """
     holdings = reusable(holdings.select("node", "key").dropna())
-    anchors = holdings.groupBy("key").agg(F.min("node").alias("root"), F.count("*").alias("holders"))
-    linked = lookup(holdings, anchors.where("holders > 1"), ["key"])
+    anchors = holdings.groupBy("key").agg(F.min("node").alias("root"), F.count("*").alias("nodes"))
+    linked = lookup(holdings, anchors.where("nodes > 1"), ["key"])
     return component_roots(linked.where("node > root").select("node", "root"))
 
 
@@ -41,7 +41,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     first, second = edges.columns
-    links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    links = edges.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     links = links.where("node > root")
     while True:
         links = links.hint("rebalance", F.col("node")).mapInArrow(_small_star(), links.schema)

@@ -16,6 +16,7 @@ from lakeprep.operators.reshape import (
     stack_rows,
     unpivot,
 )
+from lakeprep.sources.scratch import reusable
 from lakeprep.spec import ForeignKey, TableSpec
 
 type Specs = Mapping[str, TableSpec]
@@ -86,7 +87,7 @@ def conflicting_ids(tables: Tables) -> DataFrame:
     rows = stack_rows(tables).withColumn("id", F.col("row_values")[0]).withColumn("id", whole("id"))
     repeated = rows.groupBy(*keys).agg(F.count("id").alias("copies")).where("copies > 1")
     versions = (
-        lookup(rows, repeated, keys)
+        lookup(rows, reusable(repeated), keys)
         .where("copies IS NOT NULL")
         .groupBy(*keys, F.expr("slice(row_values, 2, size(row_values)) AS others"))
         .agg(F.count("*").alias("copies"))

@@ -52,9 +52,10 @@ def nearest_site(points: DataFrame, sites: DataFrame, region: Region, few: int =
 
     cells = F.explode(F.array(*(_cell(level + 1) for level in range(len(settled))))).alias("cell")
     compared = lookup(points.select("point_id", "point", cells), union_all(settled), ["cell"])
-    option = F.struct(chord("point", "site").alias("chord"), "site_id")
-    best = compared.groupBy("point_id").agg(F.min(F.when(F.isnotnull("site"), option)).alias("best"))
-    return best.select("point_id", "best.site_id", chord_to_km(F.col("best.chord")).alias("distance_km"))
+    option = F.when(F.isnotnull("site"), F.struct(chord("point", "site").alias("chord"), "site_id"))
+    best = compared.groupBy("point_id").agg(F.min(option).alias("best"))
+    distance = chord_to_km(F.col("best.chord"))
+    return best.select("point_id", "best.site_id", distance.alias("distance_km"))
 
 
 def _cell(level: int) -> Column:
@@ -67,7 +68,7 @@ def _cell(level: int) -> Column:
 
 
 def _occupied_cells(points: DataFrame, level: int) -> DataFrame:
-    """Per cell: its ``parent``, its ``points``, and the ``centre`` and ``width`` of their extent."""
+    """Per cell: its ``parent``, its number of ``points``, and their ``centre`` and ``width``."""
 
     def vector(template: str) -> Column:
         return F.struct(*(F.expr(template.format(axis=axis)).alias(axis) for axis in "xyz"))

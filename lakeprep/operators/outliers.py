@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.exact import exactly
 from lakeprep.operators.joins import lookup
-from lakeprep.operators.quantiles import Q1, Q3, frequencies, mode, quantile, quartiles, with_ranks
+from lakeprep.operators.quantiles import Q1, Q3, mode, quantile, quartiles, with_ranks
 from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources.scratch import reusable
 
@@ -58,9 +58,11 @@ def fenced_frequencies(counts: DataFrame, keys: Sequence[str], *, floor_zero: bo
     return with_fences(described, floor_zero=floor_zero)
 
 
-def beyond_fences(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def beyond_fences(
+    rows: DataFrame, bounds: DataFrame, keys: Sequence[str], column: str
+) -> DataFrame:
     """The rows, of a table or a stream, that break their group's ``bounds``, with both bounds."""
-    limits = bounds.select(*keys, "lower_bound", "upper_bound")
+    limits = reusable(bounds).select(*keys, "lower_bound", "upper_bound")
     return lookup(rows, limits, keys).where(is_outside(column))
 
 
@@ -74,17 +76,15 @@ def find_outliers(
 ) -> DataFrame:
     """The rows that are outliers in their own group; null keys form a group like any other."""
     bounds = fences(rows, keys, column, floor_zero=floor_zero, accuracy=accuracy)
-    return beyond_fences(rows, reusable(bounds), keys, column)
+    return beyond_fences(rows, bounds, keys, column)
 
 
-def count_outliers(
-    rows: DataFrame, keys: Sequence[str], column: str, *, floor_zero: bool = True
-) -> DataFrame:
+def count_outliers(counts: DataFrame, keys: Sequence[str], *, floor_zero: bool = True) -> DataFrame:
     """Per group: ``outlier_count``, the ``low_count`` below the fence, and ``value_count``.
 
-    Counting needs only the frequencies, so the rows are read once and never joined.
+    Counting needs only a frequency table, so the rows themselves are never joined.
     """
-    fenced = fenced_frequencies(frequencies(rows, keys, column), keys, floor_zero=floor_zero)
+    fenced = fenced_frequencies(counts, keys, floor_zero=floor_zero)
     return fenced.groupBy(*keys).agg(
         F.sum(F.when(is_outside(), F.col("frequency")).otherwise(0)).alias("outlier_count"),
         F.expr("sum(if(value < lower_bound, frequency, 0)) AS low_count"),

@@ -22,25 +22,30 @@ def recurring_pairs(rows: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFram
     its largest basket if that is oversized, and the one meeting that this may miss is looked up
     afterwards. What remains of oversized baskets is paired block by block, across many tasks.
     """
-    items = with_group_aggregates(
+    sized = with_group_aggregates(
         rows.select("basket", "item").distinct(), ["basket"], size=F.count("*"), first=F.min("item")
     )
     items = materialize(
-        items.selectExpr("struct(size, basket) AS basket", "item", "item = first AS is_first")
+        sized.selectExpr("struct(size, basket) AS basket", "item", "item = first AS is_first")
     )
-    oversized = F.when(F.col("basket.size") > block_items, F.col("basket"))
-    largest = items.where(oversized.isNotNull()).groupBy("item").agg(F.max("basket").alias("skipped"))
-    pairable = lookup(items.where("basket.size > 1"), largest, ["item"])
-    pairs = _count_meetings(pairable.where("basket IS DISTINCT FROM skipped"), block_items)
+    oversized = items.where(F.col("basket.size") > block_items)
+    largest = oversized.groupBy("item").agg(F.max("basket").alias("skipped"))
+    uses = items.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.count_if("is_first").alias("first_in")
+    )
+    per_item = materialize(lookup(uses, largest, ["item"]))
 
-    per_item = lookup(items.groupBy("item").agg(F.count("*").alias("baskets")), largest, ["item"])
+    pairable = lookup(items.where("basket.size > 1"), per_item, ["item"]).where(
+        "baskets > 1 AND basket IS DISTINCT FROM skipped"
+    )
+    pairs = _count_meetings(pairable, block_items).where("count > 1 OR may_have_missed")
     for side in "ab":
         sided = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
         pairs = lookup(pairs, sided, [f"item_{side}"])
 
-    all_baskets = items.agg(F.count_if("is_first").cast("double")).scalar()
+    all_baskets = per_item.agg(F.sum("first_in").cast("double")).scalar()
     return (
-        _add_skipped_meeting(pairs, items.where(oversized.isNotNull()))
+        _add_skipped_meeting(pairs, oversized)
         .where("shared_baskets >= 2")
         .select("item_a", "item_b", "shared_baskets", "baskets_a", "baskets_b")
         .withColumn("lift", F.expr("shared_baskets / baskets_a / baskets_b") * all_baskets)
@@ -53,24 +58,25 @@ def _count_meetings(items: DataFrame, block_items: int) -> DataFrame:
     placed = items.select(
         "basket",
         "item",
-        F.pmod(F.xxhash64("item"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.isnotnull("skipped"),
+        F.pmod(F.xxhash64("item"), blocks),
+        F.explode(F.sequence(F.lit(0), blocks - 1)),
+    )
+    left = placed.toDF("basket", "item_a", "skips_a", "block_a", "block_b")
+    right = placed.toDF("basket", "item_b", "skips_b", "block_b", "block_a")
+    return (
+        left.join(right.hint("merge"), ["basket", "block_a", "block_b"])
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b", F.expr("skips_a AND skips_b AS may_have_missed"))
+        .count()
     )
-    left = placed.toDF("basket", "item_a", "block_a", "block_b")
-    right = placed.toDF("basket", "item_b", "block_b", "block_a")
-    meetings = left.join(right.hint("merge"), ["basket", "block_a", "block_b"])
-    return meetings.where("item_a < item_b").groupBy("item_a", "item_b").count()
 
 
-def _add_skipped_meeting(pairs: DataFrame, oversized_items: DataFrame) -> DataFrame:
+def _add_skipped_meeting(pairs: DataFrame, oversized: DataFrame) -> DataFrame:
     """Only the smaller of the two skipped baskets can hold both items of a pair."""
-    a_skipped_smaller = F.col("skipped_a") <= F.col("skipped_b")
-    probes = pairs.withColumns(
-        {
-            "basket": F.least("skipped_a", "skipped_b"),
-            "item": F.when(a_skipped_smaller, F.col("item_b")).when(~a_skipped_smaller, F.col("item_a")),
-        }
-    )
-    contents = oversized_items.select("basket", "item", F.lit(1).alias("missed"))
+    other_item = F.expr("if(skipped_a <= skipped_b, item_b, item_a)")
+    smaller_basket = F.when(F.col("may_have_missed"), F.least("skipped_a", "skipped_b"))
+    probes = pairs.withColumns({"basket": smaller_basket, "item": other_item})
+    contents = oversized.select("basket", "item", F.lit(1).alias("missed"))
     found = lookup(probes, contents, ["basket", "item"])
     return found.withColumn("shared_baskets", F.col("count") + F.zeroifnull("missed"))

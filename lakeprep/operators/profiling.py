@@ -14,7 +14,6 @@ from lakeprep.operators.reshape import (
     COLUMN_KEY,
     Tables,
     as_text_array,
-    filled_count,
     literal_frame,
     only_columns,
     per_column,
@@ -109,7 +108,7 @@ def duplicate_counts(tables: Tables) -> DataFrame:
         F.count("*").alias("distinct_rows"),
         F.sum(F.col("count") - 1).alias("surplus_rows"),
     )
-    every_table = literal_frame(session_of(tables), ([name] for name in tables), "table_name string")
+    every_table = literal_frame(session_of(tables), zip(tables), "table_name string")
     return lookup(every_table, counts, ["table_name"]).fillna(0)
 
 

@@ -42,9 +42,13 @@ def mode() -> Column:
 
 def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **shares: Fraction) -> DataFrame:
     """Per group with values: their number ``n`` and the named exact quantiles."""
-    wanted = {name: quantile(share) for name, share in shares.items()}
-    ranked = with_ranks(frequencies(rows, keys, column), keys)
-    return ranked.groupBy(*keys).agg(F.sum("frequency").alias("n"), *aliased(wanted))
+    return quantiles_of_counts(frequencies(rows, keys, column), keys, **shares)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: Fraction) -> DataFrame:
+    """Like :func:`quantiles`, from a frequency table."""
+    wanted = aliased({name: quantile(share) for name, share in shares.items()})
+    return with_ranks(counts, keys).groupBy(*keys).agg(F.sum("frequency").alias("n"), *wanted)
 
 
 def quartiles(

@@ -34,7 +34,8 @@ def correct_outliers(
     else:
         # A sketch depends on merge order, so a recomputed one could give a segment two answers.
         modes = counts.groupBy(*keys).agg(mode().alias("_mode"))
-        summary = materialize(quartiles(values, keys, "value", accuracy).drop("n").join(modes, keys))
+        sketched = quartiles(values, keys, "value", accuracy).drop("n")
+        summary = materialize(sketched.join(modes, keys))
 
     rules = with_fences(summary, floor_zero=False).withColumnRenamed("segment", segment)
     is_outlier = F.coalesce(is_outside(column), F.lit(False))
@@ -44,9 +45,8 @@ def correct_outliers(
         column: _like(corrected, rows, column),
         "is_outlier": is_outlier,
     }
-    return lookup(rows, rules, [segment]).withColumns(changes).drop(
-        "_mode", "lower_bound", "upper_bound"
-    )
+    judged = lookup(rows, rules, [segment]).withColumns(changes)
+    return judged.drop("_mode", "lower_bound", "upper_bound")
 
 
 def impute_mean(rows: DataFrame, segment: str, column: str, places: int) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted
 from lakeprep.operators.joins import lookup
-from lakeprep.sources.scratch import reusable
 
 
 def lottery_number(columns: Sequence[str], seed: int = 0) -> Column:
@@ -33,7 +32,7 @@ def stratified_sample(
     Spark applies the limit on the rank in every task before the shuffle, so even a huge stratum
     sends on only ``size`` rows per task.
     """
-    distinct = reusable(rows.distinct())
+    distinct = rows.distinct()
     draw = Window.partitionBy(*strata).orderBy(
         lottery_number(rows.columns, seed), *map(quoted, rows.columns)
     )

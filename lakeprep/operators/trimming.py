@@ -1,105 +1,105 @@
-"""Remove outliers again and again, which exposes those that larger ones had masked."""
+"""Remove outliers again and again, which exposes those that larger ones had masked.
 
+What remains of a group is always one range of its sorted values. So the values are counted and
+sorted once, and a pass only moves the two ends of that range.
+"""
+
+import decimal
+import itertools
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import union_all
-from lakeprep.operators.outliers import fence_bounds, fenced_frequencies, is_outside
-from lakeprep.operators.quantiles import frequencies, with_ranks
-from lakeprep.operators.windows import with_group_aggregates
+from lakeprep.operators.joins import lookup, union_all
+from lakeprep.operators.outliers import is_outside, with_fences
+from lakeprep.operators.quantiles import Q1, Q3, frequencies, quantile, with_ranks
+from lakeprep.operators.windows import split_hot_groups
 from lakeprep.sources.scratch import materialize
 
-# Groups with up to this many distinct values are trimmed within one row of a few megabytes.
-VALUES_PER_ROW = 100_000
-
 
-def trim_until_stable(
-    rows: DataFrame, keys: Sequence[str], column: str, values_per_row: int = VALUES_PER_ROW
-) -> DataFrame:
+def trim_until_stable(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Drop each group's values outside its fences, refit them, and go on until none is outside.
 
     Gives per group the ``rounds`` that removed something, ``removed_count``, ``kept_count``, and
-    ``min_kept``, ``max_kept`` and ``mean_kept``. Groups with few distinct values take all their
-    passes in one expression. The others take one distributed pass at a time, with the same result.
+    ``min_kept``, ``max_kept`` and ``mean_kept``. A group with few distinct values takes all its
+    passes inside one task. The others take one distributed pass at a time, with the same result.
     """
-    ranked = with_ranks(frequencies(rows, keys, column), keys)
-    counts = materialize(with_group_aggregates(ranked, keys, distinct_values=F.count("*")))
-    fits = F.col("distinct_values") <= values_per_row
-    narrow = _trim_within_rows(counts.where(fits), keys)
-    kept = union_all([narrow, *_trim_by_passes(counts.where(~fits), keys)])
-    return kept.groupBy(*keys).agg(
-        F.max("rounds").alias("rounds"),
-        (F.max("initial_count") - F.sum("frequency")).alias("removed_count"),
-        F.sum("frequency").alias("kept_count"),
-        F.min("value").alias("min_kept"),
-        F.max("value").alias("max_kept"),
-        F.expr("sum(value * frequency) / sum(frequency) AS mean_kept"),
-    )
-
-
-def _trim_within_rows(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every pass but the last removes a distinct value, so folding over the values is enough."""
-    entry = F.struct("value", "frequency", "running_total")
-    groups = counts.groupBy(*keys, F.col("group_total").alias("initial_count")).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-
-    def one_pass(state: Column, _: Column) -> Column:
-        def advance(kept: Column) -> Column:
-            shrank = F.size(kept) < F.size(state["kept"])
-            return _state(kept, state["rounds"] + shrank.cast("int"), shrank)
+    counts = materialize(frequencies(rows, keys, column))
+    ordinary, hot = split_hot_groups(counts, keys)
+    ranges = [_trim_within_tasks(ordinary, keys)]
+    if hot is not None:
+        ranges += _trim_by_passes(hot, keys)
 
-        trimmed = _using(_within_fences(state["kept"]), advance)
-        return F.when(state["shrinking"], trimmed).otherwise(state)
-
-    final = F.aggregate("entries", _state(F.col("entries"), F.lit(0), F.lit(True)), one_pass)
+    kept = "FILTER (WHERE value BETWEEN min_kept AND max_kept)"
     return (
-        groups.select(*keys, "initial_count", F.inline(F.array(final)))
-        .select(*keys, "initial_count", "rounds", F.inline("kept"))
-        .drop("running_total")
+        lookup(counts, union_all(ranges), keys)
+        .groupBy(*keys, "rounds")
+        .agg(
+            F.expr(f"sum(frequency) - sum(frequency) {kept} AS removed_count"),
+            F.expr(f"sum(frequency) {kept} AS kept_count"),
+            F.min("min_kept").alias("min_kept"),
+            F.max("max_kept").alias("max_kept"),
+            F.expr(f"sum(value * frequency) {kept} / sum(frequency) {kept} AS mean_kept"),
+        )
     )
 
 
-def _within_fences(entries: Column) -> Column:
-    """Sorted entries that are a contiguous part of their group, without their own outliers."""
-    before = entries[0]["running_total"] - entries[0]["frequency"]
-    count = F.element_at(entries, -1)["running_total"] - before
-
-    def quartile(quarters: int) -> Column:
-        def reaching(rank: Column) -> Column:
-            return F.filter(entries, lambda entry: entry["running_total"] * 4 >= rank)[0]["value"]
-
-        return _using(before * 4 + count * quarters, reaching)
-
-    def bounds(quartiles: Column) -> Column:
-        return F.array(*fence_bounds(quartiles[0], quartiles[1]))
+def _trim_within_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its ``rounds``, ``min_kept`` and ``max_kept``."""
+    entries = F.sort_array(F.collect_list(F.struct("value", "frequency")))
+    groups = counts.groupBy(*keys).agg(entries.alias("entries"))
+    kept = _kept_range()(F.col("entries.value").cast("array<double>"), "entries.frequency")
+    return groups.select(*keys, kept.alias("kept")).select(*keys, "kept.*")
 
-    def inside(fences: Column) -> Column:
-        return F.filter(entries, lambda entry: entry["value"].between(fences[0], fences[1]))
 
-    return _using(_using(F.array(quartile(1), quartile(3)), bounds), inside)
+def _kept_range() -> Callable[..., Column]:
+    """The function as a closure, which reaches executors that do not have this package."""
 
+    @F.udf("rounds int, min_kept double, max_kept double", useArrow=True)
+    def kept_range(values: Sequence[float], weights: Sequence[int]) -> tuple[int, float, float]:
+        below = [0, *itertools.accumulate(weights)]
+        start, end, passes = 0, len(values), 0
+        while True:
+            ranks = (below[start] + (below[end] - below[start]) * share for share in (Q1, Q3))
+            q1, q3 = (decimal.Decimal(str(values[bisect_left(below, rank) - 1])) for rank in ranks)
+            with decimal.localcontext(traps=[]):
+                lower, upper = float(q1 - (q3 - q1) * 3 / 2), float(q3 + (q3 - q1) * 3 / 2)
+            inside = bisect_left(values, lower, start, end), bisect_right(values, upper, start, end)
+            if inside == (start, end):
+                return passes, values[start], values[end - 1]
+            (start, end), passes = inside, passes + 1
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value worked out once instead of at each use inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _state(kept: Column, passes: Column, shrinking: Column) -> Column:
-    return F.struct(kept.alias("kept"), passes.alias("rounds"), shrinking.alias("shrinking"))
+    return kept_range
 
 
 def _trim_by_passes(counts: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """What remains of the groups that became stable, for each pass."""
-    active = counts.select(*keys, F.col("group_total").alias("initial_count"), "value", "frequency")
+    """For each pass, the groups that it left unchanged; a pass writes one row per group."""
+    ranked = materialize(with_ranks(counts, keys).drop("group_total"))
+    extent = [
+        F.min("value").alias("min_kept"),
+        F.max("value").alias("max_kept"),
+        F.expr("min(running_total - frequency) AS below"),
+        F.sum("frequency").alias("group_total"),
+    ]
+    shrinking = materialize(ranked.groupBy(*keys).agg(*extent))
     stable: list[DataFrame] = []
-    while not active.isEmpty():
-        fenced = fenced_frequencies(active, keys, floor_zero=False)
-        judged = materialize(fenced.select(*active.columns, is_outside().alias("outside")))
-        judged = with_group_aggregates(judged, keys, shrinking=F.bool_or("outside"))
-        settled = judged.where("NOT shrinking").select(*active.columns)
-        stable.append(settled.withColumn("rounds", F.lit(len(stable))))
-        active = materialize(judged.where("shrinking AND NOT outside").select(*active.columns))
+    while not shrinking.isEmpty():
+        remaining = lookup(ranked, shrinking, keys).where("value BETWEEN min_kept AND max_kept")
+        quartiles = (
+            remaining.withColumn("running_total", F.expr("running_total - below"))
+            .groupBy(*keys)
+            .agg(quantile(Q1).alias("q1"), quantile(Q3).alias("q3"))
+        )
+        bounds = materialize(with_fences(quartiles, floor_zero=False))
+        ranges = materialize(
+            lookup(remaining, bounds, keys)
+            .where(~is_outside())
+            .groupBy(*keys)
+            .agg(*extent, F.expr("sum(frequency) < max(group_total) AS shrank"))
+        )
+        passes = F.lit(len(stable)).alias("rounds")
+        stable.append(ranges.where("NOT shrank").select(*keys, passes, "min_kept", "max_kept"))
+        shrinking = ranges.where("shrank").drop("shrank")
     return stable

@@ -1,9 +1,8 @@
 """Window calculations for groups that may be too large for one task.
 
-A Spark window sends each group to a single task. These functions use one only after checking that
-the whole input is small. Beyond that, the rows are range-partitioned on group and order into
-slices of even size, so a hot group spans many. Each slice is then worked on alone, and one summary
-row per group and slice carries over what came before it.
+A Spark window sends each group to a single task, so only groups that are known to be small get
+one. The hot groups are range-partitioned on group and order into slices of even size. Each slice
+is worked on alone, and one summary row per group and slice carries over what came before it.
 
 ``order`` must tell the rows of a group apart.
 """
@@ -15,13 +14,17 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import aliased
 from lakeprep.operators.joins import lookup
-from lakeprep.sources.scratch import is_small, materialize
+from lakeprep.session import HOT_GROUP_ROWS
+from lakeprep.sources.scratch import is_small, is_stored, materialize, reusable
 
 type Order = Sequence[Column | str]
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add to every row the named aggregates of its group."""
+    """Add to every row the named aggregates of its group.
+
+    Unless the whole input is small, they are pre-aggregated in every task and joined back.
+    """
     if is_small(rows):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
@@ -32,20 +35,20 @@ def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column | str
 ) -> DataFrame:
     """Add ``running_total``, the group's sum of ``amount`` through the row, and ``group_total``."""
-    if is_small(rows):
-        return _with_totals(rows, keys, order, amount)
+    ordinary, sliced = _slice_hot_groups(rows, keys, order)
+    summed = _with_totals(ordinary, keys, order, amount)
+    if sliced is None:
+        return summed
 
-    sliced, slice_keys = _slice(rows, keys, order)
+    slice_keys = [*keys, "_slice"]
     sums = sliced.groupBy(*slice_keys).agg(F.sum(amount).alias("_sum"))
     offsets = _with_totals(sums, keys, ["_slice"], "_sum").select(
-        *slice_keys, F.expr("running_total - _sum AS running_total"), "group_total"
+        *slice_keys, F.expr("running_total - _sum AS _offset"), "group_total"
     )
     within_slice = F.sum(amount).over(_frame(slice_keys, ["_position"], Window.currentRow))
-    return (
-        lookup(sliced, offsets, slice_keys)
-        .withColumn("running_total", F.col("running_total") + within_slice)
-        .drop("_slice", "_position")
-    )
+    hot = lookup(sliced, offsets, slice_keys)
+    hot = hot.withColumn("running_total", F.col("_offset") + within_slice)
+    return summed.unionByName(hot.drop("_slice", "_position", "_offset"))
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -58,28 +61,49 @@ def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Order, column: str, name: str
 ) -> DataFrame:
     """Add ``name``: the last non-null value of ``column`` in the group's earlier rows."""
-    if is_small(rows):
-        return rows.withColumn(name, _preceding(column, keys, order))
+    ordinary, sliced = _slice_hot_groups(rows, keys, order)
+    filled = ordinary.withColumn(name, _preceding(column, keys, order))
+    if sliced is None:
+        return filled
 
-    sliced, slice_keys = _slice(rows, keys, order)
+    slice_keys = [*keys, "_slice"]
     last = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_position")))
     carried = (
         sliced.groupBy(*slice_keys)
         .agg(last.alias("_last"))
         .select(*slice_keys, _preceding("_last", keys, ["_slice"]).alias(name))
     )
-    return (
-        lookup(sliced, carried, slice_keys)
-        .withColumn(name, F.coalesce(_preceding(column, slice_keys, ["_position"]), name))
-        .drop("_slice", "_position")
-    )
-
-
-def _slice(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, list[str]]:
+    hot = lookup(sliced, carried, slice_keys)
+    hot = hot.withColumn(name, F.coalesce(_preceding(column, slice_keys, ["_position"]), name))
+    return filled.unionByName(hot.drop("_slice", "_position"))
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can take, and those of the others if there are any.
+
+    Small input that is still to be computed is not worth counting, and has no hot group.
+    """
+    rows = reusable(rows)
+    if not is_stored(rows):
+        return rows, None
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
+    hot_groups = materialize(sizes.where(F.col("_hot_rows") > HOT_GROUP_ROWS.of(rows.sparkSession)))
+    if hot_groups.isEmpty():
+        return rows, None
+    marked, is_hot = lookup(rows, hot_groups, keys), F.isnotnull("_hot_rows")
+    return marked.where(~is_hot).drop("_hot_rows"), marked.where(is_hot).drop("_hot_rows")
+
+
+def _slice_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order
+) -> tuple[DataFrame, DataFrame | None]:
     """Range bounds come from a sample, so the slices are written down before anything uses them."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ordinary, hot = split_hot_groups(rows, keys)
+    if hot is None:
+        return ordinary, None
+    in_order = hot.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(in_order.withColumns(marks)), [*keys, "_slice"]
+    return ordinary, materialize(in_order.withColumns(marks))
 
 
 def _with_totals(

@@ -15,8 +15,9 @@ from lakeprep.operators.cleaning import (
     standardize,
 )
 from lakeprep.operators.reshape import filled_count, per_column
+from lakeprep.sources import files
 from lakeprep.sources.scratch import scratch_folder
-from lakeprep.sources.zone import Zone
+from lakeprep.sources.zone import MissingTableError, Zone
 from lakeprep.spec import TableSpec
 
 
@@ -33,7 +34,10 @@ def run_clean(
     otherwise only loses its repeats. Every table is checked for its typed columns before any is
     written. Each write replaces the table as a whole, so a stopped run is simply run again.
     """
+    files.require_outside(spark, raw_zone, cleaned_zone)
     raw = Zone(spark, raw_zone).read_all(tables)
+    if not raw:
+        raise MissingTableError(f"{raw_zone} has no tables to clean")
     rules = {name: specs.get(name, TableSpec(name)) for name in raw}
     typed = {name: [column.raw_name for column in rules[name].typed_columns] for name in raw}
     for name, rows in raw.items():
@@ -46,17 +50,19 @@ def run_clean(
     return run_each(spark, clean, raw)
 
 
-def read_cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The typed columns of a retail table, cleaned on the way unless they are stored cleaned.
+def read_cleaned(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """The named or all typed columns of a retail table, cleaned unless they are stored cleaned.
 
     This lets a report run on the cleaned zone, as it should on large data, or on the raw zone.
     """
     spec, stored = retail.TABLES[table], Zone(spark, folder).read(table)
-    cleaned = stored if _is_cleaned(stored, spec) else clean_table(stored, spec)
-    return cleaned.select(*spec.cleaned_types)
+    wanted = list(columns or spec.cleaned_types)
+    return stored.select(wanted) if _is_cleaned(stored, spec) else clean_table(stored, spec, wanted)
 
 
-def read_typed(spark: SparkSession, folder: str, table: str, *, distinct: bool = False) -> DataFrame:
+def read_typed(
+    spark: SparkSession, folder: str, table: str, *, distinct: bool = False
+) -> DataFrame:
     """Like :func:`read_cleaned`, for work that can do without the costly steps.
 
     A raw table is not repaired, keeps its repeats unless ``distinct`` is set, and has its decimals

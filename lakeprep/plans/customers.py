@@ -43,7 +43,8 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """For customers who first bought in the same month: how many buy in each month after it."""
-    active = read_typed(spark, folder, "venta").select("idcliente", sale_month()).dropna().distinct()
+    sales = read_typed(spark, folder, "venta")
+    active = sales.select("idcliente", sale_month()).distinct().dropna()
     first_month = F.min("month").over(Window.partitionBy("idcliente"))
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cohorts = (
@@ -64,6 +65,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """
     customers = materialize(
         priced_sales(spark, folder, "idcliente", "fecha")
+        .dropna(subset=["idcliente", "fecha"])
         .groupBy("idcliente")
         .agg(
             F.unix_date(F.max("fecha")).alias("last_day"),

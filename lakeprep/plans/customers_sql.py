@@ -11,7 +11,9 @@ SELECT idsucursal, idcanal, count(valid) AS valid_count,
        count(*) FILTER (wait < 0) AS negative_count, count(*) - count(wait) AS unknown_count,
        avg(valid) AS mean_days, {at_rank("valid", 1, 2)}::INT AS median_days,
        {at_rank("valid", 9, 10)}::INT AS p90_days
-FROM (SELECT *, fechaentrega - fecha AS wait, if(wait >= 0, wait, NULL) AS valid FROM ({_TYPED_SALES}))
+FROM (
+    SELECT *, fechaentrega - fecha AS wait, if(wait >= 0, wait, NULL) AS valid FROM ({_TYPED_SALES})
+)
 GROUP BY idsucursal, idcanal
 """
 

@@ -7,7 +7,7 @@ from lakeprep import retail
 from lakeprep.functions.delimited import named_field
 from lakeprep.functions.parsing import is_missing, whole
 from lakeprep.operators import profiling
-from lakeprep.operators.changes import latest_per_key, value_as_of, versions
+from lakeprep.operators.changes import value_as_of, versions
 from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.joins import lookup, one_row_per_key
 from lakeprep.operators.reshape import COLUMN_KEY, literal_frame
@@ -15,9 +15,10 @@ from lakeprep.plans.clean import read_cleaned
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
-from lakeprep.sources.landing import DELIVERY_ORDER, Landing, packed_landing
+from lakeprep.sources.landing import DELIVERY_ORDER, DELIVERY_TYPES, Landing, packed_landing
 from lakeprep.sources.scratch import reusable, scratch_folder
 from lakeprep.sources.zone import Zone
+from lakeprep.spec import TableSpec
 
 QUARANTINE = "_quarantine"
 ADDRESS = ("provincia", "localidad", "domicilio")
@@ -29,16 +30,21 @@ def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> K
 
     They are partitioned by ``anio``, so that deliveries leave closed years alone.
     """
-    spark = warehouse.spark
-    types = {**retail.VENTA.cleaned_types, "source_file": "string", "anio": "int"}
-    table = KeyedTable(warehouse, Zone(spark, target_zone), "venta", types, "idventa", "anio")
+    raw = Zone(warehouse.spark, raw_zone)
+    table = _keyed_table(warehouse, target_zone, raw_zone, retail.VENTA, anio="int")
+    return table.open(lambda: _typed_sales(raw.read("venta").distinct()))
 
-    def stored_sales() -> DataFrame:
-        sales = standardize(Zone(spark, raw_zone).read("venta").distinct(), retail.VENTA)
-        return sales.withColumns({"source_file": F.expr("string(NULL)"), "anio": F.year("fecha")})
 
-    table.open(stored_sales)
-    return table
+def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
+    """The stored expenses, which start as the cleaned ones and are partitioned by their kind."""
+    table = _keyed_table(warehouse, target_zone, raw_zone, retail.GASTO, idtipogasto="bigint")
+    return table.open(lambda: read_cleaned(warehouse.spark, raw_zone, "gasto"))
+
+
+def open_catalog_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
+    """The stored catalog, which starts as the cleaned products."""
+    table = _keyed_table(warehouse, target_zone, raw_zone, retail.PRODUCTO)
+    return table.open(lambda: read_cleaned(warehouse.spark, raw_zone, "producto"))
 
 
 def run_sales_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
@@ -47,34 +53,25 @@ def run_sales_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChang
     Records without a readable id go to ``_quarantine`` beside the table, as they were delivered.
     """
     delivered = reusable(landing.deliveries(retail.VENTA))
-    quarantine = Zone(table.zone.spark, files.join(table.zone.root, QUARANTINE))
-    quarantine.write(table.name, delivered.where(whole("idventa").isNull()))
-    latest = latest_per_key(standardize(delivered, retail.VENTA), "idventa", DELIVERY_ORDER)
-    return table.merge(
-        latest.withColumns({"source_file": F.col("file_path"), "anio": F.year("fecha")})
-    )
+    table.zone.section(QUARANTINE).write(table.name, delivered.where(whole("idventa").isNull()))
+    return table.merge(_typed_sales(delivered))
 
 
-def upsert_venta_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales after new and corrected ones are merged in, each with the file that set it."""
-    table = open_sales_table(Warehouse.scratch(spark), scratch_folder(spark, "merged"), folder)
-    run_sales_upsert(table, packed_landing(spark, folder))
-    return table.read().drop("anio")
+def run_expense_refresh(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
+    """Merge the latest delivered record of each expense; it may move to another partition."""
+    return table.merge(standardize(landing.deliveries(retail.GASTO), retail.GASTO))
 
 
-def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
-    """The stored expenses, which start as the cleaned ones and are partitioned by their kind."""
-    spark, spec = warehouse.spark, retail.GASTO
-    zone = Zone(spark, target_zone)
-    table = KeyedTable(warehouse, zone, spec.name, spec.cleaned_types, "idgasto", spec.partition_by)
-    table.open(lambda: read_cleaned(spark, raw_zone, spec.name))
-    return table
+def run_catalog_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
+    """Merge the latest delivered record of each product into the catalog."""
+    return table.merge(standardize(landing.deliveries(retail.PRODUCTO), retail.PRODUCTO))
 
 
-def run_expense_refresh(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
-    """Merge the latest delivered record of each expense; it may move to another partition."""
-    delivered = standardize(landing.deliveries(retail.GASTO), retail.GASTO)
-    return table.merge(latest_per_key(delivered, "idgasto", DELIVERY_ORDER))
+def upsert_venta_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales after new and corrected ones are merged in, each with the file that set it."""
+    table = open_sales_table(Warehouse.scratch(spark), scratch_folder(spark, "merged"), folder)
+    run_sales_upsert(table, packed_landing(spark, folder))
+    return table.read().selectExpr(*retail.VENTA.cleaned_types, "file_path AS source_file")
 
 
 def refresh_gasto_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,3 +180,26 @@ def delivered_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
         source.otherwise("none").alias("price_source"),
         (F.col("precio") / list_price).alias("price_ratio"),
     )
+
+
+def _keyed_table(
+    warehouse: Warehouse, target_zone: str, raw_zone: str, spec: TableSpec, **partition: str
+) -> KeyedTable:
+    """A table keyed by the spec's id, whose merged rows tell which delivery they came from.
+
+    The partition column, if there is one, is given as ``name=type``.
+    """
+    files.require_outside(warehouse.spark, raw_zone, target_zone)
+    return KeyedTable(
+        warehouse,
+        Zone(warehouse.spark, target_zone),
+        spec.name,
+        types=spec.cleaned_types | DELIVERY_TYPES | partition,
+        key=spec.id_column,
+        order=DELIVERY_ORDER,
+        partition_by=next(iter(partition), None),
+    )
+
+
+def _typed_sales(raw: DataFrame) -> DataFrame:
+    return standardize(raw, retail.VENTA).withColumn("anio", F.year("fecha"))

@@ -39,7 +39,8 @@ SELECT idtipogasto, count(*) FILTER (fate <> 'added') AS rows_before,
        count(*) FILTER (fate <> 'removed') AS rows_after,
        sum(monto) FILTER (fate <> 'removed') AS monto_after
 FROM (
-    SELECT idtipogasto, monto, if(idgasto IN (SELECT idgasto FROM changes), 'removed', 'kept') AS fate
+    SELECT idtipogasto, monto,
+           if(idgasto IN (SELECT idgasto FROM changes), 'removed', 'kept') AS fate
     FROM ({CLEAN_GASTO})
     UNION ALL SELECT idtipogasto, monto, 'added' FROM changes
 ) GROUP BY idtipogasto

@@ -26,6 +26,7 @@ from lakeprep.sources.zone import PARQUET_SUFFIX, Zone, write_table
 log = logging.getLogger(__name__)
 
 FILE_REPORT = "_files"
+MALFORMED_RECORDS = "malformed_records"
 
 # Headerless files would make a column of every value in their first line.
 MOST_COLUMNS = 10_000
@@ -56,17 +57,19 @@ def run_ingest(
 
     A table gets every column that any of its files has, unless ``layouts`` fixes its columns; such
     a table is also written when it has no files. Short records are padded with nulls and long ones
-    cut, unless a ``quarantine`` folder is given to take them. Files that cannot be loaded stop
-    nothing: the status of each file is reported in ``_files`` under the raw zone. Each write
-    replaces its table as a whole, so a stopped run is simply run again.
+    cut, unless a ``quarantine`` folder is given, whose table ``malformed_records`` then takes them.
+    Files that cannot be loaded stop nothing: the status of each file is reported in ``_files``
+    under the raw zone. Each write replaces its table as a whole, so a stopped run is simply run
+    again. Other tables of the raw zone are left alone.
     """
+    files.require_outside(spark, landing_zone, raw_zone)
     landing = Landing.open(spark, landing_zone)
     report = report_files(landing, files.join(raw_zone, FILE_REPORT))
     layouts = {**delivered_layouts(report), **(layouts or {})}
 
     records, quarantined = landing.records(), None
     if quarantine:
-        quarantined = write_table(_malformed(records), quarantine)
+        quarantined = Zone(spark, quarantine).write(MALFORMED_RECORDS, _malformed(records))
         records = records.where("is_well_formed")
 
     def write(table: str) -> DataFrame:
@@ -80,7 +83,7 @@ def report_files(landing: Landing, path: str) -> DataFrame:
     """Write what is known of each file, and warn if any is rejected."""
     report = write_table(landing.files, path)
     if rejected := report.where(F.col("status").isin(*REJECTED)).count():
-        log.warning("%d files are empty or have no delimiter; they are listed in %s", rejected, path)
+        log.warning("%d files are empty or have no delimiter, as listed in %s", rejected, path)
     return report
 
 
@@ -159,13 +162,14 @@ def landing_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     def only_in(first: Column, second: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(first, second)), ",")
 
-    drifted = packed_landing(spark, folder).files.join(layouts, "table_name").where(found != expected)
-    return drifted.select(
+    reordered = F.array_intersect(found, expected) != F.array_intersect(expected, found)
+    known_files = packed_landing(spark, folder).files.join(layouts, "table_name")
+    return known_files.where(found != expected).select(
         "file_path",
         "table_name",
         only_in(expected, found).alias("missing_columns"),
         only_in(found, expected).alias("extra_columns"),
-        (F.array_intersect(found, expected) != F.array_intersect(expected, found)).alias("reordered"),
+        reordered.alias("reordered"),
     )
 
 

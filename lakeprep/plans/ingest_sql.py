@@ -45,7 +45,8 @@ FROM (
 def deliveries(table: str) -> str:
     """The delivered records of a table under its raw columns."""
     values = ", ".join(
-        f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in RAW_COLUMNS[table]
+        f"nullif(fields[list_position(names, '{name}')], '') AS {name}"
+        for name in RAW_COLUMNS[table]
     )
     return f"""
     SELECT modified_at, file_path, line_no, {values} FROM ({RECORDS}) WHERE table_name = '{table}'

@@ -8,7 +8,7 @@ themselves come from a fit to all rows.
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
@@ -78,7 +78,9 @@ def cliente_geo_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Divide the located customers into eight compact delivery zones."""
     customers = located(spark, folder, "cliente").toDF("idcliente", "longitude", "latitude")
     zoned = cluster_points(materialize(customers.distinct()), DELIVERY_ZONES, retail.COUNTRY)
-    return zoned.toDF("idcliente", "longitud", "latitud", "zone", "centre_longitud", "centre_latitud")
+    return zoned.toDF(
+        "idcliente", "longitud", "latitud", "zone", "centre_longitud", "centre_latitud"
+    )
 
 
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +88,7 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     The last three are forecast from earlier months alone, and stand beside what was really sold.
     """
-    sold = read_cleaned(spark, folder, "venta").selectExpr(
+    sold = read_cleaned(spark, folder, "venta", "idproducto", "fecha", "cantidad").selectExpr(
         "idproducto AS item",
         "(year(fecha) - 1970) * 12 + month(fecha) - 1 AS month",
         "if(cantidad > 0, cantidad, NULL) AS units",
@@ -145,7 +147,7 @@ def cliente_fuzzy_linkage(spark: SparkSession, folder: str) -> DataFrame:
 
     The four ``*_agreement`` columns and that of the age show the evidence: 2 is equal, 1 similar,
     0 different and -1 unknown. Candidates are sought in several ways, so that a slip in any one
-    field does not hide a match.
+    field does not hide a match. Likely pairs that are connected share a ``person_id``.
     """
     records = read_typed(spark, folder, "cliente").select(
         F.col("idcliente").alias("id"),
@@ -167,7 +169,7 @@ def cliente_fuzzy_linkage(spark: SparkSession, folder: str) -> DataFrame:
     ]
     pairs = linkage.link_records(records.dropna(subset="id"), comparisons, blockings)
     agreements = (f"{field}_agreement" for field in comparisons)
-    return pairs.toDF("idcliente_a", "idcliente_b", *agreements, "match_probability")
+    return pairs.toDF("idcliente_a", "idcliente_b", *agreements, "match_probability", "person_id")
 
 
 def _fit_and_check[Model](

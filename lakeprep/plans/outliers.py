@@ -1,6 +1,8 @@
 """Finding, explaining and repairing outliers and gaps in prices, pay, expenses and quantities."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +13,26 @@ from lakeprep.functions.parsing import number, whole
 from lakeprep.operators.cleaning import cast_columns, standardize
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.outliers import (
+    beyond_fences,
     count_outliers,
     fences,
-    find_outliers,
     is_outside,
     with_fences,
 )
-from lakeprep.operators.quantiles import MEDIAN, Q1, Q3, all_modes, quantiles
+from lakeprep.operators.quantiles import (
+    MEDIAN,
+    Q1,
+    Q3,
+    all_modes,
+    frequencies,
+    quantiles,
+    quantiles_of_counts,
+)
 from lakeprep.operators.repair import correct_outliers, impute_mean, repair
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, unpivot
 from lakeprep.operators.trimming import trim_until_stable
 from lakeprep.operators.windows import with_group_aggregates
-from lakeprep.sources.scratch import materialize
+from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import OutlierCheck
 
@@ -43,27 +53,39 @@ def checked_values(rows: DataFrame, check: OutlierCheck, *carried: Column | str)
     return unpivot(rows, check.table, values, segment, *carried).dropna(subset=["segment", "value"])
 
 
-def outlier_rows(tables: Tables, checks: Iterable[OutlierCheck]) -> DataFrame:
-    """Every checked value outside its segment's exact fences; negative values always are."""
-    found = find_outliers(_all_checked_values(tables, checks), SEGMENT_KEY, "value")
-    return found.select(*SEGMENT_KEY, "row_id", "value", "lower_bound", "upper_bound")
+@dataclass(frozen=True)
+class OutlierReport:
+    """The values under some checks and their frequencies, which both views of the outliers use."""
+
+    values: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, checks: Iterable[OutlierCheck] = retail.OUTLIER_CHECKS) -> Self:
+        values = _all_checked_values(tables, checks)
+        return cls(values, reusable(frequencies(values, SEGMENT_KEY)))
 
+    def rows(self) -> DataFrame:
+        """Every value outside its segment's exact fences; negative values always are."""
+        quartiles = quantiles_of_counts(self.counts, SEGMENT_KEY, q1=Q1, q3=Q3)
+        bounds = with_fences(quartiles, floor_zero=True)
+        found = beyond_fences(self.values, bounds, SEGMENT_KEY, "value")
+        return found.select(*SEGMENT_KEY, "row_id", "value", "lower_bound", "upper_bound")
 
-def outlier_counts(tables: Tables, checks: Iterable[OutlierCheck]) -> DataFrame:
-    """The segments that have outliers, with their counts and their column's total."""
-    counts = count_outliers(_all_checked_values(tables, checks), SEGMENT_KEY, "value")
-    affected = counts.where("outlier_count > 0")
-    return with_group_aggregates(affected, COLUMN_KEY, total_outliers=F.sum("outlier_count"))
+    def per_segment(self) -> DataFrame:
+        """The segments that have outliers, with their counts and their column's total."""
+        affected = reusable(count_outliers(self.counts, SEGMENT_KEY).where("outlier_count > 0"))
+        return with_group_aggregates(affected, COLUMN_KEY, total_outliers=F.sum("outlier_count"))
 
 
 def detect_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """List the prices, pay, expenses and quantities that lie outside their segment's fences."""
-    return outlier_rows(_checked_tables(spark, folder), retail.OUTLIER_CHECKS)
+    return OutlierReport.of(_checked_tables(spark, folder)).rows()
 
 
 def outlier_counts_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Count outliers per checked column and segment, to show where bad values gather."""
-    return outlier_counts(_checked_tables(spark, folder), retail.OUTLIER_CHECKS)
+    return OutlierReport.of(_checked_tables(spark, folder)).per_segment()
 
 
 def approx_outlier_screen(spark: SparkSession, folder: str) -> DataFrame:

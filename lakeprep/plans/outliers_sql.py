@@ -84,7 +84,8 @@ modes AS (
     QUALIFY row_number() OVER (PARTITION BY idproducto ORDER BY count(*) DESC, units) = 1
 ),
 judged AS (
-    SELECT *, (units NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) IS TRUE AS is_outlier
+    SELECT *,
+           (units NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) IS TRUE AS is_outlier
     FROM purchases LEFT JOIN quartiles USING (idproducto) LEFT JOIN modes USING (idproducto)
 )
 SELECT idcompra, idproducto, units::INT AS old_cantidad,

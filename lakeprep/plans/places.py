@@ -126,7 +126,7 @@ def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 def located(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The id, ``longitud`` and ``latitud`` of the rows that have an id and lie in the country."""
-    id_column = retail.TABLES[table].columns[0].name
+    id_column = retail.TABLES[table].id_column
     points = read_typed(spark, folder, table).select(id_column, "longitud", "latitud").dropna()
     return points.where(retail.COUNTRY.contains(F.col("longitud"), F.col("latitud")))
 

@@ -12,7 +12,8 @@ from lakeprep.operators import distributions, profiling, sketches
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, literal_frame, unpivot
 from lakeprep.operators.sampling import stratified_sample
-from lakeprep.plans.outliers import outlier_counts, outlier_rows
+from lakeprep.plans.outliers import OutlierReport
+from lakeprep.sources import files
 from lakeprep.sources.scratch import scratch_folder
 from lakeprep.sources.zone import MissingTableError, Zone
 from lakeprep.spec import OutlierCheck
@@ -29,6 +30,7 @@ def run_profile(
     values), ``duplicates``, ``stray_characters``, ``places``, ``outliers`` and ``outlier_counts``
     if any table has a check, and a ``summary`` with one row per column.
     """
+    files.require_outside(spark, raw_zone, report_folder)
     raw = Zone(spark, raw_zone).read_all(tables)
     if not raw:
         raise MissingTableError(f"{raw_zone} has no tables to profile")
@@ -40,8 +42,8 @@ def run_profile(
         "places": lambda: profiling.distinct_values(raw, retail.PLACE_COLUMNS),
     }
     if checks := [check for check in retail.OUTLIER_CHECKS if _applies(check, raw)]:
-        sections["outliers"] = lambda: outlier_rows(raw, checks)
-        sections["outlier_counts"] = lambda: outlier_counts(raw, checks)
+        outliers = OutlierReport.of(raw, checks)
+        sections |= {"outliers": outliers.rows, "outlier_counts": outliers.per_segment}
 
     folder = Zone(spark, report_folder)
     report = run_each(spark, lambda name: folder.write(name, sections[name]()), sections)

@@ -37,7 +37,8 @@ TABLE_SHAPES = f"""
 SELECT table_name, row_count, count(*)::INT AS column_count,
        string_agg(column_name, ',' ORDER BY position) AS column_names,
        coalesce(
-           string_agg(column_name, ',' ORDER BY position) FILTER (filled_count = 0 AND row_count > 0),
+           string_agg(column_name, ',' ORDER BY position)
+               FILTER (filled_count = 0 AND row_count > 0),
            ''
        ) AS empty_columns
 FROM ({COLUMN_COUNTS}) GROUP BY table_name, row_count
@@ -89,7 +90,8 @@ FROM ({ALL_CELLS}) WHERE {_IS_PLACE} GROUP BY table_name, column_name, text
 PROFILE_RAW_ZONE = f"""
 SELECT table_name, column_name, position, 'string' AS data_type, row_count, duplicate_groups,
        missing_pct, CASE WHEN NOT {_IS_TEXT} THEN strays END AS stray_count,
-       CASE WHEN {_IS_PLACE} THEN distinct_count + (filled_count < row_count)::INT END AS zone_count,
+       CASE WHEN {_IS_PLACE} THEN distinct_count + (filled_count < row_count)::INT END
+           AS zone_count,
        CASE WHEN {_IS_MEASURE} AND table_name NOT IN ('compra', 'cliente')
             THEN coalesce(outliers, 0) END AS outlier_count
 FROM ({COLUMN_COUNTS}) JOIN ({DUPLICATE_ROW_COUNTS}) USING (table_name)

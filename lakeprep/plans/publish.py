@@ -11,7 +11,6 @@ from lakeprep.operators.cleaning import require_columns
 from lakeprep.operators.joins import union_all
 from lakeprep.operators.reshape import COLUMN_KEY, filled_count, per_column
 from lakeprep.plans.clean import run_clean
-from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.scratch import scratch_folder
 from lakeprep.sources.zone import Zone
@@ -41,14 +40,15 @@ def run_publish(
     for name, spec in specs.items():
         require_columns(cleaned[name], spec.cleaned_types, name)
     warehouse = Warehouse.create(spark, database)
-    relaid = Zone(spark, files.join(cleaned_zone, RELAID_TABLES))
+    relaid = zone.section(RELAID_TABLES)
 
     def publish(name: str) -> DataFrame:
         spec, path = specs[name], paths[name]
+        table = spec.warehouse_name
         if not _is_stored_as_declared(cleaned[name], spec):
-            relaid.write(spec.warehouse_name, _as_declared(cleaned[name], spec), spec.partition_by)
-            path = relaid.path(spec.warehouse_name)
-        return warehouse.declare(spec.warehouse_name, path, _declared_types(spec), spec.partition_by)
+            relaid.write(table, _as_declared(cleaned[name], spec), spec.partition_by)
+            path = relaid.path(table)
+        return warehouse.declare(table, path, _declared_types(spec), spec.partition_by)
 
     published = run_each(spark, publish, specs)
     return {specs[name].warehouse_name: rows for name, rows in published.items()}

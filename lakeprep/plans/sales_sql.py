@@ -24,8 +24,8 @@ LEFT JOIN {_dimension("canaldeventa", "idcanalventa", canal="descripcion")}
     ON idcanal = idcanalventa
 LEFT JOIN {_dimension("producto", "idproducto", concepto="concepto", tipo="tipo")}
     USING (idproducto)
-LEFT JOIN {_dimension("sucursal", "idsucursal", sucursal="sucursal", sucursal_provincia="provincia")}
-    USING (idsucursal)
+LEFT JOIN {_dimension("sucursal", "idsucursal", sucursal="sucursal")} USING (idsucursal)
+LEFT JOIN {_dimension("sucursal", "idsucursal", sucursal_provincia="provincia")} USING (idsucursal)
 LEFT JOIN {_dimension("cliente", "idcliente", cliente_provincia="provincia", edad="edad")}
     USING (idcliente)
 """
@@ -37,8 +37,9 @@ WITH months AS (
     FROM ({PRICED_SALES}) WHERE fecha IS NOT NULL GROUP BY ALL
 )
 SELECT this.idcanal, this.month, this.sale_count, this.units, this.total::DOUBLE AS revenue,
-       sum(this.total) OVER (PARTITION BY this.idcanal, year(this.month) ORDER BY this.month)::DOUBLE
-           AS ytd_revenue,
+       sum(this.total) OVER (
+           PARTITION BY this.idcanal, year(this.month) ORDER BY this.month
+       )::DOUBLE AS ytd_revenue,
        earlier.total::DOUBLE AS prior_year_revenue,
        revenue / nullif(prior_year_revenue, 0) AS year_ratio
 FROM months AS this LEFT JOIN months AS earlier

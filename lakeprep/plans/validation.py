@@ -9,7 +9,7 @@ from lakeprep.functions.parsing import day, number, whole
 from lakeprep.operators import integrity
 from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.joins import lookup
-from lakeprep.sources.scratch import materialize, reusable, scratch_folder
+from lakeprep.sources.scratch import materialize, scratch_folder
 from lakeprep.sources.zone import Zone
 
 
@@ -31,7 +31,7 @@ def run_sales_validation(spark: SparkSession, raw_zone: str, output: str) -> dic
 def with_sale_faults(venta: DataFrame, producto: DataFrame, cliente: DataFrame) -> DataFrame:
     """The distinct raw sales with ``reasons``: their faults joined by commas, or empty text."""
     ids = {"sale": whole("idventa"), "product": whole("idproducto"), "customer": whole("idcliente")}
-    sales = reusable(venta.distinct().withColumns(ids))
+    sales = venta.distinct().withColumns(ids)
     repeated = sales.groupBy("sale").agg(F.count("sale").alias("versions")).where("versions > 1")
     products = producto.select(whole("id_producto").alias("product"), F.lit(True).alias("listed"))
     customers = cliente.select(whole("id").alias("customer"), F.lit(True).alias("registered"))

@@ -91,7 +91,7 @@ ORPHAN_REFERENCES = union_all(
         _matches("compra", "idproveedor", "proveedor", "idproveedor"),
         _matches("gasto", "idsucursal", "sucursal", "id"),
         _matches("gasto", "idtipogasto", "tiposdegasto", "idtipogasto"),
-        *(_matches(table, "fecha", "calendario", "fecha") for table in ("venta", "compra", "gasto")),
+        *(_matches(fact, "fecha", "calendario", "fecha") for fact in ("venta", "compra", "gasto")),
     ]
 )
 

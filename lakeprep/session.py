@@ -1,9 +1,28 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The library's own settings, and a Spark session configured as the jobs are designed for."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+
+@dataclass(frozen=True)
+class Threshold:
+    """A size at which a job changes its method, never its result; a session may set another."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# Input below this size is worked off in one plan, with no intermediate tables.
+SMALL_INPUT_BYTES = Threshold("spark.lakeprep.smallInputBytes", 16 * 1024 * 1024)
+
+# A group with more rows is split among tasks before it is ranked or summed in order.
+HOT_GROUP_ROWS = Threshold("spark.lakeprep.hotGroupRows", 100_000)
+
 RECOMMENDED_SETTINGS = {
     # Hot join keys are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -11,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

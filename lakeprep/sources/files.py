@@ -36,6 +36,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_outside(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is or holds the source, which replacing its tables could destroy."""
+    source_folder, target_folder = (join(qualified(spark, path), "") for path in (source, target))
+    if source_folder.startswith(target_folder):
+        raise ValueError(f"cannot write to {target}, which holds the input {source}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     file_system, location = _resolve(spark, path)

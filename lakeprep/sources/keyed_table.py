@@ -1,19 +1,23 @@
 """Upserts into a plain Parquet warehouse table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted, text_literal
+from lakeprep.operators.changes import latest_per_key
 from lakeprep.operators.joins import lookup
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
+from lakeprep.sources.scratch import reusable
 from lakeprep.sources.zone import Zone, write_table
 
-KEPT, REMOVED, ADDED = "kept", "removed", "added"
+STAGING = "_staging"
 APPLIED_SUFFIX = ".applied"
+KEPT, REMOVED, ADDED = "kept", "removed", "added"
 
 
 @dataclass(frozen=True)
@@ -28,12 +32,17 @@ class PartitionChange:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a zone, declared in a warehouse, whose rows are replaced by key.
+    """A table of a zone, declared in a warehouse, whose rows give way to later ones of their key.
 
     Overwriting Parquet is not atomic, so a merge first stages the complete new contents of the
     partitions it touches beside the table, and only then copies them over. Stopped before that, it
     has changed nothing; stopped later, it is finished by whoever opens the table next. A table
     takes one writer at a time.
+
+    Attributes:
+        types: The table's columns and their types.
+        key: The column by which a change finds the rows that it replaces.
+        order: The columns that say which of two changes is the later; null in the initial rows.
     """
 
     warehouse: Warehouse
@@ -41,43 +50,56 @@ class KeyedTable:
     name: str
     types: Mapping[str, str]
     key: str
+    order: Sequence[str]
     partition_by: str | None = None
 
-    def open(self, initial_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Create the table unless an earlier run did, finish any stopped merge, and read it."""
+    def open(self, initial_rows: Callable[[], DataFrame]) -> Self:
+        """Create the table unless an earlier run did, declare it, and finish any stopped merge."""
         spark, path = self.zone.spark, self.zone.path(self.name)
         if not (files.is_complete(spark, path) or files.exists(spark, self._staging_root)):
-            write_table(self._conform(initial_rows()), path, self.partition_by)
+            rows = initial_rows().withColumns({name: F.lit(None) for name in self.order})
+            write_table(self._conform(rows), path, self.partition_by)
         self.warehouse.declare(self.name, path, self.types, self.partition_by)
         self._finish_stopped_merges()
-        return self.read()
+        return self
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name).select(*self.types)
 
     def merge(self, changes: DataFrame) -> list[PartitionChange]:
-        """Let each change replace all rows with its key, in whatever partition, or insert it.
+        """Let each key's latest change replace all its rows, in whatever partition, or insert it.
 
-        ``changes`` has the table's columns and one row per non-null key. Only partitions that lose
-        or gain a row are rewritten.
+        A change counts only if it is later than the row that the table holds, so changes may come
+        in any order and any number of times. Those with a null key are passed over. Only the
+        partitions that lose or gain a row are rewritten.
         """
         self._finish_stopped_merges()
         staging = files.OwnFolder(self.zone.spark, self._staging_root, "merge")
-        changes = write_table(self._conform(changes), files.join(staging.path, "changes"))
-        replaced = changes.select(self.key, F.lit(REMOVED).alias("_action"))
-        old = lookup(self._touched_rows(changes), replaced, [self.key]).fillna({"_action": KEPT})
-        new = changes.withColumn("_action", F.lit(ADDED))
-        write_table(old.unionByName(new), files.join(staging.path, "rows"))
-        outcome = self._apply(staging.path)
+        news = write_table(self._news(changes), files.join(staging.path, "changes"))
+        outcome = []
+        if not news.isEmpty():
+            replaced = news.select(self.key, F.lit(REMOVED).alias("_action"))
+            old = lookup(self._touched_rows(news), replaced, [self.key]).fillna({"_action": KEPT})
+            rows = old.unionByName(news.withColumn("_action", F.lit(ADDED)))
+            write_table(rows, files.join(staging.path, "rows"))
+            outcome = self._apply(staging.path)
         staging.remove()
         return outcome
 
     @property
     def _staging_root(self) -> str:
-        return Zone(self.zone.spark, files.join(self.zone.root, "_staging")).path(self.name)
+        return self.zone.section(STAGING).path(self.name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({quoted(name)} AS {kind})" for name, kind in self.types.items()))
+        return rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in self.types.items()))
+
+    def _news(self, changes: DataFrame) -> DataFrame:
+        """Each key's latest change, unless the table already holds it or a later one."""
+        latest = latest_per_key(self._conform(changes), self.key, self.order)
+        when = F.struct(*self.order)
+        merged = self.read().where(F.isnotnull(self.order[0])).select(self.key, when.alias("_held"))
+        compared = lookup(latest, reusable(merged), [self.key])
+        return compared.where(F.isnull("_held") | (when > F.col("_held"))).select(*self.types)
 
     def _touched_rows(self, changes: DataFrame) -> DataFrame:
         """The rows of the partitions that the changes reach; the rest is read by key only."""

@@ -28,7 +28,8 @@ PACKED_TABLE = "landing_files"
 PACKED_SCHEMA = "file_path string, modified_at timestamp_ntz, content string"
 
 # Later deliveries sort after earlier ones by these columns, which also identify a record.
-DELIVERY_ORDER = ("modified_at", "file_path", "line_no")
+DELIVERY_TYPES = {"modified_at": "timestamp_ntz", "file_path": "string", "line_no": "bigint"}
+DELIVERY_ORDER = tuple(DELIVERY_TYPES)
 
 # Values of a file's status.
 IGNORED, EMPTY, NO_DELIMITER, ACCEPTED = "ignored", "empty", "no_delimiter", "accepted"
@@ -185,7 +186,7 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _list_files(text: DataFrame, root: str) -> DataFrame:
-    """Path, time and size of every file. No scan yields empty files, but the file index has them."""
+    """Path, time and size of every file; empty ones show in the file listing but in no scan."""
     spark = text.sparkSession
     everything = literal_frame(spark, ([uri] for uri in text.inputFiles()), "uri string")
     non_empty = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(

@@ -2,29 +2,39 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeprep.session import SMALL_INPUT_BYTES
 from lakeprep.sources import files
 from lakeprep.sources.zone import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.lakeprep.smallInputBytes"
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
+_RUN_FOLDER_SETTING = "spark.lakeprep.runFolder"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing else uses.
+    """A path under ``spark.checkpoint.dir`` that nothing else uses."""
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or _application_folder(spark)
+    return files.join(parent, files.unique_name(label))
 
-    Only a local session may leave the setting out, and then gets the temporary folder.
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch folders in a new one, and remove that when the block ends.
+
+    Results that are still lazy may read those folders, so they must be used up inside the block.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    application = spark.sparkContext.applicationId
-    return files.join(shared, "lakeprep", application, files.unique_name(label))
+    outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
+    folder = files.OwnFolder(spark, _application_folder(spark), "run")
+    spark.conf.set(_RUN_FOLDER_SETTING, folder.path)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RUN_FOLDER_SETTING, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,16 +42,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Write rows that are read several times, unless reading them anew is as cheap.
+
+    This also serves a summary that is joined back to its rows. Its size is then known before the
+    join is planned, so the rows are not shuffled for a summary that turns out small.
+    """
+    return rows if is_stored(rows) or is_small(rows) else materialize(rows)
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are a table as it is, with nothing computed on top."""
+    return _plan(rows).children().isEmpty()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from is about as much as a task reads.
+    """Whether all the tables that the rows come from are together little work for one task.
 
-    Sources of unknown size count as large.
+    A table of unknown size counts as large.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size())) < limit
+    tables = _plan(rows).collectLeaves()
+    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return size < SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for being read several times: written once, unless recomputing is cheap."""
-    return rows if is_small(rows) else materialize(rows)
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().analyzed()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """Only a local session may name no shared folder, and then gets the temporary one."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return files.join(shared, "lakeprep", spark.sparkContext.applicationId)

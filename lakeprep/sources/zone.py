@@ -1,7 +1,8 @@
 """Zones of the lake: folders that hold one Parquet table per entry."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,10 @@ class Zone:
         """Where a table of that name is written."""
         return files.join(self.root, _folder_name(name))
 
+    def section(self, folder: str) -> Self:
+        """The zone in a folder of this one, whose name should start with an underscore."""
+        return replace(self, root=files.join(self.root, folder))
+
     def read(self, name: str) -> DataFrame:
         return self.read_all([name])[name]
 

@@ -91,6 +91,10 @@ class TableSpec:
     publish_as: str | None = None
     partition_by: str | None = None
 
+    @property
+    def id_column(self) -> str:
+        return self.columns[0].name
+
     @property
     def raw_names(self) -> list[str]:
         return [column.raw_name for column in self.columns]

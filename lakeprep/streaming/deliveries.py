@@ -3,6 +3,8 @@
 Files may arrive in any order and any batching; no result depends on either.
 """
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,19 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeprep import retail
 from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
-from lakeprep.operators.changes import latest_per_key
-from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.joins import union_all
 from lakeprep.operators.outliers import beyond_fences, fences
 from lakeprep.operators.reshape import literal_frame
-from lakeprep.plans.clean import read_cleaned
+from lakeprep.plans.deliveries import open_catalog_table, run_catalog_upsert
 from lakeprep.plans.ingest import FILE_REPORT, delivered_layouts, report_files
 from lakeprep.plans.outliers import checked_values
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable
 from lakeprep.sources.landing import (
-    DELIVERY_ORDER,
     IGNORED,
     PACKED_SCHEMA,
     PACKED_TABLE,
@@ -35,6 +34,8 @@ from lakeprep.streaming.runner import Destination, replay
 
 FILE_MARK = "_source_file"
 BATCH_MARK = "_batch"
+ALERTS_TABLE = "outlier_alerts"
+QUALITY_TABLE = "delivery_quality"
 QUALITY_WINDOW_DAYS = 7
 
 
@@ -44,7 +45,7 @@ def start_ingest(delivered: DataFrame, destination: Destination) -> StreamingQue
     Every batch has its own partition of a table and of the file report, and overwrites it if it
     is run again, so each file is loaded exactly once. Rejected files are reported and skipped.
     """
-    zone = Zone(delivered.sparkSession, destination.output)
+    zone = destination.zone
 
     def load(batch: DataFrame, batch_id: int) -> None:
         landing, partition = Landing.from_packed(batch, by_table=True), f"{BATCH_MARK}={batch_id}"
@@ -79,7 +80,8 @@ def start_outlier_alerts(
     sales = Landing.from_packed(delivered).deliveries(retail.VENTA)
     values = checked_values(sales, retail.SALES_CHECK, "file_path", "line_no")
     values = values.select("file_path", "line_no", *keys, "value")
-    return destination.append(beyond_fences(values, spark.read.parquet(stored_fences), keys, "value"))
+    alerts = beyond_fences(values, spark.read.parquet(stored_fences), keys, "value")
+    return destination.append(ALERTS_TABLE, alerts)
 
 
 def start_quality_monitor(delivered: DataFrame, destination: Destination) -> StreamingQuery:
@@ -109,18 +111,8 @@ def start_quality_monitor(delivered: DataFrame, destination: Destination) -> Str
         null_pct = "try_divide(100 * (cells - filled), cells) AS null_pct"
         return totals.agg(*sums).selectExpr("table_name", "window_start", *counts, null_pct)
 
-    return destination.keep_current(events.groupBy("table_name", "day").agg(*sums), weeks)
-
-
-def open_catalog_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
-    """The stored catalog: the cleaned products, and for a delivered row where it came from."""
-    spark = warehouse.spark
-    origin = {"modified_at": "timestamp_ntz", "file_path": "string", "line_no": "bigint"}
-    types = {**retail.PRODUCTO.cleaned_types, **origin}
-    table = KeyedTable(warehouse, Zone(spark, target_zone), "producto", types, "idproducto")
-    unknown = {name: F.lit(None).cast(data_type) for name, data_type in origin.items()}
-    table.open(lambda: read_cleaned(spark, raw_zone, "producto").withColumns(unknown))
-    return table
+    daily_counts = events.groupBy("table_name", "day").agg(*sums)
+    return destination.keep_current(QUALITY_TABLE, daily_counts, weeks)
 
 
 def start_catalog_upsert(
@@ -128,14 +120,11 @@ def start_catalog_upsert(
 ) -> StreamingQuery:
     """Merge each batch's product records into the catalog.
 
-    Rows delivered earlier compete with the batch, so an older record never displaces a newer one,
-    and a batch applied twice changes nothing.
+    An older record never displaces a newer one, so a batch applied twice changes nothing.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        records = standardize(Landing.from_packed(batch).deliveries(retail.PRODUCTO), retail.PRODUCTO)
-        contenders = catalog.read().dropna(subset="file_path").unionByName(records)
-        catalog.merge(latest_per_key(contenders, catalog.key, DELIVERY_ORDER))
+        run_catalog_upsert(catalog, Landing.from_packed(batch))
 
     return destination.for_each_batch(delivered, merge)
 
@@ -144,41 +133,45 @@ def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the delivered files as a stream, and count what the raw tables hold of each."""
     destination = Destination.scratch(spark)
     start_ingest(_replayed_files(spark, folder), destination).awaitTermination()
-
-    def filled_per_record(table: str, rows: DataFrame) -> DataFrame:
-        fields = [name for name in rows.columns if name not in (FILE_MARK, BATCH_MARK)]
-        filled = F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in fields))
-        return rows.select(FILE_MARK, F.lit(table), filled).toDF(*nothing.columns)
-
-    nothing = literal_frame(spark, [], "file_path string, table_name string, filled int")
-    tables = Zone(spark, destination.output).read_all()
-    records = union_all([nothing, *(filled_per_record(*table) for table in tables.items())])
-    return records.groupBy("file_path", "table_name").agg(
-        F.count("*").alias("record_count"), F.sum("filled").alias("filled_count")
-    )
+    return records_per_file(destination.zone)
 
 
 def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered files past the stored sales' fences, and return all alerts."""
     destination, history = Destination.scratch(spark), Zone(spark, folder).read("venta")
     start_outlier_alerts(_replayed_files(spark, folder), history, destination).awaitTermination()
-    return spark.read.parquet(destination.output)
+    return destination.zone.read(ALERTS_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered files into weekly quality figures, and return the final table."""
     destination = Destination.scratch(spark)
     start_quality_monitor(_replayed_files(spark, folder), destination).awaitTermination()
-    return spark.read.parquet(destination.output)
+    return destination.zone.read(QUALITY_TABLE)
 
 
 def stream_upsert_producto(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered price lists into the cleaned catalog, and return the final one."""
     destination = Destination.scratch(spark)
-    catalog = open_catalog_table(Warehouse.scratch(spark), destination.output, folder)
+    catalog = open_catalog_table(Warehouse.scratch(spark), destination.zone.root, folder)
     start_catalog_upsert(_replayed_files(spark, folder), catalog, destination).awaitTermination()
     return catalog.read().selectExpr(*retail.PRODUCTO.cleaned_types, "file_path AS source_file")
 
 
+def records_per_file(raw_zone: Zone) -> DataFrame:
+    """For a zone that :func:`start_ingest` fills: each file's records and their non-null fields."""
+    nothing = literal_frame(raw_zone.spark, [], "file_path string, table_name string, filled int")
+
+    def filled_per_record(table: str, rows: DataFrame) -> DataFrame:
+        fields = [name for name in rows.columns if name not in (FILE_MARK, BATCH_MARK)]
+        filled = F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in fields))
+        return rows.select(FILE_MARK, F.lit(table), filled).toDF(*nothing.columns)
+
+    records = union_all([nothing, *starmap(filled_per_record, raw_zone.read_all().items())])
+    return records.groupBy("file_path", "table_name").agg(
+        F.count("*").alias("record_count"), F.sum("filled").alias("filled_count")
+    )
+
+
 def _replayed_files(spark: SparkSession, folder: str) -> DataFrame:
     return replay(spark, folder, PACKED_TABLE, PACKED_SCHEMA)

@@ -13,11 +13,11 @@ SELECT file_path, table_name, count(*) AS records,
 FROM ({RECORDS}) GROUP BY ALL
 """
 
-INGESTED_FILES = f"""
+STREAM_INGEST_FILES = f"""
 SELECT file_path, table_name, records AS record_count, filled AS filled_count FROM ({_PER_FILE})
 """
 
-OUTLIER_ALERTS = f"""
+STREAM_OUTLIER_ALERTS = f"""
 SELECT file_path, line_no, column_name, segment, value::DOUBLE AS value,
        lower_bound::DOUBLE AS lower_bound, upper_bound::DOUBLE AS upper_bound
 FROM (
@@ -29,20 +29,21 @@ FROM (
 WHERE value NOT BETWEEN lower_bound AND upper_bound
 """
 
-WEEKLY_QUALITY = f"""
+STREAM_QUALITY_MONITOR = f"""
 SELECT table_name, window_start, count(*) AS file_count,
        count(*) - count(delimiter) AS rejected_count,
        coalesce(sum(records), 0)::BIGINT AS record_count,
        coalesce(sum(malformed), 0)::BIGINT AS malformed_count,
        100 * sum(cells - filled) / sum(cells) AS null_pct
 FROM (
-    SELECT file_path, table_name, delimiter, modified_at::DATE - unnest(range(7))::INT AS window_start
+    SELECT file_path, table_name, delimiter,
+           modified_at::DATE - unnest(range(7))::INT AS window_start
     FROM ({FILES}) WHERE is_csv
 ) LEFT JOIN ({_PER_FILE}) USING (file_path, table_name)
 GROUP BY table_name, window_start
 """
 
-UPSERTED_CATALOG = f"""
+STREAM_UPSERT_PRODUCTO = f"""
 WITH changes AS ({winners("producto", PRODUCTO_COLUMNS, "idproducto")})
 SELECT * FROM changes
 UNION ALL SELECT *, NULL FROM ({CLEAN_PRODUCTO}) ANTI JOIN changes USING (idproducto)

@@ -14,6 +14,8 @@ from lakeprep.operators.cleaning import standardize
 from lakeprep.spec import TableSpec
 from lakeprep.streaming.runner import Destination, replay
 
+TOTALS_TABLE = "daily_venta_totals"
+
 
 def first_occurrences(raw: DataFrame) -> DataFrame:
     """Drop the repeats of a stream. Its state holds a SHA-256 of each row, not the row itself."""
@@ -22,10 +24,11 @@ def first_occurrences(raw: DataFrame) -> DataFrame:
 
 
 def start_cleaning(raw: DataFrame, spec: TableSpec, destination: Destination) -> StreamingQuery:
-    """Append the cleaned form of each raw row that has not been seen before."""
+    """Append to the spec's table the cleaned form of each raw row not seen before."""
     if spec.repair:
         raise ValueError(f"{spec.name} is repaired from the whole table and cannot be streamed")
-    return destination.append(standardize(first_occurrences(raw), spec).select(*spec.cleaned_types))
+    cleaned = standardize(first_occurrences(raw), spec)
+    return destination.append(spec.name, cleaned.select(*spec.cleaned_types))
 
 
 def start_daily_totals(raw_sales: DataFrame, destination: Destination) -> StreamingQuery:
@@ -46,7 +49,7 @@ def start_daily_totals(raw_sales: DataFrame, destination: Destination) -> Stream
             F.expr(f"double(sum(if({is_priced}, {amount}, 0))) AS revenue"),
         )
     )
-    return destination.keep_current(totals)
+    return destination.keep_current(TOTALS_TABLE, totals)
 
 
 def stream_clean_cliente(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +57,7 @@ def stream_clean_cliente(spark: SparkSession, folder: str) -> DataFrame:
     spec, destination = retail.CLIENTE, Destination.scratch(spark)
     customers = replay(spark, folder, spec.name, spec.raw_schema)
     start_cleaning(customers, spec, destination).awaitTermination()
-    return spark.read.parquet(destination.output)
+    return destination.zone.read(spec.name)
 
 
 def stream_daily_venta_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,4 +65,4 @@ def stream_daily_venta_totals(spark: SparkSession, folder: str) -> DataFrame:
     destination = Destination.scratch(spark)
     sales = replay(spark, folder, "venta", retail.VENTA.raw_schema)
     start_daily_totals(sales, destination).awaitTermination()
-    return spark.read.parquet(destination.output)
+    return destination.zone.read(TOTALS_TABLE)

@@ -1,8 +1,10 @@
-"""DuckDB statement of what the stream of sales adds up to."""
+"""DuckDB statements of what the jobs over streams of raw rows end up holding."""
 
-from lakeprep.plans.clean_sql import VENTA_COLUMNS
+from lakeprep.plans.clean_sql import CLEAN_CLIENTE, VENTA_COLUMNS
 
-DAILY_VENTA_TOTALS = f"""
+STREAM_CLEAN_CLIENTE = CLEAN_CLIENTE
+
+STREAM_DAILY_VENTA_TOTALS = f"""
 SELECT fecha, idcanal, count(*) AS sale_count, count(*) FILTER (is_priced) AS priced_count,
        coalesce(sum(cantidad) FILTER (is_priced), 0)::BIGINT AS units,
        coalesce(sum(precio * cantidad) FILTER (is_priced), 0)::DOUBLE AS revenue

@@ -10,43 +10,46 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeprep.sources import files
 from lakeprep.sources.scratch import scratch_folder
-from lakeprep.sources.zone import Zone, write_table
+from lakeprep.sources.zone import Zone
 
 REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
 class Destination:
-    """Where a streaming job writes, where it keeps its progress, and how often it runs.
+    """The zone to which a streaming job writes, where it keeps its progress, and how often it runs.
 
     A job started again with the same destination resumes where it stopped. Without an
     ``interval``, such as ``"1 minute"``, it works off what has arrived and then ends.
     """
 
-    output: str
+    zone: Zone
     checkpoint: str
     interval: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         folder = scratch_folder(spark, "stream")
-        return cls(files.join(folder, "output"), files.join(folder, "checkpoint"))
+        return cls(Zone(spark, files.join(folder, "output")), files.join(folder, "checkpoint"))
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append the rows to a snappy Parquet folder, whose commit log admits each batch once."""
-        writer = rows.writeStream.format("parquet").options(path=self.output, compression="snappy")
-        return self._start(writer)
+    def append(self, table: str, rows: DataFrame) -> StreamingQuery:
+        """Append the rows to a snappy Parquet table, whose commit log admits each batch once."""
+        writer = rows.writeStream.format("parquet")
+        return self._start(writer.options(path=self.zone.path(table), compression="snappy"))
 
     def keep_current(
-        self, totals: DataFrame, present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        table: str,
+        totals: DataFrame,
+        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Replace the stored table after each batch with ``present`` of the running totals.
+        """Replace the table after each batch with ``present`` of the running totals.
 
         The totals live in the checkpoint, so a write that was stopped is simply made again.
         """
 
         def store(current: DataFrame, _batch_id: int) -> None:
-            write_table(present(current), self.output)
+            self.zone.write(table, present(current))
 
         return self._start(totals.writeStream.outputMode("complete").foreachBatch(store))
 
@@ -63,19 +66,21 @@ class Destination:
 
 def watch(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that are in a folder or come to lie there, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, zone: str, table: str, schema: str) -> DataFrame:
     """A stored table as a stream of a few batches, to backfill or try out a streaming job.
 
-    A table of many files is streamed where it lies. One with too few is first copied to enough.
+    A table of many files is streamed where it lies. One with too few is first copied, without a
+    shuffle, into enough files.
     """
     path = Zone(spark, zone).locate([table])[table]
     stored = spark.read.schema(schema).parquet(path)
-    file_count = len(stored.inputFiles())
-    if file_count < REPLAY_BATCHES:
+    if len(stored.inputFiles()) < REPLAY_BATCHES:
+        rows_per_file = math.ceil(stored.count() / REPLAY_BATCHES)
         path = scratch_folder(spark, "replay")
-        file_count = REPLAY_BATCHES * max(stored.rdd.getNumPartitions(), 1)
-        write_table(stored.repartition(file_count), path)
-    return watch(spark, path, schema, math.ceil(file_count / REPLAY_BATCHES))
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+    return watch(spark, path, schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
