@@ -36,6 +36,11 @@ def first_stray_run(column: Column | str) -> Column:
     return F.regexp_extract(column, STRAY_RUN, 0)
 
 
+def written_format(column: Column | str) -> Column:
+    """How a value is written: ``9`` for each run of digits and ``a`` for each run of letters."""
+    return F.regexp_replace(F.regexp_replace(column, "[0-9]+", "9"), r"\p{L}+", "a")
+
+
 def one_edit_keys(text: Column) -> Column:
     """Keys that two different texts share if, and only if, they are one edit apart.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted
 from lakeprep.functions.parsing import read_as
+from lakeprep.operators.joins import lookup
 from lakeprep.operators.repair import repair
 from lakeprep.spec import MissingColumnError, TableSpec
 
@@ -51,6 +52,13 @@ def unify_synonyms(
     return rows.withColumns({name: canonical(name) for name in synonyms}) if synonyms else rows
 
 
+def unify_by_rules(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
+    """Like :func:`unify_synonyms`, for a table of distinct ``spelling`` and their ``canonical``."""
+    mapping = rules.select(F.col("spelling").alias(column), F.col("canonical").alias("_canonical"))
+    matched = lookup(rows, mapping, [column])
+    return matched.withColumn(column, F.coalesce("_canonical", quoted(column))).drop("_canonical")
+
+
 def cast_columns(
     rows: DataFrame, types: Mapping[str, str], decimal_comma: Collection[str] = ()
 ) -> DataFrame:

@@ -17,10 +17,20 @@ from lakeprep.operators.reshape import (
     unpivot,
 )
 from lakeprep.sources.scratch import reusable
-from lakeprep.spec import ForeignKey, TableSpec
+from lakeprep.spec import TARGET_TYPES, ForeignKey, TableSpec
 
 type Specs = Mapping[str, TableSpec]
 
+# Habits of writing whose meaning is clear: the pattern of each, and its well-formed rewriting.
+WRITING_HABITS = {
+    "whole_with_decimals": (r"(-?\d+)[.,]0{1,2}", "$1"),
+    "decimal_comma": (r"(-?\d+),(\d{1,2})", "$1.$2"),
+    "thousands_points": (r"(-?\d{1,3})\.(\d{3})(?:\.(\d{3}))?(?:\.(\d{3}))?,(\d+)", "$1$2$3$4.$5"),
+    "currency_sign": (r"\$ *(-?\d+(?:\.\d{1,2})?)", "$1"),
+    "unit_suffix": (r"(-?\d+) *u\.?", "$1"),
+    "day_first": (r"(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
+}
+
 
 def unreadable_values(tables: Tables, specs: Specs) -> DataFrame:
     """Each distinct non-null text that typing would turn into null, with its number of rows."""
@@ -47,6 +57,25 @@ def unreadable_values(tables: Tables, specs: Specs) -> DataFrame:
     )
 
 
+def with_rewritings(failures: DataFrame) -> DataFrame:
+    """The :func:`unreadable_values` that follow a known ``habit``, with a ``suggested_value``.
+
+    A suggestion is made only if it reads as the target type, so the 30th of February gets none.
+    """
+    options = []
+    for habit, (pattern, rewriting) in WRITING_HABITS.items():
+        all_of_it = rf"\A *{pattern} *\z"
+        suggestion = F.regexp_replace("raw_value", all_of_it, rewriting).alias("suggested_value")
+        option = F.struct(F.lit(habit).alias("habit"), suggestion)
+        options.append(F.when(F.col("raw_value").rlike(all_of_it), option))
+    is_readable = (
+        F.when(F.col("target_type") == kind, read_as("suggested_value", kind).isNotNull())
+        for kind in TARGET_TYPES
+    )
+    suggested = failures.select("*", F.inline(F.array(F.coalesce(*options))))
+    return suggested.where(F.coalesce(*is_readable))
+
+
 def width_overflows(tables: Tables, specs: Specs) -> DataFrame:
     """Per column with a declared width: how many distinct rows exceed it, and by how much."""
     widths = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
 from lakeprep.functions.parsing import day, is_missing, number, whole
-from lakeprep.functions.text import first_stray_run
+from lakeprep.functions.text import first_stray_run, written_format
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.reshape import (
     COLUMN_KEY,
@@ -67,7 +67,7 @@ def shapes(tables: Tables) -> DataFrame:
             F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.lit(",".join(rows.columns)).alias("column_names"),
-            _names_where(rows.columns, is_empty).alias("empty_columns"),
+            _names_where(rows.columns, map(F.expr, is_empty)).alias("empty_columns"),
         )
 
     return union_all(shape(table, rows) for table, rows in tables.items())
@@ -83,6 +83,18 @@ def missing_values(tables: Tables) -> DataFrame:
     return counts.withColumn("missing_pct", hundredths / 100)
 
 
+def missing_patterns(tables: Tables) -> DataFrame:
+    """Per table and set of ``missing_columns``, the empty set included: the rows that lack them."""
+    patterns = union_all(
+        rows.select(
+            F.lit(table).alias("table_name"),
+            _names_where(rows.columns, map(is_missing, rows.columns)).alias("missing_columns"),
+        )
+        for table, rows in tables.items()
+    )
+    return patterns.groupBy(*patterns.columns).agg(F.count("*").alias("row_count"))
+
+
 def rows_with_nulls(tables: Tables, at_least: int = 2) -> DataFrame:
     """The rows with ``at_least`` so many nulls: their id, those columns and all their values."""
 
@@ -93,7 +105,7 @@ def rows_with_nulls(tables: Tables, at_least: int = 2) -> DataFrame:
             F.lit(table).alias("table_name"),
             F.col(quoted(rows.columns[0])).cast("string").alias("row_id"),
             null_count.alias("null_count"),
-            _names_where(rows.columns, is_null).alias("null_columns"),
+            _names_where(rows.columns, map(F.expr, is_null)).alias("null_columns"),
             as_text_array(rows.columns).alias("row_values"),
         )
 
@@ -121,6 +133,16 @@ def stray_runs(tables: Tables, text_columns: Collection[str]) -> DataFrame:
     return ranked.select(*counts.columns, F.col("position").cast("int"))
 
 
+def written_formats(tables: Tables, text_columns: Collection[str]) -> DataFrame:
+    """For columns not named as text: each ``format`` of their values, its count and lengths."""
+    cells = stack_cells(only_columns(tables, lambda _, name: name not in text_columns)).dropna()
+    return cells.groupBy(*COLUMN_KEY, written_format("text").alias("format")).agg(
+        F.count("*").alias("value_count"),
+        F.min(F.length("text")).alias("min_length"),
+        F.max(F.length("text")).alias("max_length"),
+    )
+
+
 def distinct_values(tables: Tables, columns: Collection[str]) -> DataFrame:
     """Every distinct value, null included, of the columns with these names, in ascending order."""
     cells = stack_cells(only_columns(tables, lambda _, name: name in columns))
@@ -163,6 +185,6 @@ def suggest_types(tables: Tables, needed_pct: int = 95) -> DataFrame:
     return every_column.withColumn("suggested_type", suggestion)
 
 
-def _names_where(names: Iterable[str], conditions: Iterable[str]) -> Column:
+def _names_where(names: Iterable[str], conditions: Iterable[Column]) -> Column:
     pairs = zip(names, conditions, strict=True)
-    return F.concat_ws(",", *(F.when(F.expr(condition), name) for name, condition in pairs))
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in pairs))

@@ -55,11 +55,13 @@ def stack_rows(tables: Tables) -> DataFrame:
 
 def stack_cells(tables: Tables) -> DataFrame:
     """One row of ``table_name``, ``column_name`` and ``text`` per cell, null ones included."""
-    return (
-        stack_rows(tables)
-        .selectExpr("table_name", "column_names", "posexplode(row_values) AS (index, text)")
-        .selectExpr("table_name", "column_names[index] AS column_name", "text")
-    )
+    return cells_of(stack_rows(tables))
+
+
+def cells_of(stacked: DataFrame) -> DataFrame:
+    """Like :func:`stack_cells`, for rows in the form that :func:`stack_rows` gives."""
+    cells = stacked.selectExpr("*", "posexplode(row_values) AS (index, text)")
+    return cells.selectExpr("table_name", "column_names[index] AS column_name", "text")
 
 
 def unpivot(

@@ -10,13 +10,13 @@ from lakeprep.operators import profiling
 from lakeprep.operators.changes import value_as_of, versions
 from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.joins import lookup, one_row_per_key
-from lakeprep.operators.reshape import COLUMN_KEY, literal_frame
+from lakeprep.operators.reshape import COLUMN_KEY, cells_of, literal_frame, stack_rows
 from lakeprep.plans.clean import read_cleaned
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
 from lakeprep.sources.landing import DELIVERY_ORDER, DELIVERY_TYPES, Landing, packed_landing
-from lakeprep.sources.scratch import reusable, scratch_folder
+from lakeprep.sources.scratch import materialize, reusable, scratch_folder
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import TableSpec
 
@@ -122,17 +122,8 @@ def cliente_address_history(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_missing_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per column, the share of missing values as stored and as delivered, to catch a bad source."""
     stored = profiling.missing_values(Zone(spark, folder).read_all(retail.TABLES))
-    columns = literal_frame(
-        spark,
-        ((table, name) for table, spec in retail.TABLES.items() for name in spec.raw_names),
-        "table_name string, column_name string",
-    )
-    text = named_field(F.col("fields"), F.col("column_names"), F.col("column_name"))
     delivered = (
-        packed_landing(spark, folder)
-        .records()
-        .join(columns, "table_name")
-        .withColumn("text", text)
+        cells_of(packed_landing(spark, folder).stacked_records(retail.TABLES.values()))
         .groupBy(*COLUMN_KEY)
         .agg(F.count("*").alias("delivered"), F.count_if(is_missing("text")).alias("lacking"))
     )
@@ -148,6 +139,29 @@ def delivery_missing_drift(spark: SparkSession, folder: str) -> DataFrame:
     return shares.withColumn("drifted", F.coalesce(gap > DRIFT_POINTS, F.lit(False)))
 
 
+def delivered_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """What the deliveries would do to each stored table, to look at before they are merged.
+
+    A record is ``unchanged`` if the table has the very same row, a ``correction`` if it only has
+    its id, and ``new`` otherwise. One without a readable id is ``no_id``.
+    """
+    keys = ["table_name", "id"]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        first = rows.selectExpr("table_name", "row_values[0] AS id", "row_values")
+        return first.withColumn("id", whole("id"))
+
+    records = packed_landing(spark, folder).stacked_records(retail.TABLES.values())
+    delivered = materialize(keyed(records).groupBy(*keys, "row_values").count())
+    stored = keyed(stack_rows(Zone(spark, folder).read_all(retail.TABLES)))
+    concerned = materialize(stored.join(delivered, keys, "left_semi").distinct())
+    known_rows = concerned.withColumn("same_row", F.lit("unchanged"))
+    known_ids = concerned.select(*keys, F.lit("correction").alias("same_id")).distinct()
+    matched = lookup(lookup(delivered, known_rows, [*keys, "row_values"]), known_ids, keys)
+    kind = F.expr("coalesce(same_row, same_id, if(id IS NULL, 'no_id', 'new')) AS kind")
+    return matched.groupBy("table_name", kind).agg(F.sum("count").alias("record_count"))
+
+
 def delivered_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered sale against the list price that was known when its file landed.
 

@@ -8,7 +8,7 @@ from lakeprep.plans.clean_sql import (
     VENTA_COLUMNS,
 )
 from lakeprep.plans.ingest_sql import RECORDS, deliveries
-from lakeprep.plans.parts_sql import double, missing, whole
+from lakeprep.plans.parts_sql import RAW_COLUMNS, double, missing, union_all, whole
 from lakeprep.plans.profile_sql import COLUMN_COUNTS
 
 _LATEST_FIRST = "modified_at DESC, file_path DESC, line_no DESC"
@@ -108,3 +108,20 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY sale_file, sale_line ORDER BY {_LATEST_FIRST}) = 1
 ) LEFT JOIN catalog USING (idproducto)
 """
+
+
+def _change_kinds(table: str) -> str:
+    key, row = whole(RAW_COLUMNS[table][0]), f"[{', '.join(RAW_COLUMNS[table])}]"
+    return f"""
+    SELECT '{table}' AS table_name,
+           CASE WHEN sent_id IS NULL THEN 'no_id'
+                WHEN EXISTS (FROM {table} WHERE {row} IS NOT DISTINCT FROM sent) THEN 'unchanged'
+                WHEN EXISTS (FROM {table} WHERE {key} = sent_id) THEN 'correction'
+                ELSE 'new' END AS kind
+    FROM (SELECT {key} AS sent_id, {row} AS sent FROM ({deliveries(table)}))
+    """
+
+
+DELIVERED_CHANGE_KINDS = f"""
+SELECT *, count(*) AS record_count FROM ({union_all(map(_change_kinds, RAW_COLUMNS))}) GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ from lakeprep.sources.landing import (
     PACKED_TABLE,
     REJECTED,
     Landing,
+    expected_layouts,
     packed_landing,
     record_values,
 )
@@ -152,11 +153,7 @@ def ingest_cliente_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The files of known tables whose header lacks, adds, repeats or reorders columns."""
-    layouts = literal_frame(
-        spark,
-        ((name, spec.raw_names) for name, spec in retail.TABLES.items()),
-        "table_name string, expected array<string>",
-    )
+    layouts = expected_layouts(spark, retail.TABLES.values())
     found, expected = F.col("column_names"), F.col("expected")
 
     def only_in(first: Column, second: Column) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from lakeprep import retail
 from lakeprep.functions.parsing import number, whole
 from lakeprep.functions.text import fold, fold_without_spaces, one_edit_keys
+from lakeprep.operators.cleaning import standardize, unify_by_rules
 from lakeprep.operators.components import roots_by_shared_key
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.nearest import nearest_site
 from lakeprep.operators.quantiles import frequencies, mode
 from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.plans.clean import read_cleaned, read_typed
-from lakeprep.sources.scratch import materialize
+from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 
 # Shorter names that are one edit apart are more often different towns than slips.
@@ -35,6 +36,15 @@ def suggest_place_synonyms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unify_cliente_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the customers with the derived synonyms applied ahead of the hand-written ones."""
+    rules = reusable(suggest_place_synonyms(spark, folder))
+    customers = Zone(spark, folder).read("cliente").distinct()
+    for kind, columns in retail.PLACE_KINDS.items():
+        customers = unify_by_rules(customers, columns["cliente"], rules.where(rules.kind == kind))
+    return standardize(customers, retail.CLIENTE).select(*retail.CLIENTE.cleaned_types)
+
+
 def place_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster town names that chains of single typing slips connect, under their commonest one."""
     names = materialize(

@@ -1,6 +1,6 @@
 """DuckDB statements of the reports on places."""
 
-from lakeprep.plans.clean_sql import CLEAN_CLIENTE
+from lakeprep.plans.clean_sql import CLEAN_CLIENTE, CLIENTE_COLUMNS
 from lakeprep.plans.parts_sql import double, fold, in_country, whole
 
 _SPELLINGS = f"""
@@ -23,6 +23,19 @@ WINDOW commonest AS (PARTITION BY kind, folded ORDER BY spelling_count DESC, spe
 QUALIFY spelling <> canonical
 """
 
+UNIFY_CLIENTE_PLACES = f"""
+WITH rules AS ({SUGGEST_PLACE_SYNONYMS})
+SELECT {CLIENTE_COLUMNS} FROM (
+    SELECT raw.* REPLACE (
+        coalesce(provinces.canonical, provincia) AS provincia,
+        coalesce(towns.canonical, localidad) AS localidad
+    )
+    FROM (SELECT DISTINCT * FROM cliente) AS raw
+    LEFT JOIN rules AS provinces ON provinces.kind = 'provincia' AND provinces.spelling = provincia
+    LEFT JOIN rules AS towns ON towns.kind = 'localidad' AND towns.spelling = localidad
+)
+"""
+
 PLACE_SPELLING_CLUSTERS = f"""
 WITH RECURSIVE names AS MATERIALIZED (
     SELECT folded AS name, sum(spelling_count)::BIGINT AS row_count

@@ -72,6 +72,11 @@ def missing_percent(spark: SparkSession, folder: str) -> DataFrame:
     return missing.select(*COLUMN_KEY, "missing_count", "row_count", "missing_pct")
 
 
+def missing_value_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns are null or NaN together, and so cannot be used to fill in one another."""
+    return profiling.missing_patterns(_raw_tables(spark, folder))
+
+
 def rows_with_many_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows with two or more nulls, which may be beyond repair."""
     return profiling.rows_with_nulls(_raw_tables(spark, folder))
@@ -87,6 +92,11 @@ def stray_characters(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.stray_runs(_raw_tables(spark, folder), retail.TEXT_COLUMNS)
 
 
+def value_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The ways in which numbers, ids and dates are written, such as ``9/9/9`` or ``$ 9.9``."""
+    return profiling.written_formats(_raw_tables(spark, folder), retail.TEXT_COLUMNS)
+
+
 def zone_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling in the place columns, sorted so that variants of a name stand together."""
     tables = Zone(spark, folder).read_all(["cliente", "sucursal", "proveedor"])

@@ -49,6 +49,15 @@ SELECT table_name, column_name, missing_count, row_count, missing_pct
 FROM ({COLUMN_COUNTS}) WHERE missing_pct > 0
 """
 
+MISSING_VALUE_PATTERNS = f"""
+SELECT table_name, coalesce(array_to_string(lacking, ','), '') AS missing_columns,
+       count(*) AS row_count
+FROM (
+    SELECT table_name, list_filter(names, lambda name, i: {missing("row_values[i]")}) AS lacking
+    FROM ({ALL_ROWS})
+) GROUP BY ALL
+"""
+
 ROWS_WITH_MANY_NULLS = f"""
 SELECT table_name, row_values[1] AS row_id, len(lacking)::INT AS null_count,
        array_to_string(lacking, ',') AS null_columns, row_values
@@ -78,6 +87,14 @@ FROM (
 )
 """
 
+VALUE_FORMATS = rf"""
+SELECT table_name, column_name,
+       regexp_replace(regexp_replace(text, '\pL+', 'a', 'g'), '[0-9]+', '9', 'g') AS format,
+       count(*) AS value_count, min(length(text))::INT AS min_length,
+       max(length(text))::INT AS max_length
+FROM ({ALL_CELLS}) WHERE NOT {_IS_TEXT} AND text IS NOT NULL GROUP BY ALL
+"""
+
 ZONE_VALUES = f"""
 SELECT table_name, column_name,
        row_number() OVER (PARTITION BY table_name, column_name ORDER BY text NULLS FIRST)::INT

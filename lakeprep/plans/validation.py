@@ -63,6 +63,11 @@ def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.unreadable_values(Zone(spark, folder).read_all(retail.TABLES), retail.TABLES)
 
 
+def recoverable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The unreadable values whose meaning is clear, such as ``1.250,00``, each rewritten."""
+    return integrity.with_rewritings(cast_failures(spark, folder))
+
+
 def varchar_overflows(spark: SparkSession, folder: str) -> DataFrame:
     """How much text is longer than the warehouse declares, which other engines may cut off."""
     names = [name for name, spec in retail.TABLES.items() if any(c.width for c in spec.columns)]

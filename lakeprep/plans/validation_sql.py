@@ -26,6 +26,29 @@ END
 GROUP BY ALL
 """
 
+RECOVERABLE_VALUES = rf"""
+SELECT * EXCLUDE (text) FROM (
+    SELECT *, trim(raw_value, ' ') AS text,
+           CASE WHEN text SIMILAR TO '-?\d+[.,]00?' THEN 'whole_with_decimals'
+                WHEN text SIMILAR TO '-?\d+,\d\d?' THEN 'decimal_comma'
+                WHEN text SIMILAR TO '-?\d\d?\d?(\.\d\d\d){{1,3}},\d+' THEN 'thousands_points'
+                WHEN text SIMILAR TO '\$ *-?\d+(\.\d\d?)?' THEN 'currency_sign'
+                WHEN text SIMILAR TO '-?\d+ *u\.?' THEN 'unit_suffix'
+                WHEN text SIMILAR TO '\d\d/\d\d/\d\d\d\d' THEN 'day_first' END AS habit,
+           CASE WHEN habit = 'day_first'
+                    THEN array_to_string(list_reverse(string_split(text, '/')), '-')
+                WHEN habit = 'whole_with_decimals' THEN rtrim(rtrim(text, '0'), '.,')
+                WHEN habit IN ('currency_sign', 'unit_suffix') THEN trim(text, '$ u.')
+                WHEN habit IS NOT NULL THEN translate(text, ',.', '.') END AS suggested_value
+    FROM ({CAST_FAILURES})
+) WHERE CASE target_type
+    WHEN 'bigint' THEN {whole("suggested_value")} IS NOT NULL
+    WHEN 'int' THEN {whole("suggested_value", "INT")} IS NOT NULL
+    WHEN 'date' THEN {day("suggested_value")} IS NOT NULL
+    WHEN 'float' THEN {double("suggested_value")} IS NOT NULL
+END
+"""
+
 # The list holds the warehouse's declared text widths.
 VARCHAR_OVERFLOWS = f"""
 SELECT table_name, column_name, width, max(length(text))::INT AS max_length,

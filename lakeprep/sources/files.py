@@ -5,6 +5,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class OverlapError(ValueError):
+    """A job was told to write where its input lies."""
+
+
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -40,7 +44,7 @@ def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is or holds the source, which replacing its tables could destroy."""
     source_folder, target_folder = (join(qualified(spark, path), "") for path in (source, target))
     if source_folder.startswith(target_folder):
-        raise ValueError(f"cannot write to {target}, which holds the input {source}")
+        raise OverlapError(f"cannot write to {target}, which holds the input {source}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

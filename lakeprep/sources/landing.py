@@ -9,7 +9,7 @@ A file belongs to the table named by its base name up to the first dot. Its firs
 header, and every other non-empty line is a record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -120,6 +120,28 @@ class Landing:
         records = self.records().where(F.col("table_name") == spec.name)
         return records.select(*DELIVERY_ORDER, *record_values(spec.raw_names))
 
+    def stacked_records(self, specs: Iterable[TableSpec]) -> DataFrame:
+        """The records of several tables: ``table_name``, ``column_names`` and ``row_values``.
+
+        The two arrays follow the table's raw columns, whatever the layout of the file.
+        """
+
+        def value(name: Column) -> Column:
+            return delimited.named_field(F.col("fields"), F.col("column_names"), name)
+
+        known = self.records().join(expected_layouts(self.lines.sparkSession, specs), "table_name")
+        return known.select(
+            "table_name",
+            F.col("expected").alias("column_names"),
+            F.transform("expected", value).alias("row_values"),
+        )
+
+
+def expected_layouts(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
+    """Each ``table_name`` with the raw columns that are ``expected`` of it."""
+    layouts = ((spec.name, spec.raw_names) for spec in specs)
+    return literal_frame(spark, layouts, "table_name string, expected array<string>")
+
 
 def packed_landing(spark: SparkSession, folder: str) -> Landing:
     """The deliveries that a zone holds in its table ``landing_files``."""
