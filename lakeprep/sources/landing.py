@@ -130,11 +130,8 @@ class Landing:
             return delimited.named_field(F.col("fields"), F.col("column_names"), name)
 
         known = self.records().join(expected_layouts(self.lines.sparkSession, specs), "table_name")
-        return known.select(
-            "table_name",
-            F.col("expected").alias("column_names"),
-            F.transform("expected", value).alias("row_values"),
-        )
+        stacked = known.select("table_name", "expected", F.transform("expected", value))
+        return stacked.toDF("table_name", "column_names", "row_values")
 
 
 def expected_layouts(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
