@@ -20,15 +20,16 @@ from lakeprep.queries import QUERIES
 from lakeprep.session import build_session
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
-from lakeprep.sources.landing import PACKED_SCHEMA, Landing
+from lakeprep.sources.landing import Landing
 from lakeprep.sources.scratch import temporary_scratch
 from lakeprep.sources.zone import MissingTableError, Zone
-from lakeprep.spec import MissingColumnError
+from lakeprep.spec import MissingColumnError, TableSpec
 from lakeprep.streaming import deliveries as file_streams
 from lakeprep.streaming import rows as row_streams
-from lakeprep.streaming.runner import Destination, watch
+from lakeprep.streaming.runner import Destination, watch, watch_landing
 
-SHOWN_ROWS = 100
+SHOWN_ROWS = 120
+REPORT_ORDER = ("table_name", "row_no", "column_name", "position", "segment")
 
 # For each table that takes deliveries: how it is opened and how they are merged into it.
 MERGES = {
@@ -47,7 +48,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Write a report on what the raw tables need before they can be typed."""
     report = run_profile(spark, args.raw_zone, args.report_folder, args.tables)
-    _show(report["summary"].orderBy("table_name", "position"))
+    for section, rows in report.items():
+        print(f"{section}: {rows.count()} rows in {files.join(args.report_folder, section)}")
+        _show(rows.orderBy([name for name in REPORT_ORDER if name in rows.columns]))
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -98,37 +101,37 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Load packed files into raw tables as they land."""
-    return file_streams.start_ingest(_arrivals(spark, args), _destination(spark, args))
+    """Load delivered files into raw tables as they land."""
+    return file_streams.start_ingest(_files(spark, args), _destination(spark, args))
 
 
 def stream_quality(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep weekly quality figures of the packed files that land."""
-    return file_streams.start_quality_monitor(_arrivals(spark, args), _destination(spark, args))
+    """Keep weekly quality figures of the files that land."""
+    return file_streams.start_quality_monitor(_files(spark, args), _destination(spark, args))
 
 
 def stream_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Raise alerts for outlying sales in the packed files that land."""
+    """Raise alerts for outlying sales in the files that land."""
     sales, destination = Zone(spark, args.raw_zone).read("venta"), _destination(spark, args)
-    return file_streams.start_outlier_alerts(_arrivals(spark, args), sales, destination)
+    return file_streams.start_outlier_alerts(_files(spark, args), sales, destination)
 
 
 def stream_catalog(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the catalog current from the packed price lists that land."""
+    """Keep the catalog current from the price lists that land."""
     warehouse, destination = Warehouse.create(spark, args.database), _destination(spark, args)
     catalog = deliveries.open_catalog_table(warehouse, args.target_zone, args.raw_zone)
-    return file_streams.start_catalog_upsert(_arrivals(spark, args), catalog, destination)
+    return file_streams.start_catalog_upsert(_files(spark, args), catalog, destination)
 
 
 def stream_clean(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Clean the raw rows of one table as they arrive."""
     spec, destination = retail.TABLES[args.table], _destination(spark, args)
-    return row_streams.start_cleaning(_arrivals(spark, args, spec.raw_schema), spec, destination)
+    return row_streams.start_cleaning(_rows(spark, args, spec), spec, destination)
 
 
 def stream_totals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep daily totals of the raw sales that arrive."""
-    sales = _arrivals(spark, args, retail.VENTA.raw_schema)
+    sales = _rows(spark, args, retail.VENTA)
     return row_streams.start_daily_totals(sales, _destination(spark, args))
 
 
@@ -193,8 +196,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"lakeprep: {problem}") from problem
 
 
-def _arrivals(spark: SparkSession, args: Namespace, schema: str = PACKED_SCHEMA) -> DataFrame:
-    return watch(spark, args.source, schema, args.files_per_batch)
+def _files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return watch_landing(spark, args.source, args.files_per_batch)
+
+
+def _rows(spark: SparkSession, args: Namespace, spec: TableSpec) -> DataFrame:
+    return watch(spark, args.source, spec.raw_schema, args.files_per_batch)
 
 
 def _destination(spark: SparkSession, args: Namespace) -> Destination:

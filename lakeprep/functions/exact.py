@@ -1,25 +1,35 @@
-"""Decimal arithmetic for results that must not depend on binary rounding or on row order.
+"""Arithmetic for results that must not depend on binary rounding or on row order.
 
 Rows carry numbers as doubles. Where a fence, a bin edge or a rounded mean is worked out, the
-decimals that were read are recovered first. That is exact for numbers of up to 15 digits with up
+decimals that were read are recovered first. That is exact for numbers of up to 14 digits with up
 to nine after the mark; larger magnitudes fall back to floating point instead of being lost.
 """
 
-from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Doubles hold whole numbers of this many digits, and small multiples of them, without error.
+EXACT_DIGITS = 14
+EXACT_PLACES = 9
+
 # A value times a count needs 38 digits, the most that Spark keeps without rounding.
-VALUE_TYPE = "decimal(24,9)"
+VALUE_TYPE = f"decimal(24,{EXACT_PLACES})"
 COUNT_TYPE = "decimal(13,0)"
 
 
-def exactly(formula: Callable[..., Column], *numbers: Column) -> Column:
-    """The double nearest to ``formula`` worked out on the decimals behind ``numbers``."""
-    in_decimals = formula(*(value.try_cast(VALUE_TYPE) for value in numbers))
-    return F.coalesce(in_decimals.cast("double"), formula(*numbers))
+def common_scale(low: str, high: str) -> Column:
+    """A power of ten that makes whole numbers of the decimals between those in two columns.
+
+    Sums and differences of ``rint(value * scale)`` are exact, and far cheaper than with decimals.
+    """
+    largest = f"greatest(-double({low}), {high})"
+    fitting = (
+        f"WHEN {largest} < 1e{EXACT_DIGITS - places} THEN 1e{places}"
+        for places in range(EXACT_PLACES, 0, -1)
+    )
+    return F.expr(f"CASE {' '.join(fitting)} ELSE 1 END")
 
 
 def rounded_mean(value: Column, weight: Column, places: int) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 ACCENTED_LETTERS = "ÁÉÍÓÚÜÑ"
 PLAIN_LETTERS = "AEIOUUN"
 
-# A run of characters that have no place in a number, an id or a date.
-STRAY_RUN = "[^0-9.-]+"
+# The characters of numbers, ids and dates; any other is stray there.
+NUMERIC_CHARACTERS = "0-9.-"
 
 SHORTEST_PHONE = 7
 
@@ -33,7 +33,12 @@ def phone_digits(column: Column | str) -> Column:
 
 def first_stray_run(column: Column | str) -> Column:
     """The first run of characters other than digits, dot and hyphen; empty if there is none."""
-    return F.regexp_extract(column, STRAY_RUN, 0)
+    return F.regexp_extract(column, f"[^{NUMERIC_CHARACTERS}]+", 0)
+
+
+def has_stray_character(column: Column) -> Column:
+    """Whether :func:`first_stray_run` would find anything, at a fraction of its cost."""
+    return ~column.rlike(rf"\A[{NUMERIC_CHARACTERS}]*+\z")
 
 
 def written_format(column: Column | str) -> Column:

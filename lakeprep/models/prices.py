@@ -5,7 +5,7 @@ Prices follow a common index over time, each item at its own level and pace:
 the model is fitted to monthly medians, and months far off their item's level are left out. Where
 an item's own month is well observed and near the model, its median is used as it is.
 
-All windows here run over months, so the calendar bounds what one task gets.
+The index has a row per month and all windows run over months, so the calendar bounds both.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import lookup
+from lakeprep.operators.reshape import literal_frame
 from lakeprep.sources.scratch import materialize
 
 MEDIAN_ACCURACY = 200
@@ -30,7 +31,7 @@ LOG_LIMIT = 700
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The fitted tables; all stay distributed, so the number of items is not limited."""
+    """The fitted tables; those per item stay distributed, so their number is not limited."""
 
     index: DataFrame
     items: DataFrame
@@ -44,7 +45,7 @@ class PriceModel:
                 _median(F.log("price")).alias("observed"), F.count("price").alias("prices")
             )
         )
-        index = materialize(_common_index(cells))
+        index = _common_index(cells)
         indexed = lookup(cells.dropna(), index, ["month"])
         deflated = indexed.withColumn("real", F.col("observed") - F.col("index"))
         typical = _median(F.col("real")).over(Window.partitionBy("item"))
@@ -81,13 +82,13 @@ def _common_index(cells: DataFrame) -> DataFrame:
     months = deviations.groupBy("month").agg(
         _median(F.col("deviation")).alias("index"), _median(F.col("observed")).alias("usual_price")
     )
-
-    def filled(name: str) -> Column:
-        carried = F.last(name, ignorenulls=True)
-        forwards, backwards = Window.orderBy("month"), Window.orderBy(F.desc("month"))
-        return F.coalesce(carried.over(forwards), carried.over(backwards)).alias(name)
-
-    return months.select("month", filled("index"), filled("usual_price"))
+    in_order = sorted(months.collect())
+    figures = next((row[1:] for row in in_order if row.usual_price is not None), (None, None))
+    filled = []
+    for row in in_order:
+        figures = figures if row.usual_price is None else row[1:]
+        filled.append((row.month, *figures))
+    return literal_frame(cells.sparkSession, filled, "month date, index double, usual_price double")
 
 
 def _levels_and_paces(cells: DataFrame) -> DataFrame:

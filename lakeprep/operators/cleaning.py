@@ -9,6 +9,7 @@ from lakeprep.functions.names import quoted
 from lakeprep.functions.parsing import read_as
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.repair import repair
+from lakeprep.operators.repeats import drop_repeats
 from lakeprep.spec import MissingColumnError, TableSpec
 
 
@@ -92,7 +93,7 @@ def clean_table(raw: DataFrame, spec: TableSpec, columns: Sequence[str] = ()) ->
     Repeats are judged on the whole raw text, so rows that only cleaning makes equal all stay.
     """
     rules = spec.repair
-    rows = standardize(raw.distinct(), spec, precise=rules is not None)
+    rows = standardize(drop_repeats(raw), spec, precise=rules is not None)
     columns = columns or rows.columns
     if rules is not None:
         needed = dict.fromkeys([*columns, rules.segment, *rules.places])

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.exact import exactly
+from lakeprep.functions.exact import common_scale
 from lakeprep.operators.quantiles import MEDIAN, frequencies, quantile, with_ranks
 from lakeprep.operators.windows import with_group_aggregates
 
@@ -46,17 +46,16 @@ def histogram(
     """
     ranked = with_ranks(frequencies(rows, keys, column), keys)
     bounded = with_group_aggregates(ranked, keys, low=quantile(tail), high=quantile(1 - tail))
-
-    def whole_widths(value: Column, low: Column, high: Column) -> Column:
-        scaled, span = (value - low) * bins, F.nullifzero(high - low)
-        return F.round((scaled - scaled % span) / span)
+    bounded = bounded.withColumn("scale", common_scale("low", "high"))
 
     value, low, high = F.col("value"), F.col("low"), F.col("high")
+    at, start, end = (F.rint(number * F.col("scale")) for number in (value, low, high))
+    whole_widths = F.try_divide((at - start) * bins, end - start).try_cast("int")
     bin_number = (
         F.when(value < low, 0)
         .when(value > high, bins + 1)
         .when(value == high, bins)
-        .otherwise(F.least(exactly(whole_widths, value, low, high).cast("int") + 1, F.lit(bins)))
+        .otherwise(F.least(whole_widths + 1, F.lit(bins)))
     )
     return bounded.groupBy(*keys, bin_number.alias("bin")).agg(
         F.sum("frequency").alias("value_count"),

@@ -5,31 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.exact import exactly
+from lakeprep.functions.exact import common_scale
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.quantiles import Q1, Q3, mode, quantile, quartiles, with_ranks
 from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources.scratch import reusable
 
 
-def fence_bounds(q1: Column, q3: Column) -> tuple[Column, Column]:
-    """The lower and upper fence; a value that lies exactly on one compares as equal to it."""
-    reach = F.expr("1.5")
-    low, high = q1.cast("double"), q3.cast("double")
-    lower = exactly(lambda first, third: first - (third - first) * reach, low, high)
-    upper = exactly(lambda first, third: third + (third - first) * reach, low, high)
-    return F.least(lower, low), F.greatest(upper, high)
-
-
 def with_fences(rows: DataFrame, *, floor_zero: bool) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` to rows that have ``q1`` and ``q3``.
 
-    ``floor_zero`` raises a negative lower bound to zero, for measures that cannot be negative.
+    A value that lies exactly on a fence compares as equal to it. ``floor_zero`` raises a negative
+    lower bound to zero, for measures that cannot be negative.
     """
-    lower, upper = fence_bounds(F.col("q1"), F.col("q3"))
-    if floor_zero:
-        lower = F.greatest(lower, F.lit(0.0))
-    return rows.withColumns({"lower_bound": lower, "upper_bound": upper})
+    first, third = "rint(q1 * _scale)", "rint(q3 * _scale)"
+    reach = f"1.5D * ({third} - {first})"
+    lower = F.expr(f"least(({first} - {reach}) / _scale, q1)")
+    bounds = {
+        "lower_bound": F.greatest(lower, F.lit(0.0)) if floor_zero else lower,
+        "upper_bound": F.expr(f"greatest(({third} + {reach}) / _scale, q3)"),
+    }
+    return rows.withColumn("_scale", common_scale("q1", "q3")).withColumns(bounds).drop("_scale")
 
 
 def is_outside(column: str = "value") -> Column:

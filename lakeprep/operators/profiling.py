@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
 from lakeprep.functions.parsing import day, is_missing, number, whole
-from lakeprep.functions.text import first_stray_run, written_format
+from lakeprep.functions.text import first_stray_run, has_stray_character, written_format
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.reshape import (
     COLUMN_KEY,
     Tables,
     as_text_array,
+    cells_of,
     literal_frame,
     only_columns,
     per_column,
@@ -125,10 +126,17 @@ def duplicate_counts(tables: Tables) -> DataFrame:
 
 
 def stray_runs(tables: Tables, text_columns: Collection[str]) -> DataFrame:
-    """For columns not named as text: the first stray ``chars`` of their values, commonest first."""
-    cells = stack_cells(only_columns(tables, lambda _, name: name not in text_columns))
-    runs = cells.select(*COLUMN_KEY, first_stray_run("text").alias("chars")).where("chars != ''")
-    counts = runs.groupBy(*COLUMN_KEY, "chars").agg(F.count("*").alias("value_count"))
+    """For columns not named as text: the first stray ``chars`` of their values, commonest first.
+
+    Most rows have none, and are ruled out with one test before they are taken apart.
+    """
+    rows = stack_rows(only_columns(tables, lambda _, name: name not in text_columns))
+    cells = cells_of(rows.where(has_stray_character(F.concat_ws("", "row_values"))))
+    counts = (
+        cells.where(has_stray_character(F.col("text")))
+        .groupBy(*COLUMN_KEY, first_stray_run("text").alias("chars"))
+        .agg(F.count("*").alias("value_count"))
+    )
     ranked = with_position(counts, COLUMN_KEY, [F.desc("value_count"), "chars"])
     return ranked.select(*counts.columns, F.col("position").cast("int"))
 

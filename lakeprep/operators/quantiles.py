@@ -20,8 +20,8 @@ Q1, MEDIAN, Q3 = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
 
 def frequencies(rows: DataFrame, keys: Sequence[str], column: str = "value") -> DataFrame:
     """The keys, each non-null ``value`` of the column, and its ``frequency`` in the group."""
-    values = rows.select(*keys, F.col(column).alias("value")).dropna(subset="value")
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+    groups = rows.select(*keys, F.col(column).alias("value")).groupBy(*keys, "value")
+    return groups.agg(F.count("value").alias("frequency")).where("frequency > 0")
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

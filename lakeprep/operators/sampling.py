@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted
 from lakeprep.operators.joins import lookup
+from lakeprep.operators.repeats import drop_repeats
 
 
 def lottery_number(columns: Sequence[str], seed: int = 0) -> Column:
@@ -32,7 +33,7 @@ def stratified_sample(
     Spark applies the limit on the rank in every task before the shuffle, so even a huge stratum
     sends on only ``size`` rows per task.
     """
-    distinct = rows.distinct()
+    distinct = drop_repeats(rows)
     draw = Window.partitionBy(*strata).orderBy(
         lottery_number(rows.columns, seed), *map(quoted, rows.columns)
     )

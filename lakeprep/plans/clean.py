@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep import retail
 from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
-from lakeprep.operators.cleaning import (
-    clean_table,
-    drop_empty_columns,
-    require_columns,
-    standardize,
-)
+from lakeprep.operators.cleaning import clean_table, drop_empty_columns, require_columns
 from lakeprep.operators.reshape import filled_count, per_column
 from lakeprep.sources import files
 from lakeprep.sources.scratch import scratch_folder
@@ -50,30 +45,6 @@ def run_clean(
     return run_each(spark, clean, raw)
 
 
-def read_cleaned(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
-    """The named or all typed columns of a retail table, cleaned unless they are stored cleaned.
-
-    This lets a report run on the cleaned zone, as it should on large data, or on the raw zone.
-    """
-    spec, stored = retail.TABLES[table], Zone(spark, folder).read(table)
-    wanted = list(columns or spec.cleaned_types)
-    return stored.select(wanted) if _is_cleaned(stored, spec) else clean_table(stored, spec, wanted)
-
-
-def read_typed(
-    spark: SparkSession, folder: str, table: str, *, distinct: bool = False
-) -> DataFrame:
-    """Like :func:`read_cleaned`, for work that can do without the costly steps.
-
-    A raw table is not repaired, keeps its repeats unless ``distinct`` is set, and has its decimals
-    at full precision.
-    """
-    spec, stored = retail.TABLES[table], Zone(spark, folder).read(table)
-    if _is_cleaned(stored, spec):
-        return stored
-    return standardize(stored.distinct() if distinct else stored, spec, precise=True)
-
-
 def describe_cleaned(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its type, rows and nulls, and the total of an int or float column."""
 
@@ -137,10 +108,7 @@ def clean_proveedor(spark: SparkSession, folder: str) -> DataFrame:
     return _write_cleaned(spark, folder, "proveedor")
 
 
-def _is_cleaned(rows: DataFrame, spec: TableSpec) -> bool:
-    return spec.cleaned_types.items() <= set(rows.dtypes)
-
-
 def _write_cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    cleaned_zone = Zone(spark, scratch_folder(spark, "cleaned"))
-    return cleaned_zone.write(table, read_cleaned(spark, folder, table))
+    spec, cleaned_zone = retail.TABLES[table], Zone(spark, scratch_folder(spark, "cleaned"))
+    rows = clean_table(Zone(spark, folder).read(table), spec, list(spec.cleaned_types))
+    return cleaned_zone.write(table, rows)

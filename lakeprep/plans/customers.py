@@ -11,7 +11,7 @@ from lakeprep.operators.joins import lookup
 from lakeprep.operators.pairs import recurring_pairs
 from lakeprep.operators.quantiles import MEDIAN, quantile, quantiles, with_ranks
 from lakeprep.operators.reshape import unpivot
-from lakeprep.plans.clean import read_typed
+from lakeprep.plans.inputs import read_typed
 from lakeprep.plans.sales import priced_sales, sale_month
 from lakeprep.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     """Days from sale to delivery per branch and channel; impossible waits are only counted."""
     keys = ["idsucursal", "idcanal"]
     waits = (
-        read_typed(spark, folder, "venta", distinct=True)
+        read_typed(spark, folder, "venta", *keys, "fecha", "fechaentrega", distinct=True)
         .groupBy(*keys, F.datediff("fechaentrega", "fecha").alias("value"))
         .count()
         .withColumn("frequency", F.expr("if(value >= 0, count, 0)"))
@@ -43,8 +43,8 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """For customers who first bought in the same month: how many buy in each month after it."""
-    sales = read_typed(spark, folder, "venta")
-    active = sales.select("idcliente", sale_month()).distinct().dropna()
+    sales = read_typed(spark, folder, "venta", "idcliente", "fecha").dropna()
+    active = sales.select("idcliente", sale_month()).distinct()
     first_month = F.min("month").over(Window.partitionBy("idcliente"))
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cohorts = (
@@ -96,7 +96,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share at least two visits of a customer to a branch on one day."""
     visit = ["idcliente", "idsucursal", "fecha"]
-    sales = read_typed(spark, folder, "venta").dropna(subset=[*visit, "idproducto"])
+    sales = read_typed(spark, folder, "venta", *visit, "idproducto").dropna()
     baskets = sales.select(F.struct(*visit).alias("basket"), F.col("idproducto").alias("item"))
     return recurring_pairs(baskets).toDF(
         "product_a", "product_b", "pair_visits", "visits_a", "visits_b", "lift"
@@ -108,7 +108,9 @@ def cliente_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     Ids belong together if they share a phone, or a name with an address, directly or via others.
     """
-    customers = read_typed(spark, folder, "cliente").dropna(subset="idcliente")
+    details = ("nombrecompleto", "domicilio", "telefono")
+    customers = read_typed(spark, folder, "cliente", "idcliente", *details)
+    customers = customers.dropna(subset="idcliente")
     name, address = fold("nombrecompleto"), fold("domicilio")
     # Folded text has no two spaces in a row, so they keep name and address apart.
     keys = F.array(phone_digits("telefono"), F.concat(name, F.lit("  "), address))

@@ -11,7 +11,7 @@ from lakeprep.operators.changes import value_as_of, versions
 from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.joins import lookup, one_row_per_key
 from lakeprep.operators.reshape import COLUMN_KEY, cells_of, literal_frame, stack_rows
-from lakeprep.plans.clean import read_cleaned
+from lakeprep.plans.inputs import read_cleaned, read_distinct
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
@@ -30,9 +30,8 @@ def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> K
 
     They are partitioned by ``anio``, so that deliveries leave closed years alone.
     """
-    raw = Zone(warehouse.spark, raw_zone)
     table = _keyed_table(warehouse, target_zone, raw_zone, retail.VENTA, anio="int")
-    return table.open(lambda: _typed_sales(raw.read("venta").distinct()))
+    return table.open(lambda: _typed_sales(read_distinct(warehouse.spark, raw_zone, "venta")))
 
 
 def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:

@@ -23,11 +23,10 @@ from lakeprep.models.zones import cluster_points
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.quantiles import MEDIAN, quantiles
 from lakeprep.operators.sampling import is_held_out
-from lakeprep.plans.clean import read_cleaned, read_typed
+from lakeprep.plans.inputs import read_cleaned, read_distinct, read_typed
 from lakeprep.plans.places import located
 from lakeprep.plans.sales import sale_month
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zone import Zone
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +39,9 @@ PRICE_BAND = 0.05
 
 def learned_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing sale prices with what the product cost at the time, not with its mean."""
-    sales = read_typed(spark, folder, "venta", distinct=True).dropna(subset=["idproducto", "fecha"])
+    needed = ["idproducto", "fecha"]
+    sales = read_typed(spark, folder, "venta", "idventa", *needed, "precio", distinct=True)
+    sales = sales.dropna(subset=needed)
     price = F.when(F.col("precio") > 0, F.col("precio")).cast("double").alias("price")
     rows = materialize(
         sales.select("idventa", F.col("idproducto").alias("item"), "fecha", sale_month(), price)
@@ -59,7 +60,7 @@ def learned_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_product_type(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every product's type from its description, to suggest one where it is lacking."""
-    products = Zone(spark, folder).read("producto").distinct().where("trim(concepto) != ''")
+    products = read_distinct(spark, folder, "producto").where("trim(concepto) != ''")
     rows = materialize(
         products.select(
             whole("id_producto").alias("idproducto"),
@@ -116,16 +117,12 @@ def venta_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     The price counts relative to the product's median in that year. A counter sale that waits a
     week scores high, although neither the channel nor the wait is unusual by itself.
     """
+    columns = ("idventa", "idproducto", "fecha", "idcanal", "precio", "cantidad", "fechaentrega")
     sales = materialize(
-        read_typed(spark, folder, "venta", distinct=True).selectExpr(
-            "idventa",
-            "idproducto",
-            "fecha",
-            "idcanal",
-            "double(precio) AS precio",
-            "cantidad",
-            "datediff(fechaentrega, fecha) AS wait_days",
-        )
+        read_typed(spark, folder, "venta", *columns, distinct=True)
+        .withColumn("precio", F.col("precio").cast("double"))
+        .withColumn("wait_days", F.datediff("fechaentrega", "fecha"))
+        .drop("fechaentrega")
     )
     dated, keys = sales.withColumn("year", F.year("fecha")), ["idproducto", "year"]
     priced = dated.where("precio > 0 AND idproducto IS NOT NULL")

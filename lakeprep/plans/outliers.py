@@ -29,9 +29,11 @@ from lakeprep.operators.quantiles import (
     quantiles_of_counts,
 )
 from lakeprep.operators.repair import correct_outliers, impute_mean, repair
+from lakeprep.operators.repeats import count_copies
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, unpivot
 from lakeprep.operators.trimming import trim_until_stable
 from lakeprep.operators.windows import with_group_aggregates
+from lakeprep.plans.inputs import read_distinct
 from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import OutlierCheck
@@ -107,7 +109,7 @@ def segment_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's most frequent raw prices and quantities in distinct sales, with all ties."""
-    sales = Zone(spark, folder).read("venta").distinct()
+    sales = read_distinct(spark, folder, "venta")
     measures = {name: F.col(name) for name in retail.SALES_CHECK.columns}
     values = unpivot(sales, "venta", measures, F.col("idproducto").alias("segment"))
     modes = all_modes(values, ["column_name", "segment"], "value")
@@ -116,7 +118,7 @@ def segment_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 def correct_outliers_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Replace outlying purchase quantities by the quantity in which the product is most bought."""
-    purchases = standardize(Zone(spark, folder).read("compra").distinct(), retail.COMPRA)
+    purchases = standardize(read_distinct(spark, folder, "compra"), retail.COMPRA)
     quantities = purchases.select("idcompra", "idproducto", "cantidad")
     return correct_outliers(quantities, "idproducto", "cantidad").select(
         "idcompra", "idproducto", "old_cantidad", "cantidad", "is_outlier"
@@ -125,7 +127,7 @@ def correct_outliers_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_outlier_correction(spark: SparkSession, folder: str) -> DataFrame:
     """Replace outlying sale prices by the product's mode, judging them by sketched quartiles."""
-    sales = standardize(Zone(spark, folder).read("venta").distinct(), retail.VENTA, precise=True)
+    sales = standardize(read_distinct(spark, folder, "venta"), retail.VENTA, precise=True)
     prices = sales.select("idventa", "idproducto", "precio")
     corrected = correct_outliers(prices, "idproducto", "precio", accuracy=CORRECTION_ACCURACY)
     return corrected.select("idventa", "idproducto", "old_precio", "q1", "q3", "precio")
@@ -134,7 +136,7 @@ def approx_outlier_correction(spark: SparkSession, folder: str) -> DataFrame:
 def impute_segment_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing and zero expense amounts with the mean amount of their kind of expense."""
     types = {"idgasto": "bigint", "idtipogasto": "bigint", "monto": "double"}
-    expenses = cast_columns(Zone(spark, folder).read("gasto").distinct(), types, ["monto"])
+    expenses = cast_columns(read_distinct(spark, folder, "gasto"), types, ["monto"])
     return impute_mean(expenses.select(*types), "idtipogasto", "monto", places=2).select(
         "idgasto",
         "idtipogasto",
@@ -146,7 +148,7 @@ def impute_segment_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_outlier_trimming(spark: SparkSession, folder: str) -> DataFrame:
     """Trim each product's sale prices until its fences hold, and describe what is left."""
-    sales = Zone(spark, folder).read("venta").distinct()
+    sales = read_distinct(spark, folder, "venta")
     prices = sales.select(whole("idproducto").alias("idproducto"), number("precio").alias("precio"))
     return trim_until_stable(prices.dropna(subset="idproducto"), ["idproducto"], "precio")
 
@@ -158,7 +160,7 @@ def venta_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     ``cleared`` for a zero that had no mean to take its place.
     """
     measures = list(retail.VENTA.repair.places)
-    sales = Zone(spark, folder).read("venta").distinct()
+    sales = read_distinct(spark, folder, "venta")
     repaired = _repaired_sales(sales.withColumns({f"raw_{name}": F.col(name) for name in measures}))
     steps = ", ".join(
         f"'{name}', raw_{name}, double(old_{name}), corrected_{name}, double({name})"
@@ -182,9 +184,8 @@ def venta_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_raw_to_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the sales and revenue as loaded, without repeats, and after repair."""
-    raw = Zone(spark, folder).read("venta")
+    distinct = count_copies(Zone(spark, folder).read("venta"))
     # The filter keeps the count in use on every branch, so that all share this one shuffle.
-    distinct = raw.groupBy(*map(quoted, raw.columns)).agg(F.count("*").alias("copies"))
     sales = _repaired_sales(distinct.where("copies > 0"))
     totals = sales.groupBy(F.trunc("fecha", "month").alias("month")).agg(
         F.sum("copies").alias("raw_rows"),

@@ -14,7 +14,7 @@ from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.nearest import nearest_site
 from lakeprep.operators.quantiles import frequencies, mode
 from lakeprep.operators.windows import with_group_aggregates
-from lakeprep.plans.clean import read_cleaned, read_typed
+from lakeprep.plans.inputs import read_cleaned, read_distinct, read_typed
 from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 
@@ -39,7 +39,7 @@ def suggest_place_synonyms(spark: SparkSession, folder: str) -> DataFrame:
 def unify_cliente_places(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the customers with the derived synonyms applied ahead of the hand-written ones."""
     rules = reusable(suggest_place_synonyms(spark, folder))
-    customers = Zone(spark, folder).read("cliente").distinct()
+    customers = read_distinct(spark, folder, "cliente")
     for kind, columns in retail.PLACE_KINDS.items():
         customers = unify_by_rules(customers, columns["cliente"], rules.where(rules.kind == kind))
     return standardize(customers, retail.CLIENTE).select(*retail.CLIENTE.cleaned_types)
@@ -63,7 +63,8 @@ def place_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_provincia_from_localidad(spark: SparkSession, folder: str) -> DataFrame:
     """Give customers without a province the one that most others in their town have."""
-    customers = read_cleaned(spark, folder, "cliente").withColumn("town", fold("localidad"))
+    customers = read_cleaned(spark, folder, "cliente", "idcliente", "localidad", "provincia")
+    customers = customers.withColumn("town", fold("localidad"))
     votes = frequencies(customers.dropna(subset="town"), ["town"], "provincia")
     usual = votes.groupBy("town").agg(mode().alias("usual"))
     return lookup(customers, usual, ["town"]).selectExpr(
@@ -80,9 +81,9 @@ def match_empleado_to_sucursal(spark: SparkSession, folder: str) -> DataFrame:
     ``match_kind`` says whether the one matching branch has the ``exact`` name or only the same
     ``folded`` one, or whether there is ``none`` or the name is ``ambiguous``.
     """
-    folded = fold_without_spaces("sucursal")
-    staff = read_cleaned(spark, folder, "empleado").withColumn("folded", folded)
-    branches = read_typed(spark, folder, "sucursal").withColumn("folded", folded)
+    folded = fold_without_spaces("sucursal").alias("folded")
+    staff = read_cleaned(spark, folder, "empleado", "idempleado", "sucursal").select("*", folded)
+    branches = read_typed(spark, folder, "sucursal", "idsucursal", "sucursal").select("*", folded)
     branches = branches.dropna(subset=["idsucursal", "folded"])
     candidates = branches.groupBy("folded").agg(
         F.count_distinct("idsucursal").cast("int").alias("candidates"),
@@ -102,7 +103,7 @@ def match_empleado_to_sucursal(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_cliente_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Undo dropped signs and swapped axes where that brings a customer into the country."""
-    customers = Zone(spark, folder).read("cliente").distinct()
+    customers = read_distinct(spark, folder, "cliente")
     points = customers.select(
         whole("id").alias("idcliente"), number("x").alias("x"), number("y").alias("y")
     )
@@ -137,7 +138,7 @@ def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
 def located(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The id, ``longitud`` and ``latitud`` of the rows that have an id and lie in the country."""
     id_column = retail.TABLES[table].id_column
-    points = read_typed(spark, folder, table).select(id_column, "longitud", "latitud").dropna()
+    points = read_typed(spark, folder, table, id_column, "longitud", "latitud").dropna()
     return points.where(retail.COUNTRY.contains(F.col("longitud"), F.col("latitud")))
 
 

@@ -9,6 +9,8 @@ from lakeprep.functions.parsing import day, number, whole
 from lakeprep.operators import integrity
 from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.joins import lookup
+from lakeprep.operators.repeats import drop_repeats
+from lakeprep.plans.inputs import read_typed
 from lakeprep.sources.scratch import materialize, scratch_folder
 from lakeprep.sources.zone import Zone
 
@@ -31,7 +33,7 @@ def run_sales_validation(spark: SparkSession, raw_zone: str, output: str) -> dic
 def with_sale_faults(venta: DataFrame, producto: DataFrame, cliente: DataFrame) -> DataFrame:
     """The distinct raw sales with ``reasons``: their faults joined by commas, or empty text."""
     ids = {"sale": whole("idventa"), "product": whole("idproducto"), "customer": whole("idcliente")}
-    sales = venta.distinct().withColumns(ids)
+    sales = drop_repeats(venta).withColumns(ids)
     repeated = sales.groupBy("sale").agg(F.count("sale").alias("versions")).where("versions > 1")
     products = producto.select(whole("id_producto").alias("product"), F.lit(True).alias("listed"))
     customers = cliente.select(whole("id").alias("customer"), F.lit(True).alias("registered"))
@@ -99,7 +101,7 @@ def calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
         "mesnombre": F.date_format("fecha", "MMMM"),
     }
     is_wrong = ~F.least(*(value.eqNullSafe(F.col(name)) for name, value in expected.items()))
-    entries = standardize(raw["calendario"].distinct(), retail.CALENDARIO).dropna(subset="fecha")
+    entries = standardize(drop_repeats(raw["calendario"]), retail.CALENDARIO).dropna(subset="fecha")
     described = entries.groupBy("fecha").agg(
         F.count("*").alias("entries"), F.bool_or(is_wrong).alias("is_wrong")
     )
@@ -118,8 +120,8 @@ def calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
 def gasto_missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of months between two in which a branch booked a kind of expense."""
     keys = ["idsucursal", "idtipogasto"]
-    expenses = standardize(Zone(spark, folder).read("gasto"), retail.GASTO)
-    booked = expenses.select(*keys, F.trunc("fecha", "month").alias("month")).dropna().distinct()
+    expenses = read_typed(spark, folder, "gasto", *keys, "fecha").dropna()
+    booked = expenses.select(*keys, F.trunc("fecha", "month").alias("month")).distinct()
     next_booked = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
     gaps = booked.select(
         *keys,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.functions.names import quoted, text_literal
 from lakeprep.sources import files
-from lakeprep.sources.scratch import scratch_folder
+from lakeprep.sources.scratch import SCRATCH_DATABASE_LABEL, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,8 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new database for a trial run, which cannot replace anybody's tables."""
-        return cls.create(spark, files.unique_name("lakeprep"), scratch_folder(spark, "database"))
+        name = files.unique_name(SCRATCH_DATABASE_LABEL)
+        return cls.create(spark, name, scratch_folder(spark, "database"))
 
     def identifier(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"

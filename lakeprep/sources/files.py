@@ -61,7 +61,8 @@ class OwnFolder:
     """A folder that this object creates under a new name: the only kind the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = join(parent, unique_name(label))
+        self.name = unique_name(label)
+        self.path = join(parent, self.name)
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 

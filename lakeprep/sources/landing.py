@@ -55,7 +55,7 @@ class Landing:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The files in a folder or, if the path ends in ``.parquet``, in a packed table."""
-        if str(path).rstrip("/").endswith(PARQUET_SUFFIX):
+        if is_packed(path):
             return cls.from_packed(spark.read.parquet(str(path)), by_table=True)
         return cls.from_folder(spark, str(path))
 
@@ -134,6 +134,21 @@ class Landing:
         return stacked.toDF("table_name", "column_names", "row_values")
 
 
+def is_packed(path: str) -> bool:
+    """Whether a landing path names a packed table and not a folder of delivered files."""
+    return str(path).rstrip("/").endswith(PARQUET_SUFFIX)
+
+
+def pack(binary_files: DataFrame, folder: str) -> DataFrame:
+    """The rows that Spark's ``binaryFile`` source read from a folder, as those of a packed table."""
+    root = files.qualified(binary_files.sparkSession, folder)
+    return binary_files.select(
+        _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").cast("string"),
+    )
+
+
 def expected_layouts(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
     """Each ``table_name`` with the raw columns that are ``expected`` of it."""
     layouts = ((spec.name, spec.raw_names) for spec in specs)

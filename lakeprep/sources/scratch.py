@@ -12,6 +12,7 @@ from lakeprep.sources import files
 from lakeprep.sources.zone import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SCRATCH_DATABASE_LABEL = "lakeprep_scratch"
 _RUN_FOLDER_SETTING = "spark.lakeprep.runFolder"
 
 
@@ -25,7 +26,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Gather the block's scratch folders in a new one, and remove that when the block ends.
 
-    Results that are still lazy may read those folders, so they must be used up inside the block.
+    Scratch databases that lie in it go with it. Results that are still lazy may read those
+    folders, so they must be used up inside the block.
     """
     outer = spark.conf.get(_RUN_FOLDER_SETTING, "")
     folder = files.OwnFolder(spark, _application_folder(spark), "run")
@@ -34,6 +36,9 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_RUN_FOLDER_SETTING, outer)
+        for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_LABEL}_*"):
+            if folder.name in database.locationUri:
+                spark.sql(f"DROP DATABASE {database.name} CASCADE")
         folder.remove()
 
 

@@ -6,13 +6,18 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lakeprep.sources import files
+from lakeprep.sources.landing import PACKED_SCHEMA, is_packed, pack
 from lakeprep.sources.scratch import scratch_folder
 from lakeprep.sources.zone import Zone
 
 REPLAY_BATCHES = 3
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Spark would pass over a file that is dated a week before the newest, as a late copy may be.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,19 @@ class Destination:
 
 def watch(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that are in a folder or come to lie there, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _file_reader(spark, schema, files_per_batch).parquet(folder)
+
+
+def watch_landing(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The files of a landing folder or packed table as they arrive, one row per file.
+
+    Each file is read whole, so a backlog of very large ones is for the batch job. Spark gives no
+    row for a file of zero bytes in a folder.
+    """
+    if is_packed(path):
+        return watch(spark, path, PACKED_SCHEMA, files_per_batch)
+    reader = _file_reader(spark, BINARY_FILE_SCHEMA, files_per_batch)
+    return pack(reader.load(path, format="binaryFile", recursiveFileLookup=True), path)
 
 
 def replay(spark: SparkSession, zone: str, table: str, schema: str) -> DataFrame:
@@ -84,3 +100,8 @@ def replay(spark: SparkSession, zone: str, table: str, schema: str) -> DataFrame
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
     return watch(spark, path, schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
+
+
+def _file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
