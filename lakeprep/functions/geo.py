@@ -51,4 +51,4 @@ def chord(first: str, second: str) -> Column:
 
 def chord_to_km(length: Column) -> Column:
     """The great-circle distance that a chord of the unit sphere spans on the earth."""
-    return F.asin(F.least(length / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    return F.asin(F.when(length > 2, 1.0).otherwise(length / 2)) * (2 * EARTH_RADIUS_KM)

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from lakeprep import retail
+from lakeprep.plans.clean import run_clean
 from lakeprep.session import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, build_session
 from lakeprep.sources import files
 from tests.odd_zone import write_odd_zone
@@ -63,6 +65,13 @@ def medium_zone() -> str:
     return sample_zone("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def cleaned_zone(spark, small_zone, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("cleaned"))
+    run_clean(spark, small_zone, folder, retail.TABLES)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_zone(tmp_path_factory) -> str:
     return write_odd_zone(tmp_path_factory.mktemp("odd"))

@@ -3,7 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -41,6 +41,25 @@ def write_packed(path: Path, delivered_files: Iterable[Mapping[str, object]]) ->
     pq.write_table(pa.Table.from_pylist(list(delivered_files), PACKED_SCHEMA), path)
 
 
+def write_files(folder: Path, delivered_files: Iterable[Mapping[str, object]]) -> str:
+    """Write rows of the landing table as the files that they stand for."""
+    for row in delivered_files:
+        path, seconds = folder / row["file_path"], row["modified_at"].replace(tzinfo=UTC).timestamp()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["content"].encode())
+        os.utime(path, (seconds, seconds))
+    return str(folder)
+
+
+def stored_rows(folder: str, table: str) -> list[dict[str, object]]:
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def data_files(folder: Path) -> set[str]:
+    """The Parquet files at any depth of a folder, as relative paths."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*.parquet")}
+
+
 def delivered(file_path: str, content: str, day: int = 1) -> dict[str, object]:
     """A row of the landing table for a file that came on a day of January 2025."""
     return {"file_path": file_path, "modified_at": datetime(2025, 1, day), "content": content}
@@ -54,6 +73,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    return list(_tuples(run_sql(statement, folder)))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(tuple(row) for row in frame.collect())
 
