@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted
+from lakeprep.operators.filters import without_nulls
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +31,7 @@ def one_row_per_key(dimension: DataFrame, key: str, **attributes: str) -> DataFr
     non-null value that the column has for the key.
     """
     smallest = [F.min(column).alias(name) for name, column in attributes.items()]
-    return dimension.dropna(subset=key).groupBy(key).agg(*smallest)
+    return without_nulls(dimension, key).groupBy(key).agg(*smallest)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

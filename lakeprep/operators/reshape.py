@@ -23,15 +23,6 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, behind a step that filters cannot sink through.
-
-    Spark copies an expression into every filter on its result, so a column parsed from text would
-    be parsed again for each of them. What comes out of a generator is only referred to.
-    """
-    return rows.select(F.inline(F.array(F.struct("*"))))
-
-
 def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.text import fold, phone_digits
 from lakeprep.operators.components import roots_by_shared_key
+from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.pairs import recurring_pairs
 from lakeprep.operators.quantiles import MEDIAN, quantile, quantiles, with_ranks
@@ -43,7 +44,7 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """For customers who first bought in the same month: how many buy in each month after it."""
-    sales = read_typed(spark, folder, "venta", "idcliente", "fecha").dropna()
+    sales = without_nulls(read_typed(spark, folder, "venta", "idcliente", "fecha"))
     active = sales.select("idcliente", sale_month()).distinct()
     first_month = F.min("month").over(Window.partitionBy("idcliente"))
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
@@ -65,7 +66,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """
     customers = materialize(
         priced_sales(spark, folder, "idcliente", "fecha")
-        .dropna(subset=["idcliente", "fecha"])
+        .where("idcliente IS NOT NULL AND fecha IS NOT NULL")
         .groupBy("idcliente")
         .agg(
             F.unix_date(F.max("fecha")).alias("last_day"),
@@ -96,7 +97,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that share at least two visits of a customer to a branch on one day."""
     visit = ["idcliente", "idsucursal", "fecha"]
-    sales = read_typed(spark, folder, "venta", *visit, "idproducto").dropna()
+    sales = without_nulls(read_typed(spark, folder, "venta", *visit, "idproducto"))
     baskets = sales.select(F.struct(*visit).alias("basket"), F.col("idproducto").alias("item"))
     return recurring_pairs(baskets).toDF(
         "product_a", "product_b", "pair_visits", "visits_a", "visits_b", "lift"
@@ -110,7 +111,7 @@ def cliente_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """
     details = ("nombrecompleto", "domicilio", "telefono")
     customers = read_typed(spark, folder, "cliente", "idcliente", *details)
-    customers = customers.dropna(subset="idcliente")
+    customers = without_nulls(customers, "idcliente")
     name, address = fold("nombrecompleto"), fold("domicilio")
     # Folded text has no two spaces in a row, so they keep name and address apart.
     keys = F.array(phone_digits("telefono"), F.concat(name, F.lit("  "), address))

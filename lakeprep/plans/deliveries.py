@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
-from lakeprep.functions.delimited import named_field
 from lakeprep.functions.parsing import is_missing, whole
 from lakeprep.operators import profiling
 from lakeprep.operators.changes import value_as_of, versions

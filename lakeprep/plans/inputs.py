@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import retail
 from lakeprep.operators.cleaning import clean_table, standardize
+from lakeprep.operators.filters import computed_once
+from lakeprep.operators.joins import one_row_per_key
 from lakeprep.operators.repeats import drop_repeats
-from lakeprep.operators.reshape import computed_once
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import TableSpec
 
@@ -44,5 +45,13 @@ def read_typed(
     return computed_once(standardize(raw, spec, precise=True).select(wanted))
 
 
+def read_dimension(
+    spark: SparkSession, folder: str, table: str, key: str, **attributes: str
+) -> DataFrame:
+    """A table as :func:`one_row_per_key` makes it, to which repeats make no difference."""
+    rows = read_typed(spark, folder, table, key, *attributes.values())
+    return one_row_per_key(rows, key, **attributes)
+
+
 def _is_cleaned(rows: DataFrame, spec: TableSpec) -> bool:
     return spec.cleaned_types.items() <= set(rows.dtypes)

@@ -20,6 +20,7 @@ from lakeprep.models.prices import PriceModel
 from lakeprep.models.rarity import doubling_band, with_rarity
 from lakeprep.models.text_labels import TextClassifier
 from lakeprep.models.zones import cluster_points
+from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.quantiles import MEDIAN, quantiles
 from lakeprep.operators.sampling import is_held_out
@@ -41,7 +42,7 @@ def learned_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing sale prices with what the product cost at the time, not with its mean."""
     needed = ["idproducto", "fecha"]
     sales = read_typed(spark, folder, "venta", "idventa", *needed, "precio", distinct=True)
-    sales = sales.dropna(subset=needed)
+    sales = without_nulls(sales, *needed)
     price = F.when(F.col("precio") > 0, F.col("precio")).cast("double").alias("price")
     rows = materialize(
         sales.select("idventa", F.col("idproducto").alias("item"), "fecha", sale_month(), price)
@@ -89,12 +90,10 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     The last three are forecast from earlier months alone, and stand beside what was really sold.
     """
-    sold = read_cleaned(spark, folder, "venta", "idproducto", "fecha", "cantidad").selectExpr(
-        "idproducto AS item",
-        "(year(fecha) - 1970) * 12 + month(fecha) - 1 AS month",
-        "if(cantidad > 0, cantidad, NULL) AS units",
-    )
-    monthly = materialize(sold.dropna().groupBy("item", "month").agg(F.sum("units").alias("units")))
+    sales = without_nulls(read_cleaned(spark, folder, "venta", "idproducto", "fecha", "cantidad"))
+    month = F.expr("(year(fecha) - 1970) * 12 + month(fecha) - 1 AS month")
+    sold = sales.where("cantidad > 0").groupBy(F.col("idproducto").alias("item"), month)
+    monthly = materialize(sold.agg(F.sum("cantidad").alias("units")))
     totals = dict(monthly.groupBy("month").sum("units").collect())
     next_month = max(totals, default=0) + 1
     test_month = next_month - FORECAST_MONTHS

@@ -11,6 +11,7 @@ from lakeprep import retail
 from lakeprep.functions.names import quoted
 from lakeprep.functions.parsing import number, whole
 from lakeprep.operators.cleaning import cast_columns, standardize
+from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.outliers import (
     beyond_fences,
@@ -52,7 +53,8 @@ def checked_values(rows: DataFrame, check: OutlierCheck, *carried: Column | str)
     """
     values = {name: number(name) for name in check.columns}
     segment = F.col(check.segment).cast("string").alias("segment")
-    return unpivot(rows, check.table, values, segment, *carried).dropna(subset=["segment", "value"])
+    cells = unpivot(without_nulls(rows, check.segment), check.table, values, segment, *carried)
+    return without_nulls(cells, "value")
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from lakeprep.functions.parsing import number, whole
 from lakeprep.functions.text import fold, fold_without_spaces, one_edit_keys
 from lakeprep.operators.cleaning import standardize, unify_by_rules
 from lakeprep.operators.components import roots_by_shared_key
+from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.nearest import nearest_site
 from lakeprep.operators.quantiles import frequencies, mode
@@ -138,7 +139,7 @@ def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
 def located(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The id, ``longitud`` and ``latitud`` of the rows that have an id and lie in the country."""
     id_column = retail.TABLES[table].id_column
-    points = read_typed(spark, folder, table, id_column, "longitud", "latitud").dropna()
+    points = without_nulls(read_typed(spark, folder, table, id_column, "longitud", "latitud"))
     return points.where(retail.COUNTRY.contains(F.col("longitud"), F.col("latitud")))
 
 

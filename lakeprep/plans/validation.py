@@ -8,6 +8,7 @@ from lakeprep.concurrency import run_each
 from lakeprep.functions.parsing import day, number, whole
 from lakeprep.operators import integrity
 from lakeprep.operators.cleaning import standardize
+from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.repeats import drop_repeats
 from lakeprep.plans.inputs import read_typed
@@ -120,7 +121,7 @@ def calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
 def gasto_missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of months between two in which a branch booked a kind of expense."""
     keys = ["idsucursal", "idtipogasto"]
-    expenses = read_typed(spark, folder, "gasto", *keys, "fecha").dropna()
+    expenses = without_nulls(read_typed(spark, folder, "gasto", *keys, "fecha"))
     booked = expenses.select(*keys, F.trunc("fecha", "month").alias("month")).distinct()
     next_booked = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
     gaps = booked.select(

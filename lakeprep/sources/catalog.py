@@ -41,7 +41,7 @@ class Warehouse:
         name = self.identifier(table)
         columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.drop(table)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING PARQUET OPTIONS (compression 'snappy') "
             f"{partitioning} LOCATION {text_literal(files.qualified(self.spark, location))}"
@@ -50,6 +50,9 @@ class Warehouse:
             self.sync_partitions(table)
         return self.read(table)
 
+    def drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+
     def sync_partitions(self, table: str) -> None:
         """Make the catalog list the partition folders that exist; it does not see them itself."""
         self.spark.sql(f"MSCK REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")

@@ -29,6 +29,10 @@ class PartitionChange:
     removed: int
     added: int
 
+    @property
+    def is_emptied(self) -> bool:
+        return self.kept + self.added == 0
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -134,19 +138,27 @@ class KeyedTable:
             write_table(rows, path)
         else:
             write_table(rows, path, self.partition_by, keep_other_partitions=True)
-            for change in outcome:
-                if change.kept + change.added == 0:
-                    self._clear_partition(change.partition)
+            if emptied := [change.partition for change in outcome if change.is_emptied]:
+                self._clear_partitions(emptied)
             self.warehouse.sync_partitions(self.name)
         spark.catalog.refreshTable(self.warehouse.identifier(self.name))
         files.touch(spark, staging + APPLIED_SUFFIX)
         return outcome
 
-    def _clear_partition(self, value: int | str | None) -> None:
-        """A dynamic overwrite passes over partitions that get no rows, so these are named."""
-        literal = "NULL" if value is None else text_literal(str(value))
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(self.types) - 1))} WHERE false"
-        self.zone.spark.sql(
-            f"INSERT OVERWRITE {self.warehouse.identifier(self.name)} "
-            f"PARTITION ({quoted(self.partition_by)} = {literal}) {no_rows}"
-        )
+    def _clear_partitions(self, values: Sequence[int | str | None]) -> None:
+        """A dynamic overwrite passes over partitions that get no rows, so these are named.
+
+        Spark can name the null partition only of a text column, so that is done through a second
+        declaration of the same folder.
+        """
+        spark, column = self.zone.spark, self.partition_by
+        twin, types = files.unique_name(self.name), {**self.types, column: "string"}
+        self.warehouse.declare(twin, self.zone.path(self.name), types, column)
+        no_rows = f"SELECT {', '.join(['NULL'] * (len(types) - 1))} WHERE false"
+        for value in values:
+            literal = "NULL" if value is None else text_literal(str(value))
+            spark.sql(
+                f"INSERT OVERWRITE {self.warehouse.identifier(twin)} "
+                f"PARTITION ({quoted(column)} = {literal}) {no_rows}"
+            )
+        self.warehouse.drop(twin)

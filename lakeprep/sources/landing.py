@@ -140,7 +140,7 @@ def is_packed(path: str) -> bool:
 
 
 def pack(binary_files: DataFrame, folder: str) -> DataFrame:
-    """The rows that Spark's ``binaryFile`` source read from a folder, as those of a packed table."""
+    """What Spark's ``binaryFile`` source read from a folder, as the rows of a packed table."""
     root = files.qualified(binary_files.sparkSession, folder)
     return binary_files.select(
         _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),

@@ -14,6 +14,9 @@ from lakeprep.sources import files
 PARQUET_SUFFIX = ".parquet"
 UNNAMED_TABLE_FOLDER = "(unnamed)"
 
+# Columns in which streaming ingest notes where a row came from; they are no part of the row.
+FILE_MARK, BATCH_MARK = "_source_file", "_batch"
+
 
 class MissingTableError(LookupError):
     """A zone lacks a table that was asked for."""
@@ -71,10 +74,12 @@ class Zone:
     def read(self, name: str) -> DataFrame:
         return self.read_all([name])[name]
 
-    def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    def read_all(
+        self, names: Iterable[str] | None = None, *, with_marks: bool = False
+    ) -> dict[str, DataFrame]:
         """The named tables, or all of them, each with the rows and columns of all its files."""
         paths = self.locate(names)
-        return run_each(self.spark, lambda name: self._load(paths[name]), paths)
+        return run_each(self.spark, lambda name: self._load(paths[name], with_marks), paths)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         return write_table(rows, self.path(name), partition_by)
@@ -90,8 +95,10 @@ class Zone:
             found[name] = path
         return found
 
-    def _load(self, path: str) -> DataFrame:
+    def _load(self, path: str, with_marks: bool) -> DataFrame:
         table = self.spark.read.parquet(path, mergeSchema=True)
+        if FILE_MARK in table.columns and not with_marks:
+            table = table.drop(FILE_MARK, BATCH_MARK)
         tidy_names = [name.strip(" ").lower() for name in table.columns]
         return table if tidy_names == table.columns else table.toDF(*tidy_names)
 

@@ -29,11 +29,9 @@ from lakeprep.sources.landing import (
     Landing,
     record_values,
 )
-from lakeprep.sources.zone import Zone, write_table
+from lakeprep.sources.zone import BATCH_MARK, FILE_MARK, Zone, write_table
 from lakeprep.streaming.runner import Destination, replay
 
-FILE_MARK = "_source_file"
-BATCH_MARK = "_batch"
 ALERTS_TABLE = "outlier_alerts"
 QUALITY_TABLE = "delivery_quality"
 QUALITY_WINDOW_DAYS = 7
@@ -167,7 +165,8 @@ def records_per_file(raw_zone: Zone) -> DataFrame:
         filled = F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in fields))
         return rows.select(FILE_MARK, F.lit(table), filled).toDF(*nothing.columns)
 
-    records = union_all([nothing, *starmap(filled_per_record, raw_zone.read_all().items())])
+    tables = raw_zone.read_all(with_marks=True)
+    records = union_all([nothing, *starmap(filled_per_record, tables.items())])
     return records.groupBy("file_path", "table_name").agg(
         F.count("*").alias("record_count"), F.sum("filled").alias("filled_count")
     )

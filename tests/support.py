@@ -44,10 +44,10 @@ def write_packed(path: Path, delivered_files: Iterable[Mapping[str, object]]) ->
 def write_files(folder: Path, delivered_files: Iterable[Mapping[str, object]]) -> str:
     """Write rows of the landing table as the files that they stand for."""
     for row in delivered_files:
-        path, seconds = folder / row["file_path"], row["modified_at"].replace(tzinfo=UTC).timestamp()
+        path, landed = folder / row["file_path"], row["modified_at"].replace(tzinfo=UTC).timestamp()
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(row["content"].encode())
-        os.utime(path, (seconds, seconds))
+        os.utime(path, (landed, landed))
     return str(folder)
 
 

@@ -36,7 +36,7 @@ def landing(tmp_path):
 
 
 @pytest.mark.usefixtures("landing")
-def test_the_lake_is_built_after_a_stop_without_doubles(spark, run, tmp_path, database, monkeypatch):
+def test_a_restarted_lake_run_doubles_nothing(spark, run, tmp_path, database, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError
 

@@ -52,7 +52,8 @@ def test_case_and_padding_do_not_change_a_prediction(spark, tmp_path, types):
     labelled = zip(["RED CABLE", "BLUE MOUSE"], types, strict=True)
     products = [*labelled, (" red cable ", None), ("???", " ")]
     zone = write_zone(tmp_path, producto=[{"concepto": c, "tipo": t} for c, t in products])
-    predicted = {row.concepto: row[3:] for row in learning.learned_product_type(spark, zone).collect()}
+    result = learning.learned_product_type(spark, zone)
+    predicted = {row.concepto: (row.predicted_tipo, row.confidence) for row in result.collect()}
     assert len(predicted) == len(products)
     assert predicted[" red cable "] == predicted["RED CABLE"]
     assert predicted["RED CABLE"][0] == types[0]
@@ -143,7 +144,7 @@ def test_linkage_finds_mistyped_copies_and_spares_housemates(spark, tmp_path):
     for housemate, host in zip(people[800:830], people[830:860], strict=True):
         housemate.update(domicilio=host["domicilio"], localidad=host["localidad"])
     fields = ["nombre_y_apellido", "domicilio", "telefono", "localidad"]
-    copies = [mistyped(mistyped(p, fields[n % 4]), fields[n % 3]) for n, p in enumerate(people[:150])]
+    copies = [mistyped(mistyped(people[n], fields[n % 4]), fields[n % 3]) for n in range(150)]
     rows = [{"id": number, **person} for number, person in enumerate(people + copies)]
 
     pairs = learning.cliente_fuzzy_linkage(spark, write_zone(tmp_path, cliente=[*rows, {}]))

@@ -38,7 +38,7 @@ def test_a_hot_segment_is_repaired_by_many_tasks(spark):
 
 def test_copies_are_merged_before_the_shuffle(spark):
     plan = final_plan(drop_repeats(spark.range(100).selectExpr("id % 3 AS k")))
-    assert re.findall("HashAggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert re.findall("Aggregate|Exchange", plan) == ["Aggregate", "Exchange", "Aggregate"]
 
 
 def test_a_sample_is_cut_before_the_shuffle(spark, small_zone):

@@ -37,7 +37,8 @@ def test_a_query_on_one_partition_reads_no_other(spark, publish, tmp_path, datab
     publish(gasto=[{"idgasto": n, "idtipogasto": n} for n in (1, 2)])
     for other in tmp_path.rglob("idtipogasto=2/*.parquet"):
         other.write_text("corrupted for the test")
-    assert rows_of(spark.sql(f"SELECT idgasto FROM {database}.gasto WHERE idtipogasto = 1")) == [(1,)]
+    first_kind = spark.sql(f"SELECT idgasto FROM {database}.gasto WHERE idtipogasto = 1")
+    assert rows_of(first_kind) == [(1,)]
 
 
 def test_a_rerun_leaves_no_stale_partition(spark, publish, database):
@@ -50,7 +51,8 @@ def test_a_rerun_leaves_no_stale_partition(spark, publish, database):
 def test_widths_are_declared_and_longer_text_is_kept(spark, publish, database):
     table = publish(canaldeventa=[{"codigo": 1, "descripcion": "x" * 40}])["canal_venta"]
     assert rows_of(table) == [(1, "x" * 40)]
-    assert ("descripcion", "varchar(12)", None) in rows_of(spark.sql(f"DESC {database}.canal_venta"))
+    declared = spark.sql(f"DESCRIBE {database}.canal_venta")
+    assert ("descripcion", "varchar(12)", None) in rows_of(declared)
     assert "EqualTo(idcanalventa,1)" in final_plan(table.where("idcanalventa = 1"))
 
 

@@ -1,6 +1,7 @@
 """Each stream is stopped before it commits a batch, resumed, and must still match the batch SQL."""
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from lakeprep import retail
 from lakeprep.plans.deliveries import open_catalog_table
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.landing import PACKED_SCHEMA, PACKED_TABLE
-from lakeprep.sources.zone import Zone
+from lakeprep.sources.zone import FILE_MARK, Zone
 from lakeprep.streaming import deliveries, deliveries_sql, rows, rows_sql
 from lakeprep.streaming.runner import Destination, watch, watch_landing
 from tests.support import assert_matches_sql, delivered, rows_of, write_files
@@ -40,7 +41,8 @@ def run_with_restart(spark, odd_zone, tmp_path):
 
 def test_cleaning_remembers_rows_across_a_restart(run_with_restart, destination, odd_zone):
     spec = retail.CLIENTE
-    run_with_restart(lambda s: rows.start_cleaning(s, spec, destination), spec.name, spec.raw_schema)
+    start = partial(rows.start_cleaning, spec=spec, destination=destination)
+    run_with_restart(start, spec.name, spec.raw_schema)
     assert_matches_sql(destination.zone.read(spec.name), rows_sql.STREAM_CLEAN_CLIENTE, odd_zone)
 
 
@@ -79,13 +81,14 @@ def test_the_catalog_keeps_the_latest_record(spark, run_with_restart, destinatio
 
 def test_a_landing_folder_is_watched_for_late_files_and_new_columns(spark, destination, tmp_path):
     arrivals = [
-        [delivered("a b/Item.1.csv", "id;año\n1;é\n", day=30), delivered("Item.csv.tmp", "id,x\n9")],
+        [delivered("a b/Item.1.csv", "id;año\n1;é\n", day=30), delivered("Item.csv.tmp", "a,b\n9")],
         [delivered("Item.2.csv", "id,note\n2,late\n", day=1)],
     ]
     for files in arrivals:
         stream = watch_landing(spark, write_files(tmp_path / "landing", files), 10)
         deliveries.start_ingest(stream, destination).awaitTermination()
-    items = destination.zone.read("item").select("id", "año", "note", deliveries.FILE_MARK)
+    marked = destination.zone.read_all(with_marks=True)["item"]
+    items = marked.select("id", "año", "note", FILE_MARK)
     assert rows_of(items) == [("1", "é", None, "a b/Item.1.csv"), ("2", None, "late", "Item.2.csv")]
 
 
