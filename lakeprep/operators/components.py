@@ -1,8 +1,9 @@
 """Connected components, for grouping records that are linked through chains of any length.
 
 The method alternates the small-star and large-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014), which shorten a chain geometrically and never add edges. Here the
-small-star step also merges everything that is connected within a task's share of the edges.
+in MapReduce and Beyond" (2014), which shorten a chain geometrically and never add edges. Both are
+an aggregate joined back, so no task needs all the edges of a hot node. Between them every task
+merges what is connected within its own share of the edges, which only saves passes.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,11 +45,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     links = links.where("node > root")
     while True:
-        links = links.hint("rebalance", F.col("node")).mapInArrow(_small_star(), links.schema)
-        links = materialize(links)
+        links = materialize(links.distinct().mapInArrow(_merge_within_tasks(), links.schema))
         if _are_stars(links):
             return links
-        links = _large_star(links)
+        links = _large_star(reusable(_small_star(links)))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -58,13 +58,23 @@ def _are_stars(links: DataFrame) -> bool:
     return uses.where("is_unsettled").isEmpty()
 
 
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all its other roots, to the smallest of its roots."""
+    judged = lookup(links, _smallest_roots(links), ["node"])
+    return judged.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    parents = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("parent"))
-    hopped = lookup(links.withColumnRenamed("root", "via"), parents, ["via"])
-    return hopped.select("node", F.coalesce("parent", "via").alias("root"))
+    """Move each link from its root on to that root's own smallest root."""
+    hopped = lookup(links, _smallest_roots(links).toDF("root", "smallest"), ["root"])
+    return hopped.select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _smallest_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _small_star() -> Callable[[Batches], Batches]:
+def _merge_within_tasks() -> Callable[[Batches], Batches]:
     """The step as a closure, which reaches the executors even if this package is not on them."""
 
     def link_to_local_roots(batches: Batches) -> Batches:

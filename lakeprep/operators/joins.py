@@ -18,10 +18,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     shuffled, which a table just grouped by the keys is not. Null-safe keys are hashed differently
     from plain ones, so here they always are.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
-    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(matches), "left")
-    return joined.drop(*aliases.values())
+    return _join(rows, table, keys, "left")
+
+
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows for which :func:`lookup` would find something, each once."""
+    return _join(rows, table, keys, "left_semi")
 
 
 def one_row_per_key(dimension: DataFrame, key: str, **attributes: str) -> DataFrame:
@@ -37,3 +39,10 @@ def one_row_per_key(dimension: DataFrame, key: str, **attributes: str) -> DataFr
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same columns."""
     return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(matches), how)
+    return joined.drop(*aliases.values())

@@ -15,6 +15,7 @@ from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources.scratch import materialize
 
 BITS_PER_LEVEL = 3
+SUB_CELLS = 4**BITS_PER_LEVEL
 LEVELS = 10
 FEW = 48
 
@@ -35,10 +36,11 @@ def nearest_site(points: DataFrame, sites: DataFrame, region: Region, few: int =
     points = materialize(
         points.select("point_id", position.alias("point"), column.alias("column"), row.alias("row"))
     )
+    coarsest_cells = F.expr(f"sequence({SUB_CELLS}L, {2 * SUB_CELLS - 1}L)")
     candidates = (
         sites.groupBy("longitude", "latitude")
         .agg(F.min("site_id").alias("site_id"))
-        .select(F.lit(1).cast("bigint").alias("cell"), "site_id", position.alias("site"))
+        .select(F.explode(coarsest_cells).alias("cell"), "site_id", position.alias("site"))
     )
 
     settled = []
@@ -68,12 +70,16 @@ def _cell(level: int) -> Column:
 
 
 def _occupied_cells(points: DataFrame, level: int) -> DataFrame:
-    """Per cell: its ``parent``, its number of ``points``, and their ``centre`` and ``width``."""
+    """Per cell: its ``parent``, its number of ``points``, and their ``centre`` and ``width``.
+
+    The coarsest cells start with all sites, and stand as their own parents.
+    """
 
     def vector(template: str) -> Column:
         return F.struct(*(F.expr(template.format(axis=axis)).alias(axis) for axis in "xyz"))
 
-    extents = points.groupBy(_cell(level - 1).alias("parent"), _cell(level).alias("cell")).agg(
+    parent = _cell(max(level - 1, 1))
+    extents = points.groupBy(parent.alias("parent"), _cell(level).alias("cell")).agg(
         F.count("*").alias("points"),
         vector("min(point.{axis})").alias("low"),
         vector("max(point.{axis})").alias("high"),

@@ -8,7 +8,8 @@ from lakeprep.functions.parsing import is_missing, whole
 from lakeprep.operators import profiling
 from lakeprep.operators.changes import value_as_of, versions
 from lakeprep.operators.cleaning import standardize
-from lakeprep.operators.joins import lookup, one_row_per_key
+from lakeprep.operators.filters import without_nulls
+from lakeprep.operators.joins import lookup, matching, one_row_per_key
 from lakeprep.operators.reshape import COLUMN_KEY, cells_of, literal_frame, stack_rows
 from lakeprep.plans.inputs import read_cleaned, read_distinct
 from lakeprep.sources import files
@@ -152,7 +153,8 @@ def delivered_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
     records = packed_landing(spark, folder).stacked_records(retail.TABLES.values())
     delivered = materialize(keyed(records).groupBy(*keys, "row_values").count())
     stored = keyed(stack_rows(Zone(spark, folder).read_all(retail.TABLES)))
-    concerned = materialize(stored.join(delivered, keys, "left_semi").distinct())
+    delivered_ids = without_nulls(delivered.select(*keys)).distinct()
+    concerned = materialize(matching(stored, reusable(delivered_ids), keys).distinct())
     known_rows = concerned.withColumn("same_row", F.lit("unchanged"))
     known_ids = concerned.select(*keys, F.lit("correction").alias("same_id")).distinct()
     matched = lookup(lookup(delivered, known_rows, [*keys, "row_values"]), known_ids, keys)

@@ -35,12 +35,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session that treats every input as large and every group of over 20 rows as hot."""
+    """A session that treats every input as large and every group of over 20 rows as hot.
+
+    It broadcasts nothing, and refuses any join that would pair all rows.
+    """
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES.setting, 0)
     session.conf.set(HOT_GROUP_ROWS.setting, 20)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.crossJoin.enabled", False)
     return session
 
 

@@ -35,6 +35,14 @@ def test_long_chains_end_at_their_smallest_node(either_spark):
     assert sorted(roots.collect()) == sorted(expected)
 
 
+def test_a_hot_node_joins_components_whose_links_lie_in_different_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    edges = session.range(300, numPartitions=6).selectExpr("300L", "id AS b").toDF("a", "b")
+    assert dict(component_roots(edges).collect()) == dict.fromkeys(range(1, 301), 0)
+
+
 def test_a_shared_key_links_and_a_null_key_does_not(spark):
     holdings = [(node, "hot") for node in range(10, 500)] + [(499, "x"), (3, "x")]
     rows = literal_frame(spark, [*holdings, (1, None), (2, None)], "node int, key string")
