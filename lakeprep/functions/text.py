@@ -41,9 +41,13 @@ def has_stray_character(column: Column) -> Column:
     return ~column.rlike(rf"\A[{NUMERIC_CHARACTERS}]*+\z")
 
 
-def written_format(column: Column | str) -> Column:
-    """How a value is written: ``9`` for each run of digits and ``a`` for each run of letters."""
-    return F.regexp_replace(F.regexp_replace(column, "[0-9]+", "9"), r"\p{L}+", "a")
+def written_format(column: Column) -> Column:
+    """How a value is written: ``9`` for each run of digits and ``a`` for each run of letters.
+
+    Plain digits are by far the commonest case, and are spared the two replacements.
+    """
+    rewritten = F.regexp_replace(F.regexp_replace(column, "[0-9]+", "9"), r"\p{L}+", "a")
+    return F.when(column.rlike(r"\A[0-9]++\z"), "9").otherwise(rewritten)
 
 
 def one_edit_keys(text: Column) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.exact import common_scale
-from lakeprep.operators.quantiles import MEDIAN, frequencies, quantile, with_ranks
-from lakeprep.operators.windows import with_group_aggregates
+from lakeprep.operators.quantiles import MEDIAN, frequencies, quantile, with_group_figures
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -16,18 +15,19 @@ def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     The deviation is taken around the finished mean, which stays accurate for large values.
     """
-    ranked = with_ranks(frequencies(rows, keys, column), keys)
-    centred = with_group_aggregates(ranked, keys, total=F.expr("sum(value * frequency)"))
-    squares = F.expr("sum(frequency * pow(value - total / group_total, 2))")
+    mean = F.expr("sum(value * frequency) / sum(frequency)")
+    counts = frequencies(rows, keys, column)
+    centred = with_group_figures(counts, keys, mean=mean, median=quantile(MEDIAN))
+    squares = F.expr("sum(frequency * pow(value - mean, 2))")
     return centred.groupBy(*keys).agg(
         F.sum("frequency").alias("n"),
         F.expr("sum(if(value = 0, frequency, 0)) AS zero_count"),
         F.expr("sum(if(value < 0, frequency, 0)) AS negative_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.expr("max(total / group_total) AS mean"),
+        F.max("mean").alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum("frequency") - 1)).alias("stddev"),
-        quantile(MEDIAN).alias("median"),
+        F.max("median").alias("median"),
     )
 
 
@@ -44,8 +44,8 @@ def histogram(
     extreme values cannot flatten the chart. Each holds its lower edge, and the last also its upper
     one. Bin 0 and bin ``bins + 1`` take the values below and above.
     """
-    ranked = with_ranks(frequencies(rows, keys, column), keys)
-    bounded = with_group_aggregates(ranked, keys, low=quantile(tail), high=quantile(1 - tail))
+    counts = frequencies(rows, keys, column)
+    bounded = with_group_figures(counts, keys, low=quantile(tail), high=quantile(1 - tail))
     bounded = bounded.withColumn("scale", common_scale("low", "high"))
 
     value, low, high = F.col("value"), F.col("low"), F.col("high")

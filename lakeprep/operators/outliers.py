@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.exact import common_scale
 from lakeprep.operators.joins import lookup
-from lakeprep.operators.quantiles import Q1, Q3, mode, quantile, quartiles, with_ranks
-from lakeprep.operators.windows import with_group_aggregates
+from lakeprep.operators.quantiles import Q1, Q3, group_figures, mode, quantile, quartiles
 from lakeprep.sources.scratch import reusable
 
 
@@ -46,12 +45,10 @@ def fences(
     return with_fences(quartiles(rows, keys, column, accuracy), floor_zero=floor_zero)
 
 
-def fenced_frequencies(counts: DataFrame, keys: Sequence[str], *, floor_zero: bool) -> DataFrame:
-    """Add to a frequency table its groups' exact quartiles, fences and ``mode``."""
-    described = with_group_aggregates(
-        with_ranks(counts, keys), keys, q1=quantile(Q1), q3=quantile(Q3), mode=mode()
-    )
-    return with_fences(described, floor_zero=floor_zero)
+def exact_fences(counts: DataFrame, keys: Sequence[str], *, floor_zero: bool) -> DataFrame:
+    """Per group of a frequency table: ``q1``, ``q3``, the ``mode`` and both bounds."""
+    figures = group_figures(counts, keys, q1=quantile(Q1), q3=quantile(Q3), mode=mode())
+    return with_fences(figures, floor_zero=floor_zero)
 
 
 def beyond_fences(
@@ -75,14 +72,17 @@ def find_outliers(
     return beyond_fences(rows, bounds, keys, column)
 
 
-def count_outliers(counts: DataFrame, keys: Sequence[str], *, floor_zero: bool = True) -> DataFrame:
+def count_outliers(counts: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``outlier_count``, the ``low_count`` below the fence, and ``value_count``.
 
     Counting needs only a frequency table, so the rows themselves are never joined.
     """
-    fenced = fenced_frequencies(counts, keys, floor_zero=floor_zero)
-    return fenced.groupBy(*keys).agg(
-        F.sum(F.when(is_outside(), F.col("frequency")).otherwise(0)).alias("outlier_count"),
-        F.expr("sum(if(value < lower_bound, frequency, 0)) AS low_count"),
-        F.sum("frequency").alias("value_count"),
+    return (
+        lookup(counts, bounds, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.when(is_outside(), F.col("frequency")).otherwise(0)).alias("outlier_count"),
+            F.expr("sum(if(value < lower_bound, frequency, 0)) AS low_count"),
+            F.sum("frequency").alias("value_count"),
+        )
     )

@@ -144,7 +144,7 @@ def stray_runs(tables: Tables, text_columns: Collection[str]) -> DataFrame:
 def written_formats(tables: Tables, text_columns: Collection[str]) -> DataFrame:
     """For columns not named as text: each ``format`` of their values, its count and lengths."""
     cells = stack_cells(only_columns(tables, lambda _, name: name not in text_columns)).dropna()
-    return cells.groupBy(*COLUMN_KEY, written_format("text").alias("format")).agg(
+    return cells.groupBy(*COLUMN_KEY, written_format(F.col("text")).alias("format")).agg(
         F.count("*").alias("value_count"),
         F.min(F.length("text")).alias("min_length"),
         F.max(F.length("text")).alias("max_length"),

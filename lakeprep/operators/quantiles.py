@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import aliased
 from lakeprep.operators.joins import lookup
-from lakeprep.operators.windows import with_running_total
+from lakeprep.operators.windows import with_group_aggregates, with_running_total
+from lakeprep.sources.scratch import is_small, reusable
 
 Q1, MEDIAN, Q3 = Fraction(1, 4), Fraction(1, 2), Fraction(3, 4)
 
@@ -25,7 +26,7 @@ def frequencies(rows: DataFrame, keys: Sequence[str], column: str = "value") ->
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to a frequency table the totals that :func:`quantile` reads."""
+    """Add to a frequency table the ``running_total`` and ``group_total`` that quantiles need."""
     return with_running_total(counts, keys, ["value"], "frequency")
 
 
@@ -40,15 +41,24 @@ def mode() -> Column:
     return F.expr("min_by(value, struct(-frequency, value))")
 
 
-def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **shares: Fraction) -> DataFrame:
-    """Per group with values: their number ``n`` and the named exact quantiles."""
-    return quantiles_of_counts(frequencies(rows, keys, column), keys, **shares)
+def group_figures(counts: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Per group of a frequency table: the named aggregates, which may include quantiles."""
+    return with_ranks(counts, keys).groupBy(*keys).agg(*aliased(figures))
+
 
+def with_group_figures(counts: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Add the :func:`group_figures` of its group to every row of a frequency table."""
+    if is_small(counts):
+        described = with_group_aggregates(with_ranks(counts, keys), keys, **figures)
+        return described.select(*counts.columns, *figures)
+    counts = reusable(counts)
+    return lookup(counts, reusable(group_figures(counts, keys, **figures)), keys)
 
-def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], **shares: Fraction) -> DataFrame:
-    """Like :func:`quantiles`, from a frequency table."""
-    wanted = aliased({name: quantile(share) for name, share in shares.items()})
-    return with_ranks(counts, keys).groupBy(*keys).agg(F.sum("frequency").alias("n"), *wanted)
+
+def quantiles(rows: DataFrame, keys: Sequence[str], column: str, **shares: Fraction) -> DataFrame:
+    """Per group with values: their number ``n`` and the named exact quantiles."""
+    wanted = {name: quantile(share) for name, share in shares.items()}
+    return group_figures(frequencies(rows, keys, column), keys, n=F.sum("frequency"), **wanted)
 
 
 def quartiles(

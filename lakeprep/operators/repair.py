@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.exact import rounded_mean
+from lakeprep.functions.names import text_literal
 from lakeprep.operators.joins import lookup
-from lakeprep.operators.outliers import fenced_frequencies, is_outside, with_fences
-from lakeprep.operators.quantiles import Q1, Q3, frequencies, mode, quantile, quartiles, with_ranks
+from lakeprep.operators.outliers import exact_fences, fences, is_outside, with_fences
+from lakeprep.operators.quantiles import Q1, Q3, frequencies, mode, quantile, with_group_figures
 from lakeprep.sources.scratch import materialize, reusable
 
 
@@ -29,15 +30,14 @@ def correct_outliers(
     values, keys = _segment_values(rows, segment, [column]), ["segment"]
     counts = frequencies(values, keys)
     if accuracy is None:
-        figures = [quantile(Q1).alias("q1"), quantile(Q3).alias("q3"), mode().alias("_mode")]
-        summary = reusable(with_ranks(counts, keys).groupBy(*keys).agg(*figures))
+        bounds = reusable(exact_fences(counts, keys, floor_zero=False))
     else:
         # A sketch depends on merge order, so a recomputed one could give a segment two answers.
-        modes = counts.groupBy(*keys).agg(mode().alias("_mode"))
-        sketched = quartiles(values, keys, "value", accuracy).drop("n")
-        summary = materialize(sketched.join(modes, keys))
+        modes = counts.groupBy(*keys).agg(mode().alias("mode"))
+        sketched = fences(values, keys, "value", floor_zero=False, accuracy=accuracy)
+        bounds = materialize(sketched.drop("n").join(modes, keys))
 
-    rules = with_fences(summary, floor_zero=False).withColumnRenamed("segment", segment)
+    rules = bounds.withColumnsRenamed({"segment": segment, "mode": "_mode"})
     is_outlier = F.coalesce(is_outside(column), F.lit(False))
     corrected = F.when(is_outlier, F.col("_mode")).otherwise(F.col(column))
     changes = {
@@ -93,20 +93,20 @@ def _repair_rules(rows: DataFrame, segment: str, places: Mapping[str, int]) -> D
     """One row per segment, with a struct of fences, mode and corrected mean for each measure."""
     keys = ["segment", "measure"]
     counts = frequencies(_segment_values(rows, segment, places), keys)
+    described = with_group_figures(counts, keys, q1=quantile(Q1), q3=quantile(Q3), mode=mode())
+    fenced = with_fences(described, floor_zero=False)
     corrected = F.when(is_outside(), F.col("mode")).otherwise(F.col("value"))
-    usable, frequency = F.col("usable"), F.col("frequency")
-    per_measure = (
-        fenced_frequencies(counts, keys, floor_zero=False)
-        .withColumn("usable", F.nullifzero(corrected))
-        .groupBy(*keys, "lower_bound", "upper_bound", "mode")
-        .agg(*(rounded_mean(usable, frequency, n).alias(f"mean_{n}") for n in set(places.values())))
-    )
 
     def rule(measure: str) -> Column:
-        figures = F.expr(f"struct(lower_bound, upper_bound, mode, mean_{places[measure]} AS mean)")
-        return F.max(F.when(F.col("measure") == measure, figures)).alias(f"_{measure}_rule")
+        def own(name: str) -> Column:
+            return F.expr(f"if(measure = {text_literal(measure)}, {name}, NULL)")
+
+        figures = (F.max(own(name)).alias(name) for name in ("lower_bound", "upper_bound", "mode"))
+        mean = rounded_mean(own("usable"), F.col("frequency"), places[measure])
+        return F.struct(*figures, mean.alias("mean")).alias(f"_{measure}_rule")
 
-    return per_measure.groupBy(F.col("segment").alias(segment)).agg(*map(rule, places))
+    usable = fenced.withColumn("usable", F.nullifzero(corrected))
+    return usable.groupBy(F.col("segment").alias(segment)).agg(*map(rule, places))
 
 
 def _segment_values(rows: DataFrame, segment: str, measures: Iterable[str]) -> DataFrame:

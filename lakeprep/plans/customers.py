@@ -10,7 +10,7 @@ from lakeprep.operators.components import roots_by_shared_key
 from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.pairs import recurring_pairs
-from lakeprep.operators.quantiles import MEDIAN, quantile, quantiles, with_ranks
+from lakeprep.operators.quantiles import MEDIAN, group_figures, quantile, quantiles
 from lakeprep.operators.reshape import unpivot
 from lakeprep.plans.inputs import read_typed
 from lakeprep.plans.sales import priced_sales, sale_month
@@ -28,17 +28,15 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
         .count()
         .withColumn("frequency", F.expr("if(value >= 0, count, 0)"))
     )
-    return (
-        with_ranks(waits, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("frequency").alias("valid_count"),
-            F.expr("sum(if(value < 0, count, 0)) AS negative_count"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS unknown_count"),
-            F.expr("try_divide(sum(value * frequency), sum(frequency)) AS mean_days"),
-            quantile(MEDIAN).alias("median_days"),
-            quantile(Fraction(9, 10)).alias("p90_days"),
-        )
+    return group_figures(
+        waits,
+        keys,
+        valid_count=F.sum("frequency"),
+        negative_count=F.expr("sum(if(value < 0, count, 0))"),
+        unknown_count=F.expr("sum(if(value IS NULL, count, 0))"),
+        mean_days=F.expr("try_divide(sum(value * frequency), sum(frequency))"),
+        median_days=quantile(MEDIAN),
+        p90_days=quantile(Fraction(9, 10)),
     )
 
 

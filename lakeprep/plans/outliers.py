@@ -16,19 +16,11 @@ from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.outliers import (
     beyond_fences,
     count_outliers,
+    exact_fences,
     fences,
-    is_outside,
     with_fences,
 )
-from lakeprep.operators.quantiles import (
-    MEDIAN,
-    Q1,
-    Q3,
-    all_modes,
-    frequencies,
-    quantiles,
-    quantiles_of_counts,
-)
+from lakeprep.operators.quantiles import MEDIAN, Q1, Q3, all_modes, frequencies, quantiles
 from lakeprep.operators.repair import correct_outliers, impute_mean, repair
 from lakeprep.operators.repeats import count_copies
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, unpivot
@@ -39,7 +31,8 @@ from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import OutlierCheck
 
-SEGMENT_KEY = [*COLUMN_KEY, "segment"]
+# The most varied part comes first, where it settles most comparisons of a sort.
+SEGMENT_KEY = ["segment", *COLUMN_KEY]
 
 # Sketched quartiles are off by at most one part in so many of a segment's values.
 SCREENING_ACCURACY = 50
@@ -59,26 +52,28 @@ def checked_values(rows: DataFrame, check: OutlierCheck, *carried: Column | str)
 
 @dataclass(frozen=True)
 class OutlierReport:
-    """The values under some checks and their frequencies, which both views of the outliers use."""
+    """The values under some checks, with the frequencies and fences that both views need."""
 
     values: DataFrame
     counts: DataFrame
+    bounds: DataFrame
 
     @classmethod
     def of(cls, tables: Tables, checks: Iterable[OutlierCheck] = retail.OUTLIER_CHECKS) -> Self:
         values = _all_checked_values(tables, checks)
-        return cls(values, reusable(frequencies(values, SEGMENT_KEY)))
+        counts = reusable(frequencies(values, SEGMENT_KEY))
+        bounds = exact_fences(counts, SEGMENT_KEY, floor_zero=True).drop("mode")
+        return cls(values, counts, reusable(bounds))
 
     def rows(self) -> DataFrame:
         """Every value outside its segment's exact fences; negative values always are."""
-        quartiles = quantiles_of_counts(self.counts, SEGMENT_KEY, q1=Q1, q3=Q3)
-        bounds = with_fences(quartiles, floor_zero=True)
-        found = beyond_fences(self.values, bounds, SEGMENT_KEY, "value")
-        return found.select(*SEGMENT_KEY, "row_id", "value", "lower_bound", "upper_bound")
+        found = beyond_fences(self.values, self.bounds, SEGMENT_KEY, "value")
+        return found.select(*COLUMN_KEY, "segment", "row_id", "value", "lower_bound", "upper_bound")
 
     def per_segment(self) -> DataFrame:
         """The segments that have outliers, with their counts and their column's total."""
-        affected = reusable(count_outliers(self.counts, SEGMENT_KEY).where("outlier_count > 0"))
+        counted = count_outliers(self.counts, self.bounds, SEGMENT_KEY)
+        affected = reusable(_names_first(counted.where("outlier_count > 0")))
         return with_group_aggregates(affected, COLUMN_KEY, total_outliers=F.sum("outlier_count"))
 
 
@@ -97,8 +92,9 @@ def approx_outlier_screen(spark: SparkSession, folder: str) -> DataFrame:
     values = _all_checked_values(_checked_tables(spark, folder), retail.OUTLIER_CHECKS)
     # A sketch depends on merge order; stored, the reported fences are those that were applied.
     bounds = materialize(fences(values, SEGMENT_KEY, "value", accuracy=SCREENING_ACCURACY))
-    judged = lookup(values, bounds, SEGMENT_KEY)
-    return judged.groupBy(*bounds.columns).agg(F.count_if(is_outside()).alias("outlier_count"))
+    outliers = beyond_fences(values, bounds, SEGMENT_KEY, "value")
+    counts = outliers.groupBy(*SEGMENT_KEY).agg(F.count("*").alias("outlier_count"))
+    return _names_first(lookup(bounds, counts, SEGMENT_KEY)).fillna({"outlier_count": 0})
 
 
 def segment_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,6 +195,10 @@ def reconcile_raw_to_clean(spark: SparkSession, folder: str) -> DataFrame:
     return totals.fillna(0.0)
 
 
+def _names_first(rows: DataFrame) -> DataFrame:
+    return rows.select(*COLUMN_KEY, *(name for name in rows.columns if name not in COLUMN_KEY))
+
+
 def _checked_tables(spark: SparkSession, folder: str) -> Tables:
     return Zone(spark, folder).read_all(check.table for check in retail.OUTLIER_CHECKS)
 

@@ -13,7 +13,7 @@ from lakeprep.operators.joins import lookup
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.scratch import reusable
-from lakeprep.sources.zone import Zone, write_table
+from lakeprep.sources.zone import Zone, write_partitions, write_table
 
 STAGING = "_staging"
 APPLIED_SUFFIX = ".applied"
@@ -137,7 +137,7 @@ class KeyedTable:
         if self.partition_by is None:
             write_table(rows, path)
         else:
-            write_table(rows, path, self.partition_by, keep_other_partitions=True)
+            write_partitions(rows, path, self.partition_by)
             if emptied := [change.partition for change in outcome if change.is_emptied]:
                 self._clear_partitions(emptied)
             self.warehouse.sync_partitions(self.name)

@@ -22,28 +22,25 @@ class MissingTableError(LookupError):
     """A zone lacks a table that was asked for."""
 
 
-def write_table(
-    rows: DataFrame,
-    path: str,
-    partition_by: str | None = None,
-    *,
-    keep_other_partitions: bool = False,
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with the rows, as snappy Parquet, and return what it holds.
 
     Rows are rebalanced before a partitioned write, so a small partition gets one file and a hot
-    one is shared among many tasks. Earlier partitions that get no rows vanish, unless
-    ``keep_other_partitions`` is set.
+    one is shared among many tasks. Earlier partitions that get no rows vanish.
     """
-    if partition_by:
-        writer = rows.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    writer.parquet(path, mode="overwrite", compression="snappy")
+    balanced = rows.hint("rebalance", F.col(partition_by)) if partition_by else rows
+    _overwrite(balanced, path, partition_by, "static")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace only the partitions that get rows.
+
+    Nothing is shuffled, so the rows should come mostly grouped, as when read from those partitions.
+    """
+    _overwrite(rows, path, partition_by, "dynamic")
+
+
 @dataclass(frozen=True)
 class Zone:
     """A folder of tables, each a folder ``name`` or a file or folder ``name.parquet``.
@@ -103,6 +100,11 @@ class Zone:
         return table if tidy_names == table.columns else table.toDF(*tidy_names)
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: str | None, partition_mode: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", partition_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
+
+
 def _folder_name(table: str) -> str:
     """Table names come from delivered files, so they are escaped to stay one visible folder."""
     escaped = quote(table, safe="").replace(".", "%2E")

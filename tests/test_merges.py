@@ -8,7 +8,7 @@ from lakeprep.sources import keyed_table
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
 from lakeprep.sources.landing import packed_landing
-from lakeprep.sources.zone import Zone, write_table
+from lakeprep.sources.zone import Zone, write_partitions, write_table
 from tests.support import data_files, delivered, in_order, rows_of, write_zone
 
 TYPES = {"id": "int", "kind": "int", "time": "int"}
@@ -56,16 +56,20 @@ def test_repeated_and_older_changes_do_nothing(open_table, tmp_path):
 @pytest.mark.parametrize("partition_by", ["kind", None])
 @pytest.mark.parametrize("stopped_at", ["rows", "items"])
 def test_a_stopped_merge_loses_nothing(open_table, monkeypatch, partition_by, stopped_at):
-    def write_only_one_row(rows, path, *args, **options):
-        if not path.endswith(stopped_at):
-            return write_table(rows, path, *args, **options)
-        if stopped_at == "items":
-            write_table(rows.limit(1), path, *args, **options)
-        raise InterruptedError
+    def stopping(write):
+        def write_or_stop(rows, path, *partitioning):
+            if not path.endswith(stopped_at):
+                return write(rows, path, *partitioning)
+            if stopped_at == "items":
+                write(rows.limit(1), path, *partitioning)
+            raise InterruptedError
+
+        return write_or_stop
 
     table = open_table(partition_by)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "write_table", write_only_one_row)
+        for write in (write_table, write_partitions):
+            patch.setattr(keyed_table, write.__name__, stopping(write))
         merge(table, (1, 30, 5))
 
     table = open_table(partition_by)
