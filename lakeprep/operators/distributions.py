@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.exact import common_scale
+from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.quantiles import MEDIAN, frequencies, quantile, with_group_figures
+from lakeprep.operators.windows import with_group_aggregates, with_running_total
+from lakeprep.sources.scratch import reusable
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -15,9 +18,10 @@ def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     The deviation is taken around the finished mean, which stays accurate for large values.
     """
-    mean = F.expr("sum(value * frequency) / sum(frequency)")
+    figures = {"total": F.expr("sum(value * frequency)"), "n": F.sum("frequency")}
     counts = frequencies(rows, keys, column)
-    centred = with_group_figures(counts, keys, mean=mean, median=quantile(MEDIAN))
+    described = with_group_figures(counts, keys, **figures, median=quantile(MEDIAN))
+    centred = described.withColumn("mean", F.col("total") / F.col("n"))
     squares = F.expr("sum(frequency * pow(value - mean, 2))")
     return centred.groupBy(*keys).agg(
         F.sum("frequency").alias("n"),
@@ -62,3 +66,24 @@ def histogram(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+
+
+def distribution_distance(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: ``first_count`` and ``second_count`` of non-null ``value``, and a ``distance``.
+
+    That is Kolmogorov and Smirnov's statistic: the largest difference between the shares of the two
+    sides that lie at or below any value. It runs from 0 to 1, and is null if a side has no values.
+    """
+    sides = first.select(*keys, "value", F.lit(True).alias("is_first")).unionByName(
+        second.select(*keys, "value", F.lit(False).alias("is_first"))
+    )
+    counts = (
+        without_nulls(sides, "value")
+        .groupBy(*keys, "value")
+        .agg(F.count_if("is_first").alias("firsts"), F.expr("count_if(NOT is_first) AS seconds"))
+    )
+    totals = {"first_count": F.sum("firsts"), "second_count": F.sum("seconds")}
+    sized = with_group_aggregates(reusable(counts), keys, **totals)
+    lead = F.try_divide("firsts", "first_count") - F.try_divide("seconds", "second_count")
+    leads = with_running_total(sized, keys, ["value"], lead)
+    return leads.groupBy(*keys, *totals).agg(F.max(F.abs("running_total")).alias("distance"))

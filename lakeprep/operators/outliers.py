@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.exact import common_scale
+from lakeprep.functions.exact import EXACT_PLACES, common_scale
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.quantiles import Q1, Q3, group_figures, mode, quantile, quartiles
 from lakeprep.sources.scratch import reusable
 
+# Moves of a decimal mark that undo the usual slips, the likeliest first.
+DECIMAL_SHIFTS = (-1, 1, -2, 2)
+
 
 def with_fences(rows: DataFrame, *, floor_zero: bool) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` to rows that have ``q1`` and ``q3``.
@@ -72,6 +75,19 @@ def find_outliers(
     return beyond_fences(rows, bounds, keys, column)
 
 
+def with_decimal_shifts(outliers: DataFrame, column: str) -> DataFrame:
+    """The outliers that a ``shift`` of the decimal mark turns into a usual ``meant_<column>``."""
+
+    def option(shift: int) -> Column:
+        meant = F.col(column) * 10**shift if shift > 0 else F.col(column) / 10**-shift
+        meant = F.round(meant, EXACT_PLACES)
+        is_usual = meant.between(F.col("lower_bound"), F.col("upper_bound"))
+        return F.when(is_usual, F.struct(F.lit(shift), meant))
+
+    best = F.inline(F.array(F.coalesce(*map(option, DECIMAL_SHIFTS))))
+    return outliers.select("*", best.alias("shift", f"meant_{column}")).where("shift IS NOT NULL")
+
+
 def count_outliers(counts: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``outlier_count``, the ``low_count`` below the fence, and ``value_count``.
 

@@ -92,3 +92,11 @@ def all_modes(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
         .agg(F.max("frequency").alias("peak"), F.max_by("count", "frequency").alias("tied_count"))
     )
     return lookup(counts, peaks, keys).where("frequency = peak").drop("peak")
+
+
+def commonest_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group, with the :func:`mode` of each of the columns, which share one type."""
+    cells = rows.unpivot(list(keys), list(columns), "column_name", "value")
+    counts = cells.groupBy(*cells.columns).agg(F.count("value").alias("frequency"))
+    modes = counts.groupBy(*keys, "column_name").agg(mode().alias("value"))
+    return modes.groupBy(*keys).pivot("column_name", list(columns)).agg(F.max("value"))

@@ -21,7 +21,7 @@ type Order = Sequence[Column | str]
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add to every row the named aggregates of its group.
+    """Add to every row the named aggregates of its group, each a single aggregate call.
 
     Unless the whole input is small, they are pre-aggregated in every task and joined back.
     """

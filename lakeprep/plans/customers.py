@@ -10,13 +10,20 @@ from lakeprep.operators.components import roots_by_shared_key
 from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.pairs import recurring_pairs
-from lakeprep.operators.quantiles import MEDIAN, group_figures, quantile, quantiles
+from lakeprep.operators.quantiles import (
+    MEDIAN,
+    commonest_values,
+    group_figures,
+    quantile,
+    quantiles,
+)
 from lakeprep.operators.reshape import unpivot
-from lakeprep.plans.inputs import read_typed
+from lakeprep.plans.inputs import read_cleaned, read_typed
 from lakeprep.plans.sales import priced_sales, sale_month
 from lakeprep.sources.scratch import materialize
 
 RFM_SCORES = 5
+MASTER_DETAILS = ("nombrecompleto", "telefono", "domicilio", "localidad", "provincia")
 
 
 def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +127,16 @@ def cliente_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     grouped = lookup(customers.select("idcliente").distinct(), roots, ["idcliente"])
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "idcliente"))
     return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+
+
+def cliente_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person, merged from all the ids under which they registered.
+
+    Each detail takes the value that most of the person's cleaned rows give, the smallest on ties,
+    so a gap in one registration is filled from another.
+    """
+    person = ["group_id", "group_size"]
+    customers = read_cleaned(spark, folder, "cliente", "idcliente", *MASTER_DETAILS)
+    groups = cliente_duplicate_groups(spark, folder)
+    grouped = lookup(without_nulls(customers, "idcliente"), groups, ["idcliente"])
+    return commonest_values(grouped, person, MASTER_DETAILS)

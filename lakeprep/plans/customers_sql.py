@@ -1,6 +1,6 @@
 """DuckDB statements of the customer reports."""
 
-from lakeprep.plans.clean_sql import VENTA_COLUMNS
+from lakeprep.plans.clean_sql import CLEAN_CLIENTE, VENTA_COLUMNS
 from lakeprep.plans.parts_sql import at_rank, fold, whole
 from lakeprep.plans.sales_sql import PRICED_SALES
 
@@ -74,3 +74,20 @@ reach AS (
 )
 SELECT idcliente, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY idcliente
 """
+
+
+def _commonest(column: str) -> str:
+    return f"""(
+        SELECT {column} FROM members WHERE group_id = people.group_id AND {column} IS NOT NULL
+        GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1
+    ) AS {column}"""
+
+
+CLIENTE_MASTER_RECORDS = f"""
+WITH members AS MATERIALIZED (
+    SELECT * FROM ({CLEAN_CLIENTE}) JOIN ({CLIENTE_DUPLICATE_GROUPS}) USING (idcliente)
+)
+SELECT group_id, group_size, {_commonest("nombrecompleto")}, {_commonest("telefono")},
+       {_commonest("domicilio")}, {_commonest("localidad")}, {_commonest("provincia")}
+FROM (SELECT DISTINCT group_id, group_size FROM members) AS people
+"""

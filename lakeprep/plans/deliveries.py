@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
-from lakeprep.functions.parsing import is_missing, whole
+from lakeprep.functions.parsing import is_missing, number, whole
 from lakeprep.operators import profiling
 from lakeprep.operators.changes import value_as_of, versions
 from lakeprep.operators.cleaning import standardize
+from lakeprep.operators.distributions import distribution_distance
 from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup, matching, one_row_per_key
 from lakeprep.operators.reshape import COLUMN_KEY, cells_of, literal_frame, stack_rows
-from lakeprep.plans.inputs import read_cleaned, read_distinct
+from lakeprep.plans.inputs import read_cleaned, read_distinct, read_measures
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
@@ -138,6 +139,21 @@ def delivery_missing_drift(spark: SparkSession, folder: str) -> DataFrame:
     return shares.withColumn("drifted", F.coalesce(gap > DRIFT_POINTS, F.lit(False)))
 
 
+def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per measure column with values, how differently the stored and delivered ones are spread.
+
+    A ``distance`` near 1 points to a change of unit or currency, which leaves every value readable.
+    """
+    specs = [retail.TABLES[table] for table in retail.MEASURES]
+    measures = [f"{table}.{name}" for table, names in retail.MEASURES.items() for name in names]
+    cells = cells_of(packed_landing(spark, folder).stacked_records(specs))
+    delivered = cells.where(F.concat_ws(".", *COLUMN_KEY).isin(measures))
+    compared = distribution_distance(
+        read_measures(spark, folder), delivered.withColumn("value", number("text")), COLUMN_KEY
+    )
+    return compared.toDF(*COLUMN_KEY, "stored_count", "delivered_count", "distance")
+
+
 def delivered_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """What the deliveries would do to each stored table, to look at before they are merged.
 

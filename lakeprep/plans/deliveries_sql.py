@@ -8,8 +8,16 @@ from lakeprep.plans.clean_sql import (
     VENTA_COLUMNS,
 )
 from lakeprep.plans.ingest_sql import RECORDS, deliveries
-from lakeprep.plans.parts_sql import RAW_COLUMNS, double, missing, union_all, whole
-from lakeprep.plans.profile_sql import COLUMN_COUNTS
+from lakeprep.plans.parts_sql import (
+    ALL_CELLS,
+    ALL_COLUMNS,
+    RAW_COLUMNS,
+    double,
+    missing,
+    union_all,
+    whole,
+)
+from lakeprep.plans.profile_sql import COLUMN_COUNTS, IS_MEASURE
 
 _LATEST_FIRST = "modified_at DESC, file_path DESC, line_no DESC"
 
@@ -83,6 +91,27 @@ FROM (
 )
 """
 
+DELIVERY_VALUE_DRIFT = f"""
+WITH cells AS (
+    SELECT table_name, column_name, text, true AS is_stored FROM ({ALL_CELLS})
+    UNION ALL SELECT table_name, column_name, {_DELIVERED_TEXT}, false
+    FROM ({ALL_COLUMNS}) JOIN ({RECORDS}) USING (table_name)
+),
+ranked AS (
+    SELECT table_name, column_name,
+           count(*) FILTER (is_stored) OVER every AS stored_count,
+           count(*) FILTER (NOT is_stored) OVER every AS delivered_count,
+           count(*) FILTER (is_stored) OVER (every ORDER BY value) AS stored,
+           count(*) FILTER (NOT is_stored) OVER (every ORDER BY value) AS delivered
+    FROM (SELECT *, {double("text")} AS value FROM cells WHERE {IS_MEASURE})
+    WHERE value IS NOT NULL WINDOW every AS (PARTITION BY table_name, column_name)
+)
+SELECT table_name, column_name, stored_count, delivered_count,
+       max(abs(stored / nullif(stored_count, 0) - delivered / nullif(delivered_count, 0)))
+           AS distance
+FROM ranked GROUP BY ALL
+"""
+
 DELIVERED_PRICE_VS_LIST = f"""
 WITH sales AS (
     SELECT file_path AS sale_file, line_no AS sale_line, modified_at AS sold_at,

@@ -11,6 +11,7 @@ from lakeprep import retail
 from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
 from lakeprep.operators.reshape import COLUMN_KEY, filled_count, literal_frame, per_column
+from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources import files
 from lakeprep.sources.landing import (
     ACCEPTED,
@@ -21,7 +22,7 @@ from lakeprep.sources.landing import (
     packed_landing,
     record_values,
 )
-from lakeprep.sources.scratch import scratch_folder
+from lakeprep.sources.scratch import reusable, scratch_folder
 from lakeprep.sources.zone import PARQUET_SUFFIX, Zone, write_table
 
 log = logging.getLogger(__name__)
@@ -170,6 +171,27 @@ def landing_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resent_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted files that repeat an earlier one of their table, each with that original.
+
+    The latest delivery wins a merge, so a file that is sent again undoes the corrections that came
+    in between.
+    """
+    packed = Zone(spark, folder).read(PACKED_TABLE)
+    digests = packed.select("file_path", F.sha2("content", 256).alias("digest"))
+    accepted = Landing.from_packed(packed).files.where(F.col("status") == ACCEPTED)
+    first = F.min(F.struct("modified_at", "file_path"))
+    described = reusable(accepted.join(digests, "file_path"))
+    compared = with_group_aggregates(described, ["table_name", "digest"], original=first)
+    return compared.where("file_path != original.file_path").selectExpr(
+        "file_path",
+        "table_name",
+        "modified_at",
+        "original.file_path AS original_path",
+        "original.modified_at AS original_modified_at",
+    )
+
+
 def _malformed(records: DataFrame) -> DataFrame:
     return records.where("NOT is_well_formed").select(
         "file_path",

@@ -97,3 +97,11 @@ SELECT file_path, line_no, table_name, len(names)::INT AS expected_fields,
        len(fields)::INT AS found_fields, line
 FROM ({RECORDS}) WHERE len(fields) <> len(names)
 """
+
+RESENT_LANDING_FILES = f"""
+SELECT file_path, table_name, modified_at, first(file_path) OVER copies AS original_path,
+       first(modified_at) OVER copies AS original_modified_at
+FROM ({ACCEPTED_FILES}) JOIN landing_files USING (file_path, modified_at)
+WINDOW copies AS (PARTITION BY table_name, content ORDER BY modified_at, file_path)
+QUALIFY row_number() OVER copies > 1
+"""

@@ -7,10 +7,12 @@ instead, they clean the columns they need on the way.
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import retail
+from lakeprep.functions.parsing import number
 from lakeprep.operators.cleaning import clean_table, standardize
 from lakeprep.operators.filters import computed_once
-from lakeprep.operators.joins import one_row_per_key
+from lakeprep.operators.joins import one_row_per_key, union_all
 from lakeprep.operators.repeats import drop_repeats
+from lakeprep.operators.reshape import unpivot
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import TableSpec
 
@@ -20,6 +22,14 @@ def read_distinct(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return drop_repeats(Zone(spark, folder).read(table))
 
 
+def read_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of ``table_name``, ``column_name`` and ``value`` per cell of a raw measure column."""
+    return union_all(
+        unpivot(rows, table, {name: number(name) for name in retail.MEASURES[table]})
+        for table, rows in Zone(spark, folder).read_all(retail.MEASURES).items()
+    )
+
+
 def read_cleaned(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The named or all typed columns of a table, as the cleaning job writes them."""
     spec, stored = retail.TABLES[table], Zone(spark, folder).read(table)

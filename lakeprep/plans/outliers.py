@@ -18,6 +18,8 @@ from lakeprep.operators.outliers import (
     count_outliers,
     exact_fences,
     fences,
+    find_outliers,
+    with_decimal_shifts,
     with_fences,
 )
 from lakeprep.operators.quantiles import MEDIAN, Q1, Q3, all_modes, frequencies, quantiles
@@ -26,7 +28,7 @@ from lakeprep.operators.repeats import count_copies
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, unpivot
 from lakeprep.operators.trimming import trim_until_stable
 from lakeprep.operators.windows import with_group_aggregates
-from lakeprep.plans.inputs import read_distinct
+from lakeprep.plans.inputs import read_distinct, read_typed
 from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import OutlierCheck
@@ -34,6 +36,8 @@ from lakeprep.spec import OutlierCheck
 # The most varied part comes first, where it settles most comparisons of a sort.
 SEGMENT_KEY = ["segment", *COLUMN_KEY]
 
+PRICE_COLUMNS = ("idventa", "idproducto", "fecha", "precio")
+
 # Sketched quartiles are off by at most one part in so many of a segment's values.
 SCREENING_ACCURACY = 50
 CORRECTION_ACCURACY = 20_000
@@ -151,6 +155,20 @@ def repeated_outlier_trimming(spark: SparkSession, folder: str) -> DataFrame:
     return trim_until_stable(prices.dropna(subset="idproducto"), ["idproducto"], "precio")
 
 
+def venta_decimal_slips(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlying sale prices that a misplaced decimal mark explains, with the price likely meant.
+
+    A price is judged by its product's fences in its year. ``shift`` is the fewest places that the
+    mark must move right to bring it inside them. Unlike the mode, that keeps a negotiated price.
+    """
+    keys = ["idproducto", "anio"]
+    sales = read_typed(spark, folder, "venta", *PRICE_COLUMNS, distinct=True)
+    priced = without_nulls(sales, "idproducto", "fecha").where("precio > 0")
+    prices = reusable(priced.withColumn("anio", F.year("fecha")))
+    outliers = find_outliers(prices, keys, "precio")
+    return with_decimal_shifts(outliers, "precio").select(*PRICE_COLUMNS, "shift", "meant_precio")
+
+
 def venta_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A trail of every sale price and quantity that cleaning changes, with the reason.
 

@@ -1,6 +1,6 @@
 """DuckDB statements of the outlier and repair reports."""
 
-from lakeprep.plans.clean_sql import REPAIRED_SALES
+from lakeprep.plans.clean_sql import REPAIRED_SALES, VENTA_COLUMNS
 from lakeprep.plans.parts_sql import at_rank, decimal, whole
 
 CHECKED_VALUES = f"""
@@ -156,3 +156,21 @@ SELECT date_trunc('month', fecha)::DATE AS month, sum(copies)::BIGINT AS raw_row
        coalesce(sum(final_precio::DOUBLE::FLOAT::DOUBLE * final_cantidad), 0) AS clean_amount
 FROM ({REPAIRED_SALES}) GROUP BY month
 """
+
+VENTA_DECIMAL_SLIPS = f"""
+WITH prices AS (
+    SELECT *, year(fecha) AS anio, row_number() OVER () AS sale
+    FROM (SELECT {VENTA_COLUMNS} FROM (SELECT DISTINCT * FROM venta)) WHERE precio > 0
+),
+fences AS (
+    SELECT idproducto, anio, {at_rank("precio", 1, 4)} AS q1, {at_rank("precio", 3, 4)} AS q3,
+           q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+    FROM prices GROUP BY idproducto, anio
+)
+SELECT idventa, idproducto, fecha, precio::DOUBLE AS precio, shift,
+       (prices.precio * factor)::DOUBLE AS meant_precio
+FROM prices JOIN fences USING (idproducto, anio)
+JOIN (VALUES (-2, 0.01), (-1, 0.1), (1, 10), (2, 100)) AS shifts (shift, factor)
+    ON precio NOT BETWEEN low AND high AND precio * factor BETWEEN low AND high
+QUALIFY row_number() OVER (PARTITION BY sale ORDER BY abs(shift)) = 1
+"""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lakeprep import retail
 from lakeprep.concurrency import run_each
-from lakeprep.functions.parsing import number
 from lakeprep.operators import distributions, profiling, sketches
 from lakeprep.operators.joins import lookup, union_all
-from lakeprep.operators.reshape import COLUMN_KEY, Tables, literal_frame, unpivot
+from lakeprep.operators.reshape import COLUMN_KEY, Tables, literal_frame
 from lakeprep.operators.sampling import stratified_sample
+from lakeprep.plans.inputs import read_measures
 from lakeprep.plans.outliers import OutlierReport
 from lakeprep.sources import files
 from lakeprep.sources.scratch import scratch_folder
@@ -126,13 +126,13 @@ def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
         ((table, name) for table, names in retail.MEASURES.items() for name in names),
         "table_name string, column_name string",
     )
-    summary = distributions.summarize(_measure_values(spark, folder), COLUMN_KEY, "value")
+    summary = distributions.summarize(read_measures(spark, folder), COLUMN_KEY, "value")
     return lookup(measures, summary, COLUMN_KEY).fillna(0, ["n", "zero_count", "negative_count"])
 
 
 def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty bins over the middle nine tenths of every measure column, and one for each tail."""
-    return distributions.histogram(_measure_values(spark, folder), COLUMN_KEY, "value")
+    return distributions.histogram(read_measures(spark, folder), COLUMN_KEY, "value")
 
 
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,13 +145,6 @@ def _raw_tables(spark: SparkSession, folder: str) -> Tables:
     return Zone(spark, folder).read_all(retail.TABLES)
 
 
-def _measure_values(spark: SparkSession, folder: str) -> DataFrame:
-    return union_all(
-        unpivot(rows, table, {name: number(name) for name in retail.MEASURES[table]})
-        for table, rows in Zone(spark, folder).read_all(retail.MEASURES).items()
-    )
-
-
 def _applies(check: OutlierCheck, tables: Tables) -> bool:
     needed = {check.segment, *check.columns}
     return check.table in tables and needed <= set(tables[check.table].columns)

@@ -20,7 +20,7 @@ _IS_TEXT = """column_name IN (
     'tipo', 'concepto', 'col10', 'nombre_y_apellido', 'domicilio', 'telefono'
 )"""
 _IS_PLACE = "column_name IN ('provincia', 'localidad', 'city', 'state', 'country', 'departamen')"
-_IS_MEASURE = "column_name IN ('precio', 'cantidad', 'monto', 'salario', 'edad')"
+IS_MEASURE = "column_name IN ('precio', 'cantidad', 'monto', 'salario', 'edad')"
 
 COLUMN_COUNTS = f"""
 SELECT table_name, column_name, position, count(present) AS row_count, count(text) AS filled_count,
@@ -109,7 +109,7 @@ SELECT table_name, column_name, position, 'string' AS data_type, row_count, dupl
        missing_pct, CASE WHEN NOT {_IS_TEXT} THEN strays END AS stray_count,
        CASE WHEN {_IS_PLACE} THEN distinct_count + (filled_count < row_count)::INT END
            AS zone_count,
-       CASE WHEN {_IS_MEASURE} AND table_name NOT IN ('compra', 'cliente')
+       CASE WHEN {IS_MEASURE} AND table_name NOT IN ('compra', 'cliente')
             THEN coalesce(outliers, 0) END AS outlier_count
 FROM ({COLUMN_COUNTS}) JOIN ({DUPLICATE_ROW_COUNTS}) USING (table_name)
 LEFT JOIN (
@@ -140,7 +140,7 @@ GROUP BY table_name, column_name
 
 _MEASURE_VALUES = f"""
 SELECT table_name, column_name, {decimal("text")} AS value
-FROM ({ALL_CELLS}) WHERE {_IS_MEASURE} AND value IS NOT NULL
+FROM ({ALL_CELLS}) WHERE {IS_MEASURE} AND value IS NOT NULL
 """
 
 NUMERIC_SUMMARY = f"""
@@ -149,7 +149,7 @@ SELECT table_name, column_name, count(value) AS n, count(*) FILTER (value = 0) A
        max(value)::DOUBLE AS max_value, avg(value) AS mean, stddev_samp(value) AS stddev,
        {at_rank("value", 1, 2)}::DOUBLE AS median
 FROM ({ALL_COLUMNS}) LEFT JOIN ({_MEASURE_VALUES}) USING (table_name, column_name)
-WHERE {_IS_MEASURE} GROUP BY table_name, column_name
+WHERE {IS_MEASURE} GROUP BY table_name, column_name
 """
 
 NUMERIC_HISTOGRAMS = f"""

@@ -23,6 +23,9 @@ SMALL_INPUT_BYTES = Threshold("spark.lakeprep.smallInputBytes", 16 * 1024 * 1024
 # A group with more rows is split among tasks before it is ranked or summed in order.
 HOT_GROUP_ROWS = Threshold("spark.lakeprep.hotGroupRows", 100_000)
 
+# The lines of a larger packed file are shared out among tasks before they are parsed.
+LARGE_FILE_BYTES = Threshold("spark.lakeprep.largeFileBytes", 8 * 1024 * 1024)
+
 RECOMMENDED_SETTINGS = {
     # Hot join keys are split at run time, even where that costs a later shuffle.
     "spark.sql.adaptive.enabled": "true",

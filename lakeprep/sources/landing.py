@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions import delimited
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.reshape import literal_frame
+from lakeprep.session import LARGE_FILE_BYTES
 from lakeprep.sources import files
 from lakeprep.sources.scratch import is_small, materialize
 from lakeprep.sources.zone import PARQUET_SUFFIX, Zone
@@ -61,23 +62,22 @@ class Landing:
 
     @classmethod
     def from_packed(cls, packed: DataFrame, *, by_table: bool = False) -> Self:
-        """Unpack a table or stream that holds one file per row; this needs no shuffle.
+        """Unpack a table or stream that holds one file per row.
 
         Pass ``by_table`` before reading the tables one by one. Large input is then first stored
         sorted by table, so that each read skips the others' pages.
         """
-        named = packed.withColumn("table_name", _table_name())
+        content = F.col("content")
+        facts = {"table_name": _table_name(), "size_bytes": F.octet_length(content).cast("bigint")}
+        named = packed.withColumns(facts)
         if by_table and not is_small(named):
             named = materialize(named.sortWithinPartitions("table_name"))
-        content = F.col("content")
         described = _describe(
-            named.withColumn("size_bytes", F.octet_length(content).cast("bigint")),
+            named,
             first_line=F.substring_index(content, "\n", 1),
             is_empty=content.isin("", delimited.BYTE_ORDER_MARK),
         )
-        lines = described.where(F.col("status") == ACCEPTED).select(
-            *_FILE_FACTS, F.posexplode(F.split(content, "\n")).alias("index", "text")
-        )
+        lines = _unpack_lines(described.where(F.col("status") == ACCEPTED))
         return cls(described.select(*_FILE_FACTS, "size_bytes", "status"), _record_lines(lines))
 
     @classmethod
@@ -189,6 +189,20 @@ def _describe(listing: DataFrame, first_line: Column, is_empty: Column) -> DataF
     )
 
 
+def _unpack_lines(packed: DataFrame) -> DataFrame:
+    """The lines of packed files; only those of a table's oversized files are shuffled."""
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        lines = F.posexplode(F.split("content", "\n")).alias("index", "text")
+        return some.select(*_FILE_FACTS, lines)
+
+    if packed.isStreaming or is_small(packed):
+        return lines_of(packed)
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES.of(packed.sparkSession)
+    shared_out = lines_of(packed.where(is_large)).repartition("file_path", "index")
+    return lines_of(packed.where(~is_large)).union(shared_out)
+
+
 def _record_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("index") > 0) & ~F.col("text").isin("", "\r")).select(
         *_FILE_FACTS,

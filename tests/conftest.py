@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from lakeprep import retail
 from lakeprep.plans.clean import run_clean
-from lakeprep.session import HOT_GROUP_ROWS, SMALL_INPUT_BYTES, build_session
+from lakeprep.session import HOT_GROUP_ROWS, LARGE_FILE_BYTES, SMALL_INPUT_BYTES, build_session
 from lakeprep.sources import files
 from tests.odd_zone import write_odd_zone
 from tests.support import sample_zone, write_zone
@@ -23,7 +23,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The tests' jobs are too short to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         }
@@ -42,6 +45,7 @@ def spark_at_scale(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES.setting, 0)
     session.conf.set(HOT_GROUP_ROWS.setting, 20)
+    session.conf.set(LARGE_FILE_BYTES.setting, 1000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.crossJoin.enabled", False)

@@ -11,8 +11,9 @@ from lakeprep.operators.repair import repair
 from lakeprep.operators.repeats import drop_repeats
 from lakeprep.plans import customers, outliers, profile, sales
 from lakeprep.sources.catalog import Warehouse
+from lakeprep.sources.landing import packed_landing
 from lakeprep.sources.scratch import materialize, reusable, scratch_folder, temporary_scratch
-from tests.support import final_plan
+from tests.support import delivered, final_plan, write_zone
 
 
 def test_a_hot_segment_is_repaired_by_many_tasks(spark):
@@ -36,6 +37,14 @@ def test_a_hot_segment_is_repaired_by_many_tasks(spark):
     assert max(sizes) < count / 10
 
 
+def test_an_oversized_packed_file_is_parsed_by_many_tasks(spark_at_scale, tmp_path):
+    zone = write_zone(tmp_path, landing_files=[delivered("Item.csv", "a,b\n" * 4001)])
+    records = packed_landing(spark_at_scale, zone).records()
+    sizes = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1500
+
+
 def test_copies_are_merged_before_the_shuffle(spark):
     plan = final_plan(drop_repeats(spark.range(100).selectExpr("id % 3 AS k")))
     assert re.findall("Aggregate|Exchange", plan) == ["Aggregate", "Exchange", "Aggregate"]
