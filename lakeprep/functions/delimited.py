@@ -45,10 +45,12 @@ def column_names(header: Column, delimiter: Column) -> Column:
     return F.transform(split_fields(F.lower(header), delimiter), lambda name: F.trim(name))
 
 
-def named_field(fields: Column, names: Column, name: Column | str) -> Column:
-    """The field under the first header of that name; null if it is absent or empty."""
-    index = F.array_position(names, name).cast("int") - 1
-    return F.nullif(F.get(fields, index), F.lit(""))
+def named_field(name: str) -> str:
+    """SQL for the one of a record's ``fields`` under the header that the SQL ``name`` gives.
+
+    Of equal ``column_names`` the first counts. A field that is absent or empty is null.
+    """
+    return f"nullif(get(fields, int(array_position(column_names, {name})) - 1), '')"
 
 
 def _unquote(field: Column) -> Column:

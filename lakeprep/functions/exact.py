@@ -5,8 +5,6 @@ decimals that were read are recovered first. That is exact for numbers of up to
 to nine after the mark; larger magnitudes fall back to floating point instead of being lost.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,19 +30,19 @@ def common_scale(low: str, high: str) -> Column:
     return F.expr(f"CASE {' '.join(fitting)} ELSE 1 END")
 
 
-def rounded_mean(value: Column, weight: Column, places: int) -> Column:
-    """Aggregate: the weighted mean of the non-null values, rounded half away from zero.
+def rounded_mean(value: str, weight: str, places: int) -> Column:
+    """Aggregate: the weighted mean of a column's non-null values, rounded half away from zero.
 
     Decimal division rounds its own result, and rounding that again can tip a value just below a
     half upwards. So the sum is first cut to one that divides evenly, one place beyond ``places``.
     """
-    as_decimal = value.try_cast(VALUE_TYPE)
-    count = F.sum(F.when(value.isNotNull(), weight))
-    total = F.sum(as_decimal * weight.cast(COUNT_TYPE))
-    divisible = total - total % (count * F.lit(Decimal(1).scaleb(-places - 1)))
-    exact_mean = F.round(divisible / count, places).cast("double")
-    float_mean = F.round(F.sum(value.cast("double") * weight) / count, places)
-    return F.when(F.count(as_decimal) == F.count(value), exact_mean).otherwise(float_mean)
+    as_decimal = f"try_cast({value} AS {VALUE_TYPE})"
+    count = f"sum(if({value} IS NULL, NULL, {weight}))"
+    total = f"sum({as_decimal} * CAST({weight} AS {COUNT_TYPE}))"
+    divisible = f"({total} - {total} % ({count} * 1e-{places + 1}BD))"
+    exact_mean = f"double(round({divisible} / {count}, {places}))"
+    float_mean = f"round(sum(double({value}) * {weight}) / {count}, {places})"
+    return F.expr(f"if(max(abs({value})) < 1e{EXACT_DIGITS}, {exact_mean}, {float_mean})")
 
 
 def to_cents(column: str) -> Column:

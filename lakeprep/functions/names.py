@@ -1,6 +1,6 @@
 """Helpers for names and text in SQL, which may come from files and hold any character."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 
@@ -15,6 +15,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array_literal(texts: Iterable[str]) -> str:
+    """The texts as a SQL array, which reaches Spark in one call where ``lit`` makes one each."""
+    return f"CAST(array({', '.join(map(text_literal, texts))}) AS array<string>)"
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions of a mapping, each named after its key."""
     return [column.alias(name) for name, column in columns.items()]

@@ -55,9 +55,9 @@ def read_as(column: str, data_type: str, *, comma: bool = True) -> Column:
     raise ValueError(f"cannot read {column} as {data_type}")
 
 
-def is_missing(column: str) -> Column:
-    """True for null and for the text ``NaN`` in any case; blank text is a value."""
-    return F.expr(f"{quoted(column)} IS NULL OR trim({quoted(column)}) IN {NAN_SPELLINGS}")
+def missing_condition(column: str) -> str:
+    """SQL that is true for null and for the text ``NaN`` in any case; blank text is a value."""
+    return f"({quoted(column)} IS NULL OR trim({quoted(column)}) IN {NAN_SPELLINGS})"
 
 
 def _has_shape(column: str, shape: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted
 from lakeprep.functions.parsing import read_as, whole
-from lakeprep.operators.joins import lookup, union_all
+from lakeprep.operators.joins import lookup, matching, union_all
 from lakeprep.operators.reshape import (
     COLUMN_KEY,
     Tables,
@@ -116,8 +116,7 @@ def conflicting_ids(tables: Tables) -> DataFrame:
     rows = stack_rows(tables).withColumn("id", F.col("row_values")[0]).withColumn("id", whole("id"))
     repeated = rows.groupBy(*keys).agg(F.count("id").alias("copies")).where("copies > 1")
     versions = (
-        lookup(rows, reusable(repeated), keys)
-        .where("copies IS NOT NULL")
+        matching(rows, reusable(repeated), keys)
         .groupBy(*keys, F.expr("slice(row_values, 2, size(row_values)) AS others"))
         .agg(F.count("*").alias("copies"))
     )

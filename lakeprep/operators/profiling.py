@@ -1,13 +1,14 @@
 """Profiling operators. Each takes a mapping of table names to tables and reports on them all."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.concurrency import run_each
-from lakeprep.functions.names import quoted
-from lakeprep.functions.parsing import day, is_missing, number, whole
+from lakeprep.functions.names import quoted, text_literal
+from lakeprep.functions.parsing import day, missing_condition, number, whole
 from lakeprep.functions.text import first_stray_run, has_stray_character, written_format
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.reshape import (
@@ -34,7 +35,7 @@ def preview(tables: Tables, rows: int = 10) -> DataFrame:
     spark = session_of(tables)
 
     def first_rows(name: str) -> list:
-        return tables[name].select(as_text_array(tables[name].columns)).take(rows)
+        return tables[name].selectExpr(as_text_array(tables[name].columns)).take(rows)
 
     numbered = (
         (name, row_no, row[0])
@@ -61,17 +62,19 @@ def schemas(tables: Tables) -> DataFrame:
 def shapes(tables: Tables) -> DataFrame:
     """Per table: its size, its columns, and those that are null in all of its rows, if any."""
 
-    def shape(table: str, rows: DataFrame) -> DataFrame:
-        is_empty = [f"count(*) > 0 AND count({quoted(name)}) = 0" for name in rows.columns]
-        return rows.agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
-            _names_where(rows.columns, map(F.expr, is_empty)).alias("empty_columns"),
-        )
+    def is_empty(name: str) -> str:
+        return f"count(*) > 0 AND count({quoted(name)}) = 0"
 
-    return union_all(shape(table, rows) for table, rows in tables.items())
+    return union_all(
+        rows.selectExpr(
+            f"{text_literal(table)} AS table_name",
+            "count(*) AS row_count",
+            f"{len(rows.columns)} AS column_count",
+            f"{text_literal(','.join(rows.columns))} AS column_names",
+            f"{_names_where(rows.columns, is_empty)} AS empty_columns",
+        )
+        for table, rows in tables.items()
+    )
 
 
 def missing_values(tables: Tables) -> DataFrame:
@@ -79,7 +82,11 @@ def missing_values(tables: Tables) -> DataFrame:
 
     The percentage is rounded half up to two places, and is null for a table without rows.
     """
-    counts = per_column(tables, missing_count=lambda name, _: F.count_if(is_missing(name)))
+
+    def missing_count(name: str, _data_type: str) -> str:
+        return f"count_if({missing_condition(name)})"
+
+    counts = per_column(tables, missing_count=missing_count)
     hundredths = F.expr("(20000 * missing_count + row_count) DIV nullif(2 * row_count, 0)")
     return counts.withColumn("missing_pct", hundredths / 100)
 
@@ -87,9 +94,9 @@ def missing_values(tables: Tables) -> DataFrame:
 def missing_patterns(tables: Tables) -> DataFrame:
     """Per table and set of ``missing_columns``, the empty set included: the rows that lack them."""
     patterns = union_all(
-        rows.select(
-            F.lit(table).alias("table_name"),
-            _names_where(rows.columns, map(is_missing, rows.columns)).alias("missing_columns"),
+        rows.selectExpr(
+            f"{text_literal(table)} AS table_name",
+            f"{_names_where(rows.columns, missing_condition)} AS missing_columns",
         )
         for table, rows in tables.items()
     )
@@ -99,18 +106,20 @@ def missing_patterns(tables: Tables) -> DataFrame:
 def rows_with_nulls(tables: Tables, at_least: int = 2) -> DataFrame:
     """The rows with ``at_least`` so many nulls: their id, those columns and all their values."""
 
+    def is_null(name: str) -> str:
+        return f"{quoted(name)} IS NULL"
+
     def sparse_rows(table: str, rows: DataFrame) -> DataFrame:
-        is_null = [f"{quoted(name)} IS NULL" for name in rows.columns]
-        null_count = F.expr(" + ".join(f"int({condition})" for condition in is_null))
-        return rows.where(null_count >= at_least).select(
-            F.lit(table).alias("table_name"),
-            F.col(quoted(rows.columns[0])).cast("string").alias("row_id"),
-            null_count.alias("null_count"),
-            _names_where(rows.columns, map(F.expr, is_null)).alias("null_columns"),
-            as_text_array(rows.columns).alias("row_values"),
+        null_count = " + ".join(f"int({is_null(name)})" for name in rows.columns)
+        return rows.where(f"{null_count} >= {at_least}").selectExpr(
+            f"{text_literal(table)} AS table_name",
+            f"string({quoted(rows.columns[0])}) AS row_id",
+            f"{null_count} AS null_count",
+            f"{_names_where(rows.columns, is_null)} AS null_columns",
+            f"{as_text_array(rows.columns)} AS row_values",
         )
 
-    return union_all(sparse_rows(table, rows) for table, rows in tables.items())
+    return union_all(starmap(sparse_rows, tables.items()))
 
 
 def duplicate_counts(tables: Tables) -> DataFrame:
@@ -130,7 +139,7 @@ def stray_runs(tables: Tables, text_columns: Collection[str]) -> DataFrame:
 
     Most rows have none, and are ruled out with one test before they are taken apart.
     """
-    rows = stack_rows(only_columns(tables, lambda _, name: name not in text_columns))
+    rows = stack_rows(only_columns(tables, lambda name: name not in text_columns))
     cells = cells_of(rows.where(has_stray_character(F.concat_ws("", "row_values"))))
     counts = (
         cells.where(has_stray_character(F.col("text")))
@@ -143,7 +152,7 @@ def stray_runs(tables: Tables, text_columns: Collection[str]) -> DataFrame:
 
 def written_formats(tables: Tables, text_columns: Collection[str]) -> DataFrame:
     """For columns not named as text: each ``format`` of their values, its count and lengths."""
-    cells = stack_cells(only_columns(tables, lambda _, name: name not in text_columns)).dropna()
+    cells = stack_cells(only_columns(tables, lambda name: name not in text_columns)).dropna()
     return cells.groupBy(*COLUMN_KEY, written_format(F.col("text")).alias("format")).agg(
         F.count("*").alias("value_count"),
         F.min(F.length("text")).alias("min_length"),
@@ -153,7 +162,7 @@ def written_formats(tables: Tables, text_columns: Collection[str]) -> DataFrame:
 
 def distinct_values(tables: Tables, columns: Collection[str]) -> DataFrame:
     """Every distinct value, null included, of the columns with these names, in ascending order."""
-    cells = stack_cells(only_columns(tables, lambda _, name: name in columns))
+    cells = stack_cells(only_columns(tables, lambda name: name in columns))
     counts = cells.groupBy(*COLUMN_KEY, F.col("text").alias("value")).count()
     return with_position(counts, COLUMN_KEY, ["value"]).select(
         *COLUMN_KEY,
@@ -175,7 +184,7 @@ def suggest_types(tables: Tables, needed_pct: int = 95) -> DataFrame:
         F.when(whole("text").isNotNull(), "whole")
         .when(number("text").isNotNull(), "decimal")
         .when(day("text").isNotNull(), "date")
-        .when(~is_missing("text") & (F.trim("text") != ""), "other")
+        .when(F.expr(f"NOT {missing_condition('text')} AND trim(text) != ''"), "other")
     )
     cells = stack_cells(tables).select(*COLUMN_KEY, kind.alias("kind"))
     counts = cells.groupBy(*COLUMN_KEY).agg(
@@ -193,6 +202,7 @@ def suggest_types(tables: Tables, needed_pct: int = 95) -> DataFrame:
     return every_column.withColumn("suggested_type", suggestion)
 
 
-def _names_where(names: Iterable[str], conditions: Iterable[Column]) -> Column:
-    pairs = zip(names, conditions, strict=True)
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in pairs))
+def _names_where(names: Iterable[str], condition: Callable[[str], str]) -> str:
+    """SQL that joins with commas the names whose condition holds."""
+    chosen = (f"if({condition(name)}, {text_literal(name)}, NULL)" for name in names)
+    return f"concat_ws(',', {', '.join(chosen)})"

@@ -6,17 +6,20 @@ keep their values, except that a zero becomes null.
 """
 
 from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.exact import rounded_mean
-from lakeprep.functions.names import text_literal
+from lakeprep.functions.names import quoted
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.outliers import exact_fences, fences, is_outside, with_fences
 from lakeprep.operators.quantiles import Q1, Q3, frequencies, mode, quantile, with_group_figures
 from lakeprep.sources.scratch import materialize, reusable
 
+_CORRECTION_FIGURES = ("lower_bound", "upper_bound", "mode")
+
 
 def correct_outliers(
     rows: DataFrame, segment: str, column: str, *, accuracy: int | None = None
@@ -57,7 +60,7 @@ def impute_mean(rows: DataFrame, segment: str, column: str, places: int) -> Data
     rows = reusable(rows)
     counts = frequencies(_segment_values(rows, segment, [column]).where("value != 0"), ["segment"])
     means = counts.groupBy(F.col("segment").alias(segment)).agg(
-        rounded_mean(F.col("value"), F.col("frequency"), places).alias("_mean")
+        rounded_mean("value", "frequency", places).alias("_mean")
     )
     present = F.nullifzero(column)
     changes = {
@@ -78,46 +81,45 @@ def repair(rows: DataFrame, segment: str, places: Mapping[str, int]) -> DataFram
     rows = reusable(rows)
     rules = reusable(_repair_rules(rows, segment, places))
     changes = {}
-    for measure in places:
-        value, rule = F.col(measure), F.col(f"_{measure}_rule")
-        outside = (value < rule["lower_bound"]) | (value > rule["upper_bound"])
-        corrected = F.when(outside, rule["mode"]).otherwise(value)
-        changes[f"old_{measure}"] = value
+    for number, measure in enumerate(places):
+        value, rule = quoted(measure), f"_rule_{number}"
+        outside = f"{value} < {rule}.lower_bound OR {value} > {rule}.upper_bound"
+        corrected = F.expr(f"if({outside}, {rule}.mode, {value})")
+        changes[f"old_{measure}"] = F.col(value)
         changes[f"corrected_{measure}"] = corrected
-        changes[measure] = _like(F.coalesce(F.nullifzero(corrected), rule["mean"]), rows, measure)
-    repaired = lookup(rows, rules, [segment]).withColumns(changes)
-    return repaired.drop(*(f"_{measure}_rule" for measure in places))
+        changes[measure] = _like(F.coalesce(F.nullifzero(corrected), f"{rule}.mean"), rows, measure)
+    return lookup(rows, rules, [segment]).withColumns(changes).drop(*rules.columns[1:])
 
 
 def _repair_rules(rows: DataFrame, segment: str, places: Mapping[str, int]) -> DataFrame:
-    """One row per segment, with a struct of fences, mode and corrected mean for each measure."""
+    """Per segment, a struct ``_rule_<n>`` of fences, mode and corrected mean for each measure."""
     keys = ["segment", "measure"]
     counts = frequencies(_segment_values(rows, segment, places), keys)
     described = with_group_figures(counts, keys, q1=quantile(Q1), q3=quantile(Q3), mode=mode())
-    fenced = with_fences(described, floor_zero=False)
     corrected = F.when(is_outside(), F.col("mode")).otherwise(F.col("value"))
+    judged = with_fences(described, floor_zero=False).withColumn("usable", F.nullifzero(corrected))
 
-    def rule(measure: str) -> Column:
-        def own(name: str) -> Column:
-            return F.expr(f"if(measure = {text_literal(measure)}, {name}, NULL)")
+    def rule(number: int, mean_places: int) -> Column:
+        def own(name: str) -> str:
+            return f"if(measure = {number}, {name}, NULL)"
 
-        figures = (F.max(own(name)).alias(name) for name in ("lower_bound", "upper_bound", "mode"))
-        mean = rounded_mean(own("usable"), F.col("frequency"), places[measure])
-        return F.struct(*figures, mean.alias("mean")).alias(f"_{measure}_rule")
+        figures = (F.expr(f"max({own(name)}) AS {name}") for name in _CORRECTION_FIGURES)
+        mean = rounded_mean(own("usable"), "frequency", mean_places)
+        return F.struct(*figures, mean.alias("mean")).alias(f"_rule_{number}")
 
-    usable = fenced.withColumn("usable", F.nullifzero(corrected))
-    return usable.groupBy(F.col("segment").alias(segment)).agg(*map(rule, places))
+    rules = starmap(rule, enumerate(places.values()))
+    return judged.groupBy(F.col("segment").alias(segment)).agg(*rules)
 
 
 def _segment_values(rows: DataFrame, segment: str, measures: Iterable[str]) -> DataFrame:
-    """One row of ``segment``, ``measure`` and ``value`` for each value that has a segment.
+    """One row of ``segment``, the ``measure`` by number and ``value``, for each value in a segment.
 
     Nulls are dropped above the generator, where the filter cannot sink into the scan. The
     statistics and the rows they are joined to then share their shuffles.
     """
-    cells = [(F.col(segment), F.lit(name), F.col(name).cast("double")) for name in measures]
-    stacked = F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell))
-    return rows.select(stacked.alias("segment", "measure", "value")).dropna()
+    values = ", ".join(f"double({quoted(name)})" for name in measures)
+    cells = f"posexplode(array({values})) AS (measure, value)"
+    return rows.selectExpr(f"{quoted(segment)} AS segment", cells).dropna()
 
 
 def _like(value: Column, rows: DataFrame, column: str) -> Column:

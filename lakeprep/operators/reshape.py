@@ -1,6 +1,7 @@
 """Bring sets of tables into one shape, so that a single plan can report on all of them."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeprep.functions.names import quoted
+from lakeprep.functions.names import quoted, text_array_literal, text_literal
 from lakeprep.operators.joins import union_all
 
 type Tables = Mapping[str, DataFrame]
 
+# From a column's name and type to the SQL of an aggregate over it.
+type Figure = Callable[[str, str], str]
+
 COLUMN_KEY = ["table_name", "column_name"]
 
 
@@ -27,27 +31,27 @@ def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
-def only_columns(tables: Tables, wanted: Callable[[str, str], bool]) -> dict[str, DataFrame]:
-    """Each table cut down to the columns for which ``wanted(table, column)`` holds."""
+def only_columns(tables: Tables, wanted: Callable[[str], bool]) -> dict[str, DataFrame]:
+    """Each table cut down to the columns whose names are ``wanted``."""
     return {
-        table: rows.select(*(quoted(name) for name in rows.columns if wanted(table, name)))
+        table: rows.selectExpr([quoted(name) for name in rows.columns if wanted(name)])
         for table, rows in tables.items()
     }
 
 
-def as_text_array(columns: Iterable[str]) -> Column:
-    """The values of the columns, in order, as an array of text."""
+def as_text_array(columns: Iterable[str]) -> str:
+    """SQL for the values of the columns, in order, as an array of text."""
     values = ", ".join(f"string({quoted(name)})" for name in columns)
-    return F.expr(f"CAST(array({values}) AS array<string>)")
+    return f"CAST(array({values}) AS array<string>)"
 
 
 def stack_rows(tables: Tables) -> DataFrame:
     """One row of ``table_name``, ``column_names`` and ``row_values`` per row of any table."""
     return union_all(
-        rows.select(
-            F.lit(table).alias("table_name"),
-            F.lit(rows.columns).cast("array<string>").alias("column_names"),
-            as_text_array(rows.columns).alias("row_values"),
+        rows.selectExpr(
+            f"{text_literal(table)} AS table_name",
+            f"{text_array_literal(rows.columns)} AS column_names",
+            f"{as_text_array(rows.columns)} AS row_values",
         )
         for table, rows in tables.items()
     )
@@ -73,25 +77,27 @@ def unpivot(
     return rows.select(F.lit(table).alias("table_name"), stacked, *carried)
 
 
-def per_column(tables: Tables, **figures: Callable[[str, str], Column]) -> DataFrame:
+def per_column(tables: Tables, **figures: Figure) -> DataFrame:
     """Aggregate every column of every table, in one scan per table and without moving rows.
 
-    Each figure is a function of a column's name and type that gives an aggregate. The result has
-    ``table_name``, ``column_name``, ``position``, ``data_type``, ``row_count`` and the figures.
+    The result has ``table_name``, ``column_name``, ``position``, ``data_type``, ``row_count`` and
+    the named figures.
     """
-    summaries = union_all(
-        rows.agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(rows.columns).alias("column_name"),
-            F.lit([data_type for _, data_type in rows.dtypes]).alias("data_type"),
-            *(
-                F.array(*(figure(*column) for column in rows.dtypes)).alias(name)
-                for name, figure in figures.items()
-            ),
+
+    def summary(table: str, rows: DataFrame) -> DataFrame:
+        arrays = (
+            f"array({', '.join(starmap(figure, rows.dtypes))}) AS {name}"
+            for name, figure in figures.items()
         )
-        for table, rows in tables.items()
-    )
+        return rows.selectExpr(
+            f"{text_literal(table)} AS table_name",
+            "count(*) AS row_count",
+            f"{text_array_literal(rows.columns)} AS column_name",
+            f"{text_array_literal(kind for _, kind in rows.dtypes)} AS data_type",
+            *arrays,
+        )
+
+    summaries = union_all(starmap(summary, tables.items()))
     zipped = F.posexplode(F.arrays_zip("column_name", "data_type", *figures))
     return summaries.select("table_name", "row_count", zipped).selectExpr(
         "table_name",
@@ -103,6 +109,6 @@ def per_column(tables: Tables, **figures: Callable[[str, str], Column]) -> DataF
     )
 
 
-def filled_count(name: str, _data_type: str) -> Column:
+def filled_count(name: str, _data_type: str) -> str:
     """Figure for :func:`per_column`: the number of non-null values."""
-    return F.expr(f"count({quoted(name)})")
+    return f"count({quoted(name)})"

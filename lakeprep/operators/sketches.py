@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted
@@ -18,10 +18,10 @@ COUNTER_ERROR = 3.5
 def distinct_estimates(tables: Tables) -> DataFrame:
     """Per column: the exact ``filled_count`` and a ``distinct_estimate`` that never exceeds it."""
 
-    def estimate(name: str, _data_type: str) -> Column:
+    def estimate(name: str, _data_type: str) -> str:
         # The sketch passes over empty text, which is a value here, so it is fed hashes.
         value = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg({value}, {REGISTER_BITS}))")
+        return f"hll_sketch_estimate(hll_sketch_agg({value}, {REGISTER_BITS}))"
 
     return per_column(tables, filled_count=filled_count, estimate=estimate).select(
         *COLUMN_KEY, "filled_count", F.least("estimate", "filled_count").alias("distinct_estimate")
@@ -38,8 +38,8 @@ def frequent_values(tables: Tables, share: float = 0.01) -> DataFrame:
     most_reported = math.ceil(2 / share)
     counters = math.ceil(COUNTER_ERROR / (share / 4))
 
-    def top_values(name: str, _data_type: str) -> Column:
-        return F.expr(
+    def top_values(name: str, _data_type: str) -> str:
+        return (
             f"approx_top_k(string({quoted(name)}), {most_reported}, {counters}) "
             f"FILTER (WHERE {quoted(name)} IS NOT NULL)"
         )

@@ -2,8 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import retail
 from lakeprep.concurrency import run_each
@@ -48,9 +47,9 @@ def run_clean(
 def describe_cleaned(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its type, rows and nulls, and the total of an int or float column."""
 
-    def total(name: str, data_type: str) -> Column:
+    def total(name: str, data_type: str) -> str:
         is_measure = data_type in ("int", "float")
-        return F.expr(f"double(sum({quoted(name)}))" if is_measure else "double(NULL)")
+        return f"double(sum({quoted(name)}))" if is_measure else "double(NULL)"
 
     return per_column(tables, filled_count=filled_count, total=total).selectExpr(
         "table_name",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
-from lakeprep.functions.parsing import is_missing, number, whole
+from lakeprep.functions.parsing import missing_condition, number, whole
 from lakeprep.operators import profiling
 from lakeprep.operators.changes import value_as_of, versions
 from lakeprep.operators.cleaning import standardize
@@ -122,10 +122,11 @@ def cliente_address_history(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_missing_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per column, the share of missing values as stored and as delivered, to catch a bad source."""
     stored = profiling.missing_values(Zone(spark, folder).read_all(retail.TABLES))
+    is_missing = F.expr(missing_condition("text"))
     delivered = (
         cells_of(packed_landing(spark, folder).stacked_records(retail.TABLES.values()))
         .groupBy(*COLUMN_KEY)
-        .agg(F.count("*").alias("delivered"), F.count_if(is_missing("text")).alias("lacking"))
+        .agg(F.count("*").alias("delivered"), F.count_if(is_missing).alias("lacking"))
     )
     shares = lookup(stored, delivered, COLUMN_KEY).selectExpr(
         *COLUMN_KEY,

@@ -20,7 +20,7 @@ from lakeprep.sources.landing import (
     Landing,
     expected_layouts,
     packed_landing,
-    record_values,
+    table_rows,
 )
 from lakeprep.sources.scratch import reusable, scratch_folder
 from lakeprep.sources.zone import PARQUET_SUFFIX, Zone, write_table
@@ -75,8 +75,7 @@ def run_ingest(
         records = records.where("is_well_formed")
 
     def write(table: str) -> DataFrame:
-        rows = records.where(F.col("table_name") == table).select(*record_values(layouts[table]))
-        return Zone(spark, raw_zone).write(table, rows)
+        return Zone(spark, raw_zone).write(table, table_rows(records, table, layouts[table]))
 
     return Ingested(run_each(spark, write, layouts), report, quarantined)
 
@@ -117,8 +116,8 @@ def ingest_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
         counts = "row_count bigint, filled_count bigint, char_count bigint"
         return literal_frame(spark, [], f"table_name string, column_name string, {counts}")
 
-    def char_count(name: str, _data_type: str) -> Column:
-        return F.expr(f"coalesce(sum(length({quoted(name)})), 0)")
+    def char_count(name: str, _data_type: str) -> str:
+        return f"coalesce(sum(length({quoted(name)})), 0)"
 
     figures = per_column(tables, filled_count=filled_count, char_count=char_count)
     return figures.select(*COLUMN_KEY, "row_count", "filled_count", "char_count")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions import delimited
+from lakeprep.functions.names import quoted, text_literal
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.reshape import literal_frame
 from lakeprep.session import LARGE_FILE_BYTES
@@ -117,20 +118,16 @@ class Landing:
 
     def deliveries(self, spec: TableSpec) -> DataFrame:
         """The records of one table: ``DELIVERY_ORDER`` and then the table's raw columns."""
-        records = self.records().where(F.col("table_name") == spec.name)
-        return records.select(*DELIVERY_ORDER, *record_values(spec.raw_names))
+        return table_rows(self.records(), spec.name, spec.raw_names, *DELIVERY_ORDER)
 
     def stacked_records(self, specs: Iterable[TableSpec]) -> DataFrame:
         """The records of several tables: ``table_name``, ``column_names`` and ``row_values``.
 
         The two arrays follow the table's raw columns, whatever the layout of the file.
         """
-
-        def value(name: Column) -> Column:
-            return delimited.named_field(F.col("fields"), F.col("column_names"), name)
-
         known = self.records().join(expected_layouts(self.lines.sparkSession, specs), "table_name")
-        stacked = known.select("table_name", "expected", F.transform("expected", value))
+        values = f"transform(expected, name -> {delimited.named_field('name')})"
+        stacked = known.selectExpr("table_name", "expected", values)
         return stacked.toDF("table_name", "column_names", "row_values")
 
 
@@ -160,10 +157,10 @@ def packed_landing(spark: SparkSession, folder: str) -> Landing:
     return Landing.from_packed(Zone(spark, folder).read(PACKED_TABLE))
 
 
-def record_values(names: Sequence[str]) -> list[Column]:
-    """Columns that pick a record's fields by header name, so column order does not matter."""
-    fields, header = F.col("fields"), F.col("column_names")
-    return [delimited.named_field(fields, header, name).alias(name) for name in names]
+def table_rows(records: DataFrame, table: str, names: Sequence[str], *leading: str) -> DataFrame:
+    """One table's records: the ``leading`` expressions, then the fields picked by header name."""
+    values = (f"{delimited.named_field(text_literal(name))} AS {quoted(name)}" for name in names)
+    return records.where(f"table_name = {text_literal(table)}").selectExpr(*leading, *values)
 
 
 def _table_name() -> Column:

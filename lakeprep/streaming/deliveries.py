@@ -27,7 +27,7 @@ from lakeprep.sources.landing import (
     PACKED_TABLE,
     REJECTED,
     Landing,
-    record_values,
+    table_rows,
 )
 from lakeprep.sources.zone import BATCH_MARK, FILE_MARK, Zone, write_table
 from lakeprep.streaming.runner import Destination, replay
@@ -51,9 +51,7 @@ def start_ingest(delivered: DataFrame, destination: Destination) -> StreamingQue
         layouts, records = delivered_layouts(report), landing.records()
 
         def write(table: str) -> None:
-            rows = records.where(F.col("table_name") == table).select(
-                *record_values(layouts[table]), F.col("file_path").alias(FILE_MARK)
-            )
+            rows = table_rows(records, table, layouts[table], f"file_path AS {FILE_MARK}")
             write_table(rows, files.join(zone.path(table), partition))
 
         run_each(batch.sparkSession, write, layouts)

@@ -61,7 +61,7 @@ def test_an_unknown_type_is_refused(spark):
 
 def test_nan_is_missing_and_blank_is_not(spark):
     expected = {None: True, "NaN": True, " nAn ": True, "": False, " ": False, "s/d": False}
-    assert evaluate(spark, parsing.is_missing("v"), expected) == expected
+    assert evaluate(spark, F.expr(parsing.missing_condition("v")), expected) == expected
 
 
 def test_folding(spark):
@@ -138,7 +138,7 @@ def test_a_comma_in_the_header_wins(spark):
 )
 def test_means_round_half_away_from_zero(spark, weights, places, mean):
     rows = literal_frame(spark, weights.items(), "v double, weight bigint")
-    assert rows.agg(exact.rounded_mean(F.col("v"), F.col("weight"), places)).first()[0] == mean
+    assert rows.agg(exact.rounded_mean("v", "weight", places)).first()[0] == mean
 
 
 def test_floats_round_to_the_cents_that_were_written(spark):

@@ -72,10 +72,10 @@ def test_every_record_is_loaded_or_quarantined(spark, tmp_path):
 
 
 def test_awkward_names_stay_inside_the_raw_zone(spark, tmp_path):
-    contents = {"a=b %20+.csv": "x.y,`z`,x.y,\n1,2,3,4\n"}
+    contents = {"a=b %20+.csv": "x.y,`z`,x.y,,${system:user.dir}\n1,2,3,4,5\n"}
     run_ingest(spark, landing_folder(tmp_path, contents), str(tmp_path / "raw"))
     table = Zone(spark, str(tmp_path / "raw")).read("a=b %20+")
-    assert table.first().asDict() == {"x.y": "1", "`z`": "2", "": "4"}
+    assert table.first().asDict() == {"x.y": "1", "`z`": "2", "": "4", "${system:user.dir}": "5"}
 
 
 def test_an_empty_folder_gives_no_tables(spark, tmp_path):
