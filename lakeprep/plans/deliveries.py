@@ -1,6 +1,6 @@
 """Incremental loads: apply delivered records to stored tables, and compare the two."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
@@ -24,6 +24,7 @@ from lakeprep.spec import TableSpec
 QUARANTINE = "_quarantine"
 ADDRESS = ("provincia", "localidad", "domicilio")
 DRIFT_POINTS = 5
+BUCKET_ROWS = 1_000_000
 
 
 def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
@@ -31,20 +32,30 @@ def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> K
 
     They are partitioned by ``anio``, so that deliveries leave closed years alone.
     """
-    table = _keyed_table(warehouse, target_zone, raw_zone, retail.VENTA, anio="int")
-    return table.open(lambda: _typed_sales(read_distinct(warehouse.spark, raw_zone, "venta")))
+    spark, spec = warehouse.spark, retail.VENTA
+    table = _keyed_table(warehouse, target_zone, raw_zone, spec, "anio", F.year("fecha"))
+    return table.open(lambda: standardize(read_distinct(spark, raw_zone, spec.name), spec))
 
 
 def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
     """The stored expenses, which start as the cleaned ones and are partitioned by their kind."""
-    table = _keyed_table(warehouse, target_zone, raw_zone, retail.GASTO, idtipogasto="bigint")
+    table = _keyed_table(warehouse, target_zone, raw_zone, retail.GASTO, "idtipogasto")
     return table.open(lambda: read_cleaned(warehouse.spark, raw_zone, "gasto"))
 
 
-def open_catalog_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
-    """The stored catalog, which starts as the cleaned products."""
-    table = _keyed_table(warehouse, target_zone, raw_zone, retail.PRODUCTO)
-    return table.open(lambda: read_cleaned(warehouse.spark, raw_zone, "producto"))
+def open_catalog_table(
+    warehouse: Warehouse, target_zone: str, raw_zone: str, bucket_rows: int = BUCKET_ROWS
+) -> KeyedTable:
+    """The stored catalog, which starts as the cleaned products.
+
+    It is partitioned by a hash of the id into buckets of about ``bucket_rows``, so that a new price
+    rewrites one bucket however large the catalog is. Their number may change between runs.
+    """
+    spark = warehouse.spark
+    buckets = Zone(spark, raw_zone).read("producto").count() // bucket_rows + 1
+    bucket = F.pmod(F.xxhash64("idproducto"), F.lit(buckets))
+    table = _keyed_table(warehouse, target_zone, raw_zone, retail.PRODUCTO, "bucket", bucket)
+    return table.open(lambda: read_cleaned(spark, raw_zone, "producto"))
 
 
 def run_sales_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
@@ -54,7 +65,7 @@ def run_sales_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChang
     """
     delivered = reusable(landing.deliveries(retail.VENTA))
     table.zone.section(QUARANTINE).write(table.name, delivered.where(whole("idventa").isNull()))
-    return table.merge(_typed_sales(delivered))
+    return table.merge(standardize(delivered, retail.VENTA))
 
 
 def run_expense_refresh(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
@@ -214,23 +225,24 @@ def delivered_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed_table(
-    warehouse: Warehouse, target_zone: str, raw_zone: str, spec: TableSpec, **partition: str
+    warehouse: Warehouse,
+    target_zone: str,
+    raw_zone: str,
+    spec: TableSpec,
+    partition_by: str,
+    partition_rule: Column | None = None,
 ) -> KeyedTable:
-    """A table keyed by the spec's id, whose merged rows tell which delivery they came from.
-
-    The partition column, if there is one, is given as ``name=type``.
-    """
+    """A table keyed by the spec's id, whose merged rows tell which delivery they came from."""
     files.require_outside(warehouse.spark, raw_zone, target_zone)
+    types = spec.cleaned_types | DELIVERY_TYPES
+    types.setdefault(partition_by, "int")
     return KeyedTable(
         warehouse,
         Zone(warehouse.spark, target_zone),
         spec.name,
-        types=spec.cleaned_types | DELIVERY_TYPES | partition,
+        types,
         key=spec.id_column,
         order=DELIVERY_ORDER,
-        partition_by=next(iter(partition), None),
+        partition_by=partition_by,
+        partition_rule=partition_rule,
     )
-
-
-def _typed_sales(raw: DataFrame) -> DataFrame:
-    return standardize(raw, retail.VENTA).withColumn("anio", F.year("fecha"))

@@ -143,7 +143,8 @@ def cliente_fuzzy_linkage(spark: SparkSession, folder: str) -> DataFrame:
 
     The four ``*_agreement`` columns and that of the age show the evidence: 2 is equal, 1 similar,
     0 different and -1 unknown. Candidates are sought in several ways, so that a slip in any one
-    field does not hide a match. Likely pairs that are connected share a ``person_id``.
+    field does not hide a match. Records that agree on two of name, address and phone are always
+    chained, however many others share one of them. Connected likely pairs share a ``person_id``.
     """
     records = read_typed(spark, folder, "cliente").select(
         F.col("idcliente").alias("id"),
@@ -156,9 +157,10 @@ def cliente_fuzzy_linkage(spark: SparkSession, folder: str) -> DataFrame:
     comparisons = dict.fromkeys(["name", "address", "phone", "town"], linkage.compare_text)
     comparisons["age"] = linkage.compare_number
     blockings = [
-        linkage.Blocking(["phone"], F.concat_ws(" ", "name", "address")),
+        linkage.Blocking(["phone"], F.col("name")),
         linkage.Blocking(["name"], F.concat_ws(" ", "town", "age", "address")),
         linkage.Blocking(["address"], F.col("name")),
+        linkage.Blocking(["address", "phone"], F.col("name")),
         linkage.Blocking(["town", "age"], F.col("name")),
         linkage.Blocking(["town", "age"], F.reverse("name")),
         linkage.Blocking([F.regexp_substr("address", F.lit("[0-9]+")), "age"], F.col("phone")),

@@ -1,15 +1,15 @@
-"""Upserts into a plain Parquet warehouse table."""
+"""Upserts into a plain, partitioned Parquet warehouse table."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import quoted, text_literal
 from lakeprep.operators.changes import latest_per_key
-from lakeprep.operators.joins import lookup
+from lakeprep.operators.joins import lookup, matching
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.scratch import reusable
@@ -22,7 +22,7 @@ KEPT, REMOVED, ADDED = "kept", "removed", "added"
 
 @dataclass(frozen=True)
 class PartitionChange:
-    """What a merge did to one partition; an unpartitioned table has the one partition None."""
+    """How many rows of one partition a merge kept, removed and added."""
 
     partition: int | str | None
     kept: int
@@ -47,6 +47,8 @@ class KeyedTable:
         types: The table's columns and their types.
         key: The column by which a change finds the rows that it replaces.
         order: The columns that say which of two changes is the later; null in the initial rows.
+        partition_by: The column whose values name the partitions.
+        partition_rule: How that column is worked out, unless the rows bring it along.
     """
 
     warehouse: Warehouse
@@ -55,7 +57,8 @@ class KeyedTable:
     types: Mapping[str, str]
     key: str
     order: Sequence[str]
-    partition_by: str | None = None
+    partition_by: str
+    partition_rule: Column | None = None
 
     def open(self, initial_rows: Callable[[], DataFrame]) -> Self:
         """Create the table unless an earlier run did, declare it, and finish any stopped merge."""
@@ -81,9 +84,9 @@ class KeyedTable:
         staging = files.OwnFolder(self.zone.spark, self._staging_root, "merge")
         news = write_table(self._news(changes), files.join(staging.path, "changes"))
         outcome = []
-        if not news.isEmpty():
+        if touched := self._touched_partitions(news):
             replaced = news.select(self.key, F.lit(REMOVED).alias("_action"))
-            old = lookup(self._touched_rows(news), replaced, [self.key]).fillna({"_action": KEPT})
+            old = lookup(self._rows_in(touched), replaced, [self.key]).fillna({"_action": KEPT})
             rows = old.unionByName(news.withColumn("_action", F.lit(ADDED)))
             write_table(rows, files.join(staging.path, "rows"))
             outcome = self._apply(staging.path)
@@ -95,7 +98,10 @@ class KeyedTable:
         return self.zone.section(STAGING).path(self.name)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in self.types.items()))
+        if self.partition_rule is not None:
+            rows = rows.withColumn(self.partition_by, self.partition_rule)
+        casts = (f"CAST({quoted(name)} AS {kind})" for name, kind in self.types.items())
+        return rows.selectExpr(*casts)
 
     def _news(self, changes: DataFrame) -> DataFrame:
         """Each key's latest change, unless the table already holds it or a later one."""
@@ -105,15 +111,16 @@ class KeyedTable:
         compared = lookup(latest, reusable(merged), [self.key])
         return compared.where(F.isnull("_held") | (when > F.col("_held"))).select(*self.types)
 
-    def _touched_rows(self, changes: DataFrame) -> DataFrame:
-        """The rows of the partitions that the changes reach; the rest is read by key only."""
-        rows, column = self.read(), self.partition_by
-        if column is None:
-            return rows
-        losing = rows.join(changes, self.key, "left_semi").select(column)
-        touched = [row[0] for row in losing.union(changes.select(column)).distinct().collect()]
-        is_named = F.col(column).isin([value for value in touched if value is not None])
-        return rows.where(is_named | F.col(column).isNull() if None in touched else is_named)
+    def _touched_partitions(self, changes: DataFrame) -> list[int | str | None]:
+        """The partitions that lose or gain a row; of the table only the key is read."""
+        column = self.partition_by
+        losing = matching(self.read(), changes.select(self.key), [self.key]).select(column)
+        return [row[0] for row in losing.union(changes.select(column)).distinct().collect()]
+
+    def _rows_in(self, partitions: Sequence[int | str | None]) -> DataFrame:
+        column = F.col(self.partition_by)
+        is_named = column.isin([value for value in partitions if value is not None])
+        return self.read().where(is_named | column.isNull() if None in partitions else is_named)
 
     def _finish_stopped_merges(self) -> None:
         entries = set(files.children(self.zone.spark, self._staging_root))
@@ -128,19 +135,16 @@ class KeyedTable:
         """Copy staged rows over the table. Doing so twice is harmless."""
         spark, path = self.zone.spark, self.zone.path(self.name)
         staged = spark.read.parquet(files.join(staging, "rows"))
-        tallies = staged.groupBy(self.partition_by or F.lit(None)).agg(
+        tallies = staged.groupBy(self.partition_by).agg(
             *(F.count_if(F.col("_action") == action) for action in (KEPT, REMOVED, ADDED))
         )
         outcome = [PartitionChange(*row) for row in tallies.collect()]
 
         rows = staged.where(F.col("_action") != REMOVED).select(*self.types)
-        if self.partition_by is None:
-            write_table(rows, path)
-        else:
-            write_partitions(rows, path, self.partition_by)
-            if emptied := [change.partition for change in outcome if change.is_emptied]:
-                self._clear_partitions(emptied)
-            self.warehouse.sync_partitions(self.name)
+        write_partitions(rows, path, self.partition_by)
+        if emptied := [change.partition for change in outcome if change.is_emptied]:
+            self._clear_partitions(emptied)
+        self.warehouse.sync_partitions(self.name)
         spark.catalog.refreshTable(self.warehouse.identifier(self.name))
         files.touch(spark, staging + APPLIED_SUFFIX)
         return outcome

@@ -17,9 +17,9 @@ STORED = [(1, 10), (1, 10), (2, 20), (3, 30), (None, 30), (4, None)]
 
 @pytest.fixture
 def open_table(spark, tmp_path, database):
-    def run(partition_by="kind"):
+    def run():
         warehouse, zone = Warehouse.create(spark, database), Zone(spark, str(tmp_path))
-        table = KeyedTable(warehouse, zone, "items", TYPES, "id", ["time"], partition_by)
+        table = KeyedTable(warehouse, zone, "items", TYPES, "id", ["time"], "kind")
         return table.open(lambda: literal_frame(spark, STORED, "id int, kind int"))
 
     return run
@@ -53,9 +53,8 @@ def test_repeated_and_older_changes_do_nothing(open_table, tmp_path):
     assert data_files(tmp_path) == before
 
 
-@pytest.mark.parametrize("partition_by", ["kind", None])
 @pytest.mark.parametrize("stopped_at", ["rows", "items"])
-def test_a_stopped_merge_loses_nothing(open_table, monkeypatch, partition_by, stopped_at):
+def test_a_stopped_merge_loses_nothing(open_table, monkeypatch, stopped_at):
     def stopping(write):
         def write_or_stop(rows, path, *partitioning):
             if not path.endswith(stopped_at):
@@ -66,17 +65,17 @@ def test_a_stopped_merge_loses_nothing(open_table, monkeypatch, partition_by, st
 
         return write_or_stop
 
-    table = open_table(partition_by)
+    table = open_table()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         for write in (write_table, write_partitions):
             patch.setattr(keyed_table, write.__name__, stopping(write))
         merge(table, (1, 30, 5))
 
-    table = open_table(partition_by)
+    table = open_table()
     merge(table, (1, 30, 5))
     merge(table, (3, 30, 6))
     expected = [(1, 30, 5), (2, 20, None), (3, 30, 6), (None, 30, None), (4, None, None)]
-    assert rows_of(open_table(partition_by).read()) == in_order(expected)
+    assert rows_of(open_table().read()) == in_order(expected)
 
 
 def test_delivered_sales_without_an_id_are_quarantined(spark, tmp_path, database):
@@ -88,3 +87,20 @@ def test_delivered_sales_without_an_id_are_quarantined(spark, tmp_path, database
     quarantined = table.zone.section(deliveries.QUARANTINE).read("venta")
     assert rows_of(table.read().select("idventa", "precio")) == [(1, 5.0)]
     assert rows_of(quarantined.select("line_no", "idventa")) == [(3, "s/d")]
+
+
+def test_a_new_price_rewrites_one_bucket_of_the_catalog(spark, tmp_path, database):
+    stored = [{"id_producto": number, "precio": 1} for number in range(100)]
+
+    def deliver(price, bucket_rows):
+        files = [delivered("Producto.csv", f"id_producto,precio\n7,{price}", day=price)]
+        raw = write_zone(tmp_path / f"raw{price}", producto=stored, landing_files=files)
+        warehouse = Warehouse.create(spark, database)
+        table = deliveries.open_catalog_table(warehouse, f"{tmp_path}/out", raw, bucket_rows)
+        return table, deliveries.run_catalog_upsert(table, packed_landing(spark, raw))
+
+    _, [change] = deliver(price=2, bucket_rows=20)
+    assert change.kept < 30 and change.removed == change.added == 1
+    table, _ = deliver(price=3, bucket_rows=7)
+    assert table.read().count() == 100
+    assert rows_of(table.read().where("precio > 1").select("idproducto", "precio")) == [(7, 3.0)]
