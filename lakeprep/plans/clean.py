@@ -68,7 +68,11 @@ def clean_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_venta(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean sales: per product, outlying prices and quantities become its mode, gaps its mean."""
+    """Clean sales: per product, outlying prices and quantities become its mode, gaps its mean.
+
+    Outliers are replaced first, so that they do not distort the mean. A gap is a null, a zero or
+    unreadable text. Sales without a product are not repaired, and their zeros become null.
+    """
     return _write_cleaned(spark, folder, "venta")
 
 

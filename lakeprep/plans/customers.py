@@ -48,7 +48,10 @@ def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """For customers who first bought in the same month: how many buy in each month after it."""
+    """For customers who first bought in the same month: how many buy in each month after it.
+
+    ``retention`` is their share of the cohort. Months in which nobody bought have no row.
+    """
     sales = without_nulls(read_typed(spark, folder, "venta", "idcliente", "fecha"))
     active = sales.select("idcliente", sale_month()).distinct()
     first_month = F.min("month").over(Window.partitionBy("idcliente"))
@@ -100,7 +103,10 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products that share at least two visits of a customer to a branch on one day."""
+    """Pairs of products that share at least two visits of a customer to a branch on one day.
+
+    ``lift`` says how many times more often they meet than they would by chance.
+    """
     visit = ["idcliente", "idsucursal", "fecha"]
     sales = without_nulls(read_typed(spark, folder, "venta", *visit, "idproducto"))
     baskets = sales.select(F.struct(*visit).alias("basket"), F.col("idproducto").alias("item"))

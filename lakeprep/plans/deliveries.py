@@ -79,7 +79,11 @@ def run_catalog_upsert(table: KeyedTable, landing: Landing) -> list[PartitionCha
 
 
 def upsert_venta_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales after new and corrected ones are merged in, each with the file that set it."""
+    """The sales after new and corrected ones are merged in, each with the file that set it.
+
+    For each id the record that landed last replaces all stored rows as a whole. Ties go to the
+    greater file path and then the later line. Rows that no delivery touched have no file.
+    """
     table = open_sales_table(Warehouse.scratch(spark), scratch_folder(spark, "merged"), folder)
     run_sales_upsert(table, packed_landing(spark, folder))
     return table.read().selectExpr(*retail.VENTA.cleaned_types, "file_path AS source_file")
@@ -125,13 +129,20 @@ def run_address_history(customers: DataFrame, landing: Landing, target_zone: str
 
 
 def cliente_address_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's addresses as numbered versions with the periods in which they held."""
+    """Each customer's addresses as numbered versions with the periods in which they held.
+
+    The stored address is the first version and has no start. A delivered record starts another when
+    it differs from the one before, dated by when its file landed.
+    """
     customers, landing = Zone(spark, folder).read("cliente"), packed_landing(spark, folder)
     return run_address_history(customers, landing, scratch_folder(spark, "history"))
 
 
 def delivery_missing_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column, the share of missing values as stored and as delivered, to catch a bad source."""
+    """Per column, the share of missing values as stored and as delivered, to catch a bad source.
+
+    A column has ``drifted`` if the two differ by more than five percentage points.
+    """
     stored = profiling.missing_values(Zone(spark, folder).read_all(retail.TABLES))
     is_missing = F.expr(missing_condition("text"))
     delivered = (

@@ -130,7 +130,11 @@ def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List each delivered file with its table, size and layout, and whether it can be loaded."""
+    """List each delivered file with its table, size and layout, and whether it can be loaded.
+
+    Its ``status`` is ``ok``, or says why it gives no records: ``ignored`` for a name that does not
+    end in ``.csv``, ``empty``, ``no_delimiter`` or ``header_only``.
+    """
     landing = packed_landing(spark, folder)
     record_counts = landing.lines.groupBy("file_path").count()
     is_accepted = F.col("status") == ACCEPTED
@@ -152,7 +156,11 @@ def ingest_cliente_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_header_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of known tables whose header lacks, adds, repeats or reorders columns."""
+    """The files of known tables whose header lacks, adds, repeats or reorders columns.
+
+    Such files load without complaint, so this is the only sign that a source has changed. Case,
+    padding and the delimiter are not drift.
+    """
     layouts = expected_layouts(spark, retail.TABLES.values())
     found, expected = F.col("column_names"), F.col("expected")
 

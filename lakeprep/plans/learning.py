@@ -39,7 +39,11 @@ PRICE_BAND = 0.05
 
 
 def learned_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill missing sale prices with what the product cost at the time, not with its mean."""
+    """Fill missing sale prices with what the product cost at the time, not with its mean.
+
+    ``estimate`` is the model's price for the product and month. It fills ``precio`` only where
+    there is no positive ``known_precio``.
+    """
     needed = ["idproducto", "fecha"]
     sales = read_typed(spark, folder, "venta", "idventa", *needed, "precio", distinct=True)
     sales = without_nulls(sales, *needed)

@@ -82,7 +82,11 @@ class OutlierReport:
 
 
 def detect_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """List the prices, pay, expenses and quantities that lie outside their segment's fences."""
+    """List the prices, pay, expenses and quantities that lie outside their segment's fences.
+
+    Prices are compared within a product or product type, pay within a role and expenses within
+    their kind. Repeated rows count, and rows without a segment or a readable value do not.
+    """
     return OutlierReport.of(_checked_tables(spark, folder)).rows()
 
 
@@ -110,7 +114,11 @@ def segment_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_modes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's most frequent raw prices and quantities in distinct sales, with all ties."""
+    """Each product's most frequent raw prices and quantities in distinct sales, with all ties.
+
+    Values and ids are compared as text, and null counts as one, so this shows what the source sends
+    most often even where that is nothing.
+    """
     sales = read_distinct(spark, folder, "venta")
     measures = {name: F.col(name) for name in retail.SALES_CHECK.columns}
     values = unpivot(sales, "venta", measures, F.col("idproducto").alias("segment"))
@@ -199,7 +207,11 @@ def venta_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_raw_to_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month, the sales and revenue as loaded, without repeats, and after repair."""
+    """Per month, the sales and revenue as loaded, without repeats, and after repair.
+
+    The differences show what each step of cleaning does to the books. Sales without a readable date
+    are gathered under a null month.
+    """
     distinct = count_copies(Zone(spark, folder).read("venta"))
     # The filter keeps the count in use on every branch, so that all share this one shuffle.
     sales = _repaired_sales(distinct.where("copies > 0"))

@@ -47,7 +47,10 @@ def unify_cliente_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster town names that chains of single typing slips connect, under their commonest one."""
+    """Cluster town names that chains of single typing slips connect, under their commonest one.
+
+    A slip is one inserted, lost or changed character, between folded names of at least five.
+    """
     names = materialize(
         _spellings(spark, folder, ["localidad"])
         .groupBy(F.col("folded").alias("value"))
@@ -63,7 +66,10 @@ def place_spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_provincia_from_localidad(spark: SparkSession, folder: str) -> DataFrame:
-    """Give customers without a province the one that most others in their town have."""
+    """Give customers without a province the one that most others in their town have.
+
+    Towns are compared regardless of case, accents and spacing. A given province never changes.
+    """
     customers = read_cleaned(spark, folder, "cliente", "idcliente", "localidad", "provincia")
     customers = customers.withColumn("town", fold("localidad"))
     votes = frequencies(customers.dropna(subset="town"), ["town"], "provincia")
@@ -103,7 +109,11 @@ def match_empleado_to_sucursal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_cliente_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """Undo dropped signs and swapped axes where that brings a customer into the country."""
+    """Undo dropped signs and swapped axes where that brings a customer into the country.
+
+    ``status`` says what it took: nothing (``ok``), ``sign`` or ``swapped``. A point that is
+    ``missing`` or stays ``outside`` gets null coordinates.
+    """
     customers = read_distinct(spark, folder, "cliente")
     points = customers.select(
         whole("id").alias("idcliente"), number("x").alias("x"), number("y").alias("y")
@@ -129,7 +139,10 @@ def repair_cliente_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_branch(spark: SparkSession, folder: str) -> DataFrame:
-    """The branch nearest to each located customer, by great-circle distance."""
+    """The branch nearest to each located customer, by great-circle distance.
+
+    Points outside the country are not used on either side. Ties go to the smallest branch id.
+    """
     customers = located(spark, folder, "cliente").toDF("point_id", "longitude", "latitude")
     branches = located(spark, folder, "sucursal").toDF("site_id", "longitude", "latitude")
     nearest = nearest_site(customers, branches, retail.COUNTRY)

@@ -67,7 +67,10 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_percent(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw columns with a noticeable share of null or NaN values."""
+    """The raw columns with a noticeable share of null or NaN values.
+
+    Blank text is not missing. Columns whose share rounds to 0.00 percent are left out.
+    """
     missing = profiling.missing_values(_raw_tables(spark, folder)).where("missing_pct > 0")
     return missing.select(*COLUMN_KEY, "missing_count", "row_count", "missing_pct")
 
@@ -83,12 +86,18 @@ def rows_with_many_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of each raw table are repeated exactly."""
+    """How many rows of each raw table are repeated exactly.
+
+    A row that comes three times is one of the ``duplicate_groups`` and two ``surplus_rows``.
+    """
     return profiling.duplicate_counts(_raw_tables(spark, folder))
 
 
 def stray_characters(spark: SparkSession, folder: str) -> DataFrame:
-    """The characters that keep number, id and date columns from being typed, by frequency."""
+    """The characters that keep number, id and date columns from being typed, by frequency.
+
+    Of each value only the first run of characters other than digits, dot and hyphen counts.
+    """
     return profiling.stray_runs(_raw_tables(spark, folder), retail.TEXT_COLUMNS)
 
 
@@ -136,7 +145,10 @@ def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable random sample of raw sales from every branch and channel, to check by eye."""
+    """A repeatable random sample of raw sales from every branch and channel, to check by eye.
+
+    Each gives 20 distinct rows, or all that it has, so small branches are seen as well as large.
+    """
     sales = Zone(spark, folder).read("venta")
     return stratified_sample(sales, ["idsucursal", "idcanal"], SAMPLE_ROWS_PER_STRATUM)
 

@@ -72,7 +72,10 @@ def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_partitioned_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish expenses by kind and products by type, and list what each partition holds."""
+    """Publish expenses by kind and products by type, and list what each partition holds.
+
+    Rows with a null or empty partition value share one partition, which reads as null.
+    """
     specs = {spec.name: spec for spec in (retail.GASTO, retail.PRODUCTO)}
     published = _clean_and_publish(spark, folder, specs)
 

@@ -62,7 +62,10 @@ def quarantine_invalid_venta(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw values that cleaning would silently turn into null."""
+    """The raw values that cleaning would silently turn into null.
+
+    Each distinct text is listed once per column, with the type that it fails and its rows.
+    """
     return integrity.unreadable_values(Zone(spark, folder).read_all(retail.TABLES), retail.TABLES)
 
 
@@ -72,7 +75,10 @@ def recoverable_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def varchar_overflows(spark: SparkSession, folder: str) -> DataFrame:
-    """How much text is longer than the warehouse declares, which other engines may cut off."""
+    """How much text is longer than the warehouse declares, which other engines may cut off.
+
+    Lengths are in code points, over each table's distinct rows.
+    """
     names = [name for name, spec in retail.TABLES.items() if any(c.width for c in spec.columns)]
     return integrity.width_overflows(Zone(spark, folder).read_all(names), retail.TABLES)
 
@@ -83,7 +89,10 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the ids and dates in the fact tables match their dimensions."""
+    """How well the ids and dates in the fact tables match their dimensions.
+
+    The warehouse enforces no keys, so an inner join would silently lose the null and orphan rows.
+    """
     tables = Zone(spark, folder).read_all(retail.TABLES)
     return integrity.foreign_key_matches(tables, retail.TABLES, retail.FOREIGN_KEYS)
 
@@ -119,7 +128,10 @@ def calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gasto_missing_months(spark: SparkSession, folder: str) -> DataFrame:
-    """Stretches of months between two in which a branch booked a kind of expense."""
+    """Stretches of months between two in which a branch booked a kind of expense.
+
+    Most kinds recur monthly, so a gap is more likely a lost booking than a month without cost.
+    """
     keys = ["idsucursal", "idtipogasto"]
     expenses = without_nulls(read_typed(spark, folder, "gasto", *keys, "fecha"))
     booked = expenses.select(*keys, F.trunc("fecha", "month").alias("month")).distinct()

@@ -12,7 +12,6 @@ from lakeprep.operators.changes import latest_per_key
 from lakeprep.operators.joins import lookup, matching
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
-from lakeprep.sources.scratch import reusable
 from lakeprep.sources.zone import Zone, write_partitions, write_table
 
 STAGING = "_staging"
@@ -108,7 +107,7 @@ class KeyedTable:
         latest = latest_per_key(self._conform(changes), self.key, self.order)
         when = F.struct(*self.order)
         merged = self.read().where(F.isnotnull(self.order[0])).select(self.key, when.alias("_held"))
-        compared = lookup(latest, reusable(merged), [self.key])
+        compared = lookup(latest, merged, [self.key])
         return compared.where(F.isnull("_held") | (when > F.col("_held"))).select(*self.types)
 
     def _touched_partitions(self, changes: DataFrame) -> list[int | str | None]:

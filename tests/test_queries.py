@@ -6,8 +6,10 @@ Queries whose result is sampled, sketched or learned have no statement. Here the
 
 import importlib
 import importlib.util
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,6 +18,8 @@ from lakeprep.queries import QUERIES
 from tests.support import assert_matches_sql
 
 CONCURRENT_CHECKS = 5
+QUERY_LIST = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", QUERY_LIST, re.MULTILINE))
 
 # For each case, the fixtures that give its session and its tables.
 CASES = {
@@ -49,6 +53,7 @@ def statement_of(name: str) -> str | None:
 
 def check(name: str, spark: SparkSession, folder: str) -> None:
     result = QUERIES[name](spark, folder)
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[name]
     if statement := statement_of(name):
         assert_matches_sql(result, statement, folder)
     else:
@@ -81,5 +86,5 @@ def test_only_estimates_lack_a_statement():
     assert {name for name in QUERIES if statement_of(name) is None} == ESTIMATED
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_the_documentation_lists_every_query():
+    assert DOCUMENTED_COLUMNS.keys() == QUERIES.keys()
