@@ -16,7 +16,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution broadcasts the table if it measures it as small, and otherwise splits the
     partitions of hot keys among many tasks. It can only split a join whose sides are both freshly
     shuffled, which a table just grouped by the keys is not. Null-safe keys are hashed differently
-    from plain ones, so here they always are.
+    from plain ones, so here they are, unless the table comes from another lookup on the same keys.
+    Such a table should be stored first.
     """
     return _join(rows, table, keys, "left")
 

@@ -5,6 +5,9 @@ of column by column. Every task merges its copies before the shuffle, so a row t
 of the table is sent on once per task.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +21,21 @@ def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``."""
     groups = rows.select(F.struct("*").alias("row")).groupBy("row")
     return groups.agg(F.count("*").alias("copies")).select("row.*", "copies")
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Drop the repeats of a stream. Its state holds a SHA-256 of each row, not the row itself."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    marked = thin_out_copies(stream).withColumn("_digest", digest)
+    return marked.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Merge the copies that meet within a task, which Spark does not do for a stream."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -20,7 +20,7 @@ from lakeprep.operators.quantiles import (
 from lakeprep.operators.reshape import unpivot
 from lakeprep.plans.inputs import read_cleaned, read_typed
 from lakeprep.plans.sales import priced_sales, sale_month
-from lakeprep.sources.scratch import materialize
+from lakeprep.sources.scratch import materialize, reusable
 
 RFM_SCORES = 5
 MASTER_DETAILS = ("nombrecompleto", "telefono", "domicilio", "localidad", "provincia")
@@ -143,6 +143,6 @@ def cliente_master_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     person = ["group_id", "group_size"]
     customers = read_cleaned(spark, folder, "cliente", "idcliente", *MASTER_DETAILS)
-    groups = cliente_duplicate_groups(spark, folder)
+    groups = reusable(cliente_duplicate_groups(spark, folder))
     grouped = lookup(without_nulls(customers, "idcliente"), groups, ["idcliente"])
     return commonest_values(grouped, person, MASTER_DETAILS)

@@ -11,18 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeprep import retail
 from lakeprep.functions.exact import VALUE_TYPE
 from lakeprep.operators.cleaning import standardize
+from lakeprep.operators.repeats import first_occurrences
 from lakeprep.spec import TableSpec
 from lakeprep.streaming.runner import Destination, replay
 
 TOTALS_TABLE = "daily_venta_totals"
 
 
-def first_occurrences(raw: DataFrame) -> DataFrame:
-    """Drop the repeats of a stream. Its state holds a SHA-256 of each row, not the row itself."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    return raw.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
-
-
 def start_cleaning(raw: DataFrame, spec: TableSpec, destination: Destination) -> StreamingQuery:
     """Append to the spec's table the cleaned form of each raw row not seen before."""
     if spec.repair:

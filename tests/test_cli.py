@@ -1,5 +1,8 @@
 """The command line, from delivered files to warehouse tables."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from lakeprep import retail
@@ -72,6 +75,34 @@ def test_a_streamed_raw_zone_can_be_cleaned(spark, run, tmp_path):
     assert rows_of(products) == [(7, "cable", "A/V", 11.0)]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-quality {landing} {target} {progress}", "delivery_quality"),
+        ("stream-alerts {landing} {target} {progress} {raw}", "outlier_alerts"),
+        ("stream-catalog {landing} {target} {progress} {raw} {database}", "producto"),
+        ("stream-clean {raw}/compra {target} {progress} compra", "compra"),
+        ("stream-totals {raw}/venta {target} {progress}", "daily_venta_totals"),
+    ],
+)
+def test_each_stream_command_writes_its_table(spark, run, landing, tmp_path, command, table):
+    sale = {"idproducto": 7, "fecha": "2024-01-01", "precio": 1}
+    stored = Path(write_zone(tmp_path / "stored", venta=[sale], compra=[sale]))
+    for name in ("venta", "compra", "producto"):
+        (tmp_path / "raw" / name).mkdir(parents=True)
+        shutil.copy(stored / f"{name}.parquet", tmp_path / "raw" / name)
+
+    folders = {name: tmp_path / name for name in ("target", "progress", "raw")}
+    run(*(part.format(landing=landing, database=table, **folders) for part in command.split()))
+    assert not Zone(spark, str(tmp_path / "target")).read(table).isEmpty()
+
+
+def test_the_star_table_is_declared(spark, run, cleaned_zone, tmp_path, database):
+    run("star", cleaned_zone, tmp_path, database)
+    sales = Zone(spark, cleaned_zone).read("venta")
+    assert spark.table(f"{database}.venta_star").count() == sales.count()
+
+
 def test_a_second_merge_changes_nothing(run, landing, tmp_path, database):
     arguments = ("producto", landing, write_zone(tmp_path / "raw"), tmp_path / "merged", database)
     assert "added=1" in run("merge", *arguments)

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.operators.repair import repair
-from lakeprep.operators.repeats import drop_repeats
+from lakeprep.operators.repeats import drop_repeats, thin_out_copies
 from lakeprep.plans import customers, outliers, profile, sales
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.landing import packed_landing
 from lakeprep.sources.scratch import materialize, reusable, scratch_folder, temporary_scratch
-from tests.support import delivered, final_plan, write_zone
+from tests.support import delivered, final_plan, rows_of, write_zone
 
 
 def test_a_hot_segment_is_repaired_by_many_tasks(spark):
@@ -50,6 +50,11 @@ def test_copies_are_merged_before_the_shuffle(spark):
     assert re.findall("Aggregate|Exchange", plan) == ["Aggregate", "Exchange", "Aggregate"]
 
 
+def test_a_streams_copies_are_thinned_out_without_a_shuffle(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("nullif(id % 2, 0) AS k", "'x' AS v")
+    assert rows_of(thin_out_copies(rows)) == [(1, "x")] * 3 + [(None, "x")] * 3
+
+
 def test_a_sample_is_cut_before_the_shuffle(spark, small_zone):
     assert re.search(
         "WindowGroupLimit.*Partial", final_plan(profile.stratified_review_sample(spark, small_zone))
