@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SCRATCH_DATABASE_LABEL = "lakeprep_scratch"
 _RUN_FOLDER_SETTING = "spark.lakeprep.runFolder"
 
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing else uses."""
-    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or _application_folder(spark)
-    return files.join(parent, files.unique_name(label))
+    return files.join(_run_folder(spark), files.unique_name(label))
 
 
 @contextmanager
@@ -47,6 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like :func:`materialize`, whose tables are removed when the block ends."""
+    folder = files.OwnFolder(spark, _run_folder(spark), "work")
+    try:
+        yield lambda rows: write_table(rows, files.join(folder.path, files.unique_name("step")))
+    finally:
+        folder.remove()
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Write rows that are read several times, unless reading them anew is as cheap.
 
@@ -75,6 +86,10 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().analyzed()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return spark.conf.get(_RUN_FOLDER_SETTING, None) or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     """Only a local session may name no shared folder, and then gets the temporary one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
