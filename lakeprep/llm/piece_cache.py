@@ -1,0 +1,59 @@
+"""Tokenising each distinct piece of text once, since a corpus repeats its words endlessly."""
+
+import os
+from collections.abc import Callable
+from itertools import filterfalse, islice, pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+
+from lakeprep.llm.arrays import flat_bytes, lists
+
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+
+# What a task spends on remembered pieces, and what one costs beside its text and its ids.
+CACHE_BYTES = 96 << 20
+ENTRY_BYTES = 120
+
+# From pieces of text to the flat ids of all of them and the bounds between the pieces.
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
+
+def vocabulary_path(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file on the submitting machine, by default in the folder ``$TOKENIZER_DIR``."""
+    return Path(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
+
+
+class PieceCache:
+    """Remembers an encoder's ids for pieces of text. When full, it forgets the later half."""
+
+    def __init__(self, encoder: Encoder) -> None:
+        self._encoder = encoder
+        self._ids: dict[str, bytes] = {}
+        self._size = 0
+
+    def encode(self, pieces: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+        """The ids of each text, given the pieces of all texts and their bounds by text."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._make_room()
+        self._learn(list(filterfalse(self._ids.__contains__, distinct)))
+        packed = pa.array(list(map(self._ids.__getitem__, distinct)), pa.large_binary())
+        data, piece_bounds = flat_bytes(packed.take(coded.indices))
+        return lists(np.frombuffer(data, np.int32), piece_bounds[bounds] // 4)
+
+    def _learn(self, pieces: list[str]) -> None:
+        if not pieces:
+            return
+        ids, bounds = self._encoder(pieces)
+        data = ids.astype(np.int32).tobytes()
+        packed = (data[start:end] for start, end in pairwise((4 * bounds).tolist()))
+        self._ids.update(zip(pieces, packed))
+        self._size += ENTRY_BYTES * len(pieces) + sum(map(len, pieces)) + len(data)
+
+    def _make_room(self) -> None:
+        """Common pieces tend to be met first, so the earlier half is the one worth keeping."""
+        while self._size > CACHE_BYTES:
+            self._ids = kept = dict(islice(self._ids.items(), len(self._ids) // 2))
+            self._size = ENTRY_BYTES * len(kept) + sum(map(len, [*kept, *kept.values()]))
