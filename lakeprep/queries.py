@@ -49,7 +49,7 @@ MODULES = (
 )
 
 
-def _queries_of(module: ModuleType) -> dict[str, Query]:
+def queries_of(module: ModuleType) -> dict[str, Query]:
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -59,4 +59,4 @@ def _queries_of(module: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = {name: query for module in MODULES for name, query in _queries_of(module).items()}
+QUERIES = {name: query for module in MODULES for name, query in queries_of(module).items()}
