@@ -7,16 +7,18 @@ on ties, which is the rule of byte-level BPE, so the ids are those that tiktoken
 """
 
 import base64
+import re
 import struct
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ from lakeprep.llm.udfs import by_slices
 # The pre-tokens of the 50k byte-level vocabularies; no merge crosses from one into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16. tiktoken splits them as unassigned characters.
+AFTER_UNICODE_16 = re.compile(
+    r"[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
+    r"꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    r"\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    r"\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    r"\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
+    r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_BEYOND_CYRILLIC = re.compile(r"[^\x00-ԯ]")
+
 # Byte b stands as the character U+0100 + b; sentencepiece gives none of these a special meaning.
 FIRST_BYTE_CHARACTER = 0x100
 
@@ -105,11 +122,10 @@ class _Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._model = vocabulary.sentencepiece_model()
         self._rank_of_piece = np.fromiter(vocabulary.ranks.values(), np.int32)
-        self._pattern = vocabulary.pattern
+        self._pattern = regex.compile(vocabulary.pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = regex.compile(self._pattern).findall
-        pre_tokens = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
+        pre_tokens = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
         return self._cache.encode(pre_tokens.flatten(), bounds_of(pre_tokens.value_lengths()))
 
     def decode(self, sequences: pa.Array) -> pa.Array:
@@ -118,13 +134,23 @@ class _Codec:
         tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         data, token_bounds = flat_bytes(tokens)
         bounds = token_bounds[bounds_of(sequences.value_lengths().fill_null(0))]
-        return pa.array([data[start:end] for start, end in zip(bounds, bounds[1:])], pa.binary())
+        return pa.array([data[start:end] for start, end in pairwise(bounds)], pa.binary())
+
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not (_BEYOND_CYRILLIC.search(text) and AFTER_UNICODE_16.search(text)):
+            return self._pattern.findall(text)
+        stand_in = AFTER_UNICODE_16.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(stand_in)]
 
     def _merge(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = flat_bytes(pa.array(pre_tokens, pa.string()))
-        characters, bounds = _to_characters(data), bounds.tolist()
-        mapped = [characters[start:end] for start, end in zip(bounds, bounds[1:])]
+        """A pre-token that is in the vocabulary is that token, whether or not merges lead to it."""
+        contents = pa.array(pre_tokens, pa.large_binary())
+        data, bounds = flat_bytes(contents)
+        characters = _to_characters(data)
+        mapped = [characters[start:end] for start, end in pairwise(bounds.tolist())]
         pieces = self._processor.encode(mapped, num_threads=1)
+        for at in pc.index_in(self._tokens, contents).drop_null().to_pylist():
+            pieces[at] = [self._processor.piece_to_id(mapped[at])] if mapped[at] else []
         flat = np.fromiter(chain.from_iterable(pieces), np.int32)
         return self._rank_of_piece[flat], bounds_of(list(map(len, pieces)))
 
