@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.llm.arrays import Batches, row_histograms, slices, words_of
+from lakeprep.llm.arrays import Batches, row_histograms, rows_of, slices, words_of
 from lakeprep.llm.frames import whole_text
 from lakeprep.llm.text_statistics import (
     BASE_COUNTS,
@@ -31,6 +31,9 @@ from lakeprep.sources.files import unique_name
 # A word counts towards being common for each document that uses it at least so often.
 USES_OF_A_COMMON_WORD = 3
 
+# The square root of a share is counted in so many steps when its median is sought.
+SHARE_STEPS = 250
+
 _MEASURES = {
     **dict.fromkeys(BASE_COUNTS, "long"),
     "reference_lang": "string",
@@ -42,7 +45,7 @@ _MEASURES = {
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's counts by character class, and by common word with all other words last."""
+    """A language's usual shares by character class, and by common word with all others last."""
 
     language: str | None
     characters: np.ndarray
@@ -52,20 +55,24 @@ class Reference:
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits on a document. Distances run from 0 to 1.
-
-    A histogram of n draws over k bins strays from its source by a squared distance of about
-    (k - 1) / (8 n ln 2). ``noise`` times that is allowed on top of each squared limit, so a short
-    document is not blamed for chance.
-    """
+    """Limits on a document. Distances run from 0 to 1."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.15
     max_word_distance: float = 0.35
     min_words_for_word_distance: int = 50
     noise: float = 2.0
 
+    def widened(self, limit: float, bins: int, n_words: np.ndarray) -> np.ndarray:
+        """A limit with room for ``noise`` times what chance adds to a short document's distance.
+
+        A histogram of n draws over k bins has a squared distance of about (k - 1) / (8 n ln 2)
+        from its source. The draws are the words, since the characters of one go together.
+        """
+        chance = (bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
+        return np.sqrt(limit**2 + self.noise * chance)
+
 
 def learn_references(
     corpus: DataFrame, common_words: int = 24, languages: int = 256
@@ -75,14 +82,16 @@ def learn_references(
     Null is a language like any other, so an unlabelled corpus gives one reference; a language
     without a word gives none. Words are lower-cased and stripped of punctuation. The common ones
     are those that most documents use repeatedly, ties going by spelling, which leaves the long
-    tail of the vocabulary out of the shuffle.
+    tail of the vocabulary out of the shuffle. Each share is the median over the documents,
+    weighted by their words, so the junk in a corpus does not become part of its reference.
     """
     corpus = corpus.select(F.col("lang").cast("string"), whole_text().alias("text"))
     largest = corpus.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
     names = [row.lang for row in largest.collect()]
     by_use = Window.partitionBy("language").orderBy(F.desc("documents"), "word")
+    count_users = partial(_count_users, names)
     common = (
-        corpus.mapInArrow(partial(_count_users, names), "language long, word string, documents long")
+        corpus.mapInArrow(count_users, "language long, word string, documents long")
         .groupBy("language", "word")
         .agg(F.sum("documents").alias("documents"))
         .withColumn("place", F.row_number().over(by_use))
@@ -92,16 +101,17 @@ def learn_references(
     for row in sorted(common.collect(), key=lambda row: row.place):
         vocabularies[row.language].append(row.word)
 
-    count_bins = partial(_count_bins, names, vocabularies)
-    bins = corpus.mapInArrow(count_bins, "language long, bin long, n long")
+    count_shares = partial(_count_shares, names, vocabularies)
+    steps = corpus.mapInArrow(count_shares, "language long, bin long, step long, words long")
+    medians = steps.groupBy("language", "bin").agg(F.percentile("step", 0.5, F.col("words")))
     n_classes = len(CHARACTER_CLASSES)
-    totals = [np.zeros(n_classes + len(words) + 1) for words in vocabularies]
-    for language, position, total in bins.groupBy("language", "bin").sum("n").collect():
-        totals[language][position] = total
+    usual = [np.zeros(n_classes + len(words) + 1) for words in vocabularies]
+    for language, position, step in medians.collect():
+        usual[language][position] = (step / SHARE_STEPS) ** 2
     return [
-        Reference(name, counts[:n_classes], words, counts[n_classes:])
-        for name, words, counts in zip(names, vocabularies, totals)
-        if counts[n_classes:].any()
+        Reference(name, shares[:n_classes], words, shares[n_classes:])
+        for name, words, shares in zip(names, vocabularies, usual)
+        if shares[:n_classes].any() and shares[n_classes:].any()
     ]
 
 
@@ -132,13 +142,16 @@ def apply_rules(
 
 
 def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The distance, in base 2, of each row of counts from the reference counts."""
-    own = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
-    usual = reference / reference.sum()
+    """The distance, in base 2, of each row of counts from the reference."""
+    own, usual = _shares(histograms), reference / reference.sum()
     divergence = _entropy((own + usual) / 2) - (_entropy(own) + _entropy(usual)) / 2
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
+def _shares(histograms: np.ndarray) -> np.ndarray:
+    return histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
+
+
 def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
@@ -167,8 +180,7 @@ def _count_users(names: list[str | None], batches: Batches) -> Batches:
         spellings = words.dictionary_encode()
         folded = _fold(spellings.dictionary).dictionary_encode()
         word_ids = folded.indices.take(spellings.indices).to_numpy().astype(np.int64)
-        documents = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        pairs, uses = np.unique(word_ids * len(texts) + documents, return_counts=True)
+        pairs, uses = np.unique_counts(word_ids * len(texts) + rows_of(bounds))
         used, users = np.unique_counts(pairs[uses >= USES_OF_A_COMMON_WORD] // len(texts))
         counted = pa.record_batch(
             [np.full(len(used), language), folded.dictionary.take(used), users],
@@ -177,24 +189,31 @@ def _count_users(names: list[str | None], batches: Batches) -> Batches:
         yield counted.filter(pc.match_substring_regex(counted["word"], r"\pL"))
 
 
-def _count_bins(
+def _count_shares(
     names: list[str | None], vocabularies: list[list[str]], batches: Batches
 ) -> Batches:
+    """For each bin and each step of its share, the words of the documents that have that share."""
     for language, texts in _by_language(names, batches):
-        common_words, spellings = vocabularies[language], words_of(texts)[0].value_counts()
-        bins = _word_bins(_fold(spellings.field("values")), common_words)
-        words = np.bincount(bins, spellings.field("counts"), len(common_words) + 1)
-        counts = np.concatenate([character_histograms(texts).sum(axis=0), words.astype(np.int64)])
+        words, bounds = words_of(texts)
+        words, common_words = words.dictionary_encode(), vocabularies[language]
+        bins = _word_bins(_fold(words.dictionary), common_words)[words.indices.to_numpy()]
+        common = row_histograms(bins, bounds, len(common_words) + 1)
+        shares = np.hstack([_shares(character_histograms(texts)), _shares(common)])
+        steps = np.rint(np.sqrt(shares) * SHARE_STEPS).astype(np.intp)
+        weights = np.zeros((shares.shape[1], SHARE_STEPS + 1), np.int64)
+        np.add.at(weights, (np.arange(len(weights)), steps), np.diff(bounds)[:, None])
+        cells = weights.nonzero()
         yield pa.record_batch(
-            {"language": np.full(len(counts), language), "bin": np.arange(len(counts)), "n": counts}
+            [np.full(len(cells[0]), language), *cells, weights[cells]],
+            ["language", "bin", "step", "words"],
         )
 
 
 def _measure(references: Sequence[Reference], rules: Rules, texts: pa.Array) -> pa.Array:
     words, bounds = words_of(texts)
-    words = words.dictionary_encode()
+    words, n_words = words.dictionary_encode(), np.diff(bounds)
     characters, folded = character_histograms(texts), _fold(words.dictionary)
-    measurable = np.diff(bounds) >= np.array([[1], [max(1, rules.min_words_for_word_distance)]])
+    measurable = n_words >= np.array([[1], [max(1, rules.min_words_for_word_distance)]])
 
     # The excess is the larger of the two distances, each as a multiple of its limit.
     least_excess = np.full(len(texts), np.inf if references else 0.0)
@@ -202,14 +221,15 @@ def _measure(references: Sequence[Reference], rules: Rules, texts: pa.Array) ->
     for reference in references:
         bins = _word_bins(folded, reference.common_words)[words.indices.to_numpy()]
         common = row_histograms(bins, bounds, len(reference.words))
-        found, limits = np.stack(
-            [
-                _distance_and_limit(characters, reference.characters, rules.max_char_distance, rules),
-                _distance_and_limit(common, reference.words, rules.max_word_distance, rules),
-            ],
-            axis=1,
-        )
-        excess = np.where(measurable, found / limits, 0).max(axis=0)
+        found = [
+            jensen_shannon_distance(characters, reference.characters),
+            jensen_shannon_distance(common, reference.words),
+        ]
+        limits = [
+            rules.widened(rules.max_char_distance, len(reference.characters), n_words),
+            rules.widened(rules.max_word_distance, len(reference.words), n_words),
+        ]
+        excess = np.where(measurable, np.divide(found, limits), 0).max(axis=0)
         closer = excess < least_excess
         least_excess[closer] = excess[closer]
         languages[closer & measurable[0]] = reference.language
@@ -222,10 +242,3 @@ def _measure(references: Sequence[Reference], rules: Rules, texts: pa.Array) ->
         least_excess > 1,
     ]
     return pa.StructArray.from_arrays(columns, list(_MEASURES))
-
-
-def _distance_and_limit(
-    histograms: np.ndarray, reference: np.ndarray, limit: float, rules: Rules
-) -> tuple[np.ndarray, np.ndarray]:
-    chance = (len(reference) - 1) / (8 * np.log(2) * np.maximum(histograms.sum(axis=1), 1))
-    return jensen_shannon_distance(histograms, reference), np.sqrt(limit**2 + rules.noise * chance)
