@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.arrays import lists, row_histograms, words_of
+from lakeprep.llm.arrays import lists, row_histograms, row_sums, rows_of, words_of
 from lakeprep.llm.frames import whole_text
 from lakeprep.llm.text_statistics import CHARACTER_CLASSES, base_counts, character_histograms
 from lakeprep.llm.udfs import by_slices
@@ -22,12 +22,12 @@ from lakeprep.sources.scratch import working_tables
 
 # Words are counted by length: one character, two or three, four to six, and so on.
 WORD_LENGTH_EDGES = (2, 4, 7, 11, 21)
-N_FEATURES = len(CHARACTER_CLASSES) + len(WORD_LENGTH_EDGES) + 1 + 3
+N_FEATURES = len(CHARACTER_CLASSES) + len(WORD_LENGTH_EDGES) + 1 + 4
 
 # Each labelled document of the larger class meets so many of the other class.
 PARTNERS = 8
 
-RIDGE = 1e-3
+RIDGE = 1e-4
 NEWTON_STEPS = 50
 
 # Strengths are counted in so many bins per unit of their inverse hyperbolic sine, which keeps the
@@ -125,12 +125,14 @@ def _features(column: str) -> Column:
 
 
 def _describe(texts: pa.Array) -> pa.Array:
-    """Shares of character classes, word lengths, symbols and repeats.
+    """Shares of character classes, word lengths, symbols, and repeated lines, passages and words.
 
     Their square roots are taken, so that a small share of something rare stands out.
     """
     words, bounds = words_of(texts)
-    counts = base_counts(texts, words.dictionary_encode(), bounds)
+    coded = words.dictionary_encode()
+    counts = base_counts(texts, coded, bounds)
+    changes = np.diff([coded.indices.to_numpy(), rows_of(bounds)], prepend=-1).any(axis=0)
     characters = character_histograms(texts)
     length_bins = np.digitize(pc.utf8_length(words), WORD_LENGTH_EDGES)
     n_characters, n_words = np.maximum(characters.sum(axis=1), 1), np.maximum(np.diff(bounds), 1)
@@ -141,6 +143,7 @@ def _describe(texts: pa.Array) -> pa.Array:
             counts["n_symbols"] / n_characters,
             counts["n_dup_lines"] / (characters[:, CHARACTER_CLASSES.index("newline")] + 1),
             counts["n_repeat_words"] / n_words,
+            row_sums(~changes, bounds) / n_words,
         ]
     )
     return lists(np.sqrt(shares).astype(np.float32).ravel(), N_FEATURES * np.arange(len(texts) + 1))
