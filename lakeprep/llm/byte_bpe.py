@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lakeprep.llm.arrays import bounds_of, flat_bytes
+from lakeprep.llm.arrays import bounds_of, flat_bytes, lists
 from lakeprep.llm.frames import whole_text
-from lakeprep.llm.piece_cache import PieceCache
+from lakeprep.llm.pieces import POOLED_BYTES, encode_pieces, in_small_slices
 from lakeprep.llm.udfs import by_slices
 
 # The pre-tokens of the 50k byte-level vocabularies; no merge crosses from one into the next.
@@ -102,7 +102,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. Every row is encoded on its own, however long or often it is.
     """
-    ids = by_slices(_Codec(vocabulary).encode, "array<int>", whole_text())
+    ids = by_slices(_Codec(vocabulary).encode, "array<int>", whole_text(), POOLED_BYTES)
     return documents.withColumn("token_ids", ids)
 
 
@@ -125,50 +125,54 @@ class _Codec:
         self._pattern = regex.compile(vocabulary.pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pre_tokens = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
-        return self._cache.encode(pre_tokens.flatten(), bounds_of(pre_tokens.value_lengths()))
+        return encode_pieces(texts, self._split, in_small_slices(self._merge))
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         ids = sequences.flatten().fill_null(-1).to_numpy()
-        unknown = len(self._tokens) - 1
-        tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        pieces = self._piece_of_rank.take(ids.view(np.uint32), mode="clip")
+        tokens = self._tokens.take(pieces)
         data, token_bounds = flat_bytes(tokens)
         bounds = token_bounds[bounds_of(sequences.value_lengths().fill_null(0))]
         return pa.array([data[start:end] for start, end in pairwise(bounds)], pa.binary())
 
-    def _split(self, text: str) -> list[str]:
+    def _split(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._pre_tokens, texts.to_pylist()), pa.list_(pa.string()))
+
+    def _pre_tokens(self, text: str) -> list[str]:
         if text.isascii() or not (_BEYOND_CYRILLIC.search(text) and AFTER_UNICODE_16.search(text)):
             return self._pattern.findall(text)
         stand_in = AFTER_UNICODE_16.sub("\N{REPLACEMENT CHARACTER}", text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(stand_in)]
 
-    def _merge(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
         """A pre-token that is in the vocabulary is that token, whether or not merges lead to it."""
-        contents = pa.array(pre_tokens, pa.large_binary())
-        data, bounds = flat_bytes(contents)
+        data, bounds = flat_bytes(pre_tokens)
         characters = _to_characters(data)
         mapped = [characters[start:end] for start, end in pairwise(bounds.tolist())]
         pieces = self._processor.encode(mapped, num_threads=1)
-        for at in pc.index_in(self._tokens, contents).drop_null().to_pylist():
-            pieces[at] = [self._processor.piece_to_id(mapped[at])] if mapped[at] else []
+        places = pc.index_in(self._tokens[:-1], pre_tokens.cast(pa.binary())).fill_null(-1).to_numpy()
+        for piece in np.flatnonzero(places >= 0):
+            pieces[places[piece]] = [piece]
         flat = np.fromiter(chain.from_iterable(pieces), np.int32)
-        return self._rank_of_piece[flat], bounds_of(list(map(len, pieces)))
+        return lists(self._rank_of_piece[flat], bounds_of(list(map(len, pieces))))
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
     @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._merge)
+    def _tokens(self) -> pa.Array:
+        """The bytes of each piece of the model, by the inverse mapping, and none for ``<unk>``."""
+        pieces = self._processor.id_to_piece(list(range(len(self._rank_of_piece))))
+        return pa.array([*map(_to_bytes, pieces), b""], pa.binary())
 
     @cached_property
-    def _tokens(self) -> pa.Array:
-        """The bytes of each id, mapped back from the model's pieces, and an empty entry last."""
-        tokens = [b""] * (self._rank_of_piece.max() + 2)
-        for piece, rank in enumerate(self._rank_of_piece.tolist()):
-            tokens[rank] = _to_bytes(self._processor.id_to_piece(piece))
-        return pa.array(tokens, pa.large_binary())
+    def _piece_of_rank(self) -> np.ndarray:
+        """Ranks that no token has, and one entry beyond the highest, lead to ``<unk>``."""
+        n_pieces = len(self._rank_of_piece)
+        pieces = np.full(self._rank_of_piece.max() + 2, n_pieces, np.int32)
+        pieces[self._rank_of_piece] = np.arange(n_pieces)
+        return pieces
 
 
 def _to_characters(data: bytes) -> str:
@@ -177,7 +181,7 @@ def _to_characters(data: bytes) -> str:
 
 
 def _to_bytes(piece: str) -> bytes:
-    return bytes(ord(character) - FIRST_BYTE_CHARACTER for character in piece)
+    return piece.encode("utf-16-le")[::2]
 
 
 def _field(number: int, value: bytes | float | int) -> bytes:

@@ -19,7 +19,7 @@ from lakeprep.llm.divergence import apply_rules, learn_references
 from lakeprep.llm.frames import whole_text
 from lakeprep.llm.language import identify_languages, learn_languages
 from lakeprep.llm.personal_data import DETECTORS
-from lakeprep.llm.piece_cache import vocabulary_path
+from lakeprep.llm.pieces import vocabulary_path
 from lakeprep.llm.preference import QualityModel, learn_from_labels, score_quality
 from lakeprep.llm.repeated_spans import remove_repeated_spans
 from lakeprep.llm.sanitisation import sanitise

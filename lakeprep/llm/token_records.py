@@ -16,21 +16,25 @@ index is committed last and names every file, so it alone decides what belongs t
 import struct
 import uuid
 import zlib
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from functools import cached_property, partial
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from lakeprep.llm.arrays import Batches, bounds_of, lists, words_of
+from lakeprep.llm.arrays import Batches, bounds_of, lists
 from lakeprep.llm.frames import whole_text
-from lakeprep.llm.piece_cache import PieceCache
+from lakeprep.llm.pieces import POOLED_BYTES, encode_pieces, in_small_slices
 from lakeprep.llm.udfs import by_slices
 from lakeprep.sources import files
 from lakeprep.sources.scratch import working_tables
@@ -43,7 +47,9 @@ CHECKSUM_MASK = 0xA282EAD8
 READ_BYTES = 8 << 20
 
 _HEADER = "<?qB"
-_WORDS_PER_CALL = 256
+_NO_ID = -(1 << 63)
+_LETTERS_AND_MARKS = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<marks>[!-/:-@]*)$"
+_PROBE = "It's  Été,\tSO?! 42\nends."
 _INDEX = "doc_id long, shard int, file string, offset long, length long, start long, n_tokens long"
 _SEQUENCES = "doc_id long, start long, token_ids array<int>"
 
@@ -58,19 +64,21 @@ def tokenize(
     """Add ``token_ids``: the ids of the whole ``text`` by a tokenizers file, and then ``end_id``.
 
     A null or empty text has only the end id. ``by_words`` tokenises each distinct word once, which
-    is many times faster. It gives the same ids only for a tokenizer that drops white space.
+    is many times faster. It is refused unless the tokenizer lower-cases, drops white space and
+    parts letters from punctuation, since only then are the ids the same.
     """
-    tokenizer = _Tokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encode = tokenizer.encode_words if by_words else tokenizer.encode_texts
-    ids = by_slices(encode, "array<int>", whole_text())
-    return documents.withColumn("token_ids", F.concat(ids, F.array(F.lit(end_id))))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    if by_words and not _Tokenizer(definition).works_by_words():
+        raise ValueError(f"{tokenizer_file} does not tokenise words independently")
+    encode = partial(_Tokenizer(definition).encode, by_words, end_id)
+    return documents.withColumn("token_ids", by_slices(encode, "array<int>", whole_text(), POOLED_BYTES))
 
 
 def write_records(sequences: DataFrame, folder: str) -> DataFrame:
     """Write a record for each row of ``doc_id`` and ``token_ids``, and return the index.
 
-    Records ascend by id through the shards, null ids first and ties by a hash; repeated rows
-    all stay. A null sequence is empty, and a null or negative token id is refused. The index has
+    Records ascend by id through the shards, null ids first; rows that share an id, repeated ones
+    too, all stay. A null sequence is empty, and a null or negative token id is refused. The index has
     ``doc_id``, ``shard``, ``file``, the record's ``offset`` and ``length`` in bytes, ``start`` (the
     ids in all earlier records) and ``n_tokens``. It replaces an earlier index in the folder.
 
@@ -78,19 +86,16 @@ def write_records(sequences: DataFrame, folder: str) -> DataFrame:
     folder must be on a file system that PyArrow can reach from the executors.
     """
     spark = sequences.sparkSession
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "token_ids")
-    record = F.arrow_udf(_frame_rows, "binary")(row).alias("record")
+    sequences = sequences.select(F.col("doc_id").cast("long"), "token_ids")
+    # Spark's own range partitioning would tokenise everything once more, only to sample the ids.
+    n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limits = _shard_limits(sequences, n_shards)
+    framed = sequences.mapInArrow(partial(_frame_rows, limits), "doc_id long, shard int, record binary")
+    shards = framed.repartitionById(n_shards, "shard").sortWithinPartitions("doc_id", "record")
     with working_tables(spark) as store:
-        # Range partitioning reads its input twice, which must not tokenise it twice.
-        records = store(sequences.select(F.col("doc_id").cast("long"), record))
-        # The last key only lets a flood of equal rows spread over several shards.
-        order = ["doc_id", F.xxhash64("record"), "_metadata.file_name", "_metadata.row_index"]
-        keyed = records.select("doc_id", "record", F.struct(*order).alias("order"))
-        shards = keyed.repartitionByRange("order").sortWithinPartitions("order")
-        shards = shards.select("doc_id", "record", F.spark_partition_id().alias("shard"))
         written = store(shards.mapInArrow(partial(_write_shard, _records_uri(spark, folder)), _INDEX))
 
-        # One row for each shuffle partition.
+        # One row for each shard.
         totals = written.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
         before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
         index = written.join(F.broadcast(totals.select("shard", before.alias("before"))), "shard")
@@ -148,20 +153,35 @@ class _Tokenizer:
     def __init__(self, definition: str) -> None:
         self._definition = definition
 
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+    def encode(self, by_words: bool, end_id: int, texts: pa.Array) -> pa.Array:
+        ids = self._by_words(texts) if by_words else self._as_wholes(texts)
+        bounds = ids.offsets.to_numpy()
+        return lists(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    def encode_words(self, texts: pa.Array) -> pa.Array:
-        return self._cache.encode(*words_of(texts))
+    def works_by_words(self) -> bool:
+        return self._by_words(pa.array([_PROBE])) == self._as_wholes(pa.array([_PROBE]))
 
-    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for share in batched(words, _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(share, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            counts.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(share)))
-        return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(np.concatenate(counts))
+    def _as_wholes(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._ids_of_text, texts.to_pylist()), pa.list_(pa.int32()))
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        def encode_parts(parts: pa.Array) -> pa.Array:
+            ids = map(self._ids_of_part, parts.to_numpy(zero_copy_only=False))
+            return pa.array(ids, pa.list_(pa.int32()))
+
+        def encode_words(words: pa.Array) -> pa.Array:
+            return encode_pieces(words, _letters_and_rest, in_small_slices(encode_parts))
+
+        return encode_pieces(texts, pc.ascii_split_whitespace, encode_words)
+
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of_part(self, part: str) -> list[int]:
+        """Lower-case ASCII letters are a pre-token as they stand, and go straight to the model."""
+        if part.isascii() and part.isalpha():
+            return [token.id for token in self._tokenizer.model.tokenize(part)]
+        return self._ids_of_text(part)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -170,9 +190,13 @@ class _Tokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_new)
+
+def _letters_and_rest(words: pa.Array) -> pa.Array:
+    """Each word as its lower-cased letters and closing marks, or else as nothing and itself."""
+    letters, marks = pc.extract_regex(words, _LETTERS_AND_MARKS).flatten()
+    parts = pa.concat_arrays([pc.ascii_lower(letters).fill_null(""), pc.coalesce(marks, words)])
+    in_pairs = np.arange(len(parts)).reshape(2, -1).T.ravel()
+    return lists(parts.take(in_pairs), 2 * np.arange(len(words) + 1))
 
 
 def _records_uri(spark: SparkSession, folder: str) -> str:
@@ -181,10 +205,36 @@ def _records_uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
-def _frame_rows(rows: pa.Array) -> pa.Array:
-    doc_ids, sequences = rows.flatten()
-    ids = (sequence.values.to_numpy(zero_copy_only=False) for sequence in sequences.fill_null([]))
-    return pa.array(map(frame, doc_ids.to_pylist(), ids), pa.binary())
+def _shard_limits(sequences: DataFrame, n_shards: int) -> list[int]:
+    """The ids between shards of about equally many rows."""
+    shares = [shard / n_shards for shard in range(1, n_shards + 1)]
+    limits = F.percentile_approx(F.coalesce("doc_id", F.lit(_NO_ID)), shares, 100 * n_shards)
+    return (sequences.agg(limits).first()[0] or [])[:-1]
+
+
+def _frame_rows(limits: list[int], batches: Batches) -> Batches:
+    """Frame the rows and give each its shard.
+
+    An id that is several limits is dealt over their shards, by a rule that gives each shard the
+    same records in whatever order a repeated task meets them.
+    """
+    copies = Counter()
+
+    def shard(doc_id: int, record: bytes) -> int:
+        first, last = bisect_left(limits, doc_id), bisect_right(limits, doc_id)
+        if first == last:
+            return first
+        digest = xxh3_64_intdigest(record)
+        copies[digest] += 1
+        return first + (digest + copies[digest]) % (last - first + 1)
+
+    for batch in batches:
+        ids = (row.values.to_numpy(zero_copy_only=False) for row in batch["token_ids"].fill_null([]))
+        records = list(map(frame, batch["doc_id"].to_pylist(), ids))
+        shards = map(shard, batch["doc_id"].fill_null(_NO_ID).to_pylist(), records)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "shard": pa.array(shards, pa.int32()), "record": records}
+        )
 
 
 def _write_shard(uri: str, batches: Batches) -> Batches:

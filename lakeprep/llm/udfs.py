@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from lakeprep.llm.arrays import bounds_of, lists, slices
+from lakeprep.llm.arrays import SLICE_BYTES, bounds_of, lists, slices
 
 # Output rows that a task gathers before it hands them to Spark.
 ROWS_IN_MEMORY = 1 << 18
 
 
-def by_slices(work: Callable[[pa.Array], pa.Array], result_type: str, values: Column) -> Column:
-    """Apply ``work`` to a column of texts or lists, about a megabyte of whole rows at a time."""
+def by_slices(
+    work: Callable[[pa.Array], pa.Array], result_type: str, values: Column, size: int = SLICE_BYTES
+) -> Column:
+    """Apply ``work`` to a column of texts or lists, to whole rows of about ``size`` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(work, slices(batch))
+            yield from map(work, slices(batch, size))
+        # A worker waits for its next task with whatever memory Arrow has not given back.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
