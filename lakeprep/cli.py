@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeprep import retail
 from lakeprep.plans import deliveries
 from lakeprep.plans.clean import describe_cleaned, run_clean
-from lakeprep.plans.ingest import run_ingest
+from lakeprep.plans.ingest import UnwrittenTableError, run_ingest
+from lakeprep.plans.inputs import RepairedInputError
 from lakeprep.plans.lake import run_lake
 from lakeprep.plans.profile import run_profile
 from lakeprep.plans.publish import run_publish
@@ -26,11 +27,19 @@ from lakeprep.sources.zone import MissingTableError, Zone
 from lakeprep.spec import MissingColumnError, TableSpec
 from lakeprep.streaming import deliveries as file_streams
 from lakeprep.streaming import rows as row_streams
-from lakeprep.streaming.runner import Destination, watch, watch_landing
+from lakeprep.streaming.runner import Arrivals, Destination, watch, watch_landing
 
 SHOWN_ROWS = 120
 REPORT_ORDER = ("table_name", "row_no", "column_name", "position", "segment")
 
+USAGE_ERRORS = (
+    MissingTableError,
+    MissingColumnError,
+    RepairedInputError,
+    UnwrittenTableError,
+    files.OverlapError,
+)
+
 # For each table that takes deliveries: how it is opened and how they are merged into it.
 MERGES = {
     "venta": (deliveries.open_sales_table, deliveries.run_sales_upsert),
@@ -43,6 +52,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load delivered files into all-text raw tables."""
     loaded = run_ingest(spark, args.landing_zone, args.raw_zone, quarantine=args.quarantine)
     _show(loaded.files.groupBy("table_name", "status").count().orderBy("table_name", "status"))
+    loaded.require()
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
@@ -192,11 +202,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         with temporary_scratch(spark):
             if running := args.run(spark, args):
                 running.awaitTermination()
-    except (MissingTableError, MissingColumnError, files.OverlapError) as problem:
+    except USAGE_ERRORS as problem:
         raise SystemExit(f"lakeprep: {problem}") from problem
 
 
-def _files(spark: SparkSession, args: Namespace) -> DataFrame:
+def _files(spark: SparkSession, args: Namespace) -> Arrivals:
     return watch_landing(spark, args.source, args.files_per_batch)
 
 

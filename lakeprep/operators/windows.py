@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.names import aliased
 from lakeprep.operators.joins import lookup
 from lakeprep.session import HOT_GROUP_ROWS
-from lakeprep.sources.scratch import is_small, is_stored, materialize, reusable
+from lakeprep.sources.scratch import materialize, reusable
 
 type Order = Sequence[Column | str]
 
@@ -23,11 +23,9 @@ type Order = Sequence[Column | str]
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add to every row the named aggregates of its group, each a single aggregate call.
 
-    Unless the whole input is small, they are pre-aggregated in every task and joined back.
+    The rows are stored, and the aggregates are pre-aggregated in every task and joined back.
     """
-    if is_small(rows):
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    rows = reusable(rows)
     return lookup(rows, rows.groupBy(*keys).agg(*aliased(aggregates)), keys)
 
 
@@ -79,18 +77,13 @@ def with_preceding(
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that one task can take, and those of the others if there are any.
-
-    Small input that is still to be computed is not worth counting, and has no hot group.
-    """
+    """The rows of the groups that one task can take, and those of the others if there are any."""
     rows = reusable(rows)
-    if not is_stored(rows):
-        return rows, None
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
-    hot_groups = materialize(sizes.where(F.col("_hot_rows") > HOT_GROUP_ROWS.of(rows.sparkSession)))
-    if hot_groups.isEmpty():
+    hot_groups = sizes.where(F.col("_hot_rows") > HOT_GROUP_ROWS.of(rows.sparkSession))
+    if not hot_groups.count():
         return rows, None
-    marked, is_hot = lookup(rows, hot_groups, keys), F.isnotnull("_hot_rows")
+    marked, is_hot = lookup(rows, materialize(hot_groups), keys), F.isnotnull("_hot_rows")
     return marked.where(~is_hot).drop("_hot_rows"), marked.where(is_hot).drop("_hot_rows")
 
 

@@ -17,6 +17,7 @@ from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
 from lakeprep.sources.landing import DELIVERY_ORDER, DELIVERY_TYPES, Landing, packed_landing
+from lakeprep.sources.logged_table import LoggedChanges, LoggedTable
 from lakeprep.sources.scratch import materialize, reusable, scratch_folder
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import TableSpec
@@ -27,14 +28,14 @@ DRIFT_POINTS = 5
 BUCKET_ROWS = 1_000_000
 
 
-def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
+def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> LoggedTable:
     """The stored sales, which start as the distinct raw ones, typed but not repaired.
 
-    They are partitioned by ``anio``, so that deliveries leave closed years alone.
+    Deliveries are logged, and a compaction rewrites only the years, ``anio``, that they touch.
     """
     spark, spec = warehouse.spark, retail.VENTA
     table = _keyed_table(warehouse, target_zone, raw_zone, spec, "anio", F.year("fecha"))
-    return table.open(lambda: standardize(read_distinct(spark, raw_zone, spec.name), spec))
+    return LoggedTable.open(table, lambda: standardize(read_distinct(spark, raw_zone, "venta"), spec))
 
 
 def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
@@ -45,26 +46,28 @@ def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) ->
 
 def open_catalog_table(
     warehouse: Warehouse, target_zone: str, raw_zone: str, bucket_rows: int = BUCKET_ROWS
-) -> KeyedTable:
+) -> LoggedTable:
     """The stored catalog, which starts as the cleaned products.
 
-    It is partitioned by a hash of the id into buckets of about ``bucket_rows``, so that a new price
-    rewrites one bucket however large the catalog is. Their number may change between runs.
+    Deliveries are logged, and a compaction rewrites only the hash buckets of about ``bucket_rows``
+    that they touch. The number of buckets may change between runs.
     """
     spark = warehouse.spark
     buckets = Zone(spark, raw_zone).read("producto").count() // bucket_rows + 1
     bucket = F.pmod(F.xxhash64("idproducto"), F.lit(buckets))
     table = _keyed_table(warehouse, target_zone, raw_zone, retail.PRODUCTO, "bucket", bucket)
-    return table.open(lambda: read_cleaned(spark, raw_zone, "producto"))
+    return LoggedTable.open(table, lambda: read_cleaned(spark, raw_zone, "producto"))
 
 
-def run_sales_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
+def run_sales_upsert(table: LoggedTable, landing: Landing) -> list[LoggedChanges | PartitionChange]:
     """Merge the latest delivered record of each sale into the table.
 
     Records without a readable id go to ``_quarantine`` beside the table, as they were delivered.
+    They join those of earlier merges, and each line of a delivered file is there once.
     """
     delivered = reusable(landing.deliveries(retail.VENTA))
-    table.zone.section(QUARANTINE).write(table.name, delivered.where(whole("idventa").isNull()))
+    unreadable = delivered.where(whole("idventa").isNull())
+    _append_new(unreadable, table.zone.section(QUARANTINE).path(table.name))
     return table.merge(standardize(delivered, retail.VENTA))
 
 
@@ -73,7 +76,9 @@ def run_expense_refresh(table: KeyedTable, landing: Landing) -> list[PartitionCh
     return table.merge(standardize(landing.deliveries(retail.GASTO), retail.GASTO))
 
 
-def run_catalog_upsert(table: KeyedTable, landing: Landing) -> list[PartitionChange]:
+def run_catalog_upsert(
+    table: LoggedTable, landing: Landing
+) -> list[LoggedChanges | PartitionChange]:
     """Merge the latest delivered record of each product into the catalog."""
     return table.merge(standardize(landing.deliveries(retail.PRODUCTO), retail.PRODUCTO))
 
@@ -235,6 +240,16 @@ def delivered_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _append_new(records: DataFrame, path: str) -> None:
+    """Append the delivered records that the table at ``path`` does not hold yet."""
+    spark = records.sparkSession
+    records = records.withColumns({name: F.col(name).cast(kind) for name, kind in DELIVERY_TYPES.items()})
+    if files.exists(spark, path):
+        held = spark.read.schema(records.schema).parquet(path)
+        records = records.join(held, list(DELIVERY_ORDER), "left_anti")
+    records.write.parquet(path, mode="append", compression="snappy")
+
+
 def _keyed_table(
     warehouse: Warehouse,
     target_zone: str,

@@ -1,16 +1,19 @@
 """The ingest job, from delivered files to all-text raw tables, and reports on those files."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
 from lakeprep.concurrency import run_each
-from lakeprep.functions.names import quoted
-from lakeprep.operators.reshape import COLUMN_KEY, filled_count, literal_frame, per_column
+from lakeprep.operators.joins import lookup, union_all
+from lakeprep.operators.reshape import COLUMN_KEY, literal_frame
 from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources import files
 from lakeprep.sources.landing import (
@@ -22,7 +25,7 @@ from lakeprep.sources.landing import (
     packed_landing,
     table_rows,
 )
-from lakeprep.sources.scratch import reusable, scratch_folder
+from lakeprep.sources.scratch import scratch_folder
 from lakeprep.sources.zone import PARQUET_SUFFIX, Zone, write_table
 
 log = logging.getLogger(__name__)
@@ -30,22 +33,33 @@ log = logging.getLogger(__name__)
 FILE_REPORT = "_files"
 MALFORMED_RECORDS = "malformed_records"
 
-# Headerless files would make a column of every value in their first line.
-MOST_COLUMNS = 10_000
+
+class UnwrittenTableError(RuntimeError):
+    """An ingest run could not write some of its tables."""
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """What an ingest run wrote: its tables, its report on every file, and any quarantine."""
+    """What an ingest run wrote: its tables, its report on every file, and any quarantine.
+
+    ``failures`` has the error of each table that could not be written.
+    """
 
     tables: dict[str, DataFrame]
     files: DataFrame
     quarantined: DataFrame | None
+    failures: dict[str, Exception]
 
     @property
     def rejected_files(self) -> DataFrame:
         return self.files.where(F.col("status").isin(*REJECTED))
 
+    def require(self, tables: Container[str] | None = None) -> Self:
+        """Raise unless the named tables, or all, were written."""
+        if failed := [name for name in self.failures if tables is None or name in tables]:
+            raise UnwrittenTableError(f"could not write {failed}") from self.failures[failed[0]]
+        return self
+
 
 def run_ingest(
     spark: SparkSession,
@@ -61,11 +75,14 @@ def run_ingest(
     a table is also written when it has no files. Short records are padded with nulls and long ones
     cut, unless a ``quarantine`` folder is given, whose table ``malformed_records`` then takes them.
     Files that cannot be loaded stop nothing: the status of each file is reported in ``_files``
-    under the raw zone. Each write replaces its table as a whole, so a stopped run is simply run
-    again. Other tables of the raw zone are left alone.
+    under the raw zone. Nor does a table that cannot be written stop the others; see
+    :meth:`Ingested.require`. Each write replaces its table as a whole, so a stopped run is simply
+    run again. A table that the last run loaded and this one has no file for is emptied. Other
+    tables of the raw zone are left alone.
     """
     files.require_outside(spark, landing_zone, raw_zone)
-    landing = Landing.open(spark, landing_zone)
+    landing, zone = Landing.open(spark, landing_zone), Zone(spark, raw_zone)
+    _empty_stale_tables(zone, landing)
     report = report_files(landing, files.join(raw_zone, FILE_REPORT))
     layouts = {**delivered_layouts(report), **(layouts or {})}
 
@@ -74,33 +91,35 @@ def run_ingest(
         quarantined = Zone(spark, quarantine).write(MALFORMED_RECORDS, _malformed(records))
         records = records.where("is_well_formed")
 
-    def write(table: str) -> DataFrame:
-        return Zone(spark, raw_zone).write(table, table_rows(records, table, layouts[table]))
+    failures: dict[str, Exception] = {}
+
+    def write(table: str) -> DataFrame | None:
+        try:
+            return zone.write(table, table_rows(records, table, layouts[table]))
+        except (Py4JJavaError, PySparkException) as error:
+            log.error("table %s of %d columns was not written: %s", table, len(layouts[table]), error)
+            failures[table] = error
+            return None
 
-    return Ingested(run_each(spark, write, layouts), report, quarantined)
+    written = run_each(spark, write, layouts)
+    tables = {name: rows for name, rows in written.items() if name not in failures}
+    return Ingested(tables, report, quarantined, failures)
 
 
 def report_files(landing: Landing, path: str) -> DataFrame:
     """Write what is known of each file, and warn if any is rejected."""
     report = write_table(landing.files, path)
     if rejected := report.where(F.col("status").isin(*REJECTED)).count():
-        log.warning("%d files are empty or have no delimiter, as listed in %s", rejected, path)
+        log.warning("%d files are empty or have no delimiter or a hidden name; see %s", rejected, path)
     return report
 
 
 def delivered_layouts(file_report: DataFrame) -> dict[str, list[str]]:
     """The columns of each table's accepted files, in the order in which they usually come."""
     headers = file_report.select("table_name", F.posexplode("column_names").alias("index", "name"))
-    columns = (
-        headers.groupBy("table_name", "name")
-        .agg(F.avg("index").alias("index"))
-        .orderBy("table_name", "index", "name")
-        .take(MOST_COLUMNS + 1)
-    )
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"the files name over {MOST_COLUMNS} columns; do some lack a header?")
+    columns = headers.groupBy("table_name", "name").agg(F.avg("index").alias("place"))
     layouts: dict[str, list[str]] = {}
-    for table, name, _ in columns:
+    for table, _, name in sorted(columns.select("table_name", "place", "name").collect()):
         layouts.setdefault(table, []).append(name)
     return layouts
 
@@ -111,22 +130,26 @@ def packed_path(folder: str) -> str:
 
 def ingest_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the delivered files, and count the rows, values and characters of every column."""
-    tables = run_ingest(spark, packed_path(folder), scratch_folder(spark, "raw")).tables
-    if not tables:
-        counts = "row_count bigint, filled_count bigint, char_count bigint"
-        return literal_frame(spark, [], f"table_name string, column_name string, {counts}")
-
-    def char_count(name: str, _data_type: str) -> str:
-        return f"coalesce(sum(length({quoted(name)})), 0)"
-
-    figures = per_column(tables, filled_count=filled_count, char_count=char_count)
-    return figures.select(*COLUMN_KEY, "row_count", "filled_count", "char_count")
+    tables = run_ingest(spark, packed_path(folder), scratch_folder(spark, "raw")).require().tables
+    # The cells are counted as rows, since a file without a header can bring thousands of columns.
+    cells = [literal_frame(spark, [], "table_name string, pos int, col string")]
+    cells += (
+        rows.select(F.lit(name).alias("table_name"), F.posexplode(F.array("*")))
+        for name, rows in tables.items()
+    )
+    counts = {"row_count": "count(*)", "filled_count": "count(col)", "char_count": "sum(length(col))"}
+    figures = union_all(cells).groupBy("table_name", "pos")
+    figures = figures.agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    columns = ((name, *column) for name, rows in tables.items() for column in enumerate(rows.columns))
+    columns = literal_frame(spark, columns, "table_name string, pos int, column_name string")
+    return lookup(columns, figures, ["table_name", "pos"]).select(*COLUMN_KEY, *counts).fillna(0)
 
 
 def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest strictly, and list the records set aside for having too few or too many fields."""
     raw_zone, quarantine = scratch_folder(spark, "raw"), scratch_folder(spark, "quarantine")
-    return run_ingest(spark, packed_path(folder), raw_zone, quarantine=quarantine).quarantined
+    loaded = run_ingest(spark, packed_path(folder), raw_zone, quarantine=quarantine)
+    return loaded.require().quarantined
 
 
 def discover_landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +211,7 @@ def resent_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     digests = packed.select("file_path", F.sha2("content", 256).alias("digest"))
     accepted = Landing.from_packed(packed).files.where(F.col("status") == ACCEPTED)
     first = F.min(F.struct("modified_at", "file_path"))
-    described = reusable(accepted.join(digests, "file_path"))
+    described = accepted.join(digests, "file_path")
     compared = with_group_aggregates(described, ["table_name", "digest"], original=first)
     return compared.where("file_path != original.file_path").selectExpr(
         "file_path",
@@ -199,6 +222,19 @@ def resent_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _empty_stale_tables(zone: Zone, landing: Landing) -> None:
+    """This precedes the new report, so that a run stopped in between forgets no table."""
+    last_report = files.join(zone.root, FILE_REPORT)
+    if not files.is_complete(zone.spark, last_report):
+        return
+    before, now = (
+        report.where(F.col("status") == ACCEPTED).select("table_name")
+        for report in (zone.spark.read.parquet(last_report), landing.files)
+    )
+    for name in {row.table_name for row in before.subtract(now).collect()} & zone.locate().keys():
+        zone.write(name, zone.spark.createDataFrame([], zone.read(name).schema).limit(0))
+
+
 def _malformed(records: DataFrame) -> DataFrame:
     return records.where("NOT is_well_formed").select(
         "file_path",

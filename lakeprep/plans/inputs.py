@@ -17,6 +17,10 @@ from lakeprep.sources.zone import Zone
 from lakeprep.spec import TableSpec
 
 
+class RepairedInputError(ValueError):
+    """A job that judges values as they were delivered was given the cleaned zone."""
+
+
 def read_distinct(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The distinct rows of a raw table, still as text."""
     return drop_repeats(Zone(spark, folder).read(table))
@@ -55,6 +59,13 @@ def read_typed(
     return computed_once(standardize(raw, spec, precise=True).select(wanted))
 
 
+def read_unrepaired(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    """The typed columns of a raw table's distinct rows; a table that was cleaned is refused."""
+    if _is_cleaned(Zone(spark, folder).read(table), retail.TABLES[table]):
+        raise RepairedInputError(f"{table} in {folder} is already repaired; give the raw zone")
+    return read_typed(spark, folder, table, *columns, distinct=True)
+
+
 def read_dimension(
     spark: SparkSession, folder: str, table: str, key: str, **attributes: str
 ) -> DataFrame:

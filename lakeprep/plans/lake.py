@@ -72,7 +72,7 @@ def run_lake(
     raw_zone, cleaned_zone = files.join(lake_root, "raw"), files.join(lake_root, "cleaned")
     layouts = {name: spec.raw_names for name, spec in retail.TABLES.items()}
 
-    ingested = run_ingest(spark, landing_zone, raw_zone, layouts=layouts)
+    ingested = run_ingest(spark, landing_zone, raw_zone, layouts=layouts).require(retail.TABLES)
     profile = run_profile(spark, raw_zone, files.join(lake_root, "profile"), retail.TABLES)
     run_clean(spark, raw_zone, cleaned_zone, retail.TABLES)
     return LakeRun(ingested, profile, run_publish(spark, cleaned_zone, database))

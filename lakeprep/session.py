@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Threshold:
-    """A size at which a job changes its method, never its result; a session may set another."""
+    """A size from which work is shared out differently, never with another result."""
 
     setting: str
     default: int
@@ -17,9 +17,6 @@ class Threshold:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# Input below this size is worked off in one plan, with no intermediate tables.
-SMALL_INPUT_BYTES = Threshold("spark.lakeprep.smallInputBytes", 16 * 1024 * 1024)
-
 # A group with more rows is split among tasks before it is ranked or summed in order.
 HOT_GROUP_ROWS = Threshold("spark.lakeprep.hotGroupRows", 100_000)
 

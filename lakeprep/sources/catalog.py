@@ -50,8 +50,17 @@ class Warehouse:
             self.sync_partitions(table)
         return self.read(table)
 
+    def declare_view(self, table: str, query: str) -> DataFrame:
+        """Define the table as a query, in place of any earlier definition, and read it."""
+        self.drop(table)
+        self.spark.sql(f"CREATE VIEW {self.identifier(table)} AS {query}")
+        return self.read(table)
+
     def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+        name, catalog = self.identifier(table), self.spark.catalog
+        if catalog.tableExists(name):
+            kind = "VIEW" if catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
 
     def sync_partitions(self, table: str) -> None:
         """Make the catalog list the partition folders that exist; it does not see them itself."""

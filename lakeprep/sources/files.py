@@ -1,14 +1,27 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class OverlapError(ValueError):
     """A job was told to write where its input lies."""
 
 
+class Entry(NamedTuple):
+    """A file or folder, with its path both plain and as a percent-encoded URI."""
+
+    path: str
+    uri: str
+    modified_millis: int
+    size_bytes: int
+    is_folder: bool
+
+
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -34,6 +47,37 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What a folder holds, at any depth, under the names that Spark's readers pass over."""
+    file_system, _ = _resolve(spark, folder)
+
+    def matches(pattern: str):
+        return file_system.globStatus(_resolve(spark, pattern)[1]) or []
+
+    level = literal_pattern(folder)
+    while len(matches(join(level, "*"))):
+        yield from map(_entry, matches(join(level, "[_.]*")))
+        level = join(level, "*")
+
+
+def describe(spark: SparkSession, uri: str) -> Entry:
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return _entry(_resolve(spark, location.toString())[0].getFileStatus(location))
+
+
+def listed_uris(source: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a reader has listed, handed to Spark within the JVM."""
+    spark = source.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def literal_pattern(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with its scheme and host."""
     file_system, location = _resolve(spark, path)
@@ -70,6 +114,12 @@ class OwnFolder:
         self._file_system.delete(self._location, True)
 
 
+def _entry(status) -> Entry:
+    location = status.getPath()
+    facts = status.getModificationTime(), status.getLen(), status.isDirectory()
+    return Entry(location.toString(), location.toUri().toString(), *facts)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -12,6 +12,7 @@ from lakeprep.operators.changes import latest_per_key
 from lakeprep.operators.joins import lookup, matching
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
+from lakeprep.sources.scratch import materialize
 from lakeprep.sources.zone import Zone, write_partitions, write_table
 
 STAGING = "_staging"
@@ -81,7 +82,7 @@ class KeyedTable:
         """
         self._finish_stopped_merges()
         staging = files.OwnFolder(self.zone.spark, self._staging_root, "merge")
-        news = write_table(self._news(changes), files.join(staging.path, "changes"))
+        news = write_table(self.news(changes, self.read()), files.join(staging.path, "changes"))
         outcome = []
         if touched := self._touched_partitions(news):
             replaced = news.select(self.key, F.lit(REMOVED).alias("_action"))
@@ -92,6 +93,15 @@ class KeyedTable:
         staging.remove()
         return outcome
 
+    def news(self, changes: DataFrame, current: DataFrame) -> DataFrame:
+        """Each key's latest change, unless the ``current`` rows already hold it or a later one."""
+        latest = materialize(latest_per_key(self._conform(changes), self.key, self.order))
+        when = F.struct(*self.order)
+        merged = current.where(F.isnotnull(self.order[0])).select(self.key, when.alias("_held"))
+        concerned = merged.join(latest.select(self.key), self.key, "left_semi")
+        compared = latest.join(concerned, self.key, "left")
+        return compared.where(F.isnull("_held") | (when > F.col("_held"))).select(*self.types)
+
     @property
     def _staging_root(self) -> str:
         return self.zone.section(STAGING).path(self.name)
@@ -102,14 +112,6 @@ class KeyedTable:
         casts = (f"CAST({quoted(name)} AS {kind})" for name, kind in self.types.items())
         return rows.selectExpr(*casts)
 
-    def _news(self, changes: DataFrame) -> DataFrame:
-        """Each key's latest change, unless the table already holds it or a later one."""
-        latest = latest_per_key(self._conform(changes), self.key, self.order)
-        when = F.struct(*self.order)
-        merged = self.read().where(F.isnotnull(self.order[0])).select(self.key, when.alias("_held"))
-        compared = lookup(latest, merged, [self.key])
-        return compared.where(F.isnull("_held") | (when > F.col("_held"))).select(*self.types)
-
     def _touched_partitions(self, changes: DataFrame) -> list[int | str | None]:
         """The partitions that lose or gain a row; of the table only the key is read."""
         column = self.partition_by

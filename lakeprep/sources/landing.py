@@ -9,6 +9,7 @@ A file belongs to the table named by its base name up to the first dot. Its firs
 header, and every other non-empty line is a record.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,7 +23,7 @@ from lakeprep.operators.joins import lookup
 from lakeprep.operators.reshape import literal_frame
 from lakeprep.session import LARGE_FILE_BYTES
 from lakeprep.sources import files
-from lakeprep.sources.scratch import is_small, materialize
+from lakeprep.sources.scratch import materialize
 from lakeprep.sources.zone import PARQUET_SUFFIX, Zone
 from lakeprep.spec import TableSpec
 
@@ -35,14 +36,15 @@ DELIVERY_ORDER = tuple(DELIVERY_TYPES)
 
 # Values of a file's status.
 IGNORED, EMPTY, NO_DELIMITER, ACCEPTED = "ignored", "empty", "no_delimiter", "accepted"
-REJECTED = (EMPTY, NO_DELIMITER)
+HIDDEN = "hidden"
+REJECTED = (EMPTY, NO_DELIMITER, HIDDEN)
 
 _FILE_FACTS = ("file_path", "modified_at", "table_name", "delimiter", "column_names")
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Delivered files and their records, as tables or as streams.
+    """Delivered files and their records.
 
     Attributes:
         files: One row per file: ``file_path``, ``modified_at``, ``table_name``, ``size_bytes`` and
@@ -63,51 +65,102 @@ class Landing:
 
     @classmethod
     def from_packed(cls, packed: DataFrame, *, by_table: bool = False) -> Self:
-        """Unpack a table or stream that holds one file per row.
+        """Unpack a table that holds one file per row.
 
-        Pass ``by_table`` before reading the tables one by one. Large input is then first stored
+        Pass ``by_table`` before reading the tables one by one. The files are then first stored
         sorted by table, so that each read skips the others' pages.
         """
-        content = F.col("content")
-        facts = {"table_name": _table_name(), "size_bytes": F.octet_length(content).cast("bigint")}
-        named = packed.withColumns(facts)
-        if by_table and not is_small(named):
+        size = F.octet_length("content").cast("bigint")
+        named = packed.withColumns({"table_name": _table_name(), "size_bytes": size})
+        if by_table:
             named = materialize(named.sortWithinPartitions("table_name"))
-        described = _describe(
-            named,
-            first_line=F.substring_index(content, "\n", 1),
-            is_empty=content.isin("", delimited.BYTE_ORDER_MARK),
-        )
-        lines = _unpack_lines(described.where(F.col("status") == ACCEPTED))
-        return cls(described.select(*_FILE_FACTS, "size_bytes", "status"), _record_lines(lines))
+        described = _describe_contents(named)
+        is_large = F.col("size_bytes") > LARGE_FILE_BYTES.of(packed.sparkSession)
+        shared_out = _unpack_lines(described.where(is_large)).repartition("file_path", "index")
+        return cls._of(described, _unpack_lines(described.where(~is_large)).union(shared_out))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Read the files at any depth of a folder; large ones are split among many tasks.
+        """Read the files at any depth of a folder, also under folders named ``_*`` or ``.*``.
 
-        As everywhere in Spark, names that start with an underscore or a dot are hidden.
+        Spark cannot open a file whose own name starts like that, so it is rejected as ``hidden``.
         """
         root = files.qualified(spark, folder)
-        text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        lines = _store_lines(text, root)
+        hidden = list(files.hidden_entries(spark, root))
+        paths = [root, *(entry.path for entry in hidden if entry.is_folder)]
+        source = _whole_files(spark, paths)
+        unread = [entry for entry in hidden if not entry.is_folder] + _empty_files(source)
+        return cls._read(source, root, paths)._beside(cls._unread(spark, root, unread))
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, paths: Sequence[str]) -> Self:
+        """Read some files of a folder, of which those of zero bytes are passed over."""
+        return cls._read(_whole_files(spark, paths), files.qualified(spark, folder), paths)
+
+    @classmethod
+    def from_empty_files(cls, spark: SparkSession, folder: str) -> Self:
+        """The folder's files of zero bytes, which show in its listing but in no scan."""
+        root = files.qualified(spark, folder)
+        return cls._unread(spark, root, _empty_files(_whole_files(spark, [root])))
+
+    @classmethod
+    def _read(cls, source: DataFrame, root: str, paths: Sequence[str]) -> Self:
+        """An ordinary file is read whole, so its header and its lines meet without a join."""
+        listing = source.select(
+            _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.col("length").alias("size_bytes"),
+            F.col("content").cast("string"),
+        ).withColumn("table_name", _table_name())
+        limit = LARGE_FILE_BYTES.of(source.sparkSession)
+        delivered, ignored = listing.where(_is_csv("file_path")), listing.where(~_is_csv("file_path"))
+        ordinary = _describe_contents(delivered.where(F.col("size_bytes") <= limit))
+        ignored = _describe_contents(ignored.withColumn("content", F.lit("")))
+        landing = cls._of(ordinary.unionByName(ignored), _unpack_lines(ordinary))
+
+        large = delivered.where(F.col("size_bytes") > limit).drop("content")
+        if large.isEmpty():
+            return landing
+        patterns = list(map(files.literal_pattern, paths))
+        text = source.sparkSession.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+        lines = _store_lines(text.where(F.col("_metadata.file_size") > limit), root)
+        return landing._beside(cls._in_blocks(large, lines))
+
+    @classmethod
+    def _in_blocks(cls, listing: DataFrame, lines: DataFrame) -> Self:
+        """Oversized files, which many tasks have read; an index of their blocks numbers the lines."""
         blocks = _index_blocks(lines)
         heads = blocks.where("lines_before = 0").select("file_path", "first_line")
-        listing = _list_files(text, root).withColumn("table_name", _table_name())
-        mark_only = F.col("size_bytes") == len(delimited.BYTE_ORDER_MARK.encode())
-        described = _describe(
-            listing.join(heads, "file_path", "left"),
-            first_line=F.col("first_line"),
-            is_empty=F.col("first_line").isNull() | (mark_only & (F.col("first_line") == "")),
-        )
+        described = _describe(listing.join(heads, "file_path"), F.col("first_line"), F.lit(False))
         described = materialize(described.select(*_FILE_FACTS, "size_bytes", "status"))
-
         accepted = described.where(F.col("status") == ACCEPTED).drop("table_name")
-        numbered = (
-            lookup(lines, blocks.join(accepted, "file_path"), ["file_path", "block"])
-            .dropna(subset="delimiter")
-            .withColumn("index", F.expr("lines_before + ordinal - first_ordinal"))
+        index = materialize(blocks.drop("first_line").join(accepted, "file_path"))
+        numbered = lookup(lines, index, ["file_path", "block"]).dropna(subset="delimiter")
+        position = F.expr("lines_before + ordinal - first_ordinal")
+        return cls._of(described, numbered.withColumn("index", position))
+
+    @classmethod
+    def _unread(cls, spark: SparkSession, root: str, entries: Iterable[files.Entry]) -> Self:
+        facts = ((entry.uri, entry.modified_millis, entry.size_bytes) for entry in entries)
+        listing = literal_frame(spark, facts, "uri string, millis bigint, size_bytes bigint").select(
+            _relative_path(F.col("uri"), root).alias("file_path"),
+            F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
+            "size_bytes",
+            F.lit("").alias("content"),
         )
-        return cls(described, _record_lines(numbered))
+        described = _describe_contents(listing.withColumn("table_name", _table_name()))
+        status = F.expr(f"if(status = '{EMPTY}' AND size_bytes > 0, '{HIDDEN}', status)")
+        # Spark evaluates local rows while planning, which is not safe from the threads that read
+        # the lines side by side. So the lines do not derive from these rows.
+        nothing = spark.createDataFrame([], described.schema).limit(0)
+        return cls._of(described.withColumn("status", status), _unpack_lines(nothing))
+
+    @classmethod
+    def _of(cls, described: DataFrame, lines: DataFrame) -> Self:
+        return cls(described.select(*_FILE_FACTS, "size_bytes", "status"), _record_lines(lines))
+
+    def _beside(self, other: Self) -> Self:
+        return type(self)(self.files.union(other.files), self.lines.union(other.lines))
 
     def records(self) -> DataFrame:
         """The lines with their ``fields``, and whether these are as many as the header's."""
@@ -136,16 +189,6 @@ def is_packed(path: str) -> bool:
     return str(path).rstrip("/").endswith(PARQUET_SUFFIX)
 
 
-def pack(binary_files: DataFrame, folder: str) -> DataFrame:
-    """What Spark's ``binaryFile`` source read from a folder, as the rows of a packed table."""
-    root = files.qualified(binary_files.sparkSession, folder)
-    return binary_files.select(
-        _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-
-
 def expected_layouts(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
     """Each ``table_name`` with the raw columns that are ``expected`` of it."""
     layouts = ((spec.name, spec.raw_names) for spec in specs)
@@ -186,18 +229,15 @@ def _describe(listing: DataFrame, first_line: Column, is_empty: Column) -> DataF
     )
 
 
-def _unpack_lines(packed: DataFrame) -> DataFrame:
-    """The lines of packed files; only those of a table's oversized files are shuffled."""
+def _describe_contents(packed: DataFrame) -> DataFrame:
+    content = F.col("content")
+    is_empty = content.isin("", delimited.BYTE_ORDER_MARK)
+    return _describe(packed, F.substring_index(content, "\n", 1), is_empty)
 
-    def lines_of(some: DataFrame) -> DataFrame:
-        lines = F.posexplode(F.split("content", "\n")).alias("index", "text")
-        return some.select(*_FILE_FACTS, lines)
 
-    if packed.isStreaming or is_small(packed):
-        return lines_of(packed)
-    is_large = F.col("size_bytes") > LARGE_FILE_BYTES.of(packed.sparkSession)
-    shared_out = lines_of(packed.where(is_large)).repartition("file_path", "index")
-    return lines_of(packed.where(~is_large)).union(shared_out)
+def _unpack_lines(described: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split("content", "\n")).alias("index", "text")
+    return described.where(F.col("status") == ACCEPTED).select(*_FILE_FACTS, lines)
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:
@@ -230,22 +270,24 @@ def _index_blocks(lines: DataFrame) -> DataFrame:
     return materialize(blocks.withColumn("lines_before", lines_so_far - F.col("line_count")))
 
 
-def _list_files(text: DataFrame, root: str) -> DataFrame:
-    """Path, time and size of every file; empty ones show in the file listing but in no scan."""
-    spark = text.sparkSession
-    everything = literal_frame(spark, ([uri] for uri in text.inputFiles()), "uri string")
-    non_empty = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        _relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
+def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    patterns = list(map(files.literal_pattern, paths))
+    return spark.read.load(patterns, format="binaryFile", recursiveFileLookup=True)
+
+
+def _empty_files(source: DataFrame) -> list[files.Entry]:
+    scanned = source.select(F.col("_metadata.file_path").alias("uri"))
+    listed, scanned = (
+        uris.withColumn("path", _relative_path(F.col("uri"), ""))
+        for uris in (files.listed_uris(source), scanned)
     )
-    paths = everything.select(_relative_path(F.col("uri"), root).alias("file_path"))
-    return paths.join(non_empty, "file_path", "left").fillna({"size_bytes": 0})
+    missing = listed.join(scanned, "path", "left_anti").toLocalIterator()
+    return [files.describe(source.sparkSession, row.uri) for row in missing]
 
 
 def _relative_path(uri: Column, root: str) -> Column:
     """A percent-encoded file URI as a plain path under ``root``."""
     scheme_and_host = "^[^/]*(//[^/]*)?"
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    root_path = F.regexp_replace(F.lit(root.rstrip("/")), scheme_and_host, "")
-    return F.substr(F.regexp_replace(decoded, scheme_and_host, ""), F.length(root_path) + 2)
+    root_path = re.sub(scheme_and_host, "", root.rstrip("/"))
+    return F.substr(F.regexp_replace(decoded, scheme_and_host, ""), len(root_path) + 2)

@@ -4,10 +4,10 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeprep.session import SMALL_INPUT_BYTES
 from lakeprep.sources import files
 from lakeprep.sources.zone import write_table
 
@@ -17,6 +17,8 @@ _RUN_FOLDER_SETTING = "spark.lakeprep.runFolder"
 
 type Store = Callable[[DataFrame], DataFrame]
 
+_stored: WeakSet[DataFrame] = WeakSet()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing else uses."""
@@ -45,7 +47,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows and read them back, which cuts their lineage and measures their size."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "step"))
+    return _store_in(_run_folder(rows.sparkSession), rows)
 
 
 @contextmanager
@@ -53,37 +55,24 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like :func:`materialize`, whose tables are removed when the block ends."""
     folder = files.OwnFolder(spark, _run_folder(spark), "work")
     try:
-        yield lambda rows: write_table(rows, files.join(folder.path, files.unique_name("step")))
+        yield lambda rows: _store_in(folder.path, rows)
     finally:
         folder.remove()
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Write rows that are read several times, unless reading them anew is as cheap.
+    """Write rows that are read several times, unless they just have been.
 
     This also serves a summary that is joined back to its rows. Its size is then known before the
     join is planned, so the rows are not shuffled for a summary that turns out small.
     """
-    return rows if is_stored(rows) or is_small(rows) else materialize(rows)
-
-
-def is_stored(rows: DataFrame) -> bool:
-    """Whether the rows are a table as it is, with nothing computed on top."""
-    return _plan(rows).children().isEmpty()
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the tables that the rows come from are together little work for one task.
-
-    A table of unknown size counts as large.
-    """
-    tables = _plan(rows).collectLeaves()
-    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return size < SMALL_INPUT_BYTES.of(rows.sparkSession)
+    return rows if rows in _stored else materialize(rows)
 
 
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().analyzed()
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    table = write_table(rows, files.join(folder, files.unique_name("step")))
+    _stored.add(table)
+    return table
 
 
 def _run_folder(spark: SparkSession) -> str:

@@ -28,16 +28,12 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     Rows are rebalanced before a partitioned write, so a small partition gets one file and a hot
     one is shared among many tasks. Earlier partitions that get no rows vanish.
     """
-    balanced = rows.hint("rebalance", F.col(partition_by)) if partition_by else rows
-    _overwrite(balanced, path, partition_by, "static")
+    _overwrite(rows, path, partition_by, "static")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions that get rows.
-
-    Nothing is shuffled, so the rows should come mostly grouped, as when read from those partitions.
-    """
+    """Replace only the partitions that get rows."""
     _overwrite(rows, path, partition_by, "dynamic")
 
 
@@ -101,7 +97,8 @@ class Zone:
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: str | None, partition_mode: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", partition_mode)
+    balanced = rows.hint("rebalance", F.col(partition_by)) if partition_by else rows
+    writer = balanced.write.option("partitionOverwriteMode", partition_mode)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
 
 

@@ -1,4 +1,4 @@
-"""Jobs over a stream of delivered files, one row of path, time and content per file.
+"""Jobs over a stream of delivered files.
 
 Files may arrive in any order and any batching; no result depends on either.
 """
@@ -12,15 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeprep import retail
 from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
-from lakeprep.operators.joins import union_all
-from lakeprep.operators.outliers import beyond_fences, fences
+from lakeprep.operators.joins import lookup, union_all
+from lakeprep.operators.outliers import fences, is_outside
 from lakeprep.operators.reshape import literal_frame
 from lakeprep.plans.deliveries import open_catalog_table, run_catalog_upsert
 from lakeprep.plans.ingest import FILE_REPORT, delivered_layouts, report_files
 from lakeprep.plans.outliers import checked_values
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
-from lakeprep.sources.keyed_table import KeyedTable
 from lakeprep.sources.landing import (
     IGNORED,
     PACKED_SCHEMA,
@@ -29,15 +28,16 @@ from lakeprep.sources.landing import (
     Landing,
     table_rows,
 )
+from lakeprep.sources.logged_table import LoggedTable
 from lakeprep.sources.zone import BATCH_MARK, FILE_MARK, Zone, write_table
-from lakeprep.streaming.runner import Destination, replay
+from lakeprep.streaming.runner import EMPTY_FILES_BATCH, Arrivals, Destination, replay
 
 ALERTS_TABLE = "outlier_alerts"
 QUALITY_TABLE = "delivery_quality"
 QUALITY_WINDOW_DAYS = 7
 
 
-def start_ingest(delivered: DataFrame, destination: Destination) -> StreamingQuery:
+def start_ingest(delivered: Arrivals, destination: Destination) -> StreamingQuery:
     """Append each file's records, marked with ``_source_file``, to its table in a raw zone.
 
     Every batch has its own partition of a table and of the file report, and overwrites it if it
@@ -45,8 +45,8 @@ def start_ingest(delivered: DataFrame, destination: Destination) -> StreamingQue
     """
     zone = destination.zone
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        landing, partition = Landing.from_packed(batch, by_table=True), f"{BATCH_MARK}={batch_id}"
+    def load(landing: Landing, batch_id: int) -> None:
+        partition = f"{BATCH_MARK}={batch_id}"
         report = report_files(landing, files.join(zone.root, FILE_REPORT, partition))
         layouts, records = delivered_layouts(report), landing.records()
 
@@ -54,75 +54,80 @@ def start_ingest(delivered: DataFrame, destination: Destination) -> StreamingQue
             rows = table_rows(records, table, layouts[table], f"file_path AS {FILE_MARK}")
             write_table(rows, files.join(zone.path(table), partition))
 
-        run_each(batch.sparkSession, write, layouts)
+        run_each(report.sparkSession, write, layouts)
 
-    return destination.for_each_batch(delivered, load)
+    return delivered.feed(destination, load, by_table=True)
 
 
 def start_outlier_alerts(
-    delivered: DataFrame, raw_sales: DataFrame, destination: Destination
+    delivered: Arrivals, raw_sales: DataFrame, destination: Destination
 ) -> StreamingQuery:
     """Append an alert for each delivered price or quantity outside the stored sales' fences.
 
     The fences are worked out at the first start and kept with the checkpoint, so neither
-    deliveries nor restarts move them.
+    deliveries nor restarts move them. Every batch has its own partition of the alerts.
     """
-    spark, keys = delivered.sparkSession, ["column_name", "segment"]
+    spark, keys = destination.zone.spark, ["column_name", "segment"]
     stored_fences = files.join(destination.checkpoint, "fences")
     if not files.is_complete(spark, stored_fences):
         history = checked_values(raw_sales, retail.SALES_CHECK)
         write_table(fences(history, keys, "value"), stored_fences)
 
-    sales = Landing.from_packed(delivered).deliveries(retail.VENTA)
-    values = checked_values(sales, retail.SALES_CHECK, "file_path", "line_no")
-    values = values.select("file_path", "line_no", *keys, "value")
-    alerts = beyond_fences(values, spark.read.parquet(stored_fences), keys, "value")
-    return destination.append(ALERTS_TABLE, alerts)
+    def alert(landing: Landing, batch_id: int) -> None:
+        sales, origin = landing.deliveries(retail.VENTA), ["file_path", "line_no"]
+        values = checked_values(sales, retail.SALES_CHECK, *origin).select(*origin, *keys, "value")
+        bounds = values.sparkSession.read.parquet(stored_fences)
+        alerts = lookup(values, bounds.drop("n", "q1", "q3"), keys).where(is_outside())
+        # A file in a folder may have more lines than a packed one can.
+        line_no = F.col("line_no").cast("bigint" if delivered.folder else "int")
+        path = files.join(destination.zone.path(ALERTS_TABLE), f"{BATCH_MARK}={batch_id}")
+        write_table(alerts.withColumn("line_no", line_no), path)
 
+    return delivered.feed(destination, alert)
 
-def start_quality_monitor(delivered: DataFrame, destination: Destination) -> StreamingQuery:
+
+def start_quality_monitor(delivered: Arrivals, destination: Destination) -> StreamingQuery:
     """Keep a table of the deliveries' quality per table, over a week that slides by the day.
 
-    The state holds daily counts, and the overlapping weeks are summed from those, so a record is
-    counted once and not seven times.
+    Daily counts are kept with the checkpoint, and the overlapping weeks are summed from those, so
+    a record is counted once and not seven times. A batch adds its counts to those of the batch
+    before, whose folder it leaves alone, so running it again counts nothing twice.
     """
-    landing, keys = Landing.from_packed(delivered), ["table_name", "date(modified_at) AS day"]
-    per_file = landing.files.where(F.col("status") != IGNORED).selectExpr(
-        *keys, "1 AS file_count", f"int(status IN {REJECTED}) AS rejected_count"
-    )
-    per_record = landing.records().selectExpr(
-        *keys,
-        "1 AS record_count",
-        "int(NOT is_well_formed) AS malformed_count",
-        "size(column_names) AS cells",
-        "size(array_remove(slice(fields, 1, size(column_names)), '')) AS filled",
-    )
+    spark = destination.zone.spark
     counts = ["file_count", "rejected_count", "record_count", "malformed_count"]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*counts, "cells", "filled")]
-    events = per_file.unionByName(per_record, allowMissingColumns=True)
 
-    def weeks(days: DataFrame) -> DataFrame:
+    def state(name: int | str) -> str:
+        return files.join(destination.checkpoint, f"daily_counts_{name}")
+
+    def with_state(rows: DataFrame, name: int | str) -> DataFrame:
+        is_kept = files.is_complete(spark, state(name))
+        return rows.unionByName(spark.read.parquet(state(name))) if is_kept else rows
+
+    def count(landing: Landing, batch_id: int) -> None:
+        events = _quality_events(landing)
+        if batch_id == EMPTY_FILES_BATCH:
+            write_table(events.groupBy("table_name", "day").agg(*sums), state("empty"))
+            return
+        so_far = with_state(events, (batch_id - 1) % 2).groupBy("table_name", "day").agg(*sums)
+        days = with_state(write_table(so_far, state(batch_id % 2)), "empty")
         starts = F.explode(F.sequence(F.date_sub("day", QUALITY_WINDOW_DAYS - 1), "day"))
-        totals = days.withColumn("window_start", starts).groupBy("table_name", "window_start")
+        weeks = days.withColumn("window_start", starts).groupBy("table_name", "window_start")
         null_pct = "try_divide(100 * (cells - filled), cells) AS null_pct"
-        return totals.agg(*sums).selectExpr("table_name", "window_start", *counts, null_pct)
+        quality = weeks.agg(*sums).selectExpr("table_name", "window_start", *counts, null_pct)
+        destination.zone.write(QUALITY_TABLE, quality)
 
-    daily_counts = events.groupBy("table_name", "day").agg(*sums)
-    return destination.keep_current(QUALITY_TABLE, daily_counts, weeks)
+    return delivered.feed(destination, count)
 
 
 def start_catalog_upsert(
-    delivered: DataFrame, catalog: KeyedTable, destination: Destination
+    delivered: Arrivals, catalog: LoggedTable, destination: Destination
 ) -> StreamingQuery:
     """Merge each batch's product records into the catalog.
 
     An older record never displaces a newer one, so a batch applied twice changes nothing.
     """
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        run_catalog_upsert(catalog, Landing.from_packed(batch))
-
-    return destination.for_each_batch(delivered, merge)
+    return delivered.feed(destination, lambda landing, _: run_catalog_upsert(catalog, landing))
 
 
 def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +141,7 @@ def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered files past the stored sales' fences, and return all alerts."""
     destination, history = Destination.scratch(spark), Zone(spark, folder).read("venta")
     start_outlier_alerts(_replayed_files(spark, folder), history, destination).awaitTermination()
-    return destination.zone.read(ALERTS_TABLE)
+    return destination.zone.read(ALERTS_TABLE).drop(BATCH_MARK)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,5 +175,21 @@ def records_per_file(raw_zone: Zone) -> DataFrame:
     )
 
 
-def _replayed_files(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(spark, folder, PACKED_TABLE, PACKED_SCHEMA)
+def _quality_events(landing: Landing) -> DataFrame:
+    """A row of counts for each file and each record, under its ``table_name`` and ``day``."""
+    keys = ["table_name", "date(modified_at) AS day"]
+    per_file = landing.files.where(F.col("status") != IGNORED).selectExpr(
+        *keys, "1 AS file_count", f"int(status IN {REJECTED}) AS rejected_count"
+    )
+    per_record = landing.records().selectExpr(
+        *keys,
+        "1 AS record_count",
+        "int(NOT is_well_formed) AS malformed_count",
+        "size(column_names) AS cells",
+        "size(array_remove(slice(fields, 1, size(column_names)), '')) AS filled",
+    )
+    return per_file.unionByName(per_record, allowMissingColumns=True)
+
+
+def _replayed_files(spark: SparkSession, folder: str) -> Arrivals:
+    return Arrivals(replay(spark, folder, PACKED_TABLE, PACKED_SCHEMA))

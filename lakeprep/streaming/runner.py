@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lakeprep.sources import files
-from lakeprep.sources.landing import PACKED_SCHEMA, is_packed, pack
-from lakeprep.sources.scratch import scratch_folder
+from lakeprep.sources.landing import PACKED_SCHEMA, Landing, is_packed
+from lakeprep.sources.scratch import scratch_folder, temporary_scratch
 from lakeprep.sources.zone import Zone
 
 REPLAY_BATCHES = 3
@@ -19,6 +19,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Spark would pass over a file that is dated a week before the newest, as a late copy may be.
 ANY_FILE_AGE = "36500d"
 
+# The number under which a folder's files of zero bytes are handed to a job, with every batch.
+EMPTY_FILES_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -42,19 +45,14 @@ class Destination:
         writer = rows.writeStream.format("parquet")
         return self._start(writer.options(path=self.zone.path(table), compression="snappy"))
 
-    def keep_current(
-        self,
-        table: str,
-        totals: DataFrame,
-        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> StreamingQuery:
-        """Replace the table after each batch with ``present`` of the running totals.
+    def keep_current(self, table: str, totals: DataFrame) -> StreamingQuery:
+        """Replace the table after each batch with the running totals.
 
         The totals live in the checkpoint, so a write that was stopped is simply made again.
         """
 
         def store(current: DataFrame, _batch_id: int) -> None:
-            self.zone.write(table, present(current))
+            self.zone.write(table, current)
 
         return self._start(totals.writeStream.outputMode("complete").foreachBatch(store))
 
@@ -69,21 +67,54 @@ class Destination:
         return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """Delivered files as they land: a stream of packed files, or of the paths in a ``folder``."""
+
+    stream: DataFrame
+    folder: str | None = None
+
+    def feed(
+        self,
+        destination: Destination,
+        action: Callable[[Landing, int], None],
+        *,
+        by_table: bool = False,
+    ) -> StreamingQuery:
+        """Hand ``action`` each batch and its number, read as a batch job would read those files.
+
+        So a file of any size is shared among tasks. Spark gives no row for a file of zero bytes,
+        so all those of a folder come from its listing, again and again as ``EMPTY_FILES_BATCH``.
+        """
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            with temporary_scratch(spark):
+                if self.folder is None:
+                    action(Landing.from_packed(batch, by_table=by_table), batch_id)
+                    return
+                paths = [row.path for row in batch.collect()]
+                action(Landing.from_empty_files(spark, self.folder), EMPTY_FILES_BATCH)
+                action(Landing.from_files(spark, self.folder, paths), batch_id)
+
+        return destination.for_each_batch(self.stream, run)
+
+
 def watch(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that are in a folder or come to lie there, as a stream."""
     return _file_reader(spark, schema, files_per_batch).parquet(folder)
 
 
-def watch_landing(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The files of a landing folder or packed table as they arrive, one row per file.
+def watch_landing(spark: SparkSession, path: str, files_per_batch: int) -> Arrivals:
+    """The files of a landing folder or packed table as they arrive.
 
-    Each file is read whole, so a backlog of very large ones is for the batch job. Spark gives no
-    row for a file of zero bytes in a folder.
+    In a folder, Spark does not watch what lies under a name that starts with ``_`` or ``.``.
     """
     if is_packed(path):
-        return watch(spark, path, PACKED_SCHEMA, files_per_batch)
+        return Arrivals(watch(spark, path, PACKED_SCHEMA, files_per_batch))
     reader = _file_reader(spark, BINARY_FILE_SCHEMA, files_per_batch)
-    return pack(reader.load(path, format="binaryFile", recursiveFileLookup=True), path)
+    listing = reader.load(path, format="binaryFile", recursiveFileLookup=True)
+    return Arrivals(listing.select("path"), path)
 
 
 def replay(spark: SparkSession, zone: str, table: str, schema: str) -> DataFrame:
@@ -94,12 +125,12 @@ def replay(spark: SparkSession, zone: str, table: str, schema: str) -> DataFrame
     """
     path = Zone(spark, zone).locate([table])[table]
     stored = spark.read.schema(schema).parquet(path)
-    if len(stored.inputFiles()) < REPLAY_BATCHES:
+    if files.listed_uris(stored).count() < REPLAY_BATCHES:
         rows_per_file = math.ceil(stored.count() / REPLAY_BATCHES)
         path = scratch_folder(spark, "replay")
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
-    return watch(spark, path, schema, math.ceil(len(stored.inputFiles()) / REPLAY_BATCHES))
+    return watch(spark, path, schema, math.ceil(files.listed_uris(stored).count() / REPLAY_BATCHES))
 
 
 def _file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:

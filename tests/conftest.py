@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from lakeprep import retail
 from lakeprep.plans.clean import run_clean
-from lakeprep.session import HOT_GROUP_ROWS, LARGE_FILE_BYTES, SMALL_INPUT_BYTES, build_session
+from lakeprep.session import HOT_GROUP_ROWS, LARGE_FILE_BYTES, build_session
 from lakeprep.sources import files
 from tests.odd_zone import write_odd_zone
 from tests.support import sample_zone, write_zone
@@ -38,12 +38,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session that treats every input as large and every group of over 20 rows as hot.
+    """A session that treats files of over 1000 bytes as large and groups of over 20 rows as hot.
 
     It broadcasts nothing, and refuses any join that would pair all rows.
     """
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES.setting, 0)
     session.conf.set(HOT_GROUP_ROWS.setting, 20)
     session.conf.set(LARGE_FILE_BYTES.setting, 1000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -54,7 +53,7 @@ def spark_at_scale(spark) -> SparkSession:
 
 @pytest.fixture(params=["spark", "spark_at_scale"])
 def either_spark(request) -> SparkSession:
-    """Runs a test with the plans for small input and again with those for large input."""
+    """Runs a test with the usual limits, and again with work shared out as on large input."""
     return request.getfixturevalue(request.param)
 
 

@@ -2,9 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from lakeprep import retail
+from lakeprep.sources import scratch
+from lakeprep.sources.zone import write_table
 
 TABLE_NAMES = (*retail.TABLES, "landing_files")
 PACKED_SCHEMA = pa.schema(
@@ -20,6 +23,8 @@ PACKED_SCHEMA = pa.schema(
 
 
 def sample_zone(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample zone {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -110,6 +115,19 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def executed_plans(run: Callable[[], DataFrame]) -> list[str]:
+    """The :func:`final_plan` of each intermediate table that ``run`` stores, and of its result."""
+    plans = []
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(final_plan(rows))
+        return write_table(rows, path)
+
+    with patch.object(scratch, "write_table", recording):
+        result = run()
+    return [*plans, final_plan(result)]
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns), strict=True)
 

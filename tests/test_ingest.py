@@ -3,20 +3,35 @@
 import pytest
 
 from lakeprep import retail
-from lakeprep.plans.ingest import packed_path, run_ingest
+from lakeprep.plans.ingest import (
+    UnwrittenTableError,
+    ingest_csv_to_parquet,
+    packed_path,
+    run_ingest,
+)
+from lakeprep.session import LARGE_FILE_BYTES
 from lakeprep.sources.files import OverlapError
 from lakeprep.sources.landing import Landing
 from lakeprep.sources.zone import Zone
-from tests.support import data_files, delivered, in_order, rows_of, stored_rows, write_files
+from tests.support import (
+    data_files,
+    delivered,
+    executed_plans,
+    in_order,
+    rows_of,
+    stored_rows,
+    write_files,
+    write_zone,
+)
 
 
 def landing_folder(tmp_path, contents):
     return write_files(tmp_path / "landing zone", (delivered(*file) for file in contents.items()))
 
 
-def test_a_folder_gives_the_same_tables_as_its_packed_form(spark, odd_zone, tmp_path):
+def test_a_folder_gives_the_same_tables_as_its_packed_form(spark, either_spark, odd_zone, tmp_path):
     folder = write_files(tmp_path / "landing zone", stored_rows(odd_zone, "landing_files"))
-    loose = run_ingest(spark, folder, str(tmp_path / "loose"))
+    loose = run_ingest(either_spark, folder, str(tmp_path / "loose")).require()
     packed = run_ingest(spark, packed_path(odd_zone), str(tmp_path / "packed"))
 
     assert loose.tables.keys() == packed.tables.keys() == {*retail.TABLES, "stock"}
@@ -49,6 +64,7 @@ def test_files_combine_by_column_name_and_bad_ones_stop_nothing(spark, tmp_path,
 def test_a_large_file_is_split_and_keeps_its_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    session.conf.set(LARGE_FILE_BYTES.setting, 2000)
     lines = ["Codigo;Descripcion", *(f"{n};canal" if n % 7 else "" for n in range(2, 3000))]
     folder = landing_folder(tmp_path, {"CanalDeVenta.csv": "\r\n".join(lines)})
 
@@ -64,6 +80,43 @@ def test_a_rerun_replaces_earlier_output(spark, tmp_path):
     assert (items.columns, rows_of(items)) == (["id", "y"], [("3", "c")])
 
 
+def test_a_rerun_empties_a_table_that_lost_its_files(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path / "raw"))
+    zone.write("unrelated", spark.range(3))
+    for content in ("id,x\n1,a\n", "id\tx\n1\ta\n"):
+        run_ingest(spark, landing_folder(tmp_path, {"Item.csv": content}), zone.root)
+    assert (zone.read("item").count(), zone.read("unrelated").count()) == (0, 3)
+
+
+def test_hidden_folders_are_loaded_and_hidden_files_reported(spark, tmp_path):
+    names = ["Item.csv", "_late/Item.csv", "a/.in [1]/_b/Item.csv", "_late/.Item.csv"]
+    contents = {name: f"id,x\n{number},a\n" for number, name in enumerate(names)}
+    loaded = run_ingest(spark, landing_folder(tmp_path, contents), str(tmp_path / "raw"))
+    assert rows_of(loaded.tables["item"].select("id")) == [("0",), ("1",), ("2",)]
+    assert rows_of(loaded.rejected_files.select("file_path", "status")) == [(names[3], "hidden")]
+
+
+def test_ordinary_files_are_parsed_without_a_copy_or_a_shuffle(spark, tmp_path):
+    folder = landing_folder(tmp_path, {"Venta.csv": "idventa,precio\n1,2\n", "Item.csv": "a,b"})
+    [plan] = executed_plans(lambda: Landing.open(spark, folder).deliveries(retail.VENTA))
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_file_that_is_all_header_stops_nothing(spark, tmp_path):
+    one_line = "\r".join(f"{number},x" for number in range(11_000))
+    files = [delivered("Odd.csv", one_line), delivered("Venta.csv", "idventa,precio\n1,25\n")]
+    counts = ingest_csv_to_parquet(spark, write_zone(tmp_path, landing_files=files)).collect()
+    assert len(counts) == 11_003 and ("venta", "precio", 1, 1, 2) in counts
+
+
+def test_a_table_that_cannot_be_written_stops_no_other(spark, tmp_path):
+    contents = {f"{'é' * 100}.csv": "a,b\n1,2\n", "Item.csv": "a,b\n1,2\n"}
+    loaded = run_ingest(spark, landing_folder(tmp_path, contents), str(tmp_path / "raw"))
+    assert list(loaded.require(["item"]).tables) == ["item"]
+    with pytest.raises(UnwrittenTableError, match="é" * 100):
+        loaded.require()
+
+
 def test_every_record_is_loaded_or_quarantined(spark, tmp_path):
     folder = landing_folder(tmp_path, {"Item.csv": 'id,x\n1,"a,b"\n2\n\n3,c,\n4,\n'})
     loaded = run_ingest(spark, folder, str(tmp_path / "raw"), quarantine=str(tmp_path / "aside"))

@@ -8,6 +8,7 @@ from lakeprep.sources import keyed_table
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
 from lakeprep.sources.landing import packed_landing
+from lakeprep.sources.logged_table import LoggedChanges, LoggedTable
 from lakeprep.sources.zone import Zone, write_partitions, write_table
 from tests.support import data_files, delivered, in_order, rows_of, write_zone
 
@@ -18,13 +19,21 @@ STORED = [(1, 10), (1, 10), (2, 20), (3, 30), (None, 30), (4, None)]
 @pytest.fixture
 def open_table(spark, tmp_path, database):
     def run():
-        warehouse, zone = Warehouse.create(spark, database), Zone(spark, str(tmp_path))
-        table = KeyedTable(warehouse, zone, "items", TYPES, "id", ["time"], "kind")
+        table = layout(spark, tmp_path, database)
         return table.open(lambda: literal_frame(spark, STORED, "id int, kind int"))
 
     return run
 
 
+def layout(spark, folder, database):
+    warehouse, zone = Warehouse.create(spark, database), Zone(spark, str(folder))
+    return KeyedTable(warehouse, zone, "items", TYPES, "id", ["time"], "kind")
+
+
+def hundred_items(spark):
+    return spark.range(100).selectExpr("id", "id % 5 AS kind")
+
+
 def merge(table, *changes):
     return table.merge(literal_frame(table.zone.spark, changes, "id int, kind int, time int"))
 
@@ -78,15 +87,52 @@ def test_a_stopped_merge_loses_nothing(open_table, monkeypatch, stopped_at):
     assert rows_of(open_table().read()) == in_order(expected)
 
 
-def test_delivered_sales_without_an_id_are_quarantined(spark, tmp_path, database):
-    files = [delivered("Venta.csv", "idventa,precio\n1,5\ns/d,6\n")]
-    raw = write_zone(tmp_path / "raw", landing_files=files)
-    table = deliveries.open_sales_table(Warehouse.create(spark, database), f"{tmp_path}/out", raw)
-    deliveries.run_sales_upsert(table, packed_landing(spark, raw))
+def test_sales_without_an_id_gather_in_the_quarantine(spark, tmp_path, database):
+    for number in (1, 2, 2):
+        files = [delivered(f"Venta.{number}.csv", f"idventa,precio\n{number},5\ns/d,6\n")]
+        raw = write_zone(tmp_path / f"raw{number}", landing_files=files)
+        table = deliveries.open_sales_table(Warehouse.create(spark, database), f"{tmp_path}/out", raw)
+        deliveries.run_sales_upsert(table, packed_landing(spark, raw))
 
     quarantined = table.zone.section(deliveries.QUARANTINE).read("venta")
-    assert rows_of(table.read().select("idventa", "precio")) == [(1, 5.0)]
-    assert rows_of(quarantined.select("line_no", "idventa")) == [(3, "s/d")]
+    assert rows_of(table.read().select("idventa", "precio")) == [(1, 5.0), (2, 5.0)]
+    expected = [("Venta.1.csv", 3, "s/d"), ("Venta.2.csv", 3, "s/d")]
+    assert rows_of(quarantined.select("file_path", "line_no", "idventa")) == expected
+
+
+def test_a_shuffled_merge_leaves_one_file_per_partition(spark_at_scale, tmp_path, database):
+    table = layout(spark_at_scale, tmp_path, database).open(lambda: hundred_items(spark_at_scale))
+    merge(table, *((number, number % 5, 1) for number in range(20)))
+    assert len(data_files(tmp_path / "items")) == 5
+
+
+def test_corrections_are_logged_until_they_are_many(spark, tmp_path, database):
+    table = LoggedTable.open(layout(spark, tmp_path, database), lambda: hundred_items(spark))
+    stored = data_files(tmp_path)
+    assert merge(table, (1, 7, 5), (200, 7, 5)) == [LoggedChanges(2)]
+    assert merge(table, (1, 8, 4), (200, 8, 6)) == [LoggedChanges(1)]
+    assert stored < data_files(tmp_path)
+    assert rows_of(table.read().where("id IN (1, 200)")) == [(1, 7, 5), (200, 8, 6)]
+
+    assert len(merge(table, *((number, 9, 5) for number in range(2, 40)))) > 1
+    assert spark.table(f"{database}.items_changes").isEmpty() and table.read().count() == 101
+    assert rows_of(table.read().where("id IN (1, 200)")) == [(1, 7, 5), (200, 8, 6)]
+
+
+def test_a_stopped_compaction_is_finished(spark, tmp_path, database, monkeypatch):
+    def open_logged():
+        return LoggedTable.open(layout(spark, tmp_path, database), lambda: hundred_items(spark))
+
+    def stop(*_arguments):
+        raise InterruptedError
+
+    table = open_logged()
+    merge(table, (1, 7, 5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(keyed_table, "write_partitions", stop)
+        table.compact()
+    assert rows_of(open_logged().read().where("id < 2")) == [(0, 0, None), (1, 7, 5)]
+    assert spark.table(f"{database}.items_changes").isEmpty()
 
 
 def test_a_new_price_rewrites_one_bucket_of_the_catalog(spark, tmp_path, database):
@@ -97,7 +143,8 @@ def test_a_new_price_rewrites_one_bucket_of_the_catalog(spark, tmp_path, databas
         raw = write_zone(tmp_path / f"raw{price}", producto=stored, landing_files=files)
         warehouse = Warehouse.create(spark, database)
         table = deliveries.open_catalog_table(warehouse, f"{tmp_path}/out", raw, bucket_rows)
-        return table, deliveries.run_catalog_upsert(table, packed_landing(spark, raw))
+        deliveries.run_catalog_upsert(table, packed_landing(spark, raw))
+        return table, table.compact()
 
     _, [change] = deliver(price=2, bucket_rows=20)
     assert change.kept < 30 and change.removed == change.added == 1

@@ -5,15 +5,17 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprep import retail
 from lakeprep.plans.deliveries import open_catalog_table
+from lakeprep.session import LARGE_FILE_BYTES
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.landing import PACKED_SCHEMA, PACKED_TABLE
 from lakeprep.sources.zone import FILE_MARK, Zone
 from lakeprep.streaming import deliveries, deliveries_sql, rows, rows_sql
-from lakeprep.streaming.runner import Destination, watch, watch_landing
-from tests.support import assert_matches_sql, delivered, rows_of, write_files
+from lakeprep.streaming.runner import Arrivals, Destination, watch, watch_landing
+from tests.support import assert_matches_sql, delivered, rows_of, write_files, write_packed
 
 
 @pytest.fixture
@@ -26,15 +28,19 @@ def run_with_restart(spark, odd_zone, tmp_path):
     """Streams half of a table, forgets that the batch ended, and starts again with the rest."""
 
     def run(start, table=PACKED_TABLE, schema=PACKED_SCHEMA):
+        def stream():
+            rows = watch(spark, str(source), schema, 1)
+            return Arrivals(rows) if table == PACKED_TABLE else rows
+
         stored, source = pq.read_table(f"{odd_zone}/{table}.parquet"), tmp_path / "source"
         source.mkdir()
         pq.write_table(stored[len(stored) // 2 :], source / "first.parquet")
-        start(watch(spark, str(source), schema, 1)).awaitTermination()
+        start(stream()).awaitTermination()
         for commit in (tmp_path / "checkpoint" / "commits").iterdir():
             commit.unlink()
         pq.write_table(stored[: len(stored) // 2], source / "late.parquet")
         os.utime(source / "late.parquet", (1e9, 1e9))
-        start(watch(spark, str(source), schema, 1)).awaitTermination()
+        start(stream()).awaitTermination()
 
     return run
 
@@ -92,6 +98,38 @@ def test_a_landing_folder_is_watched_for_late_files_and_new_columns(spark, desti
     assert rows_of(items) == [("1", "é", None, "a b/Item.1.csv"), ("2", None, "late", "Item.2.csv")]
 
 
+def test_a_file_of_zero_bytes_is_rejected_once(spark, tmp_path):
+    ingest, quality = (
+        Destination(Zone(spark, str(tmp_path / job)), f"{tmp_path}/{job}_progress") for job in "iq"
+    )
+    for file in (delivered("Item.1.csv", ""), delivered("Item.2.csv", "a,b\n1,2\n")):
+        folder = write_files(tmp_path / "landing", [file])
+        deliveries.start_ingest(watch_landing(spark, folder, 9), ingest).awaitTermination()
+        deliveries.start_quality_monitor(watch_landing(spark, folder, 9), quality).awaitTermination()
+    report = spark.read.parquet(f"{ingest.zone.root}/_files").select("file_path", "status")
+    assert rows_of(report) == [("Item.1.csv", "empty"), ("Item.2.csv", "accepted")]
+    weeks = quality.zone.read(deliveries.QUALITY_TABLE)
+    assert rows_of(weeks.select("file_count", "rejected_count", "record_count")) == [(2, 1, 1)] * 7
+
+
+@pytest.mark.parametrize("source", ["landing", "packed.parquet"])
+def test_an_oversized_file_is_parsed_by_many_tasks(spark, destination, tmp_path, source):
+    session, sizes = spark.newSession(), []
+    session.conf.set(LARGE_FILE_BYTES.setting, 1000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    files = [delivered("Item.csv", "a,b\n" * 4001)]
+    write_files(tmp_path / "landing", files)
+    (tmp_path / "packed.parquet").mkdir()
+    write_packed(tmp_path / "packed.parquet" / "first.parquet", files)
+
+    def measure(landing, _batch_id):
+        sizes.extend(n for _, n in landing.records().groupBy(F.spark_partition_id()).count().collect())
+
+    watch_landing(session, str(tmp_path / source), 9).feed(destination, measure).awaitTermination()
+    assert sum(sizes) == 4000 and max(sizes) < 1500
+
+
 def test_a_table_with_repairs_cannot_be_streamed(spark, destination, tmp_path):
     sales = watch(spark, str(tmp_path), retail.VENTA.raw_schema, 1)
     with pytest.raises(ValueError, match="cannot be streamed"):
