@@ -1,12 +1,13 @@
 """The publishing job, which declares the cleaned zone as external warehouse tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep import retail
 from lakeprep.concurrency import run_each
+from lakeprep.functions.names import quoted
 from lakeprep.operators.cleaning import require_columns
 from lakeprep.operators.joins import union_all
 from lakeprep.operators.reshape import COLUMN_KEY, filled_count, per_column
@@ -20,6 +21,7 @@ RELAID_TABLES = "_published"
 
 # The limit of most file systems, in bytes.
 LONGEST_FOLDER_NAME = 255
+DIGEST_PREFIX, WHOLE_VALUE = "sha256-", "_whole_value"
 
 
 def run_publish(
@@ -34,6 +36,9 @@ def run_publish(
     as nulls or fails. A table is therefore declared over its cleaned folder only if they agree. One
     that is renamed, retyped or partitioned is first written in that form under ``_published``.
     Nothing is declared unless every declared column has a data column.
+
+    A partition value too long to name a folder is stored whole in the rows, and its folder is named
+    by a digest. The table is then a view over ``<table>_folders`` that puts the value back.
     """
     zone = Zone(spark, cleaned_zone)
     paths, cleaned = zone.locate(specs), zone.read_all(specs)
@@ -45,10 +50,17 @@ def run_publish(
     def publish(name: str) -> DataFrame:
         spec, path = specs[name], paths[name]
         table = spec.warehouse_name
-        if not _is_stored_as_declared(cleaned[name], spec):
-            relaid.write(table, _as_declared(cleaned[name], spec), spec.partition_by)
-            path = relaid.path(table)
-        return warehouse.declare(table, path, _declared_types(spec), spec.partition_by)
+        types, column = _declared_types(spec), spec.partition_by
+        if _is_stored_as_declared(cleaned[name], spec):
+            return warehouse.declare(table, path, types)
+        rows, path = _as_declared(cleaned[name], spec), relaid.path(table)
+        if types.get(column) != "string" or rows.where(_is_overlong(column)).isEmpty():
+            relaid.write(table, rows, column)
+            return warehouse.declare(table, path, types, column)
+        relaid.write(table, _with_digests(rows, column), column)
+        folders = f"{table}_folders"
+        warehouse.declare(folders, path, types | {WHOLE_VALUE: "string"}, column)
+        return warehouse.declare_view(table, _restored(warehouse.identifier(folders), types, column))
 
     published = run_each(spark, publish, specs)
     return {specs[name].warehouse_name: rows for name, rows in published.items()}
@@ -123,18 +135,27 @@ def _declared_types(spec: TableSpec) -> dict[str, str]:
 
 
 def _as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    def declared(column: ColumnSpec) -> Column:
-        value = F.col(column.name).cast(column.warehouse_type)
-        if column.width and column.warehouse_name == spec.partition_by:
-            value = _fit_folder_name(value, column)
-        return value.alias(column.warehouse_name)
+    return rows.select(
+        [F.col(one.name).cast(one.warehouse_type).alias(one.warehouse_name) for one in spec.typed_columns]
+    )
+
 
-    return rows.select(*map(declared, spec.typed_columns))
+def _is_overlong(column: str) -> Column:
+    escapes = F.regexp_count(column, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    return len(f"{column}=") + F.octet_length(column) + 2 * escapes > LONGEST_FOLDER_NAME
 
 
-def _fit_folder_name(text: Column, column: ColumnSpec) -> Column:
-    """A partition value, cut to its declared width only if no folder could be named after it."""
-    escapes = F.regexp_count(text, F.lit(r"[\p{Punct}\p{Cntrl}]"))
-    name_bytes = len(f"{column.warehouse_name}=") + F.octet_length(text) + 2 * escapes
-    cut = F.left(text, F.lit(column.width))
-    return F.when(name_bytes > LONGEST_FOLDER_NAME, cut).otherwise(text)
+def _with_digests(rows: DataFrame, column: str) -> DataFrame:
+    whole = F.when(_is_overlong(column), F.col(column))
+    folder = F.coalesce(F.concat(F.lit(DIGEST_PREFIX), F.sha2(whole, 256)), column)
+    return rows.withColumns({column: folder, WHOLE_VALUE: whole})
+
+
+def _restored(source: str, names: Iterable[str], column: str) -> str:
+    """SQL for the rows with whole values, in two parts so that a filter still prunes folders."""
+    others = ", ".join(quoted(name) for name in names if name != column)
+    return (
+        f"SELECT {others}, {quoted(column)} FROM {source} WHERE {WHOLE_VALUE} IS NULL "
+        f"UNION ALL SELECT {others}, {WHOLE_VALUE} FROM {source} "
+        f"WHERE {WHOLE_VALUE} IS NOT NULL AND {quoted(column)} LIKE '{DIGEST_PREFIX}%'"
+    )

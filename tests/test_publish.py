@@ -26,11 +26,18 @@ def products(*types):
     return [{"id_producto": n, "concepto": "x", "tipo": tipo} for n, tipo in enumerate(types)]
 
 
-def test_any_text_can_be_a_partition(publish):
-    types = ["A/B", "a/b", " Año 50% ", "007", "x=y", "é" * 60, None]
-    table = publish(producto=products(*types, "", "é" * 300))["producto"]
-    expected = [(n, "x", tipo) for n, tipo in enumerate([*types, None, "é" * 50])]
+def test_any_text_can_be_a_partition(spark, publish, tmp_path, database):
+    types = ["A/B", "a/b", " Año 50% ", "007", "x=y", "é" * 60, "é" * 300, "é" * 301, None]
+    publish(producto=products(*types, ""))
+    table = spark.table(f"{database}.producto")
+    expected = [(n, "x", tipo) for n, tipo in enumerate([*types, None])]
     assert rows_of(table.select("idproducto", "descripcion", "tipo")) == expected
+    assert len(list(tmp_path.rglob("tipo=*"))) == len(types)
+
+    for other in tmp_path.rglob("tipo=007/*.parquet"):
+        other.write_text("corrupted for the test")
+    assert rows_of(table.where(table.tipo.isin(types[0], types[6])).select("idproducto")) == [(0,), (6,)]
+    assert publish(producto=products("short"))["producto"].columns == table.columns
 
 
 def test_a_query_on_one_partition_reads_no_other(spark, publish, tmp_path, database):
