@@ -1,58 +1,80 @@
 """Arithmetic for results that must not depend on binary rounding or on row order.
 
 Rows carry numbers as doubles. Where a fence, a bin edge or a rounded mean is worked out, the
-decimals that were read are recovered first. That is exact for numbers of up to 14 digits with up
-to nine after the mark; larger magnitudes fall back to floating point instead of being lost.
+decimals that were read are recovered first, whatever their magnitude.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles hold whole numbers of this many digits, and small multiples of them, without error.
-EXACT_DIGITS = 14
-EXACT_PLACES = 9
-
-# A value times a count needs 38 digits, the most that Spark keeps without rounding.
-VALUE_TYPE = f"decimal(24,{EXACT_PLACES})"
+# One digit before the mark, and room for sums and small multiples within Spark's 38 digits.
+MANTISSA_TYPE = "decimal(31,29)"
 COUNT_TYPE = "decimal(13,0)"
 
 
-def common_scale(low: str, high: str) -> Column:
-    """A power of ten that makes whole numbers of the decimals between those in two columns.
+def common_exponent(low: Column, high: Column) -> Column:
+    """The power of ten of the leading digit of whichever number is further from zero."""
+    return F.zeroifnull(F.floor(F.log10(F.greatest(-low.cast("double"), high))).try_cast("int"))
+
+
+def mantissa(value: Column, exponent: Column) -> Column:
+    """The decimal that a number was read from, divided by ten to the ``exponent``.
 
-    Sums and differences of ``rint(value * scale)`` are exact, and far cheaper than with decimals.
+    Its digits are kept down to the 29th place, twelve more than a double can tell apart.
     """
-    largest = f"greatest(-double({low}), {high})"
-    fitting = (
-        f"WHEN {largest} < 1e{EXACT_DIGITS - places} THEN 1e{places}"
-        for places in range(EXACT_PLACES, 0, -1)
-    )
-    return F.expr(f"CASE {' '.join(fitting)} ELSE 1 END")
+    return _move_mark(value.cast("double"), -exponent).try_cast(MANTISSA_TYPE)
+
+
+def from_mantissa(value: Column, exponent: Column) -> Column:
+    """The double nearest to a decimal times ten to the ``exponent``."""
+    return _move_mark(value, exponent).try_cast("double")
 
 
 def rounded_mean(value: str, weight: str, places: int) -> Column:
     """Aggregate: the weighted mean of a column's non-null values, rounded half away from zero.
 
-    Decimal division rounds its own result, and rounding that again can tip a value just below a
-    half upwards. So the sum is first cut to one that divides evenly, one place beyond ``places``.
+    No decimal type is wide enough for a value times a count, so whole parts and fractions are
+    summed apart, and values of over 24 digits as doubles. Decimal division rounds its own result,
+    and rounding that again can tip a value just below a half upwards. So only what divides evenly
+    is divided, and any rest shows as one further digit.
     """
-    as_decimal = f"try_cast({value} AS {VALUE_TYPE})"
-    count = f"sum(if({value} IS NULL, NULL, {weight}))"
-    total = f"sum({as_decimal} * CAST({weight} AS {COUNT_TYPE}))"
-    divisible = f"({total} - {total} % ({count} * 1e-{places + 1}BD))"
-    exact_mean = f"double(round({divisible} / {count}, {places}))"
-    float_mean = f"round(sum(double({value}) * {weight}) / {count}, {places})"
-    return F.expr(f"if(max(abs({value})) < 1e{EXACT_DIGITS}, {exact_mean}, {float_mean})")
+    whole = f"try_cast({value} - {value} % 1 AS decimal(24,0))"
+    fraction = f"try_cast({value} AS decimal(38,21)) % 1"
+    count = f"CAST(sum(if({value} IS NULL, NULL, {weight})) AS {COUNT_TYPE})"
+    wholes, fractions = (
+        f"coalesce(sum({part} * CAST({weight} AS {COUNT_TYPE})), 0)" for part in (whole, fraction)
+    )
+    carried = f"({wholes} % {count} + {fractions})"
+    rest = f"{carried} % ({count} * 1e-{places + 1}BD)"
+    beyond_wholes = f"({carried} - {rest}) / {count} + int(sign({rest})) * 1e-{places + 2}BD"
+    mean = (
+        f"CAST(({wholes} - {wholes} % {count}) / {count} AS decimal(24,0))"
+        f" + CAST({beyond_wholes} AS decimal({places + 3},{places + 2}))"
+    )
+    enormous = f"sum(if({whole} IS NULL, double({value}) * {weight}, 0)) / {count}"
+    return F.expr(f"double(round({mean}, {places})) + round({enormous}, {places})")
 
 
 def to_cents(column: str) -> Column:
-    """A float column of money as a decimal, rounded half away from zero to two places.
+    """A float column of money as whole cents, rounded half away from zero.
 
-    A float times 100 is exact in a double, which spares the slow cast through text.
+    They are doubles, so no amount is too large, and sums are exact up to 2**53 cents.
     """
-    return F.expr(f"try_cast(double({column}) * 100 + signum({column}) / 2 AS bigint) * 0.01")
+    pushed = F.col(column).cast("double") * 100 + F.signum(column) / 2
+    return pushed - F.nanvl(pushed % 1, F.lit(0.0))
 
 
-def line_amount(price: str = "precio", quantity: str = "cantidad") -> Column:
-    """The exact amount of a cleaned sale or purchase line."""
+def line_cents(price: str = "precio", quantity: str = "cantidad") -> Column:
+    """The amount of a cleaned sale or purchase line, in cents."""
     return to_cents(price) * F.col(quantity)
+
+
+def from_cents(cents: Column | str) -> Column:
+    return (F.col(cents) if isinstance(cents, str) else cents) / 100
+
+
+def _move_mark(number: Column, places: Column) -> Column:
+    """The number as text in scientific notation, with ``places`` added to its exponent."""
+    parts = F.split(number.cast("string"), "E")
+    exponent = F.zeroifnull(F.get(parts, 1).cast("int")) + places
+    return F.concat(parts[0], F.lit("E"), F.when(number == 0, 0).otherwise(exponent).cast("string"))

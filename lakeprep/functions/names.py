@@ -1,8 +1,9 @@
 """Helpers for names and text in SQL, which may come from files and hold any character."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -23,3 +24,8 @@ def text_array_literal(texts: Iterable[str]) -> str:
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions of a mapping, each named after its key."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value worked out once, even where a lambda in the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,11 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.exact import common_scale
+from lakeprep.functions.exact import common_exponent, mantissa
 from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.quantiles import MEDIAN, frequencies, quantile, with_group_figures
 from lakeprep.operators.windows import with_group_aggregates, with_running_total
-from lakeprep.sources.scratch import reusable
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -50,11 +49,10 @@ def histogram(
     """
     counts = frequencies(rows, keys, column)
     bounded = with_group_figures(counts, keys, low=quantile(tail), high=quantile(1 - tail))
-    bounded = bounded.withColumn("scale", common_scale("low", "high"))
 
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    at, start, end = (F.rint(number * F.col("scale")) for number in (value, low, high))
-    whole_widths = F.try_divide((at - start) * bins, end - start).try_cast("int")
+    at, start, end = (mantissa(number, common_exponent(low, high)) for number in (value, low, high))
+    whole_widths = F.call_function("div", (at - start) * bins, end - start).cast("int")
     bin_number = (
         F.when(value < low, 0)
         .when(value > high, bins + 1)
@@ -83,7 +81,7 @@ def distribution_distance(first: DataFrame, second: DataFrame, keys: Sequence[st
         .agg(F.count_if("is_first").alias("firsts"), F.expr("count_if(NOT is_first) AS seconds"))
     )
     totals = {"first_count": F.sum("firsts"), "second_count": F.sum("seconds")}
-    sized = with_group_aggregates(reusable(counts), keys, **totals)
+    sized = with_group_aggregates(counts, keys, **totals)
     lead = F.try_divide("firsts", "first_count") - F.try_divide("seconds", "second_count")
     leads = with_running_total(sized, keys, ["value"], lead)
     return leads.groupBy(*keys, *totals).agg(F.max(F.abs("running_total")).alias("distance"))

@@ -1,33 +1,42 @@
 """Outliers by Tukey's rule: values over 1.5 interquartile ranges beyond their group's quartiles."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.functions.exact import EXACT_PLACES, common_scale
+from lakeprep.functions.exact import common_exponent, from_mantissa, mantissa
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.quantiles import Q1, Q3, group_figures, mode, quantile, quartiles
 from lakeprep.sources.scratch import reusable
 
+REACH = Decimal("1.5")
+
 # Moves of a decimal mark that undo the usual slips, the likeliest first.
 DECIMAL_SHIFTS = (-1, 1, -2, 2)
 
 
+def fence_pair(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The doubles nearest to the exact lower and upper fence."""
+    exponent = common_exponent(q1, q3)
+    first, third = mantissa(q1, exponent), mantissa(q3, exponent)
+    lower, upper = (
+        from_mantissa(near * F.lit(1 + REACH) - far * F.lit(REACH), exponent)
+        for near, far in ((first, third), (third, first))
+    )
+    return F.least(lower, q1), F.greatest(upper, q3)
+
+
 def with_fences(rows: DataFrame, *, floor_zero: bool) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound`` to rows that have ``q1`` and ``q3``.
 
     A value that lies exactly on a fence compares as equal to it. ``floor_zero`` raises a negative
     lower bound to zero, for measures that cannot be negative.
     """
-    first, third = "rint(q1 * _scale)", "rint(q3 * _scale)"
-    reach = f"1.5D * ({third} - {first})"
-    lower = F.expr(f"least(({first} - {reach}) / _scale, q1)")
-    bounds = {
-        "lower_bound": F.greatest(lower, F.lit(0.0)) if floor_zero else lower,
-        "upper_bound": F.expr(f"greatest(({third} + {reach}) / _scale, q3)"),
-    }
-    return rows.withColumn("_scale", common_scale("q1", "q3")).withColumns(bounds).drop("_scale")
+    lower, upper = fence_pair(F.col("q1"), F.col("q3"))
+    lower = F.greatest(lower, F.lit(0.0)) if floor_zero else lower
+    return rows.withColumns({"lower_bound": lower, "upper_bound": upper})
 
 
 def is_outside(column: str = "value") -> Column:
@@ -79,8 +88,7 @@ def with_decimal_shifts(outliers: DataFrame, column: str) -> DataFrame:
     """The outliers that a ``shift`` of the decimal mark turns into a usual ``meant_<column>``."""
 
     def option(shift: int) -> Column:
-        meant = F.col(column) * 10**shift if shift > 0 else F.col(column) / 10**-shift
-        meant = F.round(meant, EXACT_PLACES)
+        meant = from_mantissa(F.col(column), F.lit(shift))
         is_usual = meant.between(F.col("lower_bound"), F.col("upper_bound"))
         return F.when(is_usual, F.struct(F.lit(shift), meant))
 

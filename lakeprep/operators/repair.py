@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lakeprep.functions.exact import rounded_mean
 from lakeprep.functions.names import quoted
 from lakeprep.operators.joins import lookup
-from lakeprep.operators.outliers import exact_fences, fences, is_outside, with_fences
-from lakeprep.operators.quantiles import Q1, Q3, frequencies, mode, quantile, with_group_figures
+from lakeprep.operators.outliers import exact_fences, fences, is_outside
+from lakeprep.operators.quantiles import frequencies, mode
 from lakeprep.sources.scratch import materialize, reusable
 
 _CORRECTION_FIGURES = ("lower_bound", "upper_bound", "mode")
@@ -94,10 +94,10 @@ def repair(rows: DataFrame, segment: str, places: Mapping[str, int]) -> DataFram
 def _repair_rules(rows: DataFrame, segment: str, places: Mapping[str, int]) -> DataFrame:
     """Per segment, a struct ``_rule_<n>`` of fences, mode and corrected mean for each measure."""
     keys = ["segment", "measure"]
-    counts = frequencies(_segment_values(rows, segment, places), keys)
-    described = with_group_figures(counts, keys, q1=quantile(Q1), q3=quantile(Q3), mode=mode())
+    counts = materialize(frequencies(_segment_values(rows, segment, places), keys))
+    bounds = materialize(exact_fences(counts, keys, floor_zero=False))
     corrected = F.when(is_outside(), F.col("mode")).otherwise(F.col("value"))
-    judged = with_fences(described, floor_zero=False).withColumn("usable", F.nullifzero(corrected))
+    judged = lookup(counts, bounds, keys).withColumn("usable", F.nullifzero(corrected))
 
     def rule(number: int, mean_places: int) -> Column:
         def own(name: str) -> str:

@@ -4,19 +4,18 @@ What remains of a group is always one range of its sorted values. So the values
 sorted once, and a pass only moves the two ends of that range.
 """
 
-import decimal
-import itertools
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeprep.functions.names import bind, quoted
 from lakeprep.operators.joins import lookup, union_all
-from lakeprep.operators.outliers import is_outside, with_fences
+from lakeprep.operators.outliers import fence_pair, is_outside, with_fences
 from lakeprep.operators.quantiles import Q1, Q3, frequencies, quantile, with_ranks
 from lakeprep.operators.windows import split_hot_groups
-from lakeprep.sources.scratch import materialize
+from lakeprep.sources.scratch import materialize, working_tables
 
 
 def trim_until_stable(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -24,7 +23,7 @@ def trim_until_stable(rows: DataFrame, keys: Sequence[str], column: str) -> Data
 
     Gives per group the ``rounds`` that removed something, ``removed_count``, ``kept_count``, and
     ``min_kept``, ``max_kept`` and ``mean_kept``. A group with few distinct values takes all its
-    passes inside one task. The others take one distributed pass at a time, with the same result.
+    passes inside one task. The others take one distributed pass at a time, by the same arithmetic.
     """
     counts = materialize(frequencies(rows, keys, column))
     ordinary, hot = split_hot_groups(counts, keys)
@@ -48,30 +47,45 @@ def trim_until_stable(rows: DataFrame, keys: Sequence[str], column: str) -> Data
 
 def _trim_within_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its ``rounds``, ``min_kept`` and ``max_kept``."""
-    entries = F.sort_array(F.collect_list(F.struct("value", "frequency")))
-    groups = counts.groupBy(*keys).agg(entries.alias("entries"))
-    kept = _kept_range()(F.col("entries.value").cast("array<double>"), "entries.frequency")
-    return groups.select(*keys, kept.alias("kept")).select(*keys, "kept.*")
+    through = F.sum("frequency").over(Window.partitionBy(*keys).orderBy("value"))
+    entry = F.struct("value", F.expr("through - frequency AS below"), "through")
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    groups = counts.withColumn("through", through).groupBy(*keys).agg(entries)
+
+    # A pass that shrinks the group removes an entry, so there are no more passes than entries.
+    start = _state(F.col("entries"), F.lit(0), F.lit(False))
+    end = F.aggregate("entries", start, lambda now, _: F.when(now.stable, now).otherwise(_pass(now)))
+    return groups.select(*keys, F.inline(F.array(end))).selectExpr(
+        *map(quoted, keys),
+        "rounds",
+        "kept[0].value AS min_kept",
+        "element_at(kept, -1).value AS max_kept",
+    )
+
+
+def _state(kept: Column, rounds: Column, stable: Column) -> Column:
+    return F.struct(kept.alias("kept"), rounds.alias("rounds"), stable.alias("stable"))
+
 
+def _pass(state: Column) -> Column:
+    """The state after the entries outside the present fences are dropped."""
+    kept = state.kept
+    below = kept[0].below
+    total = F.element_at(kept, -1).through - below
 
-def _kept_range() -> Callable[..., Column]:
-    """The function as a closure, which reaches executors that do not have this package."""
+    def at(share: Fraction) -> Column:
+        rank = below * share.denominator + total * share.numerator
+        return F.filter(kept, lambda entry: entry.through * share.denominator >= rank)[0].value
 
-    @F.udf("rounds int, min_kept double, max_kept double", useArrow=True)
-    def kept_range(values: Sequence[float], weights: Sequence[int]) -> tuple[int, float, float]:
-        below = [0, *itertools.accumulate(weights)]
-        start, end, passes = 0, len(values), 0
-        while True:
-            ranks = (below[start] + (below[end] - below[start]) * share for share in (Q1, Q3))
-            q1, q3 = (decimal.Decimal(str(values[bisect_left(below, rank) - 1])) for rank in ranks)
-            with decimal.localcontext(traps=[]):
-                lower, upper = float(q1 - (q3 - q1) * 3 / 2), float(q3 + (q3 - q1) * 3 / 2)
-            inside = bisect_left(values, lower, start, end), bisect_right(values, upper, start, end)
-            if inside == (start, end):
-                return passes, values[start], values[end - 1]
-            (start, end), passes = inside, passes + 1
+    def inside(fences: Column) -> Column:
+        return F.filter(kept, lambda entry: entry.value.between(fences[0], fences[1]))
 
-    return kept_range
+    def advance(remaining: Column) -> Column:
+        shrank = F.size(remaining) < F.size(kept)
+        return _state(remaining, state.rounds + shrank.cast("int"), ~shrank)
+
+    fences = bind(F.array(at(Q1), at(Q3)), lambda both: F.array(*fence_pair(both[0], both[1])))
+    return bind(bind(fences, inside), advance)
 
 
 def _trim_by_passes(counts: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
@@ -92,13 +106,13 @@ def _trim_by_passes(counts: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
             .groupBy(*keys)
             .agg(quantile(Q1).alias("q1"), quantile(Q3).alias("q3"))
         )
-        bounds = materialize(with_fences(quartiles, floor_zero=False))
-        ranges = materialize(
-            lookup(remaining, bounds, keys)
-            .where(~is_outside())
-            .groupBy(*keys)
-            .agg(*extent, F.expr("sum(frequency) < max(group_total) AS shrank"))
-        )
+        with working_tables(counts.sparkSession) as store:
+            ranges = materialize(
+                lookup(remaining, store(with_fences(quartiles, floor_zero=False)), keys)
+                .where(~is_outside())
+                .groupBy(*keys)
+                .agg(*extent, F.expr("sum(frequency) < max(group_total) AS shrank"))
+            )
         passes = F.lit(len(stable)).alias("rounds")
         stable.append(ranges.where("NOT shrank").select(*keys, passes, "min_kept", "max_kept"))
         shrinking = ranges.where("shrank").drop("shrank")

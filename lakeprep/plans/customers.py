@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeprep.functions.exact import from_cents
 from lakeprep.functions.text import fold, phone_digits
 from lakeprep.operators.components import roots_by_shared_key
 from lakeprep.operators.filters import without_nulls
@@ -79,11 +80,11 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.unix_date(F.max("fecha")).alias("last_day"),
             F.count_distinct("fecha").alias("frequency"),
-            F.sum("amount").alias("monetary"),
+            F.sum("cents").alias("monetary"),
         )
     )
     merits = {"r_score": "last_day", "f_score": "frequency", "m_score": "monetary"}
-    values = {name: F.col(name).cast("decimal(38,2)") for name in merits.values()}
+    values = {name: F.col(name).cast("double") for name in merits.values()}
     shares = {f"edge_{k}": Fraction(k, RFM_SCORES) for k in range(1, RFM_SCORES + 1)}
     per_merit = quantiles(unpivot(customers, "cliente", values), ["column_name"], "value", **shares)
     edges = {merit: list(row) for merit, _, *row in per_merit.collect()}
@@ -97,7 +98,7 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
         "idcliente",
         (latest_day - F.col("last_day")).alias("recency_days"),
         "frequency",
-        F.col("monetary").cast("double"),
+        from_cents("monetary").alias("monetary"),
         *(score(merit).alias(name) for name, merit in merits.items()),
     )
 

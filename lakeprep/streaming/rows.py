@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep import retail
-from lakeprep.functions.exact import VALUE_TYPE
 from lakeprep.operators.cleaning import standardize
 from lakeprep.operators.repeats import first_occurrences
 from lakeprep.spec import TableSpec
@@ -33,7 +32,6 @@ def start_daily_totals(raw_sales: DataFrame, destination: Destination) -> Stream
     """
     sales = standardize(first_occurrences(raw_sales), retail.VENTA, precise=True)
     is_priced = "precio > 0 AND cantidad > 0"
-    amount = f"try_cast(precio AS {VALUE_TYPE}) * cantidad"
     totals = (
         sales.dropna(subset="fecha")
         .groupBy("fecha", "idcanal")
@@ -41,7 +39,7 @@ def start_daily_totals(raw_sales: DataFrame, destination: Destination) -> Stream
             F.count("*").alias("sale_count"),
             F.expr(f"count_if({is_priced}) AS priced_count"),
             F.expr(f"sum(if({is_priced}, cantidad, 0)) AS units"),
-            F.expr(f"double(sum(if({is_priced}, {amount}, 0))) AS revenue"),
+            F.expr(f"sum(if({is_priced}, precio * cantidad, 0)) AS revenue"),
         )
     )
     return destination.keep_current(TOTALS_TABLE, totals)

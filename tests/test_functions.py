@@ -4,7 +4,6 @@ import csv
 import io
 import random
 from datetime import date
-from decimal import Decimal
 from itertools import combinations, product
 
 import pytest
@@ -133,6 +132,10 @@ def test_a_comma_in_the_header_wins(spark):
         ({2.0: 1, 3.0: 1}, 0, 3.0),
         ({2.0: 10**11 + 1, 3.0: 10**11}, 0, 2.0),
         ({1e20: 1, 3e20: 1}, 2, 2e20),
+        ({0.0049999999999: 1}, 2, 0.0),
+        ({1e14: 1, -1e14: 1, 3.015: 1}, 2, 1.01),
+        ({7.0: 1, -2.0000000000002: 1}, 0, 2.0),
+        ({1e300: 1, 1.0: 1}, 2, 5e299),
         ({None: 3}, 2, None),
     ],
 )
@@ -142,7 +145,7 @@ def test_means_round_half_away_from_zero(spark, weights, places, mean):
 
 
 def test_floats_round_to_the_cents_that_were_written(spark):
-    expected = {0.1: Decimal("0.10"), 684.04: Decimal("684.04"), -0.125: Decimal("-0.13")}
+    expected = {0.1: 10, 684.04: 68404, -0.125: -13, 2.0**100: 100 * 2.0**100}
     assert evaluate(spark, exact.to_cents("v"), expected, "float") == expected
 
 

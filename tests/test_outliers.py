@@ -12,7 +12,8 @@ from lakeprep.operators.quantiles import MEDIAN, Q1, Q3, all_modes, quantiles
 from lakeprep.operators.repair import correct_outliers, impute_mean, repair
 from lakeprep.operators.reshape import literal_frame
 from lakeprep.operators.trimming import trim_until_stable
-from tests.support import assert_same_rows, in_order, rows_of
+from lakeprep.session import HOT_GROUP_ROWS
+from tests.support import assert_same_rows, executed_plans, in_order, rows_of
 
 
 def segments(spark, values_by_key):
@@ -39,7 +40,7 @@ def test_quantiles_stand_at_their_ranks(either_spark):
 def test_fences_are_the_doubles_nearest_to_the_exact_ones(spark):
     chance, expected = random.Random(3), []
     for _ in range(2000):
-        limit, unit = 10 ** chance.randint(1, 14), 10 ** chance.randint(0, 9)
+        limit, unit = 10 ** chance.randint(1, 15), 10 ** chance.randint(0, 40)
         q1, q3 = sorted(Fraction(chance.randrange(1 - limit, limit), unit) for _ in range(2))
         reach = (q3 - q1) * 3 / 2
         expected.append(tuple(map(float, (q1, q3, q1 - reach, q3 + reach))))
@@ -121,6 +122,21 @@ def test_trimming_goes_on_until_nothing_is_outside(either_spark):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("hot_group_rows", [1, 1000])
+def test_the_tenth_decimal_counts_on_every_path(spark, hot_group_rows):
+    session = spark.newSession()
+    session.conf.set(HOT_GROUP_ROWS.setting, hot_group_rows)
+    rows = segments(session, {"a": [float(f"1.000000000{digit}") for digit in range(1, 6)]})
+    assert find_outliers(rows, ["k"], "v").isEmpty()
+    assert trim_until_stable(rows, ["k"], "v").first()[1:4] == (0, 0, 5)
+    assert rows_of(histogram(rows, ["k"], "v", bins=4).select("bin")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_trimming_runs_no_python(spark):
+    plans = executed_plans(lambda: trim_until_stable(segments(spark, {"a": [1.0]}), ["k"], "v"))
+    assert "Python" not in "".join(plans)
+
+
 def test_a_value_on_a_bin_edge_opens_that_bin(spark):
     rows = segments(spark, {"tenths": [n / 10 for n in range(1, 12)], "constant": [3.0, 3.0]})
     bins = histogram(rows, ["k"], "v", bins=10).select("k", "bin", "min_value")
