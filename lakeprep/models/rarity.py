@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import lookup
-from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources.scratch import materialize
 
 
@@ -27,10 +26,11 @@ def with_rarity(rows: DataFrame, bands: Sequence[str]) -> DataFrame:
     on its own. ``anomaly_score`` is their difference: it is high when ordinary values come in an
     extraordinary combination, and low when one value alone explains why the row is rare.
     """
-    cells = materialize(rows.groupBy(*bands).count())
-    total = cells.agg(F.sum("count")).scalar()
+    cells = counts = materialize(rows.groupBy(*bands).count())
+    total = counts.agg(F.sum("count")).scalar()
     for band in bands:
-        cells = with_group_aggregates(cells, [band], **{f"{band}_count": F.sum("count")})
+        margin = counts.groupBy(band).agg(F.sum("count").alias(f"{band}_count"))
+        cells = lookup(cells, margin, [band])
     rarest_band = F.least(*(f"{band}_count" for band in bands))
     scores = cells.select(
         *bands,
@@ -38,4 +38,4 @@ def with_rarity(rows: DataFrame, bands: Sequence[str]) -> DataFrame:
         F.log2(total / rarest_band).alias("single_rarity"),
         F.log2(rarest_band / F.col("count")).alias("anomaly_score"),
     )
-    return lookup(rows, scores, bands)
+    return lookup(rows, materialize(scores), bands)

@@ -7,6 +7,7 @@ merges what is connected within its own share of the edges, which only saves pas
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from itertools import batched
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import lookup
-from lakeprep.sources.scratch import materialize, reusable
+from lakeprep.sources.scratch import materialize, reusable, working_tables
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at a time.
 BATCHES_IN_MEMORY = 200
@@ -39,16 +40,19 @@ def roots_by_shared_key(holdings: DataFrame) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges in two columns: each ``node`` with ``root``, the smallest node connected to it.
 
-    Roots themselves get no row.
+    Roots themselves get no row. Each pass removes the tables of the one before.
     """
     first, second = edges.columns
     links = edges.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
     links = links.where("node > root")
-    while True:
-        links = materialize(links.distinct().mapInArrow(_merge_within_tasks(), links.schema))
-        if _are_stars(links):
-            return links
-        links = _large_star(reusable(_small_star(links)))
+    with ExitStack() as last_pass:
+        while True:
+            with last_pass.pop_all():
+                store = last_pass.enter_context(working_tables(edges.sparkSession))
+                links = store(links.distinct().mapInArrow(_merge_within_tasks(), links.schema))
+            if _are_stars(links):
+                return materialize(links)
+            links = _large_star(store(_small_star(links)))
 
 
 def _are_stars(links: DataFrame) -> bool:

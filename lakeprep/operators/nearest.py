@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.geo import Region, chord, chord_to_km, unit_vector
 from lakeprep.operators.joins import lookup, union_all
-from lakeprep.operators.windows import with_group_aggregates
-from lakeprep.sources.scratch import materialize
+from lakeprep.sources.scratch import materialize, working_tables
 
 BITS_PER_LEVEL = 3
 SUB_CELLS = 4**BITS_PER_LEVEL
 LEVELS = 10
 FEW = 48
 
+# Up to this level there are at most 4,096 cells, too few keys to share a join among tasks.
+LAST_BROADCAST_LEVEL = 2
+
 # Allowance for rounding when a site is ruled out; some micrometres on the earth.
 SLACK = 1e-12
 
@@ -45,7 +47,9 @@ def nearest_site(points: DataFrame, sites: DataFrame, region: Region, few: int =
 
     settled = []
     for level in range(1, LEVELS + 1):
-        narrowed = materialize(_narrow(candidates, _occupied_cells(points, level), few))
+        cells = _occupied_cells(points, level)
+        cells = F.broadcast(cells) if level <= LAST_BROADCAST_LEVEL else cells
+        narrowed = _narrow(candidates, cells, few)
         is_settled = F.col("is_settled") | F.lit(level == LEVELS)
         settled.append(narrowed.where(is_settled))
         candidates = narrowed.where(~is_settled).drop("is_settled")
@@ -96,8 +100,11 @@ def _narrow(candidates: DataFrame, cells: DataFrame, few: int) -> DataFrame:
     """
     offered = lookup(candidates.withColumnRenamed("cell", "parent"), cells, ["parent"])
     measured = offered.dropna(subset="cell").withColumn("distance", chord("centre", "site"))
-    judged = with_group_aggregates(measured, ["cell"], closest=F.min("distance"))
-    kept = judged.where(F.col("distance") <= F.col("closest") + F.col("width") + SLACK)
     is_settled = F.expr(f"least(points, sites) <= {few} OR width = 0 AS is_settled")
-    counted = with_group_aggregates(kept, ["parent", "cell"], sites=F.count("*"))
-    return counted.select("cell", "site_id", "site", is_settled)
+    with working_tables(cells.sparkSession) as store:
+        measured = store(measured.drop("parent", "centre"))
+        closest = measured.groupBy("cell").agg(F.min("distance").alias("closest"))
+        can_win = F.col("distance") <= F.col("closest") + F.col("width") + SLACK
+        kept = store(lookup(measured, closest, ["cell"]).where(can_win))
+        counted = lookup(kept, kept.groupBy("cell").agg(F.count("*").alias("sites")), ["cell"])
+        return materialize(counted.select("cell", "site_id", "site", is_settled))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import lookup
+from lakeprep.operators.joins import lookup, matching
 from lakeprep.operators.windows import with_group_aggregates
 from lakeprep.sources.scratch import materialize
 
-# The most items that are paired with each other under one shuffle key, on average.
+# A basket with more items is oversized. Items are paired with so many others under one shuffle key.
 BLOCK_ITEMS = 256
 
+# An item in more oversized baskets is widespread: it has too many pairs of them to list.
+LISTED_BASKETS = 16
+
 
 def recurring_pairs(rows: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """For rows of a non-null ``basket`` and ``item``: the pairs that share two or more baskets.
@@ -17,66 +20,79 @@ def recurring_pairs(rows: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFram
     Gives ``item_a`` below ``item_b``, their ``shared_baskets``, the ``baskets_a`` and ``baskets_b``
     that hold each, and the ``lift`` of the pair over chance. All counts are exact.
 
-    One huge basket would hold a vast number of pairs that occur nowhere else. But a pair that
-    recurs must also meet outside the largest basket of either item. So an item is not paired in
-    its largest basket if that is oversized, and the one meeting that this may miss is looked up
-    afterwards. What remains of oversized baskets is paired block by block, across many tasks.
+    A huge basket holds a vast number of pairs that occur nowhere else, so its items are not paired
+    there. A pair that recurs also meets in an ordinary basket, or in the overlap of two oversized
+    ones. It is found there, and the two items' lists of oversized baskets give its other meetings.
+    Only widespread items, which have no such list, are paired directly in every basket.
     """
     sized = with_group_aggregates(
         rows.select("basket", "item").distinct(), ["basket"], size=F.count("*"), first=F.min("item")
     )
-    items = materialize(
-        sized.selectExpr("struct(size, basket) AS basket", "item", "item = first AS is_first")
-    )
-    oversized = items.where(F.col("basket.size") > block_items)
-    largest = oversized.groupBy("item").agg(F.max("basket").alias("skipped"))
-    uses = items.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.count_if("is_first").alias("first_in")
+    items = materialize(sized.withColumn("is_oversized", F.col("size") > block_items))
+    per_item = _describe_items(items)
+    recurring = lookup(items.where("size > 1"), per_item, ["item"]).where("baskets > 1")
+    in_baskets = recurring.selectExpr(
+        "array(basket) AS group",
+        "item",
+        "size",
+        "NOT is_oversized OR is_widespread AS leads",
+        "listed IS NOT NULL AS is_listed",
     )
-    per_item = materialize(lookup(uses, largest, ["item"]))
+    members = materialize(in_baskets.unionByName(_overlaps(per_item)))
 
-    pairable = lookup(items.where("basket.size > 1"), per_item, ["item"]).where(
-        "baskets > 1 AND basket IS DISTINCT FROM skipped"
-    )
-    pairs = _count_meetings(pairable, block_items).where("count > 1 OR may_have_missed")
+    pairs = _count_meetings(members, block_items)
     for side in "ab":
         sided = per_item.toDF(*(f"{name}_{side}" for name in per_item.columns))
         pairs = lookup(pairs, sided, [f"item_{side}"])
-
+    listed = F.zeroifnull(F.array_size(F.array_intersect("listed_a", "listed_b")))
     all_baskets = per_item.agg(F.sum("first_in").cast("double")).scalar()
     return (
-        _add_skipped_meeting(pairs, oversized)
+        pairs.withColumn("shared_baskets", F.col("meetings") + listed)
         .where("shared_baskets >= 2")
         .select("item_a", "item_b", "shared_baskets", "baskets_a", "baskets_b")
         .withColumn("lift", F.expr("shared_baskets / baskets_a / baskets_b") * all_baskets)
     )
 
 
-def _count_meetings(items: DataFrame, block_items: int) -> DataFrame:
-    """Each item falls in one block of its basket, and every two blocks meet under their own key."""
-    blocks = F.ceil(F.col("basket.size") / block_items)
-    placed = items.select(
-        "basket",
-        "item",
-        F.isnotnull("skipped"),
-        F.pmod(F.xxhash64("item"), blocks),
-        F.explode(F.sequence(F.lit(0), blocks - 1)),
-    )
-    left = placed.toDF("basket", "item_a", "skips_a", "block_a", "block_b")
-    right = placed.toDF("basket", "item_b", "skips_b", "block_b", "block_a")
-    return (
-        left.join(right.hint("merge"), ["basket", "block_a", "block_b"])
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b", F.expr("skips_a AND skips_b AS may_have_missed"))
-        .count()
+def _describe_items(items: DataFrame) -> DataFrame:
+    """Per item: its ``baskets``, those it is ``first_in``, and the ``listed`` oversized ones."""
+    uses = materialize(
+        items.groupBy("item").agg(
+            F.count("*").alias("baskets"),
+            F.expr("count_if(item = first) AS first_in"),
+            (F.count_if("is_oversized") > LISTED_BASKETS).alias("is_widespread"),
+        )
     )
+    listable = matching(items.where("is_oversized"), uses.where("NOT is_widespread"), ["item"])
+    lists = listable.groupBy("item").agg(F.collect_list("basket").alias("listed"))
+    return materialize(lookup(uses, lists, ["item"]))
+
+
+def _overlaps(per_item: DataFrame) -> DataFrame:
+    """A ``group`` for every two oversized baskets, of the listed items that both hold."""
+    firsts = per_item.select("item", "listed", F.explode("listed").alias("one"))
+    both = firsts.withColumn("other", F.explode("listed")).where("one < other")
+    members = both.selectExpr("array(one, other) AS group", "item", "true AS leads", "true AS is_listed")
+    return with_group_aggregates(members, ["group"], size=F.count("*")).where("size > 1")
+
 
+def _count_meetings(members: DataFrame, block_items: int) -> DataFrame:
+    """Pair each member that ``leads`` with the others of its group, a block of them per key.
 
-def _add_skipped_meeting(pairs: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Only the smaller of the two skipped baskets can hold both items of a pair."""
-    other_item = F.expr("if(skipped_a <= skipped_b, item_b, item_a)")
-    smaller_basket = F.when(F.col("may_have_missed"), F.least("skipped_a", "skipped_b"))
-    probes = pairs.withColumns({"basket": smaller_basket, "item": other_item})
-    contents = oversized.select("basket", "item", F.lit(1).alias("missed"))
-    found = lookup(probes, contents, ["basket", "item"])
-    return found.withColumn("shared_baskets", F.col("count") + F.zeroifnull("missed"))
+    Gives the pairs that may recur, with their ``meetings`` in groups that are single baskets.
+    """
+    blocks = F.ceil(F.col("size") / block_items)
+    leaders = members.where("leads").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    others = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+    return (
+        leaders.alias("l")
+        .join(others.hint("merge").alias("o"), ["group", "block"])
+        .where("l.item < o.item OR NOT o.leads")
+        .groupBy(
+            F.least("l.item", "o.item").alias("item_a"),
+            F.greatest("l.item", "o.item").alias("item_b"),
+            F.expr("l.is_listed AND o.is_listed AS are_listed"),
+        )
+        .agg(F.count_if(F.size("group") == 1).alias("meetings"))
+        .where("meetings > 1 OR are_listed")
+    )

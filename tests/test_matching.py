@@ -79,11 +79,11 @@ def test_points_without_any_site_stay(spark):
     assert rows_of(found) == [(1, None, None)]
 
 
-@pytest.mark.parametrize("block_items", [4, 256])
+@pytest.mark.parametrize("block_items", [1, 4, 256])
 def test_recurring_pairs_are_counted_exactly(spark, block_items):
     chance = random.Random(8)
     sizes = [70, 40, 40, 12, *chance.choices(range(1, 7), k=120)]
-    baskets = [sorted(chance.sample(range(80), size)) for size in sizes]
+    baskets = [sorted({*chance.sample(range(80), size), size % 3 * 30}) for size in sizes]
     alone = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [
@@ -100,3 +100,11 @@ def test_one_huge_basket_is_not_paired_in_full(spark):
     huge = spark.range(200_000).selectExpr("0 AS basket", "id AS item")
     rows = huge.union(literal_frame(spark, [(1, 5), (1, 9)], "basket int, item bigint"))
     assert rows_of(recurring_pairs(rows)) == [(5, 9, 2, 2, 2, 1.0)]
+
+
+def test_huge_baskets_of_recurring_items_are_not_paired_in_full(spark):
+    """Every item is also bought alone, and each huge basket shares two items with the next."""
+    items = spark.range(200_000).toDF("item")
+    baskets = "explode(array(item DIV 50000, (item - 2) DIV 50000, -1 - item)) AS basket"
+    found = recurring_pairs(items.selectExpr(baskets, "item"))
+    assert sorted(row[:3] for row in found.collect()) == [(n, n + 1, 2) for n in (50_000, 100_000, 150_000)]

@@ -7,13 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprep.operators.components import component_roots
 from lakeprep.operators.repair import repair
 from lakeprep.operators.repeats import drop_repeats, thin_out_copies
-from lakeprep.plans import customers, outliers, profile, sales
+from lakeprep.plans import customers, learning, outliers, places, profile, sales
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.landing import packed_landing
 from lakeprep.sources.scratch import materialize, reusable, scratch_folder, temporary_scratch
-from tests.support import delivered, final_plan, rows_of, write_zone
+from tests.support import delivered, executed_plans, final_plan, rows_of, write_zone
 
 
 def test_a_hot_segment_is_repaired_by_many_tasks(spark):
@@ -62,12 +63,15 @@ def test_a_sample_is_cut_before_the_shuffle(spark, small_zone):
 
 
 def test_only_the_needed_raw_columns_are_read(spark, small_zone):
-    plan = final_plan(outliers.segment_quartiles(spark, small_zone))
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<idproducto:string,precio:string>"]
+    plans = executed_plans(lambda: outliers.segment_quartiles(spark, small_zone))
+    assert re.findall("compra.parquet.*ReadSchema: (.*)", "".join(plans)) == [
+        "struct<idproducto:string,precio:string>"
+    ]
 
 
 def test_filters_do_not_parse_a_column_again(spark, small_zone):
-    assert final_plan(customers.customer_cohorts(spark, small_zone)).count("RLIKE") == 2
+    plans = executed_plans(lambda: customers.customer_cohorts(spark, small_zone))
+    assert "".join(plans).count("RLIKE") == 2
 
 
 def test_a_report_on_the_cleaned_zone_prunes_and_filters_in_the_scan(spark, cleaned_zone):
@@ -79,9 +83,18 @@ def test_a_report_on_the_cleaned_zone_prunes_and_filters_in_the_scan(spark, clea
     assert "Join" not in plan
 
 
-def test_only_large_input_is_written_for_reuse(spark, spark_at_scale):
-    assert reusable(spark.range(9).where("id > 1")).inputFiles() == []
-    written = reusable(spark_at_scale.range(9).where("id > 1")).inputFiles()
+@pytest.mark.parametrize(
+    ("query", "most_joins"), [(places.nearest_branch, 1), (learning.venta_anomaly_scores, 4)]
+)
+def test_summaries_do_not_multiply_a_plan(spark, small_zone, query, most_joins):
+    plans = executed_plans(lambda: query(spark, small_zone))
+    assert max(plan.count("Join ") for plan in plans) <= most_joins
+
+
+def test_rows_are_written_for_reuse_only_once(spark):
+    stored = reusable(spark.range(9).where("id > 1"))
+    written = stored.inputFiles()
+    assert reusable(stored) is stored
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
@@ -94,6 +107,13 @@ def test_temporary_scratch_removes_only_what_the_block_made(spark):
     assert earlier.count() == 3 and spark.catalog.databaseExists(earlier_database)
 
 
+def test_a_loop_leaves_only_its_result_behind(spark_at_scale):
+    chain = spark_at_scale.range(2000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    with temporary_scratch(spark_at_scale):
+        assert component_roots(chain).count() == 2000
+        assert len(list(Path(scratch_folder(spark_at_scale, "trial")).parent.iterdir())) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
