@@ -2,49 +2,78 @@
 
 Most items sell too little to show a season or a trend of their own, so both are learned from the
 total of all items: how a month compared with the twelve months before the forecast, in each
-earlier year. An item then gets its share of that total. Shares of slow sellers are noisy and are
-taken over a long past, while fast sellers are judged by their last year.
+earlier year. Where the history is too short or has no season, a damped trend does better, and a
+test on the latest known months decides between the two. An item then gets its share of that total.
+Shares of slow sellers are noisy and are taken over a long past, while fast sellers are judged by
+their last year.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import accumulate, combinations
 from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 YEAR = 12
-YEARS_OF_HISTORY = 5
+# Weight of a year's season, relative to the year after it.
+SEASON_MEMORY = 0.8
+# The part of one month's growth that the next month repeats.
+DAMPING = 0.9
 # Weight of a month in an item's long-run share, relative to the month after it.
 MEMORY = 0.97
 # Yearly units at which an item's last year counts as much as its long run.
 FAST_SELLER_UNITS = 2000
 
+type Totals = Mapping[int, float]
 
-def total_outlook(totals: Mapping[int, float], origin: int, horizon: int) -> list[float]:
+
+def total_outlook(totals: Totals, origin: int, horizon: int) -> list[float]:
     """Expected total units in ``horizon`` months from ``origin``, using earlier months only.
 
     Months are consecutive numbers. Medians keep one freak month or year from setting the outlook.
     """
 
+    def past_error(method: Callable[[Totals, int, int], list[float]]) -> float:
+        return sum(
+            abs(expected - totals.get(month, 0))
+            for start in range(origin - horizon - YEAR + 1, origin - horizon + 1)
+            for month, expected in enumerate(method(totals, start, horizon), start)
+        )
+
+    return min(_by_season, _by_trend, key=past_error)(totals, origin, horizon)
+
+
+def _year_before(totals: Totals, end: int) -> dict[int, float]:
+    return {month: totals[month] for month in range(end - YEAR, end) if month in totals}
+
+
+def _by_season(totals: Totals, origin: int, horizon: int) -> list[float]:
     def level(end: int) -> float:
-        months = [totals[month] for month in range(end - YEAR, end) if month in totals]
-        return median(months) if months else 0.0
-
-    def seasonal_factor(step: int) -> float:
-        earlier = (origin - YEAR * years for years in range(1, YEARS_OF_HISTORY + 1))
-        ratios = [
-            totals[then + step] / level(then)
-            for then in earlier
+        return median(_year_before(totals, end).values() or [0.0])
+
+    def factor(step: int) -> float:
+        ratios = sorted(
+            (totals[then + step] / level(then), SEASON_MEMORY ** ((origin - then) / YEAR))
+            for then in range(origin - YEAR, min(totals, default=origin), -YEAR)
             if level(then) and then + step in totals and then + step < origin
-        ]
-        return median(ratios) if ratios else 1.0
+        )
+        weights = list(accumulate(weight for _, weight in ratios))
+        return next((r for (r, _), up_to in zip(ratios, weights) if 2 * up_to >= weights[-1]), 1.0)
+
+    return [level(origin) * factor(step) for step in range(horizon)]
+
 
-    return [level(origin) * seasonal_factor(step) for step in range(horizon)]
+def _by_trend(totals: Totals, origin: int, horizon: int) -> list[float]:
+    """The Theil-Sen line through the last year, flattening out from its end."""
+    months = _year_before(totals, origin).items()
+    slope = median([(b - a) / (j - i) for (i, a), (j, b) in combinations(months, 2)] or [0.0])
+    latest = median([units + slope * (origin - 1 - month) for month, units in months] or [0.0])
+    growth = accumulate(slope * DAMPING ** (step + 1) for step in range(horizon))
+    return [max(latest + added, 0.0) for added in growth]
 
 
-def forecast(
-    demand: DataFrame, totals: Mapping[int, float], origin: int, horizon: int
-) -> DataFrame:
+def forecast(demand: DataFrame, totals: Totals, origin: int, horizon: int) -> DataFrame:
     """The ``forecast`` per ``item`` and ``month``, for the items with demand before ``origin``.
 
     ``demand`` has the positive ``units`` of each ``item`` and ``month``, and ``totals`` their sums.

@@ -1,56 +1,74 @@
-"""A naive Bayes classifier that labels short texts by their words."""
+"""A naive Bayes classifier that labels short texts by their words.
+
+The model is a table with a row for each word and label that occur together, and texts are scored
+by a join with it, so neither the labels nor the vocabulary need to fit on one machine.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import fold
+from lakeprep.operators.joins import lookup, matching
+from lakeprep.operators.windows import with_group_aggregates
+from lakeprep.sources.scratch import materialize
 
-# The model has a weight for each label and word, and every task gets a copy: 64 MB at most.
-MOST_WEIGHTS = 1 << 23
-MOST_LABELS = 4096
 SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Case, accents, spacing and word order play no part in a prediction."""
+    """Case, accents, spacing and word order play no part in a prediction.
+
+    A text is weighed among the labels that one of its words was seen with. Without any such word
+    it gets the ``commonest`` label, with that label's ``share`` of the examples as its confidence.
+    """
 
-    labels: list[str]
-    vocabulary: CountVectorizerModel | None = None
-    bayes: NaiveBayesModel | None = None
+    evidence: DataFrame
+    commonest: str | None
+    share: float | None
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
         """Learn from the rows that have both a ``text`` and a ``label``."""
-        examples = _with_words(rows.select("text", "label").dropna())
-        found = examples.select("label").distinct().take(MOST_LABELS + 1)
-        labels = sorted(row.label for row in found)
-        if len(labels) > MOST_LABELS:
-            raise ValueError(f"over {MOST_LABELS} different labels are not categories to learn")
-        if not labels:
-            return cls(labels)
-
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-        vocabulary = vectorizer.setVocabSize(MOST_WEIGHTS // len(labels)).fit(examples)
-        indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="label_index")
-        bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING)
-        return cls(labels, vocabulary, bayes.fit(indexer.transform(vocabulary.transform(examples))))
+        examples = rows.select("text", "label").dropna()
+        uses = examples.select("label", F.explode(_words()).alias("word"))
+        uses = materialize(uses.groupBy("word", "label").count())
+        priors = materialize(examples.groupBy("label").agg(F.count("*").alias("examples")))
+        vocabulary = uses.agg(F.count_distinct("word")).scalar()
+        sizes = uses.groupBy("label").agg(F.sum("count").alias("size")).join(priors, "label")
+        evidence = lookup(uses, sizes, ["label"]).select(
+            "word",
+            "label",
+            F.log("examples").alias("prior"),
+            F.log(SMOOTHING / (F.col("size") + SMOOTHING * vocabulary)).alias("if_unseen"),
+            F.log1p(F.col("count") / SMOOTHING).alias("gain"),
+        )
+        fallback = priors.selectExpr(
+            "min_by(label, struct(-examples, label))", "max(examples) / sum(examples)"
+        )
+        return cls(materialize(evidence), *fallback.first())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` label of each ``text`` and its ``confidence``, if any is known."""
-        if not self.labels:
-            return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-        scored = self.bayes.transform(self.vocabulary.transform(_with_words(rows)))
-        return scored.select(
+        worded = rows.withColumn("_words", _words())
+        held = worded.select("_words").distinct().withColumn("word", F.explode("_words"))
+        known = matching(held, self.evidence, ["word"])
+        known = with_group_aggregates(known, ["_words"], n_known=F.count("*"))
+        # Rounding lets labels tie whose sums differ only by the order of their terms.
+        score = F.expr("round(max(prior + n_known * if_unseen) + sum(gain), 9) AS score")
+        scores = lookup(known, self.evidence, ["word"]).groupBy("_words", "label").agg(score)
+        verdicts = with_group_aggregates(scores, ["_words"], best=F.max("score")).groupBy("_words")
+        verdicts = verdicts.agg(
+            F.expr("min(label) FILTER (WHERE score = best) AS predicted"),
+            F.expr("1 / sum(exp(score - best)) AS confidence"),
+        )
+        return lookup(worded, verdicts, ["_words"]).select(
             *rows.columns,
-            F.lit(self.labels)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.coalesce("predicted", F.lit(self.commonest)).alias("predicted"),
+            F.coalesce("confidence", F.lit(self.share)).alias("confidence"),
         )
 
     def accuracy(self, rows: DataFrame) -> float | None:
@@ -58,5 +76,6 @@ class TextClassifier:
         return self.predict(rows).agg(F.expr("avg(int(predicted = label))")).first()[0]
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("words", F.split(F.coalesce(fold("text"), F.lit("")), r"[^\p{L}\p{N}]+"))
+def _words() -> Column:
+    words = F.split(F.coalesce(fold("text"), F.lit("")), r"[^\p{L}\p{N}]+")
+    return F.sort_array(F.array_distinct(words))

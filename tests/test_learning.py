@@ -10,8 +10,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from lakeprep.models import demand
+from lakeprep.models import demand, linkage
+from lakeprep.models.text_labels import TextClassifier
 from lakeprep.models.zones import cluster_points
 from lakeprep.operators.reshape import literal_frame
 from lakeprep.plans import learning
@@ -59,6 +61,11 @@ def test_case_and_padding_do_not_change_a_prediction(spark, tmp_path, types):
     assert predicted["RED CABLE"][0] == types[0]
 
 
+def test_any_number_of_types_and_words_is_learned(spark_at_scale):
+    rows = spark_at_scale.range(4100).selectExpr("'item' || id AS text", "'type' || id AS label")
+    assert TextClassifier.fit(rows).accuracy(rows) == 1
+
+
 def test_zones_are_compact_and_centred(spark, medium_zone):
     customers = learning.cliente_geo_clusters(spark, medium_zone).toPandas()
     points = customers[["longitud", "latitud"]].to_numpy()
@@ -106,7 +113,17 @@ def test_a_forecast_follows_the_season_and_cannot_see_ahead(spark):
     assert forecast(1) == forecast(9000) == pytest.approx([10, 30, 10])
 
 
-def test_an_odd_combination_of_usual_values_scores_highest(spark, tmp_path):
+def test_a_short_growing_history_is_followed():
+    totals = {month: 100 + 10 * month for month in range(15)}
+    assert demand.total_outlook(totals, 12, 3) == pytest.approx([220, 230, 240], rel=0.03)
+
+
+def test_a_season_known_only_from_long_ago_still_counts():
+    totals = {month: 10 for month in range(120) if month % 12} | {24: 50}
+    assert demand.total_outlook(totals, 120, 1) == [50]
+
+
+def test_an_odd_combination_of_usual_values_scores_highest(either_spark, tmp_path):
     def sale(number, channel, wait, units=1):
         return {
             **{"idventa": number, "idproducto": 1, "precio": 10, "cantidad": units},
@@ -115,7 +132,7 @@ def test_an_odd_combination_of_usual_values_scores_highest(spark, tmp_path):
 
     usual = [sale(n, *((1, 0) if n % 2 else (2, 7))) for n in range(2, 400)]
     zone = write_zone(tmp_path, venta=[sale(0, 1, 7), sale(1, 1, 0, units=500), {}, *usual])
-    scored = learning.venta_anomaly_scores(spark, zone).collect()
+    scored = learning.venta_anomaly_scores(either_spark, zone).collect()
     assert len(scored) == 401
     assert [row.idventa for row in scored if row.anomaly_score > 1] == [0]
 
@@ -153,3 +170,13 @@ def test_linkage_finds_mistyped_copies_and_spares_housemates(spark, tmp_path):
     assert verdicts[True] >= 0.97 * len(copies)
     assert verdicts[False] <= 0.02 * len(copies)
     assert all(row.person_id <= row.idcliente_a for row in likely)
+
+
+@pytest.mark.parametrize("crowd", [0, 200])
+def test_copies_are_compared_across_a_stranger_between_them(spark_at_scale, crowd):
+    names = ["ANA LOPES", "ANA LOPETEGUI", "ANA LOPEZ", *(f"X{number}" for number in range(crowd))]
+    records = literal_frame(spark_at_scale, enumerate(names), "id int, name string")
+    blocking = linkage.Blocking([F.lit("one town")], F.col("name"))
+    pairs = linkage.link_records(records, {"name": linkage.compare_text}, [blocking]).collect()
+    assert (0, 2, linkage.SIMILAR) in [pair[:3] for pair in pairs]
+    assert len(pairs) < 5 * len(names)
