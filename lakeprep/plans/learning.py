@@ -24,7 +24,7 @@ from lakeprep.operators.filters import without_nulls
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.quantiles import MEDIAN, quantiles
 from lakeprep.operators.sampling import is_held_out
-from lakeprep.plans.inputs import read_cleaned, read_distinct, read_typed
+from lakeprep.plans.inputs import read_cleaned, read_distinct, read_typed, read_unrepaired
 from lakeprep.plans.places import located
 from lakeprep.plans.sales import sale_month
 from lakeprep.sources.scratch import materialize
@@ -45,7 +45,7 @@ def learned_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
     there is no positive ``known_precio``.
     """
     needed = ["idproducto", "fecha"]
-    sales = read_typed(spark, folder, "venta", "idventa", *needed, "precio", distinct=True)
+    sales = read_unrepaired(spark, folder, "venta", "idventa", *needed, "precio")
     sales = without_nulls(sales, *needed)
     price = F.when(F.col("precio") > 0, F.col("precio")).cast("double").alias("price")
     rows = materialize(
@@ -122,7 +122,7 @@ def venta_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     columns = ("idventa", "idproducto", "fecha", "idcanal", "precio", "cantidad", "fechaentrega")
     sales = materialize(
-        read_typed(spark, folder, "venta", *columns, distinct=True)
+        read_unrepaired(spark, folder, "venta", *columns)
         .withColumn("precio", F.col("precio").cast("double"))
         .withColumn("wait_days", F.datediff("fechaentrega", "fecha"))
         .drop("fechaentrega")

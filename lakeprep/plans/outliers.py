@@ -28,7 +28,7 @@ from lakeprep.operators.repeats import count_copies
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, unpivot
 from lakeprep.operators.trimming import trim_until_stable
 from lakeprep.operators.windows import with_group_aggregates
-from lakeprep.plans.inputs import read_distinct, read_typed
+from lakeprep.plans.inputs import read_distinct, read_unrepaired
 from lakeprep.sources.scratch import materialize, reusable
 from lakeprep.sources.zone import Zone
 from lakeprep.spec import OutlierCheck
@@ -170,7 +170,7 @@ def venta_decimal_slips(spark: SparkSession, folder: str) -> DataFrame:
     mark must move right to bring it inside them. Unlike the mode, that keeps a negotiated price.
     """
     keys = ["idproducto", "anio"]
-    sales = read_typed(spark, folder, "venta", *PRICE_COLUMNS, distinct=True)
+    sales = read_unrepaired(spark, folder, "venta", *PRICE_COLUMNS)
     priced = without_nulls(sales, "idproducto", "fecha").where("precio > 0")
     prices = reusable(priced.withColumn("anio", F.year("fecha")))
     outliers = find_outliers(prices, keys, "precio")

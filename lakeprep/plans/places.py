@@ -38,11 +38,19 @@ def suggest_place_synonyms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unify_cliente_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the customers with the derived synonyms applied ahead of the hand-written ones."""
+    """Clean the customers with the derived synonyms applied in addition to the hand-written ones.
+
+    A written rule that covers one spelling decides for all that are equivalent to it.
+    """
     rules = reusable(suggest_place_synonyms(spark, folder))
     customers = read_distinct(spark, folder, "cliente")
     for kind, columns in retail.PLACE_KINDS.items():
         customers = unify_by_rules(customers, columns["cliente"], rules.where(rules.kind == kind))
+    for column in retail.CLIENTE.columns:
+        for canonical, spellings in column.synonyms.items():
+            is_covered = fold(column.raw_name).isin(*(fold(F.lit(one)) for one in spellings))
+            unified = F.when(is_covered, canonical).otherwise(F.col(column.raw_name))
+            customers = customers.withColumn(column.raw_name, unified)
     return standardize(customers, retail.CLIENTE).select(*retail.CLIENTE.cleaned_types)
 
 

@@ -27,7 +27,8 @@ UNIFY_CLIENTE_PLACES = f"""
 WITH rules AS ({SUGGEST_PLACE_SYNONYMS})
 SELECT {CLIENTE_COLUMNS} FROM (
     SELECT raw.* REPLACE (
-        coalesce(provinces.canonical, provincia) AS provincia,
+        if({fold("provincia")} IN ('BUENOS AIRES', 'CIUDAD DE BUENOS AIRES'), 'Buenos Aires',
+           coalesce(provinces.canonical, provincia)) AS provincia,
         coalesce(towns.canonical, localidad) AS localidad
     )
     FROM (SELECT DISTINCT * FROM cliente) AS raw
