@@ -10,7 +10,7 @@ from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted, text_literal
 from lakeprep.functions.parsing import day, missing_condition, number, whole
 from lakeprep.functions.text import first_stray_run, has_stray_character, written_format
-from lakeprep.operators.joins import lookup, union_all
+from lakeprep.operators.joins import lookup, matching, union_all
 from lakeprep.operators.reshape import (
     COLUMN_KEY,
     Tables,
@@ -24,6 +24,7 @@ from lakeprep.operators.reshape import (
     stack_rows,
 )
 from lakeprep.operators.windows import with_position
+from lakeprep.sources.scratch import materialize
 
 
 def preview(tables: Tables, rows: int = 10) -> DataFrame:
@@ -123,13 +124,34 @@ def rows_with_nulls(tables: Tables, at_least: int = 2) -> DataFrame:
 
 
 def duplicate_counts(tables: Tables) -> DataFrame:
-    """Per table: the distinct rows that repeat, all distinct rows, and the surplus copies."""
-    copies = stack_rows(tables).groupBy("table_name", "row_values").count()
-    counts = copies.groupBy("table_name").agg(
+    """Per table: the distinct rows that repeat, all distinct rows, and the surplus copies.
+
+    Rows are counted by a hash first, and only those whose hash repeats are compared in full.
+    """
+    keys = ["table_name", "hash"]
+    hashed = stack_rows(tables).withColumn("hash", F.xxhash64("row_values"))
+    by_hash = hashed.groupBy(*keys).count()
+    # Hashes that occur once are summed up under null.
+    repeated = by_hash.groupBy("table_name", F.expr("if(count > 1, hash, NULL) AS hash"))
+    repeated = materialize(repeated.agg(F.sum("count").alias("rows")))
+    copies = matching(hashed, repeated, keys).groupBy("table_name", "row_values").count()
+    singles = repeated.where("hash IS NULL").selectExpr("table_name", "1L AS count", "rows")
+    groups = copies.selectExpr("table_name", "count", "1L AS rows").unionByName(singles)
+    counts = groups.groupBy("table_name").agg(
         F.count_if(F.col("count") > 1).alias("duplicate_groups"),
-        F.count("*").alias("distinct_rows"),
+        F.sum("rows").alias("distinct_rows"),
         F.sum(F.col("count") - 1).alias("surplus_rows"),
     )
+    return _for_every_table(tables, counts)
+
+
+def sparse_row_counts(tables: Tables, at_least: int = 2) -> DataFrame:
+    """Per table: the number of ``sparse_rows`` that have ``at_least`` so many nulls."""
+    sparse = rows_with_nulls(tables, at_least).groupBy("table_name")
+    return _for_every_table(tables, sparse.agg(F.count("*").alias("sparse_rows")))
+
+
+def _for_every_table(tables: Tables, counts: DataFrame) -> DataFrame:
     every_table = literal_frame(session_of(tables), zip(tables), "table_name string")
     return lookup(every_table, counts, ["table_name"]).fillna(0)
 

@@ -26,9 +26,9 @@ def run_profile(
 ) -> dict[str, DataFrame]:
     """Profile the named tables of the raw zone, or all of them, and return the written report.
 
-    The report has one Parquet table per section: ``preview``, ``columns`` (schema, size and missing
-    values), ``duplicates``, ``stray_characters``, ``places``, ``outliers`` and ``outlier_counts``
-    if any table has a check, and a ``summary`` with one row per column.
+    The report has one Parquet table per section: ``preview``, ``schema``, ``columns`` (size and
+    missing values), ``sparse_rows``, ``duplicates``, ``stray_characters``, ``places``, ``outliers``
+    and ``outlier_counts`` if any table has a check, and a ``summary`` with one row per column.
     """
     files.require_outside(spark, raw_zone, report_folder)
     raw = Zone(spark, raw_zone).read_all(tables)
@@ -36,17 +36,26 @@ def run_profile(
         raise MissingTableError(f"{raw_zone} has no tables to profile")
     sections: dict[str, Callable[[], DataFrame]] = {
         "preview": lambda: profiling.preview(raw),
+        "schema": lambda: profiling.schemas(raw).coalesce(1),
         "columns": lambda: profiling.missing_values(raw),
+        "sparse_rows": lambda: profiling.sparse_row_counts(raw),
         "duplicates": lambda: profiling.duplicate_counts(raw),
         "stray_characters": lambda: profiling.stray_runs(raw, retail.TEXT_COLUMNS),
         "places": lambda: profiling.distinct_values(raw, retail.PLACE_COLUMNS),
     }
-    if checks := [check for check in retail.OUTLIER_CHECKS if _applies(check, raw)]:
+    checks = [check for check in retail.OUTLIER_CHECKS if _applies(check, raw)]
+    folder = Zone(spark, report_folder)
+
+    def write_all(parts: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        return run_each(spark, lambda name: folder.write(name, parts[name]()), parts)
+
+    def write_outliers() -> dict[str, DataFrame]:
         outliers = OutlierReport.of(raw, checks)
-        sections |= {"outliers": outliers.rows, "outlier_counts": outliers.per_segment}
+        return write_all({"outliers": outliers.rows, "outlier_counts": outliers.per_segment})
 
-    folder = Zone(spark, report_folder)
-    report = run_each(spark, lambda name: folder.write(name, sections[name]()), sections)
+    halves = [lambda: write_all(sections), *([write_outliers] if checks else [])]
+    written = run_each(spark, lambda write: write(), halves).values()
+    report = {name: rows for half in written for name, rows in half.items()}
     report["summary"] = folder.write("summary", _summary(report, checks))
     return report
 

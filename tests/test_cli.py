@@ -9,6 +9,7 @@ from lakeprep import retail
 from lakeprep.cli import main
 from lakeprep.plans import lake
 from lakeprep.queries import QUERIES
+from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.zone import Zone
 from tests.support import delivered, rows_of, write_files, write_zone
 
@@ -63,6 +64,7 @@ def test_the_stages_run_one_by_one(run, landing, tmp_path):
     assert "accepted" in run("ingest", landing, tmp_path / "raw")
     report = run("profile", tmp_path / "raw", tmp_path / "report", "--tables", "venta", "stock")
     assert "stray_characters: 1 rows" in report and "summary: 7 rows" in report
+    assert "schema: 7 rows" in report and "sparse_rows: 2 rows" in report
     assert "bigint" in run("clean", tmp_path / "raw", tmp_path / "cleaned", "--tables", "producto")
 
 
@@ -94,7 +96,8 @@ def test_each_stream_command_writes_its_table(spark, run, landing, tmp_path, com
 
     folders = {name: tmp_path / name for name in ("target", "progress", "raw")}
     run(*(part.format(landing=landing, database=table, **folders) for part in command.split()))
-    assert not Zone(spark, str(tmp_path / "target")).read(table).isEmpty()
+    source = Warehouse(spark, table) if "{database}" in command else Zone(spark, str(folders["target"]))
+    assert not source.read(table).isEmpty()
 
 
 def test_the_star_table_is_declared(spark, run, cleaned_zone, tmp_path, database):
@@ -132,3 +135,11 @@ def test_all_queries_are_listed(run):
 def test_a_missing_table_ends_with_a_plain_message(run, tmp_path):
     with pytest.raises(SystemExit, match="has no table venta"):
         run("publish", tmp_path, "retail")
+
+
+@pytest.mark.parametrize(
+    "name", ["venta_decimal_slips", "learned_price_imputation", "venta_anomaly_scores"]
+)
+def test_a_query_on_delivered_prices_refuses_the_cleaned_zone(run, cleaned_zone, name):
+    with pytest.raises(SystemExit, match="already repaired"):
+        run("query", name, cleaned_zone)
