@@ -17,7 +17,8 @@ The candidates are then verified on the shingles themselves.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.frames import bind, broadcast_if_small, positions, text_key, whole_text
+from lakeprep.functions.names import bind
+from lakeprep.llm.frames import broadcast_if_small, positions, text_key, whole_text
 from lakeprep.operators.joins import lookup
 from lakeprep.sources.files import unique_name
 from lakeprep.sources.scratch import materialize, working_tables

@@ -1,7 +1,5 @@
 """Expressions and join hints that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +19,6 @@ def text_key() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value worked out once, even where a lambda in the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def positions(count: Column) -> Column:
     """The array of the ``count`` numbers from zero, which is empty unless the count is positive."""
     none = F.array().cast("array<int>")

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeprep.llm.frames import bind, positions
+from lakeprep.functions.names import bind
+from lakeprep.llm.frames import positions
 
 SPANS = "array<struct<kind string, start int, end int, value string>>"
 

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from lakeprep.functions.names import bind
 from lakeprep.llm.arrays import ranges
-from lakeprep.llm.frames import bind, text_key, whole_text
+from lakeprep.llm.frames import text_key, whole_text
 from lakeprep.llm.suffix_array import suffix_ranks
 from lakeprep.llm.udfs import table_per_row
 from lakeprep.llm.winnowing import Anchors, anchors

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.frames import bind, broadcast_if_small, text_key, whole_text
+from lakeprep.functions.names import bind
+from lakeprep.llm.frames import broadcast_if_small, text_key, whole_text
 from lakeprep.llm.personal_data import DETECTORS, Detector, cut, find_spans, indexed, replace_spans
 from lakeprep.operators.joins import lookup
 from lakeprep.sources.files import unique_name
