@@ -113,7 +113,8 @@ class Landing:
             F.col("content").cast("string"),
         ).withColumn("table_name", _table_name())
         limit = LARGE_FILE_BYTES.of(source.sparkSession)
-        delivered, ignored = listing.where(_is_csv("file_path")), listing.where(~_is_csv("file_path"))
+        is_csv = _is_csv("file_path")
+        delivered, ignored = listing.where(is_csv), listing.where(~is_csv)
         ordinary = _describe_contents(delivered.where(F.col("size_bytes") <= limit))
         ignored = _describe_contents(ignored.withColumn("content", F.lit("")))
         landing = cls._of(ordinary.unionByName(ignored), _unpack_lines(ordinary))
@@ -128,7 +129,7 @@ class Landing:
 
     @classmethod
     def _in_blocks(cls, listing: DataFrame, lines: DataFrame) -> Self:
-        """Oversized files, which many tasks have read; an index of their blocks numbers the lines."""
+        """Oversized files, read by many tasks; an index of their blocks numbers the lines."""
         blocks = _index_blocks(lines)
         heads = blocks.where("lines_before = 0").select("file_path", "first_line")
         described = _describe(listing.join(heads, "file_path"), F.col("first_line"), F.lit(False))
@@ -142,7 +143,8 @@ class Landing:
     @classmethod
     def _unread(cls, spark: SparkSession, root: str, entries: Iterable[files.Entry]) -> Self:
         facts = ((entry.uri, entry.modified_millis, entry.size_bytes) for entry in entries)
-        listing = literal_frame(spark, facts, "uri string, millis bigint, size_bytes bigint").select(
+        known = literal_frame(spark, facts, "uri string, millis bigint, size_bytes bigint")
+        listing = known.select(
             _relative_path(F.col("uri"), root).alias("file_path"),
             F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
             "size_bytes",
@@ -290,4 +292,4 @@ def _relative_path(uri: Column, root: str) -> Column:
     scheme_and_host = "^[^/]*(//[^/]*)?"
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     root_path = re.sub(scheme_and_host, "", root.rstrip("/"))
-    return F.substr(F.regexp_replace(decoded, scheme_and_host, ""), len(root_path) + 2)
+    return F.substr(F.regexp_replace(decoded, scheme_and_host, ""), F.lit(len(root_path) + 2))

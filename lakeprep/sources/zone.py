@@ -14,7 +14,7 @@ from lakeprep.sources import files
 PARQUET_SUFFIX = ".parquet"
 UNNAMED_TABLE_FOLDER = "(unnamed)"
 
-# Columns in which streaming ingest notes where a row came from; they are no part of the row.
+# Columns in which a stream notes where a row came from; they are no part of the row.
 FILE_MARK, BATCH_MARK = "_source_file", "_batch"
 
 
@@ -90,7 +90,7 @@ class Zone:
 
     def _load(self, path: str, with_marks: bool) -> DataFrame:
         table = self.spark.read.parquet(path, mergeSchema=True)
-        if FILE_MARK in table.columns and not with_marks:
+        if (BATCH_MARK, "int") in table.dtypes and not with_marks:
             table = table.drop(FILE_MARK, BATCH_MARK)
         tidy_names = [name.strip(" ").lower() for name in table.columns]
         return table if tidy_names == table.columns else table.toDF(*tidy_names)

@@ -119,7 +119,7 @@ def test_a_short_growing_history_is_followed():
 
 
 def test_a_season_known_only_from_long_ago_still_counts():
-    totals = {month: 10 for month in range(120) if month % 12} | {24: 50}
+    totals = dict.fromkeys([*range(12, 24), *range(109, 120)], 10) | {24: 50}
     assert demand.total_outlook(totals, 120, 1) == [50]
 
 
