@@ -72,7 +72,9 @@ def _overlaps(per_item: DataFrame) -> DataFrame:
     """A ``group`` for every two oversized baskets, of the listed items that both hold."""
     firsts = per_item.select("item", "listed", F.explode("listed").alias("one"))
     both = firsts.withColumn("other", F.explode("listed")).where("one < other")
-    members = both.selectExpr("array(one, other) AS group", "item", "true AS leads", "true AS is_listed")
+    members = both.selectExpr(
+        "array(one, other) AS group", "item", "true AS leads", "true AS is_listed"
+    )
     return with_group_aggregates(members, ["group"], size=F.count("*")).where("size > 1")
 
 
@@ -82,7 +84,9 @@ def _count_meetings(members: DataFrame, block_items: int) -> DataFrame:
     Gives the pairs that may recur, with their ``meetings`` in groups that are single baskets.
     """
     blocks = F.ceil(F.col("size") / block_items)
-    leaders = members.where("leads").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    leaders = members.where("leads").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), blocks - 1))
+    )
     others = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
     return (
         leaders.alias("l")

@@ -54,7 +54,9 @@ def _trim_within_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     # A pass that shrinks the group removes an entry, so there are no more passes than entries.
     start = _state(F.col("entries"), F.lit(0), F.lit(False))
-    end = F.aggregate("entries", start, lambda now, _: F.when(now.stable, now).otherwise(_pass(now)))
+    end = F.aggregate(
+        "entries", start, lambda now, _: F.when(now.stable, now).otherwise(_pass(now))
+    )
     return groups.select(*keys, F.inline(F.array(end))).selectExpr(
         *map(quoted, keys),
         "rounds",

@@ -35,7 +35,9 @@ def open_sales_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> L
     """
     spark, spec = warehouse.spark, retail.VENTA
     table = _keyed_table(warehouse, target_zone, raw_zone, spec, "anio", F.year("fecha"))
-    return LoggedTable.open(table, lambda: standardize(read_distinct(spark, raw_zone, "venta"), spec))
+    return LoggedTable.open(
+        table, lambda: standardize(read_distinct(spark, raw_zone, "venta"), spec)
+    )
 
 
 def open_expense_table(warehouse: Warehouse, target_zone: str, raw_zone: str) -> KeyedTable:
@@ -243,7 +245,9 @@ def delivered_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
 def _append_new(records: DataFrame, path: str) -> None:
     """Append the delivered records that the table at ``path`` does not hold yet."""
     spark = records.sparkSession
-    records = records.withColumns({name: F.col(name).cast(kind) for name, kind in DELIVERY_TYPES.items()})
+    records = records.withColumns(
+        {name: F.col(name).cast(kind) for name, kind in DELIVERY_TYPES.items()}
+    )
     if files.exists(spark, path):
         held = spark.read.schema(records.schema).parquet(path)
         records = records.join(held, list(DELIVERY_ORDER), "left_anti")

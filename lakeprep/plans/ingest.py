@@ -97,7 +97,9 @@ def run_ingest(
         try:
             return zone.write(table, table_rows(records, table, layouts[table]))
         except (Py4JJavaError, PySparkException) as error:
-            log.error("table %s of %d columns was not written: %s", table, len(layouts[table]), error)
+            log.error(
+                "table %s of %d columns was not written: %s", table, len(layouts[table]), error
+            )
             failures[table] = error
             return None
 
@@ -110,7 +112,9 @@ def report_files(landing: Landing, path: str) -> DataFrame:
     """Write what is known of each file, and warn if any is rejected."""
     report = write_table(landing.files, path)
     if rejected := report.where(F.col("status").isin(*REJECTED)).count():
-        log.warning("%d files are empty or have no delimiter or a hidden name; see %s", rejected, path)
+        log.warning(
+            "%d files are empty or have no delimiter or a hidden name; see %s", rejected, path
+        )
     return report
 
 
@@ -137,10 +141,14 @@ def ingest_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), F.posexplode(F.array("*")))
         for name, rows in tables.items()
     )
-    counts = {"row_count": "count(*)", "filled_count": "count(col)", "char_count": "sum(length(col))"}
+    counts = {
+        "row_count": "count(*)", "filled_count": "count(col)", "char_count": "sum(length(col))"
+    }
     figures = union_all(cells).groupBy("table_name", "pos")
     figures = figures.agg(*(F.expr(count).alias(name) for name, count in counts.items()))
-    columns = ((name, *column) for name, rows in tables.items() for column in enumerate(rows.columns))
+    columns = (
+        (name, *column) for name, rows in tables.items() for column in enumerate(rows.columns)
+    )
     columns = literal_frame(spark, columns, "table_name string, pos int, column_name string")
     return lookup(columns, figures, ["table_name", "pos"]).select(*COLUMN_KEY, *counts).fillna(0)
 

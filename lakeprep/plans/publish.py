@@ -60,7 +60,9 @@ def run_publish(
         relaid.write(table, _with_digests(rows, column), column)
         folders = f"{table}_folders"
         warehouse.declare(folders, path, types | {WHOLE_VALUE: "string"}, column)
-        return warehouse.declare_view(table, _restored(warehouse.identifier(folders), types, column))
+        return warehouse.declare_view(
+            table, _restored(warehouse.identifier(folders), types, column)
+        )
 
     published = run_each(spark, publish, specs)
     return {specs[name].warehouse_name: rows for name, rows in published.items()}
@@ -135,9 +137,10 @@ def _declared_types(spec: TableSpec) -> dict[str, str]:
 
 
 def _as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.select(
-        [F.col(one.name).cast(one.warehouse_type).alias(one.warehouse_name) for one in spec.typed_columns]
-    )
+    def declared(column: ColumnSpec) -> Column:
+        return F.col(column.name).cast(column.warehouse_type).alias(column.warehouse_name)
+
+    return rows.select(*map(declared, spec.typed_columns))
 
 
 def _is_overlong(column: str) -> Column:

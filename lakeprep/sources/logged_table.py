@@ -39,7 +39,7 @@ class LoggedTable:
 
     @classmethod
     def open(cls, layout: KeyedTable, initial_rows: Callable[[], DataFrame]) -> Self:
-        """Create the table unless an earlier run did, declare it, and finish a stopped compaction."""
+        """Create the table unless it exists, declare it, and finish any stopped compaction."""
         own_zone = replace(layout.zone, root=layout.zone.path(layout.name))
         base = replace(layout, zone=own_zone, name=f"{layout.name}_base").open(initial_rows)
         table = cls(layout.name, layout.zone, base)
@@ -70,7 +70,7 @@ class LoggedTable:
         files.touch(self.zone.spark, mark + BEGUN)
         outcome = self.base.merge(self._logged())
         self._empty_log()
-        self._logged()
+        self._refresh_log()
         files.touch(self.zone.spark, mark + ENDED)
         return outcome
 
@@ -83,10 +83,13 @@ class LoggedTable:
         return files.join(self.base.zone.root, "_compactions")
 
     def _logged(self) -> DataFrame:
-        """The log as its folder is now, which the catalog would not notice by itself."""
-        self.zone.spark.catalog.refreshTable(self.base.warehouse.identifier(self._log))
+        self._refresh_log()
         return self.base.warehouse.read(self._log)
 
+    def _refresh_log(self) -> None:
+        """The catalog does not notice by itself that a folder has changed."""
+        self.zone.spark.catalog.refreshTable(self.base.warehouse.identifier(self._log))
+
     def _empty_log(self) -> None:
         self.base.zone.write(self._log, self.base.read().limit(0))
 
@@ -96,8 +99,8 @@ class LoggedTable:
             self._empty_log()
         warehouse.declare(self._log, path, self.base.types)
         base, log = map(warehouse.identifier, (self.base.name, self._log))
-        columns, order = (", ".join(map(quoted, names)) for names in (self.base.types, self.base.order))
-        key = quoted(self.base.key)
+        columns = ", ".join(map(quoted, self.base.types))
+        key, order = quoted(self.base.key), ", ".join(map(quoted, self.base.order))
         latest = f"max_by(struct({columns}), struct({order})) AS latest"
         warehouse.declare_view(
             self.name,

@@ -96,7 +96,8 @@ def test_each_stream_command_writes_its_table(spark, run, landing, tmp_path, com
 
     folders = {name: tmp_path / name for name in ("target", "progress", "raw")}
     run(*(part.format(landing=landing, database=table, **folders) for part in command.split()))
-    source = Warehouse(spark, table) if "{database}" in command else Zone(spark, str(folders["target"]))
+    target = Zone(spark, str(folders["target"]))
+    source = Warehouse(spark, table) if "{database}" in command else target
     assert not source.read(table).isEmpty()
 
 

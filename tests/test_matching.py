@@ -107,4 +107,6 @@ def test_huge_baskets_of_recurring_items_are_not_paired_in_full(spark):
     items = spark.range(200_000).toDF("item")
     baskets = "explode(array(item DIV 50000, (item - 2) DIV 50000, -1 - item)) AS basket"
     found = recurring_pairs(items.selectExpr(baskets, "item"))
-    assert sorted(row[:3] for row in found.collect()) == [(n, n + 1, 2) for n in (50_000, 100_000, 150_000)]
+    assert sorted(row[:3] for row in found.collect()) == [
+        (n, n + 1, 2) for n in (50_000, 100_000, 150_000)
+    ]

@@ -91,7 +91,9 @@ def test_sales_without_an_id_gather_in_the_quarantine(spark, tmp_path, database)
     for number in (1, 2, 2):
         files = [delivered(f"Venta.{number}.csv", f"idventa,precio\n{number},5\ns/d,6\n")]
         raw = write_zone(tmp_path / f"raw{number}", landing_files=files)
-        table = deliveries.open_sales_table(Warehouse.create(spark, database), f"{tmp_path}/out", raw)
+        table = deliveries.open_sales_table(
+            Warehouse.create(spark, database), f"{tmp_path}/out", raw
+        )
         deliveries.run_sales_upsert(table, packed_landing(spark, raw))
 
     quarantined = table.zone.section(deliveries.QUARANTINE).read("venta")

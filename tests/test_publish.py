@@ -36,7 +36,9 @@ def test_any_text_can_be_a_partition(spark, publish, tmp_path, database):
 
     for other in tmp_path.rglob("tipo=007/*.parquet"):
         other.write_text("corrupted for the test")
-    assert rows_of(table.where(table.tipo.isin(types[0], types[6])).select("idproducto")) == [(0,), (6,)]
+    assert rows_of(table.where(table.tipo.isin(types[0], types[6])).select("idproducto")) == [
+        (0,), (6,)
+    ]
     assert publish(producto=products("short"))["producto"].columns == table.columns
 
 

@@ -103,9 +103,9 @@ def test_a_file_of_zero_bytes_is_rejected_once(spark, tmp_path):
         Destination(Zone(spark, str(tmp_path / job)), f"{tmp_path}/{job}_progress") for job in "iq"
     )
     for file in (delivered("Item.1.csv", ""), delivered("Item.2.csv", "a,b\n1,2\n")):
-        folder = write_files(tmp_path / "landing", [file])
-        deliveries.start_ingest(watch_landing(spark, folder, 9), ingest).awaitTermination()
-        deliveries.start_quality_monitor(watch_landing(spark, folder, 9), quality).awaitTermination()
+        arrivals = watch_landing(spark, write_files(tmp_path / "landing", [file]), 9)
+        deliveries.start_ingest(arrivals, ingest).awaitTermination()
+        deliveries.start_quality_monitor(arrivals, quality).awaitTermination()
     report = spark.read.parquet(f"{ingest.zone.root}/_files").select("file_path", "status")
     assert rows_of(report) == [("Item.1.csv", "empty"), ("Item.2.csv", "accepted")]
     weeks = quality.zone.read(deliveries.QUALITY_TABLE)
@@ -124,7 +124,9 @@ def test_an_oversized_file_is_parsed_by_many_tasks(spark, destination, tmp_path,
     write_packed(tmp_path / "packed.parquet" / "first.parquet", files)
 
     def measure(landing, _batch_id):
-        sizes.extend(n for _, n in landing.records().groupBy(F.spark_partition_id()).count().collect())
+        sizes.extend(
+            n for _, n in landing.records().groupBy(F.spark_partition_id()).count().collect()
+        )
 
     watch_landing(session, str(tmp_path / source), 9).feed(destination, measure).awaitTermination()
     assert sum(sizes) == 4000 and max(sizes) < 1500
