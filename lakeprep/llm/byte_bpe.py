@@ -34,8 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The letters and numbers added after Unicode 16. tiktoken splits them as unassigned characters.
 AFTER_UNICODE_16 = re.compile(
-    r"[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    r"꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
     r"\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
     r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
@@ -45,7 +45,7 @@ AFTER_UNICODE_16 = re.compile(
     r"\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
     r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
-_BEYOND_CYRILLIC = re.compile(r"[^\x00-ԯ]")
+_BEYOND_CYRILLIC = re.compile(r"[^\x00-\u052f]")
 
 # Byte b stands as the character U+0100 + b; sentencepiece gives none of these a special meaning.
 FIRST_BYTE_CHARACTER = 0x100
@@ -150,7 +150,8 @@ class _Codec:
         characters = _to_characters(data)
         mapped = [characters[start:end] for start, end in pairwise(bounds.tolist())]
         pieces = self._processor.encode(mapped, num_threads=1)
-        places = pc.index_in(self._tokens[:-1], pre_tokens.cast(pa.binary())).fill_null(-1).to_numpy()
+        whole_tokens = pc.index_in(self._tokens[:-1], pre_tokens.cast(pa.binary()))
+        places = whole_tokens.fill_null(-1).to_numpy()
         for piece in np.flatnonzero(places >= 0):
             pieces[places[piece]] = [piece]
         flat = np.fromiter(chain.from_iterable(pieces), np.int32)

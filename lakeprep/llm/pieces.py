@@ -28,7 +28,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 
 def encode_pieces(texts: pa.Array, split: Expander, encode: Expander) -> pa.ListArray:
-    """The ids of each text: it is ``split``, and ``encode`` gives the ids of the distinct pieces."""
+    """The ids of each text: ``split`` cuts it up, and ``encode`` takes the distinct pieces."""
     pieces = pa.chunked_array(map(split, slices(texts)), pa.list_(pa.string()))
     bounds = bounds_of(pc.list_value_length(pieces))
     coded = pc.list_flatten(pieces).dictionary_encode().combine_chunks()

@@ -35,7 +35,7 @@ END_OF_DOCUMENT_ID = 2
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its number of byte-level tokens, and digests of the ids and of their decoding."""
+    """Per document, its number of byte-level tokens, and digests of the ids and their decoding."""
     vocabulary = byte_vocabulary()
     encoded = byte_bpe.encode(_documents(spark, folder), vocabulary)
     return byte_bpe.decode(encoded, vocabulary).select(
@@ -72,9 +72,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_record_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the place, number and checksum of its ids as read back from binary records."""
-    sequences = token_records.tokenize(
-        _documents(spark, folder), vocabulary_path(WORD_TOKENIZER), END_OF_DOCUMENT_ID, by_words=True
-    )
+    documents, tokenizer = _documents(spark, folder), vocabulary_path(WORD_TOKENIZER)
+    sequences = token_records.tokenize(documents, tokenizer, END_OF_DOCUMENT_ID, by_words=True)
     target = scratch_folder(spark, "token_records")
     token_records.write_records(sequences, target)
     return token_records.read_records(spark, target).select(

@@ -13,7 +13,8 @@ worded AS (
 ),
 shingles AS (
     SELECT DISTINCT is_item, id, digest,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)])
+               AS shingle
     FROM worded
 ),
 items AS (

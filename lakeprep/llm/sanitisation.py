@@ -7,8 +7,8 @@ discloses the share PMI(e; t) / IC(e) of the information in a protected entity e
     IC(e) = -log p(e)        PMI(e; t) = log(p(e, t) / (p(e) p(t)))
 
 and each p is a share of all documents; p(e, t) counts those that have the term near the entity.
-The share is 1 for a term that is found only there, and 0 for one that is as common elsewhere. A term
-that discloses too much is generalised to its first letters, and removed if even those do.
+The share is 1 for a term that is found only there, and 0 for one that is as common elsewhere. A
+term that discloses too much is generalised to its first letters, and removed if even those do.
 """
 
 from collections.abc import Sequence
@@ -126,7 +126,7 @@ def _nearby_terms(mentions: DataFrame, policy: Policy) -> DataFrame:
 def _revealing_forms(
     texts: DataFrame, mentions: DataFrame, nearby: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
-    """The pairs of an ``entity`` and a ``form``, a term or a stem, that discloses too much of it."""
+    """Each ``entity`` with every ``form``, a term or a stem, that discloses too much of it."""
     forms = nearby.withColumn("form", F.explode(F.array("term", "stem")))
     together = _documents_with(forms, ["entity", "form"], "n_both")
     together = store(together.where(F.col("n_both") >= policy.min_documents))
@@ -160,7 +160,7 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: Policy) -
 
 
 def _changed_terms(nearby: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The revealing terms, generalised only if the stem is shorter and safe for all entities near."""
+    """The revealing terms, generalised only if the stem is shorter and reveals nothing near."""
     revealing = broadcast_if_small(revealing).withColumn("reveals", F.lit(True))
     for form in ("term", "stem"):
         nearby = lookup(nearby, revealing.toDF("entity", form, f"{form}_reveals"), ["entity", form])

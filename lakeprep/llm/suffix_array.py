@@ -9,8 +9,8 @@ Construction" (2006), for many strings at once:
 3. Merge in the remaining suffixes. Any two suffixes reach sample positions together within two
    symbols, so a few symbols and one rank compare them.
 
-Every sort is a range partitioning whose last keys are the string and the position, so a passage that
-very many strings share is still divided evenly among tasks.
+Every sort is a range partitioning whose last keys are the string and the position, so a passage
+that very many strings share is still divided evenly among tasks.
 """
 
 from collections.abc import Iterator

@@ -7,14 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from lakeprep.llm.arrays import (
-    bounds_of,
-    characters_of,
-    flat_bytes,
-    row_histograms,
-    row_sums,
-    rows_of,
-)
+from lakeprep.llm.arrays import characters_of, flat_bytes, row_histograms, row_sums, rows_of
 
 # Characters that mark markup, tables and spam rather than prose.
 SYMBOLS = "#*$%&|<>"
@@ -25,9 +18,7 @@ PROSE_PUNCTUATION = ".,;:?!'\"()-"
 REPEAT_WINDOW_WORDS = 8
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-CHARACTER_CLASSES = (
-    "letter", "capital", "digit", "space", "newline", "punctuation", "symbol", "control",
-)
+CHARACTER_CLASSES = "letter capital digit space newline punctuation symbol control".split()
 
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

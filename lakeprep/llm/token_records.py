@@ -50,6 +50,7 @@ _HEADER = "<?qB"
 _NO_ID = -(1 << 63)
 _LETTERS_AND_MARKS = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<marks>[!-/:-@]*)$"
 _PROBE = "It's  Été,\tSO?! 42\nends."
+_RECORDS = "doc_id long, shard int, record binary"
 _INDEX = "doc_id long, shard int, file string, offset long, length long, start long, n_tokens long"
 _SEQUENCES = "doc_id long, start long, token_ids array<int>"
 
@@ -71,16 +72,18 @@ def tokenize(
     if by_words and not _Tokenizer(definition).works_by_words():
         raise ValueError(f"{tokenizer_file} does not tokenise words independently")
     encode = partial(_Tokenizer(definition).encode, by_words, end_id)
-    return documents.withColumn("token_ids", by_slices(encode, "array<int>", whole_text(), POOLED_BYTES))
+    ids = by_slices(encode, "array<int>", whole_text(), POOLED_BYTES)
+    return documents.withColumn("token_ids", ids)
 
 
 def write_records(sequences: DataFrame, folder: str) -> DataFrame:
     """Write a record for each row of ``doc_id`` and ``token_ids``, and return the index.
 
-    Records ascend by id through the shards, null ids first; rows that share an id, repeated ones
-    too, all stay. A null sequence is empty, and a null or negative token id is refused. The index has
-    ``doc_id``, ``shard``, ``file``, the record's ``offset`` and ``length`` in bytes, ``start`` (the
-    ids in all earlier records) and ``n_tokens``. It replaces an earlier index in the folder.
+    Records ascend by id through the shards, null ids first. Rows that share an id all stay,
+    repeated ones too. A null sequence is empty, and a null or negative token id is refused. The
+    index has ``doc_id``, ``shard``, ``file``, the record's ``offset`` and ``length`` in bytes,
+    ``start`` (the ids in all earlier records) and ``n_tokens``. It replaces an earlier index in the
+    folder. There are as many shards as shuffle partitions.
 
     Every attempt of a task writes a file of its own, so a lost executor corrupts nothing. The
     folder must be on a file system that PyArrow can reach from the executors.
@@ -90,10 +93,11 @@ def write_records(sequences: DataFrame, folder: str) -> DataFrame:
     # Spark's own range partitioning would tokenise everything once more, only to sample the ids.
     n_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     limits = _shard_limits(sequences, n_shards)
-    framed = sequences.mapInArrow(partial(_frame_rows, limits), "doc_id long, shard int, record binary")
+    framed = sequences.mapInArrow(partial(_frame_rows, limits), _RECORDS)
     shards = framed.repartitionById(n_shards, "shard").sortWithinPartitions("doc_id", "record")
+    write_shard = partial(_write_shard, _records_uri(spark, folder))
     with working_tables(spark) as store:
-        written = store(shards.mapInArrow(partial(_write_shard, _records_uri(spark, folder)), _INDEX))
+        written = store(shards.mapInArrow(write_shard, _INDEX))
 
         # One row for each shard.
         totals = written.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
@@ -229,7 +233,7 @@ def _frame_rows(limits: list[int], batches: Batches) -> Batches:
         return first + (digest + copies[digest]) % (last - first + 1)
 
     for batch in batches:
-        ids = (row.values.to_numpy(zero_copy_only=False) for row in batch["token_ids"].fill_null([]))
+        ids = (np.asarray(row.values) for row in batch["token_ids"].fill_null([]))
         records = list(map(frame, batch["doc_id"].to_pylist(), ids))
         shards = map(shard, batch["doc_id"].fill_null(_NO_ID).to_pylist(), records)
         yield pa.record_batch(

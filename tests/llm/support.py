@@ -27,9 +27,9 @@ ODD_TEXTS = [
     "a",
     "one two three",
     "It's  John's\n\n\tthey'll 'S   ",
-    "ÉCOLE İstanbul ΟΔΟΣ Straße é ́",
-    "日本語のテキスト 😀👩‍👩‍👧 \U0010ffff",
-    "﻿mark \x00 nul \x1c\x1f \x85 \xa0   　 ▁ Ā",
+    "ÉCOLE İstanbul ΟΔΟΣ Straße e\u0301 \u0301",
+    "日本語のテキスト 😀👩\u200d👩\u200d👧 \U0010ffff",
+    "\ufeffmark \x00 nul \x1c\x1f \x85 \xa0 \u2028 \u3000 ▁ Ā",
     "<|endoftext|> <unk> <s> a<|startoftext|>b",
     "1234567890 3.14 ½ ٣",
     "x" * 5000,
@@ -44,7 +44,9 @@ def prose(seed: int, n_words: int, language: str = "aa") -> str:
         rare = "".join(chance.choices(SYLLABLES[language], k=chance.randint(2, 4)))
         word = chance.choice(COMMON_WORDS[language]) if chance.random() < 1 / 3 else rare
         starts_sentence = not words or words[-1].endswith(".")
-        words.append((word.capitalize() if starts_sentence else word) + "." * (chance.random() < 0.1))
+        words.append(
+            (word.capitalize() if starts_sentence else word) + "." * (chance.random() < 0.1)
+        )
     return " ".join(words)
 
 

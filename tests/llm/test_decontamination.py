@@ -39,7 +39,9 @@ def test_every_leak_is_found_and_no_other(any_spark, threshold):
 
     found = find_leaks(corpus(any_spark, texts), benchmark(any_spark, items), threshold=threshold)
     expected = [plain_leaks(text, items, threshold) for text in texts]
-    assert [(row.leaks, row.contaminated) for row in by_id(found)] == [(e, bool(e)) for e in expected]
+    assert [(row.leaks, row.contaminated) for row in by_id(found)] == [
+        (e, bool(e)) for e in expected
+    ]
     assert 50 < sum(map(bool, expected)) < 280
 
 

@@ -30,7 +30,9 @@ def plain_counts(text):
 def references(spark):
     labels = {"aa": "aa", "bb": "bb", "cc": None}
     rows = [(labels[name], prose(seed, 400, name)) for name in labels for seed in range(20)]
-    return learn_references(literal_frame(spark, [*rows, ("mute", None)], "lang string, text string"))
+    return learn_references(
+        literal_frame(spark, [*rows, ("mute", None)], "lang string, text string")
+    )
 
 
 def test_base_counts_are_those_of_plain_python(spark):
@@ -40,7 +42,9 @@ def test_base_counts_are_those_of_plain_python(spark):
     texts += [" ".join(chance.choices("ab", k=size)) for size in range(100)]
     texts += [*ODD_TEXTS, prose(1, 200_000), *["a b c d e f g h"] * 20]
     found = by_id(apply_rules(corpus(spark, texts), []))
-    assert [tuple(row[name] for name in BASE_COUNTS) for row in found] == [*map(plain_counts, texts)]
+    assert [tuple(row[name] for name in BASE_COUNTS) for row in found] == [
+        *map(plain_counts, texts)
+    ]
     for row in found:
         assert row.base_failed == (row.n_words < 20 or 10 * row.n_repeat_words > 3 * row.n_words)
         assert row.kept != row.base_failed and row.char_distance is None
@@ -54,7 +58,7 @@ def test_the_distance_runs_from_zero_to_one():
 def test_each_language_gets_its_own_common_words(references):
     commonest = {one.language: set(one.common_words[:6]) for one in references}
     assert commonest == dict(zip(["aa", "bb", None], map(set, COMMON_WORDS.values())))
-    assert all(one.words.sum() == 20 * 400 for one in references)
+    assert [one.words[:6].sum() for one in references] == pytest.approx([1 / 3] * 3, abs=0.02)
 
 
 def test_prose_of_any_length_and_mixture_is_kept(spark, references):

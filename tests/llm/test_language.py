@@ -64,7 +64,9 @@ def test_without_examples_nothing_is_determined(spark):
 
 
 def test_the_model_does_not_depend_on_partitioning(examples, model):
-    assert np.array_equal(learn_languages(examples.coalesce(1)).log_probabilities, model.log_probabilities)
+    assert np.array_equal(
+        learn_languages(examples.coalesce(1)).log_probabilities, model.log_probabilities
+    )
 
 
 def test_many_languages_share_a_bounded_model(spark, examples, monkeypatch):

@@ -37,7 +37,9 @@ OPERATORS = {
 def test_odd_rows_and_clashing_columns_pass_through(spark, name):
     # The address is made up, and the last text is not valid UTF-8 on purpose.
     text = f"{prose(1, 90)} a@example.org".encode()
-    rows = [(1, text, "aa"), (1, text, "aa"), (1, b"", None), (None, None, None), (2, b"a\xff", "b")]
+    rows = [
+        (1, text, "aa"), (1, text, "aa"), (1, b"", None), (None, None, None), (2, b"a\xff", "b")
+    ]
     documents = literal_frame(spark, rows, "doc_id long, text binary, lang string")
     documents = documents.withColumn("text", F.col("text").cast("string"))
     plain = OPERATORS[name](documents).withColumn("text", F.hex("text"))

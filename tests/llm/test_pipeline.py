@@ -19,7 +19,9 @@ def zone(spark, tmp_path):
     texts |= {101: texts[3].replace(" ", "  ", 1), 102: f"{prose(102, 150)} {item}"}
     texts |= {103: f"{prose(103, 150)} ann@example.org"}
     rows = [(n, text, None, len(text)) for n, text in texts.items()]
-    documents = literal_frame(spark, rows + rows[:2], "doc_id long, text string, lang string, n_chars long")
+    documents = literal_frame(
+        spark, rows + rows[:2], "doc_id long, text string, lang string, n_chars long"
+    )
     labels = [(n, int(n < 90)) for n in texts if n < 100]
 
     zone = Zone(spark, str(tmp_path))

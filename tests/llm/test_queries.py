@@ -12,6 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from lakeprep.llm import queries, queries_sql
+from lakeprep.llm.__main__ import main
 from lakeprep.llm.pieces import vocabulary_path
 from lakeprep.queries import queries_of
 from tests.llm.support import by_id, table
@@ -28,7 +29,9 @@ def sha256(data):
 
 
 def texts_of(folder):
-    return [row["text"] for row in sorted(table(folder, "documents"), key=lambda row: row["doc_id"])]
+    return [
+        row["text"] for row in sorted(table(folder, "documents"), key=lambda row: row["doc_id"])
+    ]
 
 
 def quality_of(folder):
@@ -83,7 +86,9 @@ def test_chat_perspectives(spark, small_zone):
         for row in queries.chat_perspectives(spark, small_zone).collect()
         for start, end in row.loss_spans
     ]
-    turns = [(row["conv_id"], row["role"], row["text"]) for row in table(small_zone, "conversations")]
+    turns = [
+        (row["conv_id"], row["role"], row["text"]) for row in table(small_zone, "conversations")
+    ]
     assert sorted(learned) == sorted(turn for turn in turns if turn[1] != "system")
 
 
@@ -121,7 +126,9 @@ def test_quality_scores(spark, medium_zone):
 @pytest.fixture
 def empty_corpus(small_zone, tmp_path):
     for name in CORPUS_TABLES:
-        pq.write_table(pq.read_table(f"{small_zone}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(f"{small_zone}/{name}.parquet")[:0], tmp_path / f"{name}.parquet"
+        )
     return str(tmp_path)
 
 
@@ -130,3 +137,8 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
     with ThreadPoolExecutor(5) as pool:
         results = list(pool.map(lambda query: query(spark, empty_corpus).collect(), every_query))
     assert results == [[]] * 10
+
+
+def test_the_command_line_stores_a_result(spark, small_zone, tmp_path):
+    main(["chat_perspectives", small_zone, str(tmp_path)])
+    assert not spark.read.parquet(str(tmp_path / "chat_perspectives")).isEmpty()

@@ -36,7 +36,9 @@ def test_ranks_are_places_among_the_sorted_suffixes(spark_without_broadcasts, de
     chance = random.Random(depth)
     strings = [chance.choices([1, 2], k=size) for size in (*range(1, 30), 400)]
     strings += [[7] * 60, [1, 2, 2] * 30, [2**63 - 1, 1], strings[20], strings[20][1:]]
-    rows = literal_frame(spark_without_broadcasts, enumerate(strings), "string long, symbols array<long>")
+    rows = literal_frame(
+        spark_without_broadcasts, enumerate(strings), "string long, symbols array<long>"
+    )
     ranks = dict(suffix_ranks(rows, depth, materialize).collect())
 
     prefixes = sorted(own[at : at + depth] for own in strings for at in range(len(own)))
@@ -55,7 +57,9 @@ def test_passages_around_the_limit_are_cut_to_the_byte(any_spark):
         texts += [f"<{passage}>", f"{prose(size + 50, 20)}({passage}){prose(size + 100, 20)}"]
     for seed in range(600, 660):
         start = chance.randrange(len(common))
-        texts.append(prose(seed, 9) + common[start : start + chance.randrange(600)] + prose(-seed, 9))
+        texts.append(
+            prose(seed, 9) + common[start : start + chance.randrange(600)] + prose(-seed, 9)
+        )
     halves = prose(3, 100)[:500]
     texts += [halves, halves[:250], halves[250:], prose(4, 40_000) + prose(1, 90)[7:450]]
     assert_removes_like_brute_force(any_spark, texts, 400)

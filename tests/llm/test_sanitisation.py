@@ -60,7 +60,7 @@ def test_long_runs_and_many_spans_take_no_quadratic_time(spark):
 
 def test_spans_are_replaced_and_nothing_else_is(spark):
     texts = {
-        "﻿😀 a@example.org,﻿ 10.0.0.1﻿!": "﻿😀 [EMAIL],﻿ [IP]﻿!",
+        "\ufeff😀 a@example.org,\ufeff 10.0.0.1\ufeff!": "\ufeff😀 [EMAIL],\ufeff [IP]\ufeff!",
         "10.0.0.1@example.org": "[EMAIL]",
         "+1 555 010 0199@example.org": "[PHONE][EMAIL]",
         "4111 1111 1111 1112 fails": "4111 1111 1111 1112 fails",

@@ -40,7 +40,9 @@ def crowded_codes(seed, count):
     chance, codes = random.Random(seed), [0, 2**64 - 1, 2**63]
     while len(codes) < count:
         origin = chance.choice([chance.getrandbits(64), codes[-1], codes[1]])
-        codes.append(origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6))))
+        codes.append(
+            origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6)))
+        )
     return sorted(set(codes))
 
 

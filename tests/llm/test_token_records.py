@@ -59,7 +59,9 @@ def test_records_ascend_by_id_through_the_files(spark_at_scale, tmp_path):
     folder = tmp_path / "a data set"
     index = write_records(sequences(spark_at_scale, rows), str(folder)).collect()
 
-    expected = [rows[101], *sorted((doc_id, ids or []) for doc_id, ids in rows if doc_id is not None)]
+    expected = [
+        rows[101], *sorted((doc_id, ids or []) for doc_id, ids in rows if doc_id is not None)
+    ]
     starts = np.cumsum([0, *(len(ids) for _, ids in expected)]).tolist()
     read = read_records(spark_at_scale, str(folder)).collect()
     assert read == [(doc_id, start, ids) for (doc_id, ids), start in zip(expected, starts)]
