@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions import delimited
-from lakeprep.functions.names import quoted, text_literal
+from lakeprep.functions.names import quoted, text_array_literal, text_literal
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.reshape import literal_frame
 from lakeprep.session import LARGE_FILE_BYTES
@@ -203,9 +203,16 @@ def packed_landing(spark: SparkSession, folder: str) -> Landing:
 
 
 def table_rows(records: DataFrame, table: str, names: Sequence[str], *leading: str) -> DataFrame:
-    """One table's records: the ``leading`` expressions, then the fields picked by header name."""
-    values = (f"{delimited.named_field(text_literal(name))} AS {quoted(name)}" for name in names)
-    return records.where(f"table_name = {text_literal(table)}").selectExpr(*leading, *values)
+    """One table's records: the ``leading`` expressions, then the fields picked by header name.
+
+    They are picked by one expression, however many, and not at all if they already stand in order.
+    """
+    wanted = text_array_literal(names)
+    in_order = f"column_names = {wanted} AND NOT array_contains(fields, '')"
+    picked = f"if({in_order}, fields, transform({wanted}, name -> {delimited.named_field('name')}))"
+    own = records.where(f"table_name = {text_literal(table)}")
+    values = (f"get(picked, {index}) AS {quoted(name)}" for index, name in enumerate(names))
+    return own.selectExpr("*", f"explode(array({picked})) AS picked").selectExpr(*leading, *values)
 
 
 def _table_name() -> Column:
