@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import bind
-from lakeprep.llm.frames import broadcast_if_small, positions, text_key, whole_text
+from lakeprep.llm.frames import broadcast_if_small, positions, possibly_among, text_key, whole_text
 from lakeprep.operators.joins import lookup
 from lakeprep.sources.files import unique_name
 from lakeprep.sources.scratch import materialize, working_tables
@@ -114,7 +114,7 @@ def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFram
         "key", "size", F.xxhash64(_shingle(F.col("words"), F.col("start"), width)).alias("hash")
     )
     return (
-        hashes.where(F.col("hash") <= F.lit(ceiling))
+        possibly_among(hashes.where(F.col("hash") <= F.lit(ceiling)), signatures, F.col("hash"))
         .join(broadcast_if_small(signatures), "hash")
         .where("size >= least_size")
         .groupBy("key", "item", "least_matches")

@@ -8,6 +8,9 @@ from lakeprep.session import Threshold
 # A stored table up to this size is sent to every executor, to spare the texts a shuffle.
 BROADCAST_BYTES = Threshold("spark.lakeprep.broadcastBytes", 16 * 1024 * 1024)
 
+# The filter of :func:`possibly_among` has at most so many words of 64 bits.
+FILTER_WORDS = 1 << 19
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -29,3 +32,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it fits; a larger one is shuffled."""
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES.of(stored.sparkSession) else stored
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
+    """The rows whose ``hashed`` value is among the ``wanted`` rows', and a few others.
+
+    The wanted hashes set bits in a bitmap of bounded size, so however many they are, most other
+    rows are dropped before an exact join has to shuffle them.
+    """
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import bind
-from lakeprep.llm.frames import broadcast_if_small, text_key, whole_text
+from lakeprep.llm.frames import broadcast_if_small, possibly_among, text_key, whole_text
 from lakeprep.llm.personal_data import DETECTORS, Detector, cut, find_spans, indexed, replace_spans
 from lakeprep.operators.joins import lookup
 from lakeprep.sources.files import unique_name
@@ -130,9 +130,8 @@ def _revealing_forms(
     forms = nearby.withColumn("form", F.explode(F.array("term", "stem")))
     together = _documents_with(forms, ["entity", "form"], "n_both")
     together = store(together.where(F.col("n_both") >= policy.min_documents))
-    wanted = store(together.select("form").distinct())
     counted = lookup(together, _documents_with(mentions, ["entity"], "n_entity"), ["entity"])
-    counted = lookup(counted, _document_frequencies(texts, wanted, policy), ["form"])
+    counted = lookup(counted, _document_frequencies(texts, together, policy), ["form"])
 
     n_documents = float(texts.count())
     information = F.log(n_documents / F.col("n_entity"))
@@ -147,7 +146,7 @@ def _documents_with(rows: DataFrame, columns: list[str], name: str) -> DataFrame
 
 
 def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
-    """For each wanted ``form``, the number ``n_form`` of all documents that have it anywhere."""
+    """For at least each wanted ``form``, the number ``n_form`` of all documents that have it."""
 
     def with_stems(terms: Column) -> Column:
         return F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy)))
@@ -155,7 +154,7 @@ def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: Policy) -
     spellings = F.array_distinct(F.split("text", f"[^{TERM_CHARACTERS}]+"))
     forms = bind(F.transform(spellings, lambda term: F.lower(term)), with_stems)
     held = texts.select(F.explode(forms).alias("form"))
-    held = held.join(broadcast_if_small(wanted), "form", "left_semi")
+    held = possibly_among(held, wanted, F.xxhash64("form"))
     return held.groupBy("form").agg(F.count("*").alias("n_form"))
 
 
