@@ -49,9 +49,9 @@ def learn_from_preferences(
 ) -> QualityModel:
     """Learn from ``pairs`` of texts, ``preferred`` and ``other``, and reject a share of the corpus.
 
-    The weights are fitted to the ``sample_size`` pairs with the smallest hashes, while the quantile
-    is that of all documents. Equal strengths stay together, so the share is met as nearly as they
-    allow. Without pairs, all documents are equal and none is rejected.
+    The weights are fitted to the ``sample_size`` distinct pairs with the smallest hashes, while the
+    quantile is that of all documents. Equal strengths stay together, so the share is met as nearly
+    as they allow. Without pairs, all documents are equal and none is rejected.
     """
     features = pairs.select(_features("preferred").alias("won"), _features("other").alias("lost"))
     sample = _sample(features, sample_size)
@@ -66,7 +66,7 @@ def learn_from_labels(
 ) -> QualityModel:
     """Learn from ``labels`` of ``doc_id`` and ``quality``, where any 1 is preferred to any 0.
 
-    The pairs are drawn from the ``sample_size`` documents of each label that have the smallest
+    The pairs are drawn from the ``sample_size`` distinct documents of each label with the smallest
     hashes. Of the quantiles of all documents' strengths, the threshold is the one that puts most
     labelled documents on their own side, and the middle one on ties.
 
@@ -155,7 +155,8 @@ def _strength(features: Column, weights: np.ndarray) -> Column:
 
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size).toArrow()
+    """Copies count once, since they share a hash and could otherwise fill the whole sample."""
+    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(size).toArrow()
 
 
 def _matrix(features: pa.ChunkedArray) -> np.ndarray:

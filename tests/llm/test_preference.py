@@ -43,6 +43,15 @@ def test_unlabelled_documents_are_told_apart(spark, sample_size):
     assert found[241].score == found[242].score
 
 
+def test_copies_do_not_crowd_out_the_sample(spark):
+    def weights(copies):
+        texts = [prose(n, 80) for n in range(5)] * copies + [prose(9, 80).upper()]
+        labels = labels_of(spark, [(n, int(not text.isupper())) for n, text in enumerate(texts)])
+        return learn_from_labels(corpus(spark, texts), labels, sample_size=5).weights
+
+    assert weights(20) == pytest.approx(weights(1))
+
+
 def test_preferences_rank_and_a_quantile_rejects(spark):
     def with_symbols(seed, level):
         return prose(seed, 200).replace(" ", " ## ", 20 * level)

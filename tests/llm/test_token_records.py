@@ -36,6 +36,11 @@ def test_ids_are_those_of_the_library(spark, name, by_words):
     assert [row.token_ids for row in found] == expected
 
 
+def test_a_tokenizer_that_keeps_spaces_is_not_run_by_words(spark):
+    with pytest.raises(ValueError, match="independently"):
+        tokenize(corpus(spark, []), vocabulary_path("byte_bpe_50k.json"), 2, by_words=True)
+
+
 def test_a_record_has_the_documented_bytes():
     def masked(data):
         crc = zlib.crc32(data)
