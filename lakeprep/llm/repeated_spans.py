@@ -87,7 +87,8 @@ def _copies_and_regions(
 ) -> tuple[DataFrame, DataFrame]:
     """The whole spans of texts with copies, and the regions of the distinct texts.
 
-    A region has a ``string`` number, its text's ``key``, its offset ``at``, ``data`` and ``phrases``.
+    A region has a ``string`` number, its text's ``key``, its offset ``at``, its ``data`` and its
+    ``phrases``.
     """
     with working_tables(texts.sparkSession) as keep:
         picks = table_per_row(cutter.picked_grams, f"gram long, {_SPAN}", "data")
@@ -96,7 +97,7 @@ def _copies_and_regions(
             .groupBy("key", "length")
             .agg(F.count("*").alias("copies"), F.first("picks").alias("picks"))
         )
-        copied = store(distinct.where("copies > 1").selectExpr("key", "0 AS start", "length AS end"))
+        copied = distinct.where("copies > 1").selectExpr("key", "0 AS start", "length AS end")
         suspect = _recurring(distinct.select("key", F.inline("picks")), ["gram"])
         windows = keep(_merge_spans(suspect, "key"))
 
@@ -104,7 +105,7 @@ def _copies_and_regions(
         regions = texts.dropDuplicates(["key"]).join(windows, "key").select("key", cut.alias("cut"))
         phrases = table_per_row(cutter.phrases, f"symbol long, width int, {_SPAN}", "data")
         added = {"phrases": phrases, "string": F.monotonically_increasing_id()}
-        return copied, store(regions.select("key", F.inline("cut")).withColumns(added))
+        return store(copied), store(regions.select("key", F.inline("cut")).withColumns(added))
 
 
 def _spans_shared_with_neighbours(regions: DataFrame, store: Store) -> DataFrame:
@@ -113,7 +114,8 @@ def _spans_shared_with_neighbours(regions: DataFrame, store: Store) -> DataFrame
     strings = strings.where("size(symbols) > 0")
     with working_tables(regions.sparkSession) as keep:
         ranks = suffix_ranks(strings.drop("phrases"), SORTED_PHRASES, keep)
-        starts = strings.join(ranks, "string").select("*", F.posexplode("phrases").alias("at", "of"))
+        ranked = strings.join(ranks, "string")
+        starts = ranked.select("*", F.posexplode("phrases").alias("at", "of"))
         prefix = F.xxhash64(F.slice("symbols", F.col("at") + 1, F.col("of.width")))
         suffixes = starts.select(
             "string",
@@ -142,14 +144,26 @@ def _repeated_edge_windows(
         stems = table_per_row(cutter.stems, fields, "data", *_bounds("spans"))
         stems = keep(regions.join(sure, "string", "left").select("string", stems.alias("stems")))
         stems = stems.select("string", F.inline("stems"))
-        doubtful = keep(_merge_spans(_recurring(stems, ["stem"], F.bool_or("sticks_out")), "string"))
+        open_stems = _recurring(stems, ["stem"], having=F.bool_or("sticks_out"))
+        doubtful = keep(_merge_spans(open_stems, "string"))
 
         fields = "high long, low long, start int"
         digests = table_per_row(cutter.windows, fields, "data", *_bounds("spans"))
-        windows = keep(regions.join(doubtful, "string").select("string", digests.alias("windows")))
-        repeated = _recurring(windows.select("string", F.inline("windows")), ["high", "low"])
-        spans = repeated.withColumn("end", F.col("start") + cutter.window)
-        return store(_merge_spans(spans, "string"))
+        windows = regions.join(doubtful, "string").select("string", digests.alias("windows"))
+        # A window that occurs once is its whole group, so the groups need not be joined back.
+        unique = (
+            windows.select("string", F.inline("windows"))
+            .groupBy("high", "low")
+            .agg(F.count("*").alias("n"), *map(F.min, ["string", "start"]))
+            .toDF("high", "low", "n", "string", "start")
+            .where("n = 1")
+            .repartition("string")
+            .groupBy("string")
+            .agg(F.collect_list("start").alias("unique"))
+        )
+        others = table_per_row(cutter.other_windows, _SPAN, *_bounds("spans"), _or_empty("unique"))
+        judged = doubtful.join(unique, "string", "left")
+        return store(judged.select("string", others.alias("spans")))
 
 
 @dataclass(frozen=True)
@@ -196,9 +210,16 @@ class _Cutter:
     def windows(self, region: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple:
         """The two halves of the digest of each window in the ranges, and its offset."""
         offsets = ranges(starts, stops - starts)
-        digests = b"".join(xxh3_128_digest(region[at : at + self.window]) for at in offsets.tolist())
+        digests = b"".join(
+            xxh3_128_digest(region[at : at + self.window]) for at in offsets.tolist()
+        )
         return *np.frombuffer(digests, np.int64).reshape(-1, 2).T, offsets
 
+    def other_windows(self, starts: np.ndarray, stops: np.ndarray, unique: np.ndarray) -> tuple:
+        """The spans that the windows in the ranges cover, without the ``unique`` ones."""
+        offsets = np.setdiff1d(ranges(starts, stops - starts), unique, assume_unique=True)
+        return _runs(offsets, offsets + self.window)
+
     def _phrase_starts(self, region: bytes) -> Anchors:
         gram = max(1, self.window // 50)
         return anchors(region, gram, gram + self._longest_phrase - 1)
@@ -217,12 +238,15 @@ def _recurring(rows: DataFrame, keys: list[str], having: Column | bool = True) -
 
 def _bounds(spans: str) -> list[Column]:
     """The starts and the ends of an array of spans, which are empty if it is null."""
-    none = F.array().cast("array<int>")
-    return [F.coalesce(F.col(spans)[side], none).alias(side) for side in ("start", "end")]
+    return [_or_empty(f"{spans}.{side}") for side in ("start", "end")]
+
+
+def _or_empty(numbers: str) -> Column:
+    return F.coalesce(numbers, F.array().cast("array<int>"))
 
 
 def _merge_spans(rows: DataFrame, owner: str) -> DataFrame:
-    """For each text or region, the ``spans`` that its rows' ``start`` and ``end`` cover together."""
+    """For each text or region, the maximal ``spans`` that its rows cover together."""
     gathered = rows.select(owner, "start", "end").repartition(owner).groupBy(owner)
     gathered = gathered.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return gathered.select(owner, table_per_row(_runs, _SPAN, *_bounds("spans")).alias("spans"))
@@ -230,8 +254,8 @@ def _merge_spans(rows: DataFrame, owner: str) -> DataFrame:
 
 def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.sort(starts), np.sort(ends)
-    gaps = starts[1:] > ends[:-1]
-    return starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+    joined = np.flatnonzero(starts[1:] <= ends[:-1])
+    return np.delete(starts, joined + 1), np.delete(ends, joined)
 
 
 def _without(data: Column, spans: Column) -> Column:
