@@ -43,12 +43,22 @@ def row_histograms(bins: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     return counts.reshape(-1, size)
 
 
+def lengths_of(values: pa.Array) -> np.ndarray:
+    """The bytes of each text or the elements of each list; none for a null."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)
+
+
+def runs(lengths: np.ndarray | pa.Array, size: int) -> Iterator[slice]:
+    """Runs of whole rows whose lengths add up to about ``size``."""
+    shares = bounds_of(lengths)[:-1] // size
+    cuts = [*np.flatnonzero(np.diff(shares, prepend=-1)), len(lengths)]
+    return (slice(start, end) for start, end in pairwise(cuts))
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of whole rows that hold about ``size`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    shares = bounds_of(measure(values).fill_null(0))[:-1] // size
-    cuts = [*np.flatnonzero(np.diff(shares, prepend=-1)), len(values)]
-    return (values[start:end] for start, end in pairwise(cuts))
+    return (values[run] for run in runs(lengths_of(values), size))
 
 
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Callable
 from functools import cached_property, partial
 from itertools import chain, groupby
 from pathlib import Path
@@ -26,13 +27,14 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from lakeprep.llm.arrays import Batches, bounds_of, lists
+from lakeprep.llm.arrays import Batches, bounds_of, lengths_of, lists, runs
 from lakeprep.llm.frames import whole_text
 from lakeprep.llm.pieces import POOLED_BYTES, encode_pieces, in_small_slices
 from lakeprep.llm.udfs import by_slices
@@ -43,8 +45,8 @@ from lakeprep.sources.zone import write_table
 # The constant that TFRecord and LevelDB add to a rotated checksum.
 CHECKSUM_MASK = 0xA282EAD8
 
-# Bytes of records that a task reads before it hands them to Spark.
-READ_BYTES = 8 << 20
+# Bytes that a task frames, writes or reads at a time.
+SHARE_BYTES = 2 << 20
 
 _HEADER = "<?qB"
 _NO_ID = -(1 << 63)
@@ -232,7 +234,7 @@ def _frame_rows(limits: list[int], batches: Batches) -> Batches:
         copies[digest] += 1
         return first + (digest + copies[digest]) % (last - first + 1)
 
-    for batch in batches:
+    for batch in _in_shares(batches, lambda rows: 4 * lengths_of(rows["token_ids"])):
         ids = (np.asarray(row.values) for row in batch["token_ids"].fill_null([]))
         records = list(map(frame, batch["doc_id"].to_pylist(), ids))
         shards = map(shard, batch["doc_id"].fill_null(_NO_ID).to_pylist(), records)
@@ -249,7 +251,7 @@ def _write_shard(uri: str, batches: Batches) -> Batches:
     name = f"shard-{first['shard'][0].as_py():05d}-{uuid.uuid4().hex}.records"
     offset = start = 0
     with file_system.open_output_stream(f"{folder}/{name}") as sink:
-        for batch in chain([first], batches):
+        for batch in _in_shares(chain([first], batches), lambda rows: lengths_of(rows["record"])):
             records = batch["record"].to_pylist()
             sink.write(b"".join(records))
             offsets = offset + bounds_of([len(record) for record in records])
@@ -270,19 +272,23 @@ def _write_shard(uri: str, batches: Batches) -> Batches:
 
 def _read_indexed(uri: str, batches: Batches) -> Batches:
     file_system, folder = FileSystem.from_uri(uri)
+    for entries in _in_shares(batches, lambda rows: rows["length"]):
+        doc_ids, ids = zip(*_fetch(file_system, folder, entries))
+        flat = np.concatenate(ids).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "start": entries["start"],
+                "token_ids": lists(flat, bounds_of(list(map(len, ids)))),
+            }
+        )
+
+
+def _in_shares(batches: Batches, sizes: Callable[[pa.RecordBatch], ArrayLike]) -> Batches:
+    """The rows in runs of about ``SHARE_BYTES``, after which the worker gives its memory back."""
     for batch in batches:
-        shares = bounds_of(batch["length"])[:-1] // READ_BYTES
-        for share in np.unique(shares):
-            entries = batch.filter(shares == share)
-            doc_ids, ids = zip(*_fetch(file_system, folder, entries))
-            flat = np.concatenate(ids).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()),
-                    "start": entries["start"],
-                    "token_ids": lists(flat, bounds_of(list(map(len, ids)))),
-                }
-            )
+        yield from (batch[run] for run in runs(sizes(batch), SHARE_BYTES))
+    pa.default_memory_pool().release_unused()
 
 
 def _fetch(file_system: FileSystem, folder: str, entries: pa.RecordBatch) -> list[tuple]:
