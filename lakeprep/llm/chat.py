@@ -4,12 +4,13 @@ For every participant the dialogue is rendered in ChatML with that speaker as th
 others as named users, and the loss is put on that speaker's turns alone.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.frames import whole_text
+from lakeprep.llm.frames import running, whole_text
 from lakeprep.operators.joins import lookup
 from lakeprep.operators.windows import with_running_total
+from lakeprep.sources.scratch import materialize
 
 # The markers of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -39,24 +40,18 @@ def rotate_perspectives(
     and a hash of the text, and a repeated row is rendered again. Names are URL-encoded, and markers
     inside a message are broken by a backslash, so that no input can forge a turn.
     """
-    turns = turns.select(
-        "conv_id",
-        "turn",
-        F.col(speaker).cast("string").alias("speaker"),
-        _defused(whole_text()).alias("message"),
-    )
-    order = [F.asc_nulls_last("turn"), "speaker", F.xxhash64("message")]
-    size = F.length("message") + _MARKUP_CHARACTERS
-    placed = with_running_total(turns, ["conv_id"], order, size).select(
-        "conv_id",
-        "speaker",
-        "message",
-        F.col("running_total").alias("place"),
-        F.floor((F.col("running_total") - size) / part_characters).alias("part"),
-    )
-    participants = turns.where(F.col("speaker") != system).select("conv_id", "speaker").distinct()
-    seen = lookup(placed, participants.toDF("conv_id", "perspective"), ["conv_id"])
-    return _assemble(_render(seen.where("perspective IS NOT NULL"), system))
+    name, message = F.col(speaker).cast("string"), _defused(whole_text())
+    turns = turns.select("conv_id", "turn", name.alias("speaker"), message.alias("message"))
+    turns = turns.withColumn("size", F.length("message") + _MARKUP_CHARACTERS)
+    totals = turns.groupBy("conv_id").agg(F.sum("size").alias("total"))
+    long_ones = materialize(totals.where(F.col("total") > part_characters))
+    marked = lookup(turns, long_ones, ["conv_id"])
+
+    examples = _as_wholes(marked.where("total IS NULL"), system)
+    if not long_ones.isEmpty():
+        in_parts = _in_parts(marked.where("total IS NOT NULL"), system, part_characters)
+        examples = examples.unionByName(in_parts)
+    return _render(examples, system)
 
 
 def _defused(text: Column) -> Column:
@@ -65,28 +60,55 @@ def _defused(text: Column) -> Column:
     return text
 
 
-def _render(turns: DataFrame, system: str) -> DataFrame:
-    """Add each turn's ``header``, and ``is_own`` if the perspective speaks it."""
-    is_own = F.col("speaker").eqNullSafe(F.col("perspective"))
-    role = (
-        F.when(is_own, "assistant")
-        .when(F.col("speaker") == system, "system")
-        .otherwise(F.concat_ws(" name=", F.lit("user"), F.url_encode("speaker")))
-    )
-    header = F.concat(F.lit(TURN_START), role, F.lit("\n"))
-    return turns.withColumns({"is_own": is_own, "header": header})
-
-
-def _assemble(turns: DataFrame) -> DataFrame:
-    example = ["conv_id", "perspective", "part"]
-    rendered = F.concat("header", "message", F.lit(f"{TURN_END}\n"))
-    end = F.sum(F.length(rendered)).over(Window.partitionBy(*example).orderBy("place")) - 1
-    span = F.struct((F.col("end") - F.length("message") - len(TURN_END)).alias("start"), "end")
-    piece = F.struct("place", rendered.alias("text"), F.when(F.col("is_own"), span).alias("span"))
-    gathered = turns.withColumn("end", end).groupBy(*example)
-    return gathered.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).select(
-        *example,
-        F.size("pieces").alias("n_turns"),
-        F.array_join("pieces.text", "").alias("text"),
-        F.array_compact("pieces.span").alias("loss_spans"),
+def _order() -> list[Column]:
+    return [F.isnull("turn"), F.col("turn"), F.col("speaker"), F.xxhash64("message")]
+
+
+def _gather(turns: DataFrame, part: Column) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_order(), "message"))).alias("turns")
+    return turns.groupBy("conv_id", part.cast("long").alias("part")).agg(in_order)
+
+
+def _as_wholes(turns: DataFrame, system: str) -> DataFrame:
+    """A conversation that fits one row takes one shuffle, and that row names its participants."""
+    participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != system))
+    return _gather(turns, F.lit(0)).withColumn("perspective", F.explode(participants))
+
+
+def _in_parts(turns: DataFrame, system: str, part_characters: int) -> DataFrame:
+    placed = with_running_total(turns, ["conv_id"], _order(), "size")
+    parts = _gather(placed, F.expr(f"(running_total - size) DIV {part_characters}"))
+    participants = turns.where(F.col("speaker") != system).select("conv_id", "speaker").distinct()
+    seen = lookup(parts, participants.toDF("conv_id", "perspective"), ["conv_id"])
+    return seen.where("perspective IS NOT NULL")
+
+
+def _render(examples: DataFrame, system: str) -> DataFrame:
+    """Swap each row's ``turns`` for their text and mask from its ``perspective``."""
+
+    def is_own(turn: Column) -> Column:
+        return turn["speaker"] == F.col("perspective")
+
+    def rendered(turn: Column) -> Column:
+        role = (
+            F.when(is_own(turn), "assistant")
+            .when(turn["speaker"] == system, "system")
+            .otherwise(F.concat_ws(" name=", F.lit("user"), F.url_encode(turn["speaker"])))
+        )
+        header = F.concat(F.lit(TURN_START), role, F.lit("\n"))
+        return F.concat(header, turn["message"], F.lit(f"{TURN_END}\n"))
+
+    def span(turn: Column, next_start: Column) -> Column:
+        end = next_start - 1
+        start = end - F.length(turn["message"]) - len(TURN_END)
+        return F.when(is_own(turn), F.struct(start.alias("start"), end.alias("end")))
+
+    next_starts = running(F.transform("pieces", F.length), lambda a, b: a + b)
+    return examples.withColumn("pieces", F.transform("turns", rendered)).select(
+        "conv_id",
+        "perspective",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join("pieces", "").alias("text"),
+        F.array_compact(F.zip_with("turns", next_starts, span)).alias("loss_spans"),
     )

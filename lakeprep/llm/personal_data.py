@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import bind
-from lakeprep.llm.frames import positions
+from lakeprep.llm.frames import running
 
 SPANS = "array<struct<kind string, start int, end int, value string>>"
 
@@ -83,22 +83,6 @@ def find_spans(text: Column, detector: Detector) -> Column:
     return F.when(text.rlike(detector.hint), valid).otherwise(F.array().cast(SPANS))
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of an array, in a logarithmic number of passes over it."""
-
-    def widen(partial: Column, level: Column) -> Column:
-        reach = F.pow(2, level).cast("int")
-        return F.transform(
-            partial,
-            lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own),
-        )
-
-    def scan(array: Column) -> Column:
-        return F.aggregate(positions(F.length(F.bin(F.size(array)))), array, widen)
-
-    return bind(values, scan)
-
-
 def indexed(text: Column) -> Column:
     """The text at four bytes a code point, from which :func:`cut` takes a piece without a scan."""
     return F.encode(text, "UTF-32")
