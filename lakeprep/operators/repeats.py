@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.operators.joins import union_all
+
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Each distinct row once."""
@@ -23,6 +25,16 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("copies")).select("row.*", "copies")
 
 
+def copies_in_each(**tables: DataFrame) -> DataFrame:
+    """Each distinct row of like tables once, with its copies in each under that table's name."""
+    tagged = union_all(
+        rows.select(F.struct("*").alias("row"), F.lit(index).alias("source"))
+        for index, rows in enumerate(tables.values())
+    )
+    counts = (F.count_if(F.col("source") == index).alias(name) for index, name in enumerate(tables))
+    return tagged.groupBy("row").agg(*counts).select("row.*", *tables)
+
+
 def first_occurrences(stream: DataFrame) -> DataFrame:
     """Drop the repeats of a stream. Its state holds a SHA-256 of each row, not the row itself."""
     digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))

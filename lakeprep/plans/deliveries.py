@@ -16,10 +16,16 @@ from lakeprep.plans.inputs import read_cleaned, read_distinct, read_measures
 from lakeprep.sources import files
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.keyed_table import KeyedTable, PartitionChange
-from lakeprep.sources.landing import DELIVERY_ORDER, DELIVERY_TYPES, Landing, packed_landing
+from lakeprep.sources.landing import (
+    DELIVERY_ORDER,
+    DELIVERY_TYPES,
+    Landing,
+    packed_landing,
+    with_delivery_types,
+)
 from lakeprep.sources.logged_table import LoggedChanges, LoggedTable
 from lakeprep.sources.scratch import materialize, reusable, scratch_folder
-from lakeprep.sources.zone import Zone
+from lakeprep.sources.zone import Zone, append_new
 from lakeprep.spec import TableSpec
 
 QUARANTINE = "_quarantine"
@@ -68,8 +74,8 @@ def run_sales_upsert(table: LoggedTable, landing: Landing) -> list[LoggedChanges
     They join those of earlier merges, and each line of a delivered file is there once.
     """
     delivered = reusable(landing.deliveries(retail.VENTA))
-    unreadable = delivered.where(whole("idventa").isNull())
-    _append_new(unreadable, table.zone.section(QUARANTINE).path(table.name))
+    unreadable = with_delivery_types(delivered.where(whole("idventa").isNull()))
+    append_new(unreadable, table.zone.section(QUARANTINE).path(table.name), DELIVERY_ORDER)
     return table.merge(standardize(delivered, retail.VENTA))
 
 
@@ -242,18 +248,6 @@ def delivered_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _append_new(records: DataFrame, path: str) -> None:
-    """Append the delivered records that the table at ``path`` does not hold yet."""
-    spark = records.sparkSession
-    records = records.withColumns(
-        {name: F.col(name).cast(kind) for name, kind in DELIVERY_TYPES.items()}
-    )
-    if files.exists(spark, path):
-        held = spark.read.schema(records.schema).parquet(path)
-        records = records.join(held, list(DELIVERY_ORDER), "left_anti")
-    records.write.parquet(path, mode="append", compression="snappy")
-
-
 def _keyed_table(
     warehouse: Warehouse,
     target_zone: str,

@@ -4,19 +4,19 @@ from lakeprep.plans.clean_sql import CLEANED
 from lakeprep.plans.ingest_sql import ACCEPTED_FILES, deliveries
 from lakeprep.plans.parts_sql import RAW_COLUMNS, union_all
 
-_WAREHOUSE_NAMES = {"canaldeventa": "canal_venta", "tiposdegasto": "tipo_gasto"}
+WAREHOUSE_NAMES = {"canaldeventa": "canal_venta", "tiposdegasto": "tipo_gasto"}
 _LINE_AMOUNT = "precio::DOUBLE * cantidad"
-_AMOUNTS = {"venta": _LINE_AMOUNT, "compra": _LINE_AMOUNT, "gasto": "monto::DOUBLE"}
+AMOUNTS = {"venta": _LINE_AMOUNT, "compra": _LINE_AMOUNT, "gasto": "monto::DOUBLE"}
 
 
 def _reconciled(table: str) -> str:
     """The delivered records take the stored table's name, so its cleaning applies to them."""
     return f"""(
     WITH {table} AS (SELECT {", ".join(RAW_COLUMNS[table])} FROM ({deliveries(table)}))
-    SELECT '{_WAREHOUSE_NAMES.get(table, table)}' AS table_name,
+    SELECT '{WAREHOUSE_NAMES.get(table, table)}' AS table_name,
            (SELECT count(*) FROM ({ACCEPTED_FILES}) WHERE table_name = '{table}') AS file_count,
            (SELECT count(*) FROM {table}) AS raw_rows,
-           count(*) AS warehouse_rows, sum({_AMOUNTS.get(table, "NULL::DOUBLE")}) AS amount
+           count(*) AS warehouse_rows, sum({AMOUNTS.get(table, "NULL::DOUBLE")}) AS amount
     FROM ({CLEANED[table]})
     )"""
 

@@ -116,6 +116,7 @@ EMPLEADO = TableSpec(
         ColumnSpec("cargo", width=30),
         ColumnSpec("salario", "float", decimal_comma=True),
     ),
+    told_apart_by=("apellido", "nombre"),
 )
 
 SUCURSAL = TableSpec(

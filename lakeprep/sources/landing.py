@@ -202,6 +202,13 @@ def packed_landing(spark: SparkSession, folder: str) -> Landing:
     return Landing.from_packed(Zone(spark, folder).read(PACKED_TABLE))
 
 
+def with_delivery_types(records: DataFrame) -> DataFrame:
+    """The records with their ``DELIVERY_ORDER`` typed alike, whether from a folder or packed."""
+    return records.withColumns(
+        {name: F.col(name).cast(kind) for name, kind in DELIVERY_TYPES.items()}
+    )
+
+
 def table_rows(records: DataFrame, table: str, names: Sequence[str], *leading: str) -> DataFrame:
     """One table's records: the ``leading`` expressions, then the fields picked by header name.
 

@@ -1,12 +1,13 @@
 """Zones of the lake: folders that hold one Parquet table per entry."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeprep.concurrency import run_each
 from lakeprep.sources import files
@@ -37,6 +38,21 @@ def write_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     _overwrite(rows, path, partition_by, "dynamic")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that grows by appends, and has no rows until the first of them is complete."""
+    if files.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Append the rows whose keys the table at ``path`` lacks, and return all that it holds."""
+    held = read_or_empty(rows.sparkSession, path, rows.schema)
+    new = rows.join(held, list(keys), "left_anti")
+    new.write.parquet(path, mode="append", compression="snappy")
+    return read_or_empty(rows.sparkSession, path, rows.schema)
+
+
 @dataclass(frozen=True)
 class Zone:
     """A folder of tables, each a folder ``name`` or a file or folder ``name.parquet``.

@@ -82,6 +82,7 @@ class TableSpec:
         repair: Measures to repair, if any.
         publish_as: Name in the warehouse, if it differs.
         partition_by: Column by which the warehouse table is partitioned, if any.
+        told_apart_by: Raw columns that complete the key, where different things share an id.
     """
 
     name: str
@@ -90,6 +91,7 @@ class TableSpec:
     repair: RepairSpec | None = None
     publish_as: str | None = None
     partition_by: str | None = None
+    told_apart_by: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
