@@ -107,16 +107,13 @@ def missing_patterns(tables: Tables) -> DataFrame:
 def rows_with_nulls(tables: Tables, at_least: int = 2) -> DataFrame:
     """The rows with ``at_least`` so many nulls: their id, those columns and all their values."""
 
-    def is_null(name: str) -> str:
-        return f"{quoted(name)} IS NULL"
-
     def sparse_rows(table: str, rows: DataFrame) -> DataFrame:
-        null_count = " + ".join(f"int({is_null(name)})" for name in rows.columns)
+        null_count = _null_count(rows.columns)
         return rows.where(f"{null_count} >= {at_least}").selectExpr(
             f"{text_literal(table)} AS table_name",
             f"string({quoted(rows.columns[0])}) AS row_id",
             f"{null_count} AS null_count",
-            f"{_names_where(rows.columns, is_null)} AS null_columns",
+            f"{_names_where(rows.columns, _is_null)} AS null_columns",
             f"{as_text_array(rows.columns)} AS row_values",
         )
 
@@ -146,9 +143,23 @@ def duplicate_counts(tables: Tables) -> DataFrame:
 
 
 def sparse_row_counts(tables: Tables, at_least: int = 2) -> DataFrame:
-    """Per table: the number of ``sparse_rows`` that have ``at_least`` so many nulls."""
-    sparse = rows_with_nulls(tables, at_least).groupBy("table_name")
-    return _for_every_table(tables, sparse.agg(F.count("*").alias("sparse_rows")))
+    """Per table: the ``sparse_rows`` that have ``at_least`` so many nulls, and ``row_count``."""
+    return union_all(
+        rows.selectExpr(
+            f"{text_literal(table)} AS table_name",
+            f"count_if({_null_count(rows.columns)} >= {at_least}) AS sparse_rows",
+            "count(*) AS row_count",
+        )
+        for table, rows in tables.items()
+    )
+
+
+def _is_null(name: str) -> str:
+    return f"{quoted(name)} IS NULL"
+
+
+def _null_count(names: Iterable[str]) -> str:
+    return " + ".join(f"int({_is_null(name)})" for name in names)
 
 
 def _for_every_table(tables: Tables, counts: DataFrame) -> DataFrame:

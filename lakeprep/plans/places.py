@@ -96,8 +96,13 @@ def match_empleado_to_sucursal(spark: SparkSession, folder: str) -> DataFrame:
     ``match_kind`` says whether the one matching branch has the ``exact`` name or only the same
     ``folded`` one, or whether there is ``none`` or the name is ``ambiguous``.
     """
+    return staff_with_branches(spark, folder, "idempleado")
+
+
+def staff_with_branches(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The named columns of the cleaned staff records, then what their branch names match."""
     folded = fold_without_spaces("sucursal").alias("folded")
-    staff = read_cleaned(spark, folder, "empleado", "idempleado", "sucursal").select("*", folded)
+    staff = read_cleaned(spark, folder, "empleado", *columns, "sucursal").select("*", folded)
     branches = read_typed(spark, folder, "sucursal", "idsucursal", "sucursal").select("*", folded)
     branches = branches.dropna(subset=["idsucursal", "folded"])
     candidates = branches.groupBy("folded").agg(
@@ -108,7 +113,7 @@ def match_empleado_to_sucursal(spark: SparkSession, folder: str) -> DataFrame:
     count = F.zeroifnull("candidates")
     kind = F.when(count == 0, "none").when(count > 1, "ambiguous").when(F.col("is_exact"), "exact")
     return lookup(lookup(staff, candidates, ["folded"]), exact_names, ["sucursal"]).select(
-        "idempleado",
+        *columns,
         F.col("sucursal").alias("branch_name"),
         F.when(count == 1, F.col("idsucursal")).alias("idsucursal"),
         count.alias("candidate_count"),

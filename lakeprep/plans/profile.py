@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lakeprep import retail
 from lakeprep.concurrency import run_each
 from lakeprep.operators import distributions, profiling, sketches
+from lakeprep.operators.correlation import correlations
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.reshape import COLUMN_KEY, Tables, literal_frame
 from lakeprep.operators.sampling import stratified_sample
-from lakeprep.plans.inputs import read_measures
+from lakeprep.plans.inputs import read_dimension, read_measures, read_unrepaired
 from lakeprep.plans.outliers import OutlierReport
 from lakeprep.sources import files
 from lakeprep.sources.scratch import scratch_folder
@@ -38,7 +39,7 @@ def run_profile(
         "preview": lambda: profiling.preview(raw),
         "schema": lambda: profiling.schemas(raw).coalesce(1),
         "columns": lambda: profiling.missing_values(raw),
-        "sparse_rows": lambda: profiling.sparse_row_counts(raw),
+        "sparse_rows": lambda: profiling.sparse_row_counts(raw).drop("row_count"),
         "duplicates": lambda: profiling.duplicate_counts(raw),
         "stray_characters": lambda: profiling.stray_runs(raw, retail.TEXT_COLUMNS),
         "places": lambda: profiling.distinct_values(raw, retail.PLACE_COLUMNS),
@@ -94,6 +95,15 @@ def rows_with_many_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.rows_with_nulls(_raw_tables(spark, folder))
 
 
+def many_null_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows have two or more nulls, for each raw table that has such rows.
+
+    Repeated rows count each time, and neither blank text nor NaN is a null.
+    """
+    counts = profiling.sparse_row_counts(_raw_tables(spark, folder))
+    return counts.where("sparse_rows > 0").withColumnRenamed("sparse_rows", "flagged_rows")
+
+
 def duplicate_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each raw table are repeated exactly.
 
@@ -153,6 +163,21 @@ def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.histogram(read_measures(spark, folder), COLUMN_KEY, "value")
 
 
+def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How price, quantity, delivery wait, customer age and list price of the sales move together.
+
+    The distinct raw sales count as they are, so outliers distort ``pearson`` but hardly
+    ``spearman``. Age and list price are the smallest on record for the customer and the product.
+    """
+    dates, references = ("fecha", "fechaentrega"), ("idcliente", "idproducto")
+    sales = read_unrepaired(spark, folder, "venta", *dates, *references, "precio", "cantidad")
+    sales = sales.withColumn("wait_days", F.datediff("fechaentrega", "fecha")).drop(*dates)
+    ages = read_dimension(spark, folder, "cliente", "idcliente", edad="edad")
+    prices = read_dimension(spark, folder, "producto", "idproducto", list_price="precio")
+    measured = lookup(lookup(sales, ages, ["idcliente"]), prices, ["idproducto"])
+    return correlations(measured, ["precio", "cantidad", "wait_days", "edad", "list_price"])
+
+
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of raw sales from every branch and channel, to check by eye.
 

@@ -66,6 +66,12 @@ FROM (
 ) WHERE len(lacking) >= 2
 """
 
+MANY_NULL_ROW_COUNTS = f"""
+SELECT table_name, count(*) FILTER (len(row_values) - list_count(row_values) >= 2) AS flagged_rows,
+       count(*) AS row_count
+FROM ({ALL_ROWS}) GROUP BY table_name HAVING flagged_rows > 0
+"""
+
 DUPLICATE_ROW_COUNTS = f"""
 SELECT table_name, count(*) FILTER (copies > 1) AS duplicate_groups, count(copies) AS distinct_rows,
        coalesce(sum(copies - 1), 0)::BIGINT AS surplus_rows
@@ -165,3 +171,42 @@ SELECT table_name, column_name,
        count(*) AS value_count, min(value)::DOUBLE AS min_value, max(value)::DOUBLE AS max_value
 FROM measures JOIN ends USING (table_name, column_name) GROUP BY ALL
 """
+
+
+def _mean_rank(value: str) -> str:
+    ties = f"count(*) OVER (PARTITION BY measure_a, measure_b, {value})"
+    return f"rank() OVER (PARTITION BY measure_a, measure_b ORDER BY {value}) + ({ties} - 1) / 2"
+
+
+MEASURE_CORRELATIONS = f"""
+WITH ages AS (
+    SELECT {whole("id")} AS customer, min({whole("edad", "INT")}) AS age FROM cliente GROUP BY 1
+),
+list_prices AS (
+    SELECT {whole("id_producto")} AS product, min({double("precio")}) AS list_price
+    FROM producto GROUP BY 1
+),
+sales AS (
+    SELECT [{whole("cantidad", "INT")}, age, list_price, {double("precio")},
+            {day("fecha_entrega")} - {day("fecha")}]::DOUBLE[] AS measures
+    FROM (SELECT DISTINCT * FROM venta)
+    LEFT JOIN ages ON customer = {whole("idcliente")}
+    LEFT JOIN list_prices ON product = {whole("idproducto")}
+),
+names(place, name) AS (
+    VALUES (1, 'cantidad'), (2, 'edad'), (3, 'list_price'), (4, 'precio'), (5, 'wait_days')
+),
+pairs AS (
+    SELECT a.name AS measure_a, b.name AS measure_b, a.place AS i, b.place AS j
+    FROM names AS a JOIN names AS b ON a.name < b.name
+),
+ranked AS (
+    SELECT *, {_mean_rank("x")} AS x_rank, {_mean_rank("y")} AS y_rank
+    FROM (SELECT measure_a, measure_b, measures[i] AS x, measures[j] AS y FROM sales, pairs)
+    WHERE x IS NOT NULL AND y IS NOT NULL
+)
+SELECT measure_a, measure_b, count(x) AS n,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+       CASE WHEN pearson IS NOT NULL THEN corr(x_rank, y_rank) END AS spearman
+FROM pairs LEFT JOIN ranked USING (measure_a, measure_b) GROUP BY measure_a, measure_b
+"""

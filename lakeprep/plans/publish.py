@@ -1,6 +1,6 @@
 """The publishing job, which declares the cleaned zone as external warehouse tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from lakeprep.concurrency import run_each
 from lakeprep.functions.names import quoted
 from lakeprep.operators.cleaning import require_columns
 from lakeprep.operators.joins import union_all
-from lakeprep.operators.reshape import COLUMN_KEY, filled_count, per_column
+from lakeprep.operators.reshape import COLUMN_KEY, filled_count, literal_frame, per_column
 from lakeprep.plans.clean import run_clean
 from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.scratch import scratch_folder
@@ -23,6 +23,12 @@ RELAID_TABLES = "_published"
 LONGEST_FOLDER_NAME = 255
 DIGEST_PREFIX, WHOLE_VALUE = "sha256-", "_whole_value"
 
+LINEAGE_SCHEMA = (
+    "table_name string, column_name string, position int, raw_type string, nullable boolean, "
+    "clean_column string, clean_type string, "
+    "warehouse_table string, warehouse_column string, warehouse_type string"
+)
+
 
 def run_publish(
     spark: SparkSession,
@@ -68,6 +74,35 @@ def run_publish(
     return {specs[name].warehouse_name: rows for name, rows in published.items()}
 
 
+def trace_columns(
+    raw_zone: Zone,
+    cleaned_zone: Zone,
+    warehouse: Warehouse,
+    specs: Mapping[str, TableSpec] = retail.TABLES,
+) -> DataFrame:
+    """Follow every raw column into the cleaned zone and the warehouse; no rows are read.
+
+    The specs only say under which name to look. Types come from the stored tables, and a column
+    that is not found in one has a null name and type there.
+    """
+    raw, cleaned = raw_zone.read_all(specs), cleaned_zone.read_all(specs)
+
+    def found(rows: DataFrame, name: str) -> tuple[str | None, str | None]:
+        return next((column for column in rows.dtypes if column[0] == name), (None, None))
+
+    def trace(spec: TableSpec) -> Iterator[tuple]:
+        published = warehouse.read(spec.warehouse_name)
+        rules = {column.raw_name: column for column in spec.columns}
+        for position, field in enumerate(raw[spec.name].schema, start=1):
+            rule = rules.get(field.name, ColumnSpec(field.name))
+            source = spec.name, field.name, position, field.dataType.simpleString(), field.nullable
+            declared = spec.warehouse_name, *found(published, rule.warehouse_name)
+            yield *source, *found(cleaned[spec.name], rule.name), *declared
+
+    columns = (column for spec in specs.values() for column in trace(spec))
+    return literal_frame(warehouse.spark, columns, LINEAGE_SCHEMA)
+
+
 def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and publish all eleven tables, and show that every declared column reads its data."""
     published = _clean_and_publish(spark, folder, retail.TABLES)
@@ -110,6 +145,17 @@ def publish_partitioned_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def schema_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and publish all eleven tables, and show what became of each raw column.
+
+    Text of any width is ``string``. A column that is dropped or not published ends in nulls.
+    """
+    cleaned_zone, warehouse = scratch_folder(spark, "cleaned"), Warehouse.scratch(spark)
+    run_clean(spark, folder, cleaned_zone, retail.TABLES)
+    run_publish(spark, cleaned_zone, warehouse.database)
+    return trace_columns(Zone(spark, folder), Zone(spark, cleaned_zone), warehouse)
+
+
 def _clean_and_publish(
     spark: SparkSession, raw_zone: str, specs: Mapping[str, TableSpec]
 ) -> dict[str, DataFrame]:

@@ -1,8 +1,8 @@
 """DuckDB statements of what the published tables hold."""
 
 from lakeprep import retail
-from lakeprep.plans.clean_sql import CLEAN_GASTO, CLEAN_PRODUCTO, CLEANED
-from lakeprep.plans.parts_sql import union_all
+from lakeprep.plans.clean_sql import CLEAN_GASTO, CLEAN_PRODUCTO, CLEAN_RAW_ZONE, CLEANED
+from lakeprep.plans.parts_sql import ALL_COLUMNS, union_all
 
 
 def _described(table: str) -> str:
@@ -34,3 +34,23 @@ UNION ALL
 SELECT 'producto', nullif(tipo, ''), count(*), count(DISTINCT idproducto), sum(precio)
 FROM ({CLEAN_PRODUCTO}) GROUP BY ALL
 """
+
+_LATER_NAMES = ", ".join(
+    str((spec.name, column.raw_name, column.name, spec.warehouse_name, column.warehouse_name))
+    for spec in retail.TABLES.values()
+    for column in spec.columns
+)
+
+SCHEMA_LINEAGE = f"""
+WITH names(table_name, column_name, cleaned_as, warehouse_table, published_as) AS (
+    VALUES {_LATER_NAMES}
+)
+SELECT names.table_name, names.column_name, position, 'string' AS raw_type, true AS nullable,
+       cleaned.column_name AS clean_column, cleaned.data_type AS clean_type, warehouse_table,
+       published.column_name AS warehouse_column, published.data_type AS warehouse_type
+FROM names JOIN ({ALL_COLUMNS}) USING (table_name, column_name)
+LEFT JOIN ({CLEAN_RAW_ZONE}) AS cleaned
+    ON cleaned.table_name = names.table_name AND cleaned.column_name = cleaned_as
+LEFT JOIN ({PUBLISH_WAREHOUSE}) AS published
+    ON published.table_name = warehouse_table AND published.column_name = published_as
+"""

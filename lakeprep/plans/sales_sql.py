@@ -2,6 +2,7 @@
 
 from lakeprep.plans.clean_sql import CLEAN_GASTO, CLEAN_VENTA, CLEANED
 from lakeprep.plans.parts_sql import cents
+from lakeprep.plans.places_sql import MATCH_EMPLEADO_TO_SUCURSAL
 
 SALES = f"""
 SELECT *, {cents("precio")} * cantidad AS amount, date_trunc('month', fecha)::DATE AS month
@@ -84,3 +85,29 @@ FROM (
 ) USING (idsucursal, month)
 WHERE idsucursal IS NOT NULL AND month IS NOT NULL
 """
+
+STAFF_SALES_ATTRIBUTION = f"""
+WITH people AS (
+    SELECT idempleado, apellido, nombre, list(idsucursal) AS branches
+    FROM ({CLEANED["empleado"]})
+    LEFT JOIN (SELECT DISTINCT branch_name, idsucursal FROM ({MATCH_EMPLEADO_TO_SUCURSAL}))
+        ON branch_name = sucursal
+    GROUP BY ALL
+),
+judged AS (
+    SELECT *, if(len(holders) = 1, holders, list_filter(
+        holders, lambda holder: list_contains(holder.branches, idsucursal)
+    )) AS sellers
+    FROM ({PRICED_SALES})
+    LEFT JOIN (SELECT idempleado, list(people) AS holders FROM people GROUP BY idempleado)
+        USING (idempleado)
+    WHERE fecha IS NOT NULL
+)
+SELECT year(fecha)::INT AS anio,
+       CASE WHEN len(sellers) = 1 THEN 'credited' WHEN len(holders) > 1 THEN 'ambiguous'
+            ELSE 'unknown' END AS status,
+       idempleado, if(len(sellers) = 1, sellers[1].apellido, NULL) AS apellido,
+       if(len(sellers) = 1, sellers[1].nombre, NULL) AS nombre,
+       count(*) AS sale_count, sum(amount)::DOUBLE AS revenue
+FROM judged GROUP BY ALL
+"""
