@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeprep import retail
 from lakeprep.plans import deliveries
 from lakeprep.plans.clean import describe_cleaned, run_clean
+from lakeprep.plans.dimensions import run_keyed_model
 from lakeprep.plans.ingest import UnwrittenTableError, run_ingest
 from lakeprep.plans.inputs import RepairedInputError
 from lakeprep.plans.lake import run_lake
 from lakeprep.plans.profile import run_profile
-from lakeprep.plans.publish import run_publish
+from lakeprep.plans.publish import run_publish, trace_columns
+from lakeprep.plans.refresh import run_refresh
 from lakeprep.plans.sales import run_star_table
 from lakeprep.plans.validation import run_sales_validation
 from lakeprep.queries import QUERIES
@@ -78,6 +80,23 @@ def lake(spark: SparkSession, args: Namespace) -> None:
     _show(run_lake(spark, args.lake_root, args.database, args.landing_zone).reconciliation())
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge delivered files into a lake's raw zone, and bring its warehouse up to date."""
+    _show(run_refresh(spark, args.lake_root, args.landing_zone, args.database).reconciliation())
+
+
+def model(spark: SparkSession, args: Namespace) -> None:
+    """Publish facts and dimensions with keys that hold."""
+    usage = run_keyed_model(spark, args.cleaned_zone, args.database).member_usage()
+    _show(usage.groupBy("dimension", "origin").count().orderBy("dimension", "origin"))
+
+
+def lineage(spark: SparkSession, args: Namespace) -> None:
+    """Show what each raw column has become in the cleaned zone and the warehouse."""
+    zones = Zone(spark, args.raw_zone), Zone(spark, args.cleaned_zone)
+    _show(trace_columns(*zones, Warehouse(spark, args.database)))
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Split the raw sales into accepted and quarantined ones."""
     quarantined = run_sales_validation(spark, args.raw_zone, args.target_zone)["quarantine"]
@@ -171,6 +190,9 @@ def build_parser() -> ArgumentParser:
     command(lake, "lake_root", "database").add_argument(
         "--landing-zone", help="where the files are, if not in LAKE_ROOT/landing"
     )
+    command(refresh, "lake_root", "landing_zone", "database")
+    command(model, "cleaned_zone", "database")
+    command(lineage, "raw_zone", "cleaned_zone", "database")
     command(validate, "raw_zone", "target_zone")
     command(merge, "table", "landing_zone", "raw_zone", "target_zone", "database", table=[*MERGES])
     command(history, "landing_zone", "raw_zone", "target_zone")

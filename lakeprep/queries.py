@@ -15,6 +15,7 @@ from lakeprep.plans import (
     costs,
     customers,
     deliveries,
+    dimensions,
     ingest,
     lake,
     learning,
@@ -22,6 +23,7 @@ from lakeprep.plans import (
     places,
     profile,
     publish,
+    refresh,
     sales,
     validation,
 )
@@ -36,7 +38,9 @@ MODULES = (
     outliers,
     clean,
     publish,
+    dimensions,
     lake,
+    refresh,
     validation,
     deliveries,
     sales,
