@@ -34,12 +34,18 @@ def split_fields(line: Column, delimiter: Column) -> Column:
 
     A field is quoted only if the quotes enclose all of it; any other quote is ordinary text.
     """
-    field = F.replace(F.lit(f"({QUOTED_FIELD}|[^@]*+)[@]"), F.lit("@"), delimiter)
-    quote_aware = F.transform(F.regexp_extract_all(F.concat(line, delimiter), field, 1), _unquote)
+    quote_aware = F.transform(_written_fields(line, delimiter), _unquote)
     plain = F.split(line, F.concat(F.lit("\\"), delimiter))
     return F.when(line.contains('"'), quote_aware).otherwise(plain)
 
 
+def count_fields(line: Column, delimiter: Column) -> Column:
+    """The size of :func:`split_fields`, found without splitting a line that has no quote."""
+    delimiters = F.octet_length(line) - F.octet_length(F.replace(line, delimiter))
+    quote_aware = F.size(_written_fields(line, delimiter))
+    return F.when(line.contains('"'), quote_aware).otherwise(delimiters + 1)
+
+
 def column_names(header: Column, delimiter: Column) -> Column:
     """The names in a header, trimmed and in lower case."""
     return F.transform(split_fields(F.lower(header), delimiter), lambda name: F.trim(name))
@@ -53,6 +59,11 @@ def named_field(name: str) -> str:
     return f"nullif(get(fields, int(array_position(column_names, {name})) - 1), '')"
 
 
+def _written_fields(line: Column, delimiter: Column) -> Column:
+    field = F.replace(F.lit(f"({QUOTED_FIELD}|[^@]*+)[@]"), F.lit("@"), delimiter)
+    return F.regexp_extract_all(F.concat(line, delimiter), field, 1)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{QUOTED_FIELD}\z"), inner).otherwise(field)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeprep import retail
 from lakeprep.concurrency import run_each
+from lakeprep.functions.delimited import count_fields
 from lakeprep.operators.joins import lookup, union_all
 from lakeprep.operators.reshape import COLUMN_KEY, literal_frame
 from lakeprep.operators.windows import with_group_aggregates
@@ -88,7 +89,7 @@ def run_ingest(
 
     records, quarantined = landing.records(), None
     if quarantine:
-        quarantined = Zone(spark, quarantine).write(MALFORMED_RECORDS, _malformed(records))
+        quarantined = Zone(spark, quarantine).write(MALFORMED_RECORDS, _malformed(landing.lines))
         records = records.where("is_well_formed")
 
     failures: dict[str, Exception] = {}
@@ -243,12 +244,13 @@ def _empty_stale_tables(zone: Zone, landing: Landing) -> None:
         zone.write(name, zone.spark.createDataFrame([], zone.read(name).schema).limit(0))
 
 
-def _malformed(records: DataFrame) -> DataFrame:
-    return records.where("NOT is_well_formed").select(
+def _malformed(lines: DataFrame) -> DataFrame:
+    counted = lines.select(
         "file_path",
         "line_no",
         "table_name",
         F.size("column_names").alias("expected_fields"),
-        F.size("fields").alias("found_fields"),
+        count_fields(F.col("line"), F.col("delimiter")).alias("found_fields"),
         "line",
     )
+    return counted.where("found_fields != expected_fields")

@@ -114,6 +114,14 @@ def test_fields_come_back_as_they_were_written(spark, delimiter):
     assert evaluate(spark, split, expected) == expected
 
 
+@pytest.mark.parametrize("delimiter", delimited.DELIMITERS)
+def test_fields_are_counted_as_they_are_split(spark, delimiter):
+    lines = ["".join(marks) for size in range(5) for marks in product('é",;|', repeat=size)]
+    arguments = F.col("v"), F.lit(delimiter)
+    expected = evaluate(spark, F.size(delimited.split_fields(*arguments)), lines)
+    assert evaluate(spark, delimited.count_fields(*arguments), lines) == expected
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     expected = {'1,"' + 'a,""' * 50_000 + '"': ["1", 'a,"' * 50_000]}
     assert evaluate(spark, delimited.split_fields(F.col("v"), F.lit(",")), expected) == expected
