@@ -101,13 +101,19 @@ def _copies_and_regions(
         suspect = _recurring(distinct.select("key", F.inline("picks")), ["gram"])
         windows = keep(_merge_spans(suspect, "key"))
 
-        cut = table_per_row(cutter.regions, "at int, data binary", "data", *_bounds("spans"))
+        cut = F.transform("spans", lambda span: _region(F.col("data"), span, cutter.window))
         regions = texts.dropDuplicates(["key"]).join(windows, "key").select("key", cut.alias("cut"))
         phrases = table_per_row(cutter.phrases, f"symbol long, width int, {_SPAN}", "data")
         added = {"phrases": phrases, "string": F.monotonically_increasing_id()}
         return store(copied), store(regions.select("key", F.inline("cut")).withColumns(added))
 
 
+def _region(data: Column, windows: Column, width: int) -> Column:
+    """The offset ``at`` and the ``data`` of a range of windows."""
+    start, length = windows["start"], windows["end"] - windows["start"] - 1 + width
+    return F.struct(start.alias("at"), F.substring(data, start + 1, length).alias("data"))
+
+
 def _spans_shared_with_neighbours(regions: DataFrame, store: Store) -> DataFrame:
     """Sort the suffixes of phrases, and give each region the ``spans`` that a neighbour shares."""
     strings = regions.select("string", "phrases", F.col("phrases.symbol").alias("symbols"))
@@ -181,11 +187,6 @@ class _Cutter:
         picked = anchors(text, (self.window + 1) // 2, self.window)
         return picked.hash, picked.first, picked.stop
 
-    def regions(self, text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The offset and the bytes of each range of windows."""
-        data = [text[start : stop - 1 + self.window] for start, stop in zip(starts, stops)]
-        return starts, np.array(data, object)
-
     def phrases(self, region: bytes) -> tuple[np.ndarray, ...]:
         """Each phrase's symbol, and the number and span of the phrases that fill a window from it.
 
