@@ -9,6 +9,9 @@ discloses the share PMI(e; t) / IC(e) of the information in a protected entity e
 and each p is a share of all documents; p(e, t) counts those that have the term near the entity.
 The share is 1 for a term that is found only there, and 0 for one that is as common elsewhere. A
 term that discloses too much is generalised to its first letters, and removed if even those do.
+
+Every pair is judged, however rare. Since any word meets some entity once by chance, the ratio in
+the PMI is smoothed towards 1: by half after one meeting, and hardly at all after several.
 """
 
 from collections.abc import Sequence
@@ -34,14 +37,12 @@ class Policy:
     """What is protected, and how strictly.
 
     A term is near an entity if it lies wholly within ``context`` code points of it. It is changed
-    if it discloses more than ``max_disclosure`` of that entity, given that they meet in at least
-    ``min_documents`` documents; in fewer, any rare word would look revealing by chance. A
-    generalised term keeps its first ``stem_length`` characters, followed by a star.
+    if it discloses more than ``max_disclosure`` of that entity. A generalised term keeps its first
+    ``stem_length`` characters, followed by a star.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    min_documents: int = 3
     context: int = 100
     stem_length: int = 3
 
@@ -128,18 +129,27 @@ def _revealing_forms(
 ) -> DataFrame:
     """Each ``entity`` with every ``form``, a term or a stem, that discloses too much of it."""
     forms = nearby.withColumn("form", F.explode(F.array("term", "stem")))
-    together = _documents_with(forms, ["entity", "form"], "n_both")
-    together = store(together.where(F.col("n_both") >= policy.min_documents))
+    together = store(_documents_with(forms, ["entity", "form"], "n_both"))
     counted = lookup(together, _documents_with(mentions, ["entity"], "n_entity"), ["entity"])
     counted = lookup(counted, _document_frequencies(texts, together, policy), ["form"])
 
     n_documents = float(texts.count())
     information = F.log(n_documents / F.col("n_entity"))
-    mutual_information = F.log(F.col("n_both") / F.col("n_form")) + information
-    revealing = mutual_information > policy.max_disclosure * information
+    revealing = _mutual_information(n_documents) > policy.max_disclosure * information
     return counted.where(revealing).select("entity", "form")
 
 
+def _mutual_information(n_documents: float) -> Column:
+    """The PMI, with the observed ratio and that of chance weighted by how likely each is.
+
+    They start at even odds. The first meeting only names the pair, and each further one multiplies
+    the odds by the observed ratio.
+    """
+    ratio = F.col("n_both") / F.col("n_form") * (n_documents / F.col("n_entity"))
+    trust = 1 / (1 + F.pow(ratio, 1 - F.col("n_both")))
+    return F.log1p(trust * (ratio - 1))
+
+
 def _documents_with(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
     once_per_text = rows.select("key", "copies", *columns).distinct()
     return once_per_text.groupBy(*columns).agg(F.sum("copies").alias(name))

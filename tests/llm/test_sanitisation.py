@@ -77,7 +77,13 @@ def test_revealing_terms_are_generalised_or_removed(any_spark):
     found = sanitised(any_spark, [*others, *signed, *rare])
     assert found[:100] == others
     assert found[100:104] == [f"[REMOVED] of tho*{n * ' '} write to [EMAIL]" for n in range(4)]
-    assert found[104:] == ["Quibblesnatch [EMAIL]"] * 2
+    assert found[104:] == ["[REMOVED] [EMAIL]"] * 2
+
+
+def test_an_entity_in_one_document_loses_its_name_but_not_a_chance_neighbour(spark):
+    """Unsmoothed, "seldom" would disclose 0.91 of the address."""
+    texts = ["Quibblesnatch seldom writes q@example.org", "seldom", *["writes"] * 2000]
+    assert sanitised(spark, texts) == ["[REMOVED] seldom writes [EMAIL]", *texts[1:]]
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
