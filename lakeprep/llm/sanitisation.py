@@ -6,7 +6,7 @@ discloses the share PMI(e; t) / IC(e) of the information in a protected entity e
 
     IC(e) = -log p(e)        PMI(e; t) = log(p(e, t) / (p(e) p(t)))
 
-and each p is a share of all documents; p(e, t) counts those that have the term near the entity.
+and each p is a share of all documents; p(e, t) counts those that have both, however far apart.
 The share is 1 for a term that is found only there, and 0 for one that is as common elsewhere. A
 term that discloses too much is generalised to its first letters, and removed if even those do.
 
@@ -17,13 +17,13 @@ the PMI is smoothed towards 1: by half after one meeting, and hardly at all afte
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.names import bind
-from lakeprep.llm.frames import broadcast_if_small, possibly_among, text_key, whole_text
-from lakeprep.llm.personal_data import DETECTORS, Detector, cut, find_spans, indexed, replace_spans
-from lakeprep.operators.joins import lookup
+from lakeprep.llm.frames import broadcast_if_small, positions, possibly_among, text_key, whole_text
+from lakeprep.llm.personal_data import DETECTORS, Detector, find_spans, replace_spans
+from lakeprep.operators.joins import lookup, matching
 from lakeprep.sources.files import unique_name
 from lakeprep.sources.scratch import Store, materialize, working_tables
 
@@ -31,19 +31,20 @@ TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 TERMS = Detector("term", f"[{TERM_CHARACTERS}]+")
 REMOVED = "[REMOVED]"
 
+# The entities of a text meet its terms in blocks of so many, which are shared out among tasks.
+BLOCK_ENTITIES = 32
+
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how strictly.
 
-    A term is near an entity if it lies wholly within ``context`` code points of it. It is changed
-    if it discloses more than ``max_disclosure`` of that entity. A generalised term keeps its first
-    ``stem_length`` characters, followed by a star.
+    A term is changed throughout a text if it discloses more than ``max_disclosure`` of any entity
+    in that text. A generalised term keeps its first ``stem_length`` characters, followed by a star.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    context: int = 100
     stem_length: int = 3
 
 
@@ -62,10 +63,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     key, found = unique_name("text_key"), unique_name("spans")
     texts = documents.select(whole_text().alias("text"))
     with working_tables(documents.sparkSession) as store:
-        mentions = store(_mentions(texts, policy))
-        nearby = store(_nearby_terms(mentions, policy))
-        revealing = store(_revealing_forms(texts, mentions, nearby, policy, store))
-        spans = _spans_by_text(mentions, _changed_terms(nearby, revealing), policy)
+        holders = store(_holders(texts, policy))
+        revealing = store(_revealing_forms(texts, holders, policy, store))
+        spans = _spans_by_text(holders, _changed_terms(holders, revealing, policy), policy)
         spans = materialize(spans.toDF(key, found))
     marked = lookup(documents.withColumn(key, text_key()), broadcast_if_small(spans), [key])
     rewritten = replace_spans(whole_text(), F.col(found))
@@ -76,67 +76,81 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return marked.withColumns(added).drop(key, found)
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each entity in each distinct text, with its surroundings and the text's ``copies``.
-
-    The surroundings reach one code point further than the context, to show which terms are cut.
-    """
-
-    def with_surroundings(source: Column, span: Column) -> Column:
-        origin = F.greatest(span["start"] - policy.context - 1, F.lit(0))
-        around = cut(source, origin, span["end"] + policy.context + 1)
-        return span.withField("origin", origin).withField("around", around)
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct ``text`` that holds an entity, with ``mentions``, ``copies`` and ``key``."""
 
-    def describe(spans: Column) -> Column:
-        mentions = bind(
-            indexed(F.col("text")),
-            lambda source: F.transform(spans, lambda span: with_surroundings(source, span)),
-        )
-        described = F.struct(text_key().alias("key"), mentions.alias("mentions"))
-        return F.when(F.size(spans) > 0, F.array(described))
+    def if_any(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, F.array(spans))
 
     spans = F.concat(*(find_spans(F.col("text"), detector) for detector in policy.detectors))
-    mentions = texts.select(F.inline(bind(spans, describe))).select("key", F.inline("mentions"))
-    entity = F.concat_ws(":", "kind", F.lower("value")).alias("entity")
-    columns = ["key", "kind", "start", "end", "origin", "around", entity]
-    return mentions.groupBy(*columns).agg(F.count("*").alias("copies"))
+    holders = texts.select("text", F.explode(bind(spans, if_any)).alias("mentions"))
+    merged = holders.groupBy("text", "mentions").agg(F.count("*").alias("copies"))
+    return merged.withColumn("key", text_key())
 
 
 def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_length), F.lit("*"))
 
 
-def _nearby_terms(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each term that lies near a mention and not in it, with its place in the text."""
-    terms = mentions.withColumn("found", F.explode(find_spans(F.col("around"), TERMS)))
-    start, end = F.col("origin") + F.col("found.start"), F.col("origin") + F.col("found.end")
-    before = (start >= F.col("start") - policy.context) & (end <= F.col("start"))
-    after = (start >= F.col("end")) & (end <= F.col("end") + policy.context)
-    term = F.lower("found.value")
-    return terms.where(before | after).select(
-        "key",
-        "copies",
-        "entity",
-        start.alias("start"),
-        end.alias("end"),
-        term.alias("term"),
-        _stem(term, policy).alias("stem"),
-    )
+def _forms(policy: Policy) -> Column:
+    """A row for each distinct ``form`` of the ``text``: its terms and their stems."""
+
+    def with_stems(terms: Column) -> Column:
+        return F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy)))
+
+    spellings = F.array_distinct(F.split("text", f"[^{TERM_CHARACTERS}]+"))
+    forms = bind(F.transform(spellings, lambda term: F.lower(term)), with_stems)
+    return F.explode(forms).alias("form")
+
+
+def _entities(holders: DataFrame) -> DataFrame:
+    """Each text's ``entities``, as ``entity`` and the number ``n_entity`` of its documents.
+
+    Entities that stand in the very same texts are revealed by the same terms. They are named by a
+    digest of those texts, so a whole directory of addresses is judged as one entity.
+    """
+    name = F.concat_ws(":", "kind", F.lower("value")).alias("name")
+    mentions = holders.select("key", "copies", F.inline("mentions"))
+    held = mentions.select("key", "copies", name).distinct()
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(2)))
+    counted = held.groupBy("name").agg(digest.alias("entity"), F.sum("copies").alias("n_entity"))
+    entities = F.sort_array(F.collect_set(F.struct("entity", "n_entity"))).alias("entities")
+    return lookup(held, counted, ["name"]).groupBy("key", "copies").agg(entities)
 
 
 def _revealing_forms(
-    texts: DataFrame, mentions: DataFrame, nearby: DataFrame, policy: Policy, store: Store
+    texts: DataFrame, holders: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
-    """Each ``entity`` with every ``form``, a term or a stem, that discloses too much of it."""
-    forms = nearby.withColumn("form", F.explode(F.array("term", "stem")))
-    together = store(_documents_with(forms, ["entity", "form"], "n_both"))
-    counted = lookup(together, _documents_with(mentions, ["entity"], "n_entity"), ["entity"])
-    counted = lookup(counted, _document_frequencies(texts, together, policy), ["form"])
-
+    """Each text's ``key`` with every ``form`` in it that discloses too much of an entity in it."""
     n_documents = float(texts.count())
-    information = F.log(n_documents / F.col("n_entity"))
-    revealing = _mutual_information(n_documents) > policy.max_disclosure * information
-    return counted.where(revealing).select("entity", "form")
+    limit = policy.max_disclosure * F.log(n_documents / F.col("n_entity"))
+    # No PMI exceeds the form's own information, so a commoner form need not be counted.
+    could_reveal = F.log(n_documents / F.col("n_form")) >= limit
+
+    entities = store(_entities(holders))
+    held = holders.select("key", _forms(policy))
+    commonest = F.lit(entities.agg(F.max(F.array_max("entities.n_entity"))).first()[0] or 1)
+    frequencies = _document_frequencies(texts, held, policy).withColumn("n_entity", commonest)
+    frequencies = store(frequencies.where(could_reveal).drop("n_entity"))
+    forms = held.join(broadcast_if_small(frequencies), "form")
+    forms = forms.groupBy("key").agg(F.collect_list(F.struct("form", "n_form")).alias("forms"))
+
+    pairs = store(_pairs(entities.join(forms, "key")).where(could_reveal))
+    counted = pairs.groupBy("entity", "n_entity", "form", "n_form")
+    counted = counted.agg(F.sum("copies").alias("n_both"))
+    revealing = counted.where(_mutual_information(n_documents) > limit).select("entity", "form")
+    return matching(pairs, revealing, ["entity", "form"]).select("key", "form").distinct()
+
+
+def _pairs(contents: DataFrame) -> DataFrame:
+    """Every one of a text's ``entities`` with every one of its ``forms``."""
+    blocks = F.transform(
+        positions(F.ceil(F.size("entities") / BLOCK_ENTITIES).cast("int")),
+        lambda block: F.slice("entities", block * BLOCK_ENTITIES + 1, BLOCK_ENTITIES),
+    )
+    blocked = contents.select("key", "copies", "forms", F.posexplode(blocks).alias("at", "block"))
+    by_entity = blocked.repartition("key", "at").select("key", "copies", "forms", F.inline("block"))
+    return by_entity.select("key", "copies", "entity", "n_entity", F.inline("forms"))
 
 
 def _mutual_information(n_documents: float) -> Column:
@@ -150,43 +164,44 @@ def _mutual_information(n_documents: float) -> Column:
     return F.log1p(trust * (ratio - 1))
 
 
-def _documents_with(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-    once_per_text = rows.select("key", "copies", *columns).distinct()
-    return once_per_text.groupBy(*columns).agg(F.sum("copies").alias(name))
-
-
 def _document_frequencies(texts: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
     """For at least each wanted ``form``, the number ``n_form`` of all documents that have it."""
-
-    def with_stems(terms: Column) -> Column:
-        return F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy)))
-
-    spellings = F.array_distinct(F.split("text", f"[^{TERM_CHARACTERS}]+"))
-    forms = bind(F.transform(spellings, lambda term: F.lower(term)), with_stems)
-    held = texts.select(F.explode(forms).alias("form"))
-    held = possibly_among(held, wanted, F.xxhash64("form"))
+    held = possibly_among(texts.select(_forms(policy)), wanted, F.xxhash64("form"))
     return held.groupBy("form").agg(F.count("*").alias("n_form"))
 
 
-def _changed_terms(nearby: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The revealing terms, generalised only if the stem is shorter and reveals nothing near."""
-    revealing = broadcast_if_small(revealing).withColumn("reveals", F.lit(True))
-    for form in ("term", "stem"):
-        nearby = lookup(nearby, revealing.toDF("entity", form, f"{form}_reveals"), ["entity", form])
-    judged = (
-        nearby.where("term_reveals OR stem_reveals")
-        .groupBy("key", "start", "end", "term", "stem")
-        .agg(F.count("term_reveals").alias("by_term"), F.count("stem_reveals").alias("by_stem"))
-        .where("by_term > 0")
-    )
-    stem_is_safe = F.expr("by_stem = 0 AND length(stem) <= length(term)")
+def _changed_terms(holders: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """Every use of a revealing term, generalised only if the stem is shorter and safe."""
+    terms = holders.select("key", F.inline(find_spans(F.col("text"), TERMS)))
+    terms = terms.withColumn("form", F.lower("value"))
+    revealing = broadcast_if_small(revealing)
+    changed = matching(terms, revealing, ["key", "form"])
+    changed = changed.withColumn("stem", _stem(F.col("form"), policy))
+    stems = revealing.selectExpr("key", "form AS stem", "true AS stem_reveals")
+    stem_is_safe = F.expr("stem_reveals IS NULL AND length(stem) <= length(form)")
     replacement = F.when(stem_is_safe, F.col("stem")).otherwise(REMOVED).alias("replacement")
-    return judged.select("key", F.lit(TERMS.kind).alias("kind"), "start", "end", replacement)
+    judged = lookup(changed, stems, ["key", "stem"])
+    return judged.select("key", "kind", "start", "end", replacement)
+
+
+def _without_masked_terms(spans: DataFrame) -> DataFrame:
+    """Drop the terms within a mention. One partly in it keeps no stem, which could show a piece."""
+    is_mention = F.col("kind") != TERMS.kind
+    of_text = Window.partitionBy("key")
+    masked_to = F.max(F.when(is_mention, F.col("end")).otherwise(0)).over(of_text.orderBy("start"))
+    masked_from = F.min(F.when(is_mention, F.col("start"))).over(of_text.orderBy(F.desc("start")))
+    placed = spans.withColumns({"masked_to": masked_to, "masked_from": masked_from})
+    overlaps = (F.col("start") < F.col("masked_to")) | (F.col("end") > F.col("masked_from"))
+    replacement = F.when(~is_mention & overlaps, REMOVED).otherwise(F.col("replacement"))
+    in_clear = F.col("end") > F.col("masked_to")
+    return placed.where(is_mention | in_clear).withColumn("replacement", replacement)
 
 
-def _spans_by_text(mentions: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+def _spans_by_text(holders: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
     placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
+    mentions = holders.select("key", F.inline("mentions"))
     spans = mentions.select("key", "kind", "start", "end", placeholder).unionByName(terms)
+    spans = _without_masked_terms(spans)
     kinds = F.lit([detector.kind for detector in (*policy.detectors, TERMS)])
     span = F.struct("kind", "start", "end", "replacement").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct(F.array_position(kinds, F.col("kind")), span)))

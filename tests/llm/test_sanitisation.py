@@ -4,7 +4,7 @@ import random
 import re
 
 from lakeprep.llm.personal_data import Detector
-from lakeprep.llm.sanitisation import Policy, sanitise
+from lakeprep.llm.sanitisation import BLOCK_ENTITIES, Policy, sanitise
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
 
 
@@ -54,7 +54,7 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
 def test_long_runs_and_many_spans_take_no_quadratic_time(spark):
     runs = ["a" * 500_000 + " @", "1" * 500_000 + ".1", "+" + "1 " * 200_000]
     listing = " ".join(f"u{number}@example.org" for number in range(5000))
-    found = sanitised(spark, [*runs, "a@b" + ".c" * 50_000, listing], Policy(context=10))
+    found = sanitised(spark, [*runs, "a@b" + ".c" * 50_000, listing])
     assert found == [*runs, "[EMAIL]", " ".join(["[EMAIL]"] * 5000)]
 
 
@@ -86,8 +86,28 @@ def test_an_entity_in_one_document_loses_its_name_but_not_a_chance_neighbour(spa
     assert sanitised(spark, texts) == ["[REMOVED] seldom writes [EMAIL]", *texts[1:]]
 
 
+def test_a_revealing_term_is_changed_however_far_from_the_entity(any_spark):
+    body = "and so on " * 50
+    letters = [f"Zyxwort {body * n}ZYXWORT {body}zyxwort@example.org" for n in range(1, 5)]
+    found = by_id(sanitise(corpus(any_spark, [*letters, *[body] * 100])))
+    expected = [f"[REMOVED] {body * n}[REMOVED] {body}[EMAIL]" for n in range(1, 5)]
+    assert [row.sanitised for row in found] == [*expected, *[body] * 100]
+    assert [span.kind for span in found[0].spans] == ["email", "term", "term"]
+
+
+def test_every_block_of_a_directory_meets_all_its_terms(spark):
+    entries = [f"Name{n} u{n}@example.org" for n in range(2 * BLOCK_ENTITIES + 1)]
+    found = sanitised(spark, [" ".join(entries), *entries])
+    assert found == [" ".join(["nam* [EMAIL]"] * len(entries)), *["nam* [EMAIL]"] * len(entries)]
+
+
+def test_a_stem_shows_no_piece_of_an_entity(spark):
+    found = sanitised(spark, [*["Müller@example.org"] * 2, *["Müll"] * 50])
+    assert found == [*["[REMOVED][EMAIL]"] * 2, *["Müll"] * 50]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
-    """The entity has 4 bits, and a term that is near it in half its documents discloses 3."""
+    """The entity has 4 bits, and a term that is with it in half its documents discloses 3."""
     texts = ["cough measles"] * 4 + ["cough"] * 4 + ["well"] * 56
     illness = [Detector("illness", "measles")]
     strict, lenient = (sanitised(spark, texts, Policy(illness, share)) for share in (0.74, 0.76))
