@@ -147,8 +147,8 @@ def cliente_fuzzy_linkage(spark: SparkSession, folder: str) -> DataFrame:
 
     The four ``*_agreement`` columns and that of the age show the evidence: 2 is equal, 1 similar,
     0 different and -1 unknown. Candidates are sought in several ways, so that a slip in any one
-    field does not hide a match. Records that agree on two of name, address and phone are always
-    chained, however many others share one of them. Connected likely pairs share a ``person_id``.
+    field does not hide a match. Records that agree on name, address or phone are always
+    compared, however many others share it. Connected likely pairs share a ``person_id``.
     """
     records = read_typed(spark, folder, "cliente").select(
         F.col("idcliente").alias("id"),

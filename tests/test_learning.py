@@ -180,3 +180,21 @@ def test_copies_are_compared_across_a_stranger_between_them(spark_at_scale, crow
     pairs = linkage.link_records(records, {"name": linkage.compare_text}, [blocking]).collect()
     assert (0, 2, linkage.SIMILAR) in [pair[:3] for pair in pairs]
     assert len(pairs) < 5 * len(names)
+
+
+def test_copies_are_linked_across_a_crowd_of_namesakes(spark_at_scale):
+    chance = random.Random(11)
+
+    def word():
+        return "".join(chance.choices("BCDEFGHIJKLMNOPQRSTUVWXY", k=9))
+
+    people = [("ANA", "ALMENDRO 12", "5550100"), *[("ANA", "ZLMENDRO 12", "5550100")] * 4]
+    people += [("ANA", word(), word()) for _ in range(150)]
+    people += [(word(), word(), word()) for _ in range(150)]
+    rows = [(number, *person) for number, person in enumerate(people)]
+    schema = "id int, name string, address string, phone string"
+    comparisons = dict.fromkeys(["name", "address", "phone"], linkage.compare_text)
+    blocking = linkage.Blocking(["name"], F.col("address"))
+    records = literal_frame(spark_at_scale, rows, schema)
+    linked = linkage.link_records(records, comparisons, [blocking]).dropna().collect()
+    assert {(pair.id_b, pair.entity) for pair in linked} == {(copy, 0) for copy in range(1, 5)}
