@@ -74,10 +74,8 @@ class Rules:
         return np.sqrt(limit**2 + self.noise * chance)
 
 
-def learn_references(
-    corpus: DataFrame, common_words: int = 24, languages: int = 256
-) -> list[Reference]:
-    """The references of the ``languages`` values of ``lang`` with most rows, over all their texts.
+def learn_references(corpus: DataFrame, common_words: int = 24) -> list[Reference]:
+    """A reference for every value of ``lang``, over all its texts; that with most rows is first.
 
     Null is a language like any other, so an unlabelled corpus gives one reference; a language
     without a word gives none. Words are lower-cased and stripped of punctuation. The common ones
@@ -86,8 +84,8 @@ def learn_references(
     weighted by their words, so the junk in a corpus does not become part of its reference.
     """
     corpus = corpus.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    largest = corpus.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
-    names = [row.lang for row in largest.collect()]
+    by_size = corpus.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    names = [row.lang for row in by_size.collect()]
     by_use = Window.partitionBy("language").orderBy(F.desc("documents"), "word")
     count_users = partial(_count_users, names)
     common = (

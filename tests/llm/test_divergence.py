@@ -61,6 +61,14 @@ def test_each_language_gets_its_own_common_words(references):
     assert [one.words[:6].sum() for one in references] == pytest.approx([1 / 3] * 3, abs=0.02)
 
 
+def test_the_rarest_of_many_languages_gets_a_reference(spark):
+    rows = [(f"a{n}", prose(n, 100)) for n in range(300)] + [("cc", prose(0, 400, "cc"))]
+    learned = learn_references(literal_frame(spark, rows, "lang string, text string"))
+    assert {one.language for one in learned} == {lang for lang, _ in rows}
+    [judged] = apply_rules(corpus(spark, [prose(1, 400, "cc")]), learned).collect()
+    assert (judged.reference_lang, judged.kept) == ("cc", True)
+
+
 def test_prose_of_any_length_and_mixture_is_kept(spark, references):
     texts = [prose(100 + n, 20 + n * n, name) for n in range(30) for name in COMMON_WORDS]
     texts.append(f"{prose(200, 300, 'aa')} {prose(201, 300, 'bb')}")
