@@ -39,7 +39,7 @@ def run_clean(
 
     def clean(name: str) -> DataFrame:
         rows = drop_empty_columns(raw[name], keep=typed[name])
-        return Zone(spark, cleaned_zone).write(name, clean_table(rows, rules[name]))
+        return Zone(spark, cleaned_zone).write(name, clean_table(rows, rules[name], rescan=True))
 
     return run_each(spark, clean, raw)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from lakeprep import retail
 from lakeprep.concurrency import run_each
 from lakeprep.functions.parsing import whole
+from lakeprep.operators.bitmaps import split_by_hash
 from lakeprep.operators.changes import latest_per_key
 from lakeprep.operators.joins import union_all
-from lakeprep.operators.repeats import copies_in_each
+from lakeprep.operators.repeats import copies_in_each, row_digests
 from lakeprep.plans.clean import run_clean
 from lakeprep.plans.ingest import packed_path
 from lakeprep.plans.lake import AMOUNTS
@@ -21,7 +22,7 @@ from lakeprep.sources.catalog import Warehouse
 from lakeprep.sources.landing import DELIVERY_ORDER, REJECTED, Landing, with_delivery_types
 from lakeprep.sources.replacement import finish_replacement, replace_table
 from lakeprep.sources.scratch import Store, materialize, scratch_folder, working_tables
-from lakeprep.sources.zone import Zone, append_new, read_or_empty
+from lakeprep.sources.zone import Zone, append_new, read_or_empty, write_compact
 from lakeprep.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -48,13 +49,13 @@ class Refresh:
 
     def _reconciled(self, spec: TableSpec) -> DataFrame:
         table = spec.warehouse_name
-        rows = copies_in_each(rows_before=self.before[table], rows_after=self.after[table])
+        before, after = self.before[table], self.after[table]
+        rows = copies_in_each(rows_before=row_digests(before), rows_after=row_digests(after))
         compared = rows.selectExpr(
-            "rows_before",
-            "rows_after",
-            "least(rows_before, rows_after) AS rows_unchanged",
-            f"nullif(rows_after, 0) * double({AMOUNTS.get(spec.name, 'NULL')}) AS amount",
+            "rows_before", "rows_after", "least(rows_before, rows_after) AS rows_unchanged"
         )
+        amounts = after.selectExpr(f"double({AMOUNTS.get(spec.name, 'NULL')}) AS amount")
+        compared = compared.unionByName(amounts, allowMissingColumns=True)
         set_aside = self.set_aside[table].selectExpr("1L AS set_aside")
         counts = ["rows_before", "rows_after", "rows_unchanged", "set_aside"]
         return compared.unionByName(set_aside, allowMissingColumns=True).agg(
@@ -90,7 +91,7 @@ def run_refresh(spark: SparkSession, lake_root: str, landing_zone: str, database
     published = publish(retail.TABLES)
     rejected_files = _report_rejected(landing, quarantine)
 
-    with working_tables(spark) as store:
+    with working_tables(spark, compact=True) as store:
 
         def merge(name: str) -> bool:
             spec = retail.TABLES[name]
@@ -102,7 +103,8 @@ def run_refresh(spark: SparkSession, lake_root: str, landing_zone: str, database
 
     changed = {name: spec for name, spec in retail.TABLES.items() if merged[name]}
     outdated = [spec.warehouse_name for spec in changed.values()]
-    before = published | run_each(spark, lambda table: materialize(published[table]), outdated)
+    copies = run_each(spark, lambda table: materialize(published[table], compact=True), outdated)
+    before = published | copies
     after = published | (publish(changed) if changed else {})
     set_aside = {
         retail.TABLES[name].warehouse_name: rows
@@ -120,7 +122,7 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     lake_root = scratch_folder(spark, "lake")
     stored = Zone(spark, folder).read_all(retail.TABLES)
     raw = Zone(spark, files.join(lake_root, "raw"))
-    run_each(spark, lambda name: raw.write(name, stored[name]), stored)
+    run_each(spark, lambda name: write_compact(stored[name], raw.path(name)), stored)
     database = Warehouse.scratch(spark).database
     return run_refresh(spark, lake_root, packed_path(folder), database).reconciliation()
 
@@ -142,8 +144,10 @@ def _merge(records: DataFrame, spec: TableSpec, raw: Zone, applied: Zone, store:
     if changes.isEmpty():
         return False
 
-    stored = raw.read(spec.name)
-    kept = stored.join(changes.select("_key"), _key(spec) == F.col("_key"), "left_anti")
+    hashes = changes.select(F.xxhash64("_key"))
+    suspect, untouched = split_by_hash(raw.read(spec.name), [F.xxhash64(_key(spec))], hashes)
+    spared = suspect.join(changes.select("_key"), _key(spec) == F.col("_key"), "left_anti")
+    kept = untouched.union(spared)
     rows = kept.unionByName(changes.select(spec.raw_names), allowMissingColumns=True)
     replace_table(raw, spec.name, rows)
     changes.select(*entry).write.parquet(applied.path(spec.name), mode="append")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lakeprep.sources import files
-from lakeprep.sources.zone import Zone, write_table
+from lakeprep.sources.zone import Zone, write_compact, write_table
 
 STAGED_TABLES = "_staged"
 APPLIED_SUFFIX = ".applied"
@@ -15,7 +15,7 @@ def replace_table(zone: Zone, name: str, rows: DataFrame) -> None:
     After a stop, :func:`finish_replacement` must run before the table is read again.
     """
     staged = files.OwnFolder(zone.spark, zone.section(STAGED_TABLES).path(name), "rows")
-    write_table(rows, staged.path)
+    write_compact(rows, staged.path)
     _apply(zone, name, staged.path)
     staged.remove()
 
